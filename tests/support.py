@@ -8,11 +8,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.datasets import SCHEMAS
+from tillhouse.sources.datasets import SCHEMAS, STORED_EVENT_COLUMNS
 from tillhouse.sources.literals import literal_table
 
 START = datetime(2022, 11, 15, 12)
-EVENTS = SCHEMAS["shop_events"].removesuffix(", source_table string")
 
 
 def event(at=0, kind="view", product=1, price="1.00", user=1, session="s") -> tuple:
@@ -26,7 +25,7 @@ def purchase(price="1.00", user=1, **fields) -> tuple:
 
 
 def events_table(spark: SparkSession, rows) -> DataFrame:
-    return literal_table(spark, rows, EVENTS)
+    return literal_table(spark, rows, STORED_EVENT_COLUMNS)
 
 
 def items_table(spark: SparkSession, rows) -> DataFrame:

@@ -29,12 +29,14 @@ PAIR = ("user_id", "product_id")
 LIST_LENGTH = 10
 
 _NEIGHBOURS = 2
+_MIN_SUPPORT = 2
 _MIN_CONFIDENCE = 0.02
 # What a product gains when the user has already looked at it, and again when they have carted it.
 _INTEREST_BONUS = 0.05
 # A crawler's history is dealt into trails of about this length, so that no window outgrows a task.
 _TRAIL_LENGTH = 10_000
 _SHELF_SIZE = 16
+_SCORE_UNITS = 10**11
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,8 @@ def _learn_rules(interests: DataFrame) -> DataFrame:
         .count()
     )
     totals = steps.groupBy("product_id").agg(F.sum("count").alias("all_steps"))
-    rules = join_null_safe(steps, totals, ["product_id"]).withColumn("score", F.col("count") / F.col("all_steps"))
+    supported = join_null_safe(steps.where(F.col("count") >= _MIN_SUPPORT), totals, ["product_id"])
+    rules = supported.withColumn("score", F.col("count") / F.col("all_steps"))
     return rules.where(F.col("score") >= _MIN_CONFIDENCE).select("product_id", "suggested", "score")
 
 
@@ -119,8 +122,8 @@ class Recommender:
     def _best_unbought(self, votes: DataFrame) -> DataFrame:
         owned = self.interests.where("bought").select(*PAIR, "bought")
         ranking = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-        # Decimal sums do not depend on their order, so ties fall the same way every run.
-        score = F.sum(F.col("score").cast("decimal(18,12)")).cast("double")
+        # Sums of whole numbers do not depend on their order, so ties fall the same way every run.
+        score = F.sum(F.floor(F.col("score") * _SCORE_UNITS)) / _SCORE_UNITS
         return (
             votes.unionByName(owned, allowMissingColumns=True)
             .groupBy(*PAIR)

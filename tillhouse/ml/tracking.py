@@ -1,7 +1,7 @@
 """Buyer clusters refitted at every month's end, under names that stay with their members."""
 
-from collections.abc import Iterator, Sequence
-from itertools import permutations
+from collections.abc import Iterator, Mapping
+from itertools import count, permutations
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.times import month_of
-from tillhouse.ml.clustering import CLUSTER_NAMES, CLUSTERS
+from tillhouse.ml.clustering import CLUSTERS
 from tillhouse.ml.features import BUYER_FEATURES, BUYER_SCORES, Scaler, features_from_totals
 from tillhouse.ml.kmeans import Clusters, as_points, fit_groups, nearest_centre
 from tillhouse.operators.events import purchases
@@ -17,13 +17,13 @@ from tillhouse.operators.months import MonthEnds
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import materialize
 
-# The share of a segment's buyers that must go to, or come from, another one to call it a split or merge.
+# The share of a segment's buyers that must go to, or come from, another one for the two to be related.
 NOTABLE_SHARE = 0.25
 
 _REPORT_COLUMNS = (
-    "month date, segment string, buyers bigint, mean_recency_days double, mean_purchases double, "
-    "mean_spend double, new_buyers bigint, retained_share double, drift double, split_into string, "
-    "merged_from string"
+    "month date, segment string, state string, buyers bigint, first_time_buyers bigint, "
+    "mean_recency_days double, mean_purchases double, mean_spend double, retained_share double, drift double, "
+    "went_to string, split boolean, came_from string, merged boolean"
 )
 
 
@@ -70,50 +70,62 @@ def _flows(scored: DataFrame, fits: dict[int, Clusters], steps: int) -> np.ndarr
     return flows
 
 
-def match_clusters(flow: np.ndarray) -> tuple[int, ...]:
-    """The predecessor of each cluster, chosen one to one so that most buyers keep their segment."""
+def match_clusters(flow: np.ndarray) -> dict[int, int]:
+    """Map clusters to their predecessors, one to one, so that most buyers keep their segment.
+
+    A cluster has no predecessor if the one left for it shares no notable part of either.
+    """
     clusters = range(len(flow))
-    return max(permutations(clusters), key=lambda predecessors: flow[predecessors, clusters].sum())
+    best = max(permutations(clusters), key=lambda predecessors: flow[predecessors, clusters].sum())
+    return {
+        cluster: before
+        for cluster, before in enumerate(best)
+        if flow[before, cluster] >= max(1, NOTABLE_SHARE * min(flow[before].sum(), flow[:, cluster].sum()))
+    }
 
 
-def notable_parts(buyers: np.ndarray, names: Sequence[str]) -> str | None:
-    """The names that each hold a notable share of `buyers`, if there are several."""
-    parts = sorted(name for name, part in zip(names, buyers) if part and part >= NOTABLE_SHARE * buyers.sum())
-    return ", ".join(parts) if len(parts) > 1 else None
+def _notable(buyers: np.ndarray, names: Mapping[int, str]) -> tuple[str | None, bool]:
+    """The segments that each hold a notable share of `buyers`, and whether there are several."""
+    parts = sorted(name for cluster, name in names.items() if buyers[cluster] >= max(1, NOTABLE_SHARE * buyers.sum()))
+    return ", ".join(parts) or None, len(parts) > 1
 
 
 def _report_lines(
     calendar: MonthEnds, fits: dict[int, Clusters], scalers: dict[int, Scaler], flows: np.ndarray
 ) -> Iterator[tuple]:
-    old_names, old_means = None, None
+    fresh_names = (f"segment {number}" for number in count(1))
+    old_names, old_means = {}, None
     for step, fit in sorted(fits.items()):
-        flow, means = flows[step], scalers[step].unscale(fit.means)
-        if old_names is None:
-            spends = np.pad(means[:, -1], (0, CLUSTERS - len(means)), constant_values=np.inf)
-            old_names, predecessors = CLUSTER_NAMES, spends.argsort().argsort()
-        else:
-            predecessors = match_clusters(flow)
-        names = [old_names[before] for before in predecessors]
-        for cluster, (size, before) in enumerate(zip(fit.sizes.astype(int), predecessors)):
-            retained = drift = None
-            if flow[before].any():
-                retained = flow[before, cluster] / flow[before].sum()
+        month, flow, means = calendar.months[step], flows[step], scalers[step].unscale(fit.means)
+        predecessors = match_clusters(flow)
+        by_spend = means[:, -1].argsort().tolist()
+        names = {c: old_names[predecessors[c]] if c in predecessors else next(fresh_names) for c in by_spend}
+        for cluster, name in names.items():
+            size, before = int(fit.sizes[cluster]), predecessors.get(cluster)
+            state, past = "born", (None, None, None, False)
+            if before is not None:
                 drift = np.linalg.norm(fit.means[cluster] - scalers[step].scale(old_means[before]))
-            split, merge = notable_parts(flow[before], names), notable_parts(flow[:, cluster], old_names)
-            newcomers = size - flow[:, cluster].sum()
-            yield calendar.months[step], names[cluster], size, *means[cluster], newcomers, retained, drift, split, merge
+                retained = flow[before, cluster] / flow[before].sum()
+                state, past = "continued", (retained, drift, *_notable(flow[before], names))
+            known = flow[:, cluster]
+            yield month, name, state, size, size - known.sum(), *means[cluster], *past, *_notable(known, old_names)
+        for before in old_names.keys() - predecessors.values():
+            heirs = _notable(flow[before], names)
+            yield month, old_names[before], "ended", 0, 0, None, None, None, 0.0, None, *heirs, None, False
         old_names, old_means = names, means
 
 
 def track_clusters_monthly(events: DataFrame) -> DataFrame:
     """One row per month and segment, describing all who have bought by the end of that month.
 
-    All months are fitted independently, in the same passes. The first month's clusters are named by
-    their spend; later ones inherit the name under which most of their members were known.
+    All months are fitted independently, in the same passes. A cluster that carries on a segment of
+    the month before has `state` continued and keeps its name; others are born under a new name, and
+    segments that nothing carries on have ended.
 
-    `retained_share` is the part of last month's segment that is still in it, and `drift` how far its
-    mean moved, in standard deviations. `split_into` lists where last month's members went and
-    `merged_from` where this month's came from, if several segments each had a notable share.
+    `retained_share` is the part of last month's members that is still in the segment, and `drift`
+    how far its mean moved, in standard deviations. `went_to` lists the segments that took a notable
+    share of last month's members and `came_from` those that gave a notable share of this month's;
+    several make it `split` or `merged`.
     """
     calendar = MonthEnds.of(events)
     scored, scalers = _standardize_by_month(materialize(_features_by_month(events, calendar)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio, total
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, shuffle_partitions
 from tillhouse.operators.sales import sales_by
 from tillhouse.sources.scratch import materialize
 
@@ -40,9 +40,8 @@ def _count_meetings(entries: DataFrame, tile_size: int) -> DataFrame:
         *BASKET, F.pmod(F.xxhash64("product_id"), tiles).alias("tile"), F.col("product_id").alias("product_b")
     )
     # This join makes more rows than it reads, so Spark must not pack its input into few tasks.
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        first.repartition(partitions, *BASKET, "tile")
+        first.repartition(shuffle_partitions(entries), *BASKET, "tile")
         .join(second, [*BASKET, "tile"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")

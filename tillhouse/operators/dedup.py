@@ -50,8 +50,9 @@ def summarize_slots(
     `opens_burst` on the result.
     """
     time, ahead = F.col("event_time"), F.col("_ahead")
-    reports = events.withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(1)))).select(
-        (slot_number(time, gap) + ahead).alias(SLOT),
+    slotted = events.withColumn(SLOT, slot_number(time, gap))
+    reports = slotted.withColumn("_ahead", F.explode(F.lit([0, 1]))).select(
+        (F.col(SLOT) + ahead).alias(SLOT),
         *keys,
         F.when(ahead == 1, time).alias("_previous"),
         *(F.when(ahead == 0, value).alias(name) for name, value in values.items()),

@@ -126,10 +126,11 @@ def describe(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFram
 
 def box_outliers(rows: DataFrame, column: str, reach: float = WHISKER_REACH) -> DataFrame:
     """The rows strictly beyond a fence, with its `side` (low or high) and its value as `fence`."""
-    low, high = _fences(reach)
+    fences = quartiles(rows, column).select(*_fences(reach)).toDF("_low", "_high")
+    low, high = F.col("_low"), F.col("_high")
     below = F.col(column) < low
     return (
-        with_summary(rows, quartiles(rows, column).select("q1", "q3"))
+        with_summary(rows, fences)
         .where(below | (F.col(column) > high))
         .select(
             *rows.columns,

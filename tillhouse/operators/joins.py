@@ -31,7 +31,7 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ())
     return packed.select(*rows.columns, "_summary.*")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -45,7 +45,7 @@ def frequent_items(item: Column, top: int) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """`xxhash64` of the keys that would each fill a quarter of a shuffle partition or more."""
-    top = min(4 * _shuffle_partitions(rows), _MAX_HOT_KEYS)
+    top = min(4 * shuffle_partitions(rows), _MAX_HOT_KEYS)
     row_count, frequent = rows.agg(F.count("*"), frequent_items(F.xxhash64(*keys), top)).first()
     return [fingerprint for fingerprint, count in frequent if count * top >= row_count]
 
@@ -62,6 +62,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -86,7 +90,7 @@ def lookup(
         return join_null_safe(facts, dimension, keys, how)
 
     is_hot = F.xxhash64(*typed_keys).isin(hot)
-    salts = min(4 * _shuffle_partitions(facts), _MAX_SALTS)
+    salts = min(4 * shuffle_partitions(facts), _MAX_SALTS)
     # The partition id separates exact copies and, unlike a random number, is the same in a retried task.
     fact_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

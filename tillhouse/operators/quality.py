@@ -9,6 +9,8 @@ from tillhouse.operators.catalog import filled_attributes
 from tillhouse.operators.events import paid_price
 from tillhouse.schemas import ATTRIBUTES, EVENT_COLUMNS
 
+GOOD = "good"
+
 _NULL_COUNTS = {
     "null_types": "event_type",
     "null_products": "product_id",
@@ -31,7 +33,7 @@ def control_totals() -> list[Column]:
 
 def verdict_counts(parsed: DataFrame) -> DataFrame:
     """Per file and verdict of parsed, numbered lines: how many there are, and where the first is."""
-    return parsed.groupBy("file_name", F.coalesce("problem", F.lit("good")).alias("verdict")).agg(
+    return parsed.groupBy("file_name", F.coalesce("problem", F.lit(GOOD)).alias("verdict")).agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import micros_between
 from tillhouse.operators.dedup import BURST_KEYS
-from tillhouse.operators.joins import hot_keys, join_null_safe
+from tillhouse.operators.joins import hot_keys, join_null_safe, shuffle_partitions
 from tillhouse.operators.running import CHUNK, sorted_chunks
 
 
@@ -32,9 +32,9 @@ def _numbered_in_chunks(events: DataFrame, keys: Sequence[str], order: Sequence[
             F.lag("_last").over(in_key).alias("_time_before"),
         )
     )
+    numbered = _numbered(chunks.repartitionById(shuffle_partitions(events), CHUNK), [CHUNK, *keys], order)
     # At most one row per hot key plus one per shuffle partition.
-    joined = join_null_safe(_numbered(chunks, [CHUNK, *keys], order), F.broadcast(carried), [CHUNK, *keys])
-    return joined.select(
+    return join_null_safe(numbered, F.broadcast(carried), [CHUNK, *keys]).select(
         *events.columns,
         (F.col("seq") + F.col("_rows_before")).alias("seq"),
         F.coalesce("previous_time", "_time_before").alias("previous_time"),

@@ -6,7 +6,7 @@ from tillhouse.operators.catalog import merge_catalogs, resolve_catalog
 from tillhouse.plans.late_events import merge_events, record_traces, traces_of
 from tillhouse.plans.loading import describe_tables
 from tillhouse.plans.summaries import DAILY_SALES, USER_SUMMARY, fold_daily_sales, fold_user_summary
-from tillhouse.plans.warehouse import MERGED, WAREHOUSE
+from tillhouse.plans.warehouse import WAREHOUSE, WAREHOUSE_SOURCE
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import replace_tables_by
 
@@ -17,7 +17,7 @@ def merge_delivery(store: TableStore, delivery: DataFrame, items: DataFrame) ->
     """Merge events into the warehouse as if it had been built with them, and return the changed rows."""
     with store.transaction() as tx:
         if WAREHOUSE in tx and traces_of(WAREHOUSE) not in tx:
-            record_traces(tx, WAREHOUSE, tx.read(MERGED))
+            record_traces(tx, WAREHOUSE, tx.read(WAREHOUSE_SOURCE))
         return merge_events(tx, WAREHOUSE, delivery, items)
 
 

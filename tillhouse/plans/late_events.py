@@ -6,21 +6,19 @@ time slot, where no kept row already says so. New events can only remove kept ro
 dropped one back, so nothing else about dropped rows is needed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import slot_number
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.dedup import BURST_GAP, BURST_KEYS, SLOT, event_order, opens_burst, summarize_slots
 from tillhouse.operators.events import add_columns_if_missing
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
 from tillhouse.schemas import ATTRIBUTE_SCHEMA, EVENT_COLUMNS
-from tillhouse.session import run_together
-from tillhouse.sources.files import TemporaryFolder
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Transaction
 
-ROW_KEY = (*BURST_KEYS, "event_time")
+ROW_KEY = ("event_time", *BURST_KEYS)
 
 
 def traces_of(table: str) -> str:
@@ -28,93 +26,98 @@ def traces_of(table: str) -> str:
 
 
 def _neighbours(tx: Transaction, table: str, arrivals: DataFrame) -> DataFrame:
-    """The kept rows and traces in the slot of an arrival, or in a slot next to it."""
+    """The kept rows and traces that lie close enough to an arrival to matter, and maybe more."""
     time, reach = F.col("event_time"), F.lit(BURST_GAP)
-    periods = tx.periods_of(table, arrivals, time - reach, time + reach) if tx.folders(table) else set()
-    kept = tx.read(table, periods).select(*EVENT_COLUMNS, F.lit("kept").alias("origin"))
-    traces = tx.read(traces_of(table), periods).withColumn("origin", F.lit("trace"))
+    periods = tx.periods_at(arrivals, time - reach, time + reach)
+    kept = tx.read(table, periods).select(*EVENT_COLUMNS, F.lit(True).alias("kept"))
+    traces = tx.read(traces_of(table), periods).withColumn("kept", F.lit(False))
+    stored = kept.unionByName(traces, allowMissingColumns=True)
+
     slot = slot_number(time, BURST_GAP)
-    stored = kept.unionByName(traces, allowMissingColumns=True).withColumn(SLOT, slot)
-    occupied = arrivals.select(slot.alias(SLOT), *BURST_KEYS).distinct()
-    nearby = occupied.withColumn(SLOT, F.explode(F.sequence(F.col(SLOT) - 1, F.col(SLOT) + 1)))
-    return join_null_safe(stored, nearby, [SLOT, *BURST_KEYS], "left_semi").drop(SLOT)
+    nearby = arrivals.select(F.explode(F.sequence(slot - 1, slot + 1)).alias(SLOT), *BURST_KEYS)
+    if not fits_broadcast(nearby):
+        # Narrowing down would take the very shuffle that it is meant to save.
+        return stored
+    near = join_null_safe(stored.withColumn(SLOT, slot), F.broadcast(nearby), nearby.columns, "left_semi")
+    return near.drop(SLOT)
+
 
+def _effects(rows: DataFrame) -> DataFrame:
+    """What must be written for rows that are `kept` (true), traces (false) or arrivals (null).
 
-def _verdicts(rows: DataFrame) -> DataFrame:
-    """For every slot that changes: the row it `had`, the row it `has` now and its new `traces`."""
-    origin = F.col("origin")
-    values = {"event": event_order(EVENT_COLUMNS, BURST_KEYS), "origin": origin}
-    time, is_trace = F.col("event.event_time"), origin == "trace"
+    Each result is an event with its `effect`, added, removed or traced, and the `change` it is part of.
+    """
+    time, kept = F.col("event_time"), F.col("kept")
+    event = F.when(kept.isNull() | kept, event_order(EVENT_COLUMNS, BURST_KEYS))
     aggregates = [
-        F.min(F.when(~is_trace, F.col("event"))).alias("first"),
-        F.min(F.when(origin == "kept", F.col("event"))).alias("had"),
-        F.array(F.min(time), F.max(time)).alias("ends"),
-        F.array(F.min(F.when(is_trace, time)), F.max(F.when(is_trace, time))).alias("traced"),
+        F.min("event").alias("best"),
+        F.min(F.when(kept, F.col("event"))).alias("had"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.min(F.when(~kept, F.col("time"))).alias("first_trace"),
+        F.max(F.when(~kept, F.col("time"))).alias("last_trace"),
     ]
-    first_time = F.col("ends")[0]
-    survives = opens_burst(first_time, BURST_GAP) & (F.col("first.event_time") == first_time)
-    known_times = F.array_append("traced", F.col("has.event_time"))
-    return (
-        summarize_slots(rows, BURST_KEYS, BURST_GAP, values, aggregates)
-        .where(first_time.isNotNull())
-        .withColumn("has", F.when(survives, F.col("first")))
-        .select(*BURST_KEYS, "had", "has", F.array_except("ends", known_times).alias("traces"))
-        .where(~F.col("had").eqNullSafe(F.col("has")) | (F.size("traces") > 0))
+    slots = summarize_slots(rows, BURST_KEYS, BURST_GAP, {"event": event, "time": time, "kept": kept}, aggregates)
+
+    first, last, had, has = map(F.col, ["first_time", "last_time", "had", "has"])
+    survives = opens_burst(first, BURST_GAP) & (F.col("best.event_time") == first)
+    differs = ~had.eqNullSafe(has)
+    update = F.when(had["event_time"] == has["event_time"], "update")
+
+    def effect(name: str, applies: Column, at: Column, change: Column | None = None, row: Column | None = None):
+        fields = {"effect": name, "event_time": F.when(applies, at), "change": change, "row": row}
+        return F.struct(*(F.lit(value).alias(field) for field, value in fields.items()))
+
+    effects = F.array(
+        effect("added", differs, has["event_time"], update.otherwise("insert"), has),
+        effect("removed", differs, had["event_time"], update.otherwise("delete"), had),
+        effect("traced", has.isNull() & ~first.eqNullSafe(F.col("first_trace")), first),
+        effect("traced", (last > first) & ~last.eqNullSafe(F.col("last_trace")), last),
     )
-
-
-def _changes(verdicts: DataFrame) -> DataFrame:
-    had, has = F.col("had"), F.col("has")
-    same_time = had["event_time"].eqNullSafe(has["event_time"])
-    written = F.struct(F.when(same_time, "update").otherwise("insert").alias("change"), has.alias("row"))
-    deleted = F.struct(F.lit("delete").alias("change"), F.when(~same_time, had).alias("row"))
     return (
-        verdicts.where(~had.eqNullSafe(has))
-        .select(*BURST_KEYS, F.inline(F.array(written, deleted)))
-        .where(F.isnotnull("row"))
-        .select("change", *(name if name in BURST_KEYS else f"row.{name}" for name in EVENT_COLUMNS))
+        slots.where(first.isNotNull())
+        .withColumn("has", F.when(survives, F.col("best")))
+        .select(*BURST_KEYS, F.inline(effects))
+        .where(time.isNotNull())
+        .select("effect", "change", *(name if name in ROW_KEY else f"row.{name}" for name in EVENT_COLUMNS))
     )
 
 
-def merge_events(
-    tx: Transaction,
-    table: str,
-    arrivals: DataFrame,
-    items: DataFrame | None = None,
-    scratch: TemporaryFolder | None = None,
-) -> DataFrame:
+def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Merge `arrivals` into the deduplicated `table`, enriching them if `items` are given.
 
     The table is created if it is missing. Only the neighbourhood of the arrivals is judged again,
     and only periods that lose a row are rewritten, so events that arrive in order are appended.
     Merging the same events again changes nothing.
 
-    Returns the changed rows, with `change` being insert, update or delete. They are read from
-    `scratch` and last as long as it does.
+    Returns the changed rows, with `change` being insert, update or delete.
     """
     traces = traces_of(table)
     if table in tx and traces not in tx:
         raise ValueError(f"table {table!r} has no traces of its dropped rows; see record_traces")
-    arrivals = arrivals.select(*EVENT_COLUMNS)
-    shape = arrivals if items is None else add_columns_if_missing(arrivals, ATTRIBUTE_SCHEMA)
-    tx.ensure(table, shape.schema, "event_time")
-    tx.ensure(traces, arrivals.select(*ROW_KEY).schema, "event_time")
-
-    rows = _neighbours(tx, table, arrivals).unionByName(arrivals.withColumn("origin", F.lit("arrival")))
-    verdicts = materialize(_verdicts(rows), scratch)
-    changes = _changes(verdicts) if items is None else enrich_events(_changes(verdicts), items)
-
-    def apply_changes() -> None:
-        lost = F.isnotnull("had") & ~F.col("had").eqNullSafe(F.col("has"))
-        displaced = verdicts.where(lost).select(*BURST_KEYS, "had.event_time")
-        periods = tx.periods_of(table, displaced, F.col("event_time")) if tx.folders(table) else set()
-        staying = join_null_safe(tx.read(table, periods), displaced, ROW_KEY[::-1], "left_anti")
-        added = changes.where(F.col("change") != "delete").drop("change")
-        tx.rewrite(table, staying.unionByName(added), periods)
-
-    new_traces = verdicts.select(*BURST_KEYS, F.explode("traces").alias("event_time"))
-    run_together(tx.spark, apply_changes, lambda: tx.append(traces, new_traces))
-    return changes
+    if table in tx:
+        arrivals = arrivals.to(StructType([tx.schema(table)[name] for name in EVENT_COLUMNS]).toNullable())
+        rows = _neighbours(tx, table, arrivals).unionByName(arrivals, allowMissingColumns=True)
+    else:
+        arrivals = arrivals.select(*EVENT_COLUMNS)
+        rows = arrivals.withColumn("kept", F.lit(None).cast("boolean"))
+        shape = arrivals if items is None else add_columns_if_missing(arrivals, ATTRIBUTE_SCHEMA)
+        tx.define(table, shape.schema, time_column="event_time")
+        tx.define(traces, arrivals.select(*ROW_KEY).schema, time_column="event_time")
+
+    effects = _effects(rows) if items is None else enrich_events(_effects(rows), items, skew_like=arrivals)
+    folders = {"added": {}, "removed": {}, "traced": {}}
+    for label, folder in tx.write_split(effects, F.concat_ws("_", "effect", tx.period("event_time"))).items():
+        effect, period = label.split("_")
+        folders[effect][period] = folder
+    added, removed = (tx.read_folders(folders[effect].values(), effects.schema) for effect in ("added", "removed"))
+
+    if periods := set(folders["removed"]):
+        gone = broadcast_if_small(removed.select(*ROW_KEY))
+        tx.rewrite(table, join_null_safe(tx.read(table, periods), gone, ROW_KEY, "left_anti"), periods)
+    tx.attach(table, folders["added"])
+    tx.attach(traces, folders["traced"])
+    return added.unionByName(removed.where(F.col("change") == "delete")).drop("effect")
 
 
 def record_traces(tx: Transaction, table: str, events: DataFrame) -> None:
@@ -123,5 +126,5 @@ def record_traces(tx: Transaction, table: str, events: DataFrame) -> None:
     slots = summarize_slots(events, BURST_KEYS, BURST_GAP, {"time": F.col("event_time")}, ends)
     first, last = F.col("first"), F.col("last")
     untold = F.array(F.when(~opens_burst(first, BURST_GAP), first), F.when(last > first, last))
-    traces = slots.select(*BURST_KEYS, F.explode(untold).alias("event_time")).where(F.isnotnull("event_time"))
+    traces = slots.select(F.explode(untold).alias("event_time"), *BURST_KEYS).where(F.isnotnull("event_time"))
     tx.replace(traces_of(table), traces, "event_time")

@@ -1,7 +1,7 @@
 """Loading CSV exports into stored tables, either all or nothing or with a quarantine."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,10 +69,16 @@ def load_item_file(tx: Transaction, path: str) -> LoadResult:
     return load_csv_file(tx, path, ITEM_SCHEMA, ITEM_TABLE)
 
 
-def load_csv_directory(tx: Transaction, folder: str) -> list[LoadResult]:
-    """Load every `.csv` export of events in `folder` into a table named after it."""
-    exports = Exports.find(tx.spark, folder)
-    return _load(tx, exports, EVENT_SCHEMA, {name: name.removesuffix(CSV_SUFFIX) for name in exports.entries})
+def load_csv_directory(tx: Transaction, folder: str, reserved: Collection[str] = ()) -> list[LoadResult]:
+    """Load every `.csv` export of events in `folder` into a table named after it, unless that is `reserved`."""
+    exports, tables = Exports.find(tx.spark, folder), {}
+    for name in exports.entries:
+        table = name.removesuffix(CSV_SUFFIX)
+        if table in reserved:
+            log.warning("%s was skipped; the table %s has another purpose", name, table)
+        else:
+            tables[name] = table
+    return _load(tx, exports.only(tables), EVENT_SCHEMA, tables)
 
 
 def describe_tables(tables: Snapshot, schema: StructType, notes: Sequence[Sequence], columns: str) -> DataFrame:

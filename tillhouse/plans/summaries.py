@@ -71,8 +71,8 @@ def fold_visits(tx: Transaction, events: DataFrame) -> None:
     tx.ensure(VISITS, pieces.schema, "end_time")
     periods = tx.periods(VISITS)
     if periods:
-        reached = tx.periods_of(VISITS, events, F.col("event_time") - F.lit(journeys.VISIT_PAUSE))
-        periods = [period for period in periods if reached and period >= min(reached)]
+        reached = tx.periods_at(events, F.col("event_time") - F.lit(journeys.VISIT_PAUSE))
+        periods = {period for period in periods if reached and period >= min(reached)}
     tx.rewrite(VISITS, journeys.join_visits(tx.read(VISITS, periods).unionByName(pieces)), periods)
 
 
@@ -84,7 +84,7 @@ def fold_cart_matches(tx: Transaction, events: DataFrame) -> None:
         tx.define(CART_MATCHES, journeys.match_carts(bought, carts).schema, time_column="purchase_time")
 
     time, lifetime = F.col("event_time"), F.lit(journeys.CART_LIFETIME)
-    periods = tx.periods_of(CART_MATCHES, carts.unionByName(bought), time - lifetime, time, time + lifetime)
+    periods = tx.periods_at(carts.unionByName(bought), time - lifetime, time, time + lifetime)
     pair = ["user_id", "product_id"]
     matched = tx.read(CART_MATCHES, periods)
     # A stored purchase needs only the best cart it had; only new purchases look at the stored carts.

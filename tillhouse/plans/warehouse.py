@@ -21,18 +21,21 @@ from tillhouse.sources.tables import merge_tables, read_named
 MERGED = "merged"
 DEDUPLICATED = "deduplicated"
 WAREHOUSE = "warehouse"
+# The merged events that the warehouse was built from, which a later load leaves as they are.
+WAREHOUSE_SOURCE = "warehouse_source"
 
 log = logging.getLogger(__name__)
 
 
 def _load_exports(tx: Transaction, event_folder: str, item_file: str) -> list[LoadResult]:
-    # The items come last, so that a stray item.csv among the event files cannot displace them.
-    return [*load_csv_directory(tx, event_folder), load_item_file(tx, item_file)]
+    reserved = (ITEM_TABLE, MERGED, DEDUPLICATED, WAREHOUSE, WAREHOUSE_SOURCE, traces_of(WAREHOUSE))
+    return [load_item_file(tx, item_file), *load_csv_directory(tx, event_folder, reserved)]
 
 
 def _replace_warehouse(tx: Transaction, deduplicated: DataFrame) -> None:
     enriched = enrich_events(deduplicated, tx.read(ITEM_TABLE), skew_like=tx.read(MERGED))
     tx.replace(WAREHOUSE, enriched, "event_time")
+    tx.define(WAREHOUSE_SOURCE, EVENT_SCHEMA, tx.folders(MERGED))
     tx.drop(traces_of(WAREHOUSE))
 
 

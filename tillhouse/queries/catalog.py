@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import catalog, quality
 from tillhouse.plans import deliveries
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.tables import EVENTS, store_events
+from tillhouse.queries.inputs import EVENTS, store_events
 from tillhouse.sources.datasets import read_events, read_items, read_table
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import replace_table, rewrite_table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import bursts, dedup, quality, sequence
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.tables import EVENTS, store_events
+from tillhouse.queries.inputs import EVENTS, store_events
 from tillhouse.sources.datasets import read_events, read_table
 from tillhouse.sources.tables import rewrite_table
 

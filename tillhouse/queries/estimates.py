@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import sketches
-from tillhouse.queries.events import read_purchases
+from tillhouse.queries.inputs import read_purchases
 from tillhouse.sources.datasets import read_events
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import replace_table

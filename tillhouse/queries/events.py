@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import events
 from tillhouse.queries import shared_sql as sql
+from tillhouse.queries.inputs import read_purchases
 from tillhouse.schemas import ATTRIBUTE_SCHEMA
 from tillhouse.sources.datasets import read_events
 
 
-def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.purchases(read_events(spark, data_dir))
-
-
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer and price of every piece bought."""
     return read_purchases(spark, data_dir).select("user_id", "price")

@@ -8,25 +8,17 @@ from tillhouse.functions.csv_fields import split_fields, unquote
 from tillhouse.operators.quality import verdict_counts
 from tillhouse.plans import loading
 from tillhouse.queries import shared_sql as sql
+from tillhouse.queries.inputs import unpack_event_folder, unpack_item_file
 from tillhouse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ITEM_SCHEMA
 from tillhouse.sources.csv_files import CSV_SUFFIX, parse_lines
 from tillhouse.sources.datasets import read_table
-from tillhouse.sources.line_archive import archived_data_lines, unpack, unpack_file
+from tillhouse.sources.line_archive import archived_data_lines, unpack_file
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_named
 
-ITEM_FILE = "item.csv"
 FIRST_MONTH = "data_2022_oct"
 
 
-def unpack_event_folder(spark: SparkSession, data_dir: str) -> str:
-    return unpack(read_table(spark, data_dir, "event_csv_lines"))
-
-
-def unpack_item_file(spark: SparkSession, data_dir: str) -> str:
-    return unpack_file(read_table(spark, data_dir, "item_csv_lines"), ITEM_FILE)
-
-
 def _event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_data_lines(read_table(spark, data_dir, "event_csv_lines"))
 

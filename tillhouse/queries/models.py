@@ -6,7 +6,7 @@ from tillhouse.ml import clustering, features, inactivity, model, recommend, tra
 from tillhouse.ml.components import principal_components
 from tillhouse.ml.features import BUYER_FEATURES, BUYER_SCORES
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.events import read_purchases
+from tillhouse.queries.inputs import read_purchases
 from tillhouse.queries.spending import USER_PURCHASE_COUNTS_SQL, user_purchase_counts
 from tillhouse.sources.datasets import read_delivery, read_events
 from tillhouse.sources.store import TableStore

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import distributions, spending
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.events import read_purchases
+from tillhouse.queries.inputs import read_purchases
 from tillhouse.sources.datasets import read_items
 
 

@@ -7,7 +7,8 @@ from tillhouse.operators import events, sales
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.dedup import dedup_events
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.events import purchases_between, read_purchases
+from tillhouse.queries.events import purchases_between
+from tillhouse.queries.inputs import read_purchases
 from tillhouse.sources.datasets import read_events, read_items
 
 _PERIOD_DAYS_SQL = sql.daily_sales(sql.PERIOD_PURCHASES_SQL)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import baskets, spending
 from tillhouse.queries import shared_sql as sql
-from tillhouse.queries.events import read_purchases
+from tillhouse.queries.inputs import read_purchases
 
 
 def user_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:

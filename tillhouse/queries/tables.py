@@ -8,19 +8,11 @@ from tillhouse.functions.times import month_of
 from tillhouse.operators.dedup import SESSION_BURST_KEYS, dedup_events
 from tillhouse.plans import deliveries
 from tillhouse.queries import shared_sql as sql
+from tillhouse.queries.inputs import EVENTS, store_events
 from tillhouse.sources import tables
 from tillhouse.sources.datasets import read_delivery, read_events, read_table
 from tillhouse.sources.store import TableStore
 
-EVENTS = "events"
-
-
-def store_events(spark: SparkSession, data_dir: str) -> TableStore:
-    """A new store with the shop's history as the table `EVENTS`."""
-    store = TableStore.temporary(spark)
-    tables.replace_table(store, EVENTS, read_events(spark, data_dir))
-    return store
-
 
 def _store_source_tables(spark: SparkSession, data_dir: str) -> TableStore:
     store = TableStore.temporary(spark)

@@ -10,7 +10,7 @@ from tillhouse.plans import deliveries, reports, warehouse
 from tillhouse.plans.summaries import DAILY_SALES, USER_SUMMARY
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.events import EVENT_TYPE_COUNTS_SQL
-from tillhouse.queries.loading import unpack_event_folder, unpack_item_file
+from tillhouse.queries.inputs import unpack_event_folder, unpack_item_file
 from tillhouse.queries.prices import PRICE_DISTRIBUTION_REPORT_SQL
 from tillhouse.queries.sales import SALES_TREND_REPORT_SQL
 from tillhouse.queries.segments import STATUS_COUNTS_SQL

@@ -4,7 +4,7 @@ An export is a plain file or, as Spark writes them, a folder of part files. The
 physical file is a header and is skipped whatever it says; columns are taken by position.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote as unquote_url
 
@@ -52,7 +52,7 @@ class Exports:
             raise FileNotFoundError(path)
         return unpacked
 
-    def only(self, names: Sequence[str]) -> "Exports":
+    def only(self, names: Iterable[str]) -> "Exports":
         return Exports(self.spark, self.folder, {n: self.entries[n] for n in names if n in self.entries})
 
     def data_lines(self) -> DataFrame:

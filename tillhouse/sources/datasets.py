@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import EVENT_COLUMNS
 
-_EVENTS = (
+STORED_EVENT_COLUMNS = (
     "event_time timestamp_ntz, event_type string, product_id bigint, price decimal(19,2), "
-    "user_id bigint, user_session string, source_table string"
+    "user_id bigint, user_session string"
 )
+_EVENTS = f"{STORED_EVENT_COLUMNS}, source_table string"
 _ITEMS = "product_id bigint, category_id bigint, category_code string, brand string"
 LINE_COLUMNS = "file_name string, line_no bigint, line_text string"
 

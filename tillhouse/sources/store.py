@@ -8,7 +8,7 @@ A store expects one writer at a time. Readers keep the version they opened.
 """
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -18,17 +18,18 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import day_of, month_of
 from tillhouse.sources import files
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import scratch_folder
 
-_PERIOD_START = {"month": month_of, "day": day_of}
+GRAINS = {"month": month_of, "day": day_of}
 
 
 class TableStore:
-    """The tables under `root`. `grain` is the period, month or day, that partitions new tables."""
+    """The tables under `root`. A new store partitions tables by `grain`; an existing one keeps its own."""
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
-        if grain not in _PERIOD_START:
-            raise ValueError(f"grain must be one of {sorted(_PERIOD_START)}, got {grain!r}")
+        if grain not in GRAINS:
+            raise ValueError(f"grain must be one of {sorted(GRAINS)}, got {grain!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.grain = grain
@@ -57,20 +58,24 @@ class Snapshot:
 
     `marks` holds small notes that are published with the data, such as the deliveries already
     applied. That is what makes a retried job harmless.
+
+    A table with a time column is partitioned into periods, each named by its first day in ISO form.
     """
 
     def __init__(self, store: TableStore):
-        self.store = store
         self.spark = store.spark
+        self.root = store.root
         self._log = f"{store.root}/versions"
         versions = files.list_names(self.spark, self._log) if files.exists(self.spark, self._log) else []
-        self.version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self._opened = '{"tables": {}, "marks": {}}'
         if versions:
-            self._opened = files.read_text(self.spark, f"{self._log}/{versions[-1]}")
-        content = json.loads(self._opened)
-        self._tables = content["tables"]
-        self.marks = content["marks"]
+            self.version = int(versions[-1].removesuffix(".json"))
+            self._published = files.read_text(self.spark, f"{self._log}/{versions[-1]}")
+        else:
+            self.version = 0
+            self._published = json.dumps({"grain": store.grain, "tables": {}, "marks": {}})
+        self._content = json.loads(self._published)
+        self._tables = self._content["tables"]
+        self.marks = self._content["marks"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -84,14 +89,17 @@ class Snapshot:
     def folders(self, name: str) -> list[str]:
         return list(self._table(name)["folders"])
 
-    def periods(self, name: str) -> list[str]:
-        """First days, as ISO text, of the periods in which a partitioned table has rows."""
-        return sorted({period for period in self._table(name)["folders"].values() if period})
+    def period(self, time: Column | str) -> Column:
+        """The first day of the period that `time` falls in."""
+        return GRAINS[self._content["grain"]](time)
+
+    def periods(self, name: str) -> set[str]:
+        """The periods in which a table has rows."""
+        return {period for period in self._table(name)["folders"].values() if period}
 
-    def periods_of(self, name: str, rows: DataFrame, *times: Column) -> set[str]:
-        """The periods of table `name` that any of `times` falls in, over all of `rows`."""
-        start_of = _PERIOD_START[self._table(name)["grain"]]
-        starts = rows.select(F.explode(F.array(*map(start_of, times)))).dropna().distinct()
+    def periods_at(self, rows: DataFrame, *times: Column) -> set[str]:
+        """The periods that any of `times` falls in, over all of `rows`."""
+        starts = rows.select(F.explode(F.array(*map(self.period, times)))).dropna().distinct()
         return {start.isoformat() for (start,) in starts.collect()}
 
     def read(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
@@ -104,42 +112,43 @@ class Snapshot:
 
     def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.store.root}/{path}" for path in folders))
+            return literal_table(self.spark, [], schema.toNullable())
+        paths = (files.literal_path(f"{self.root}/{folder}") for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version does not need; safe to remove once no job or reader is active."""
-        data = f"{self.store.root}/data"
+        data = f"{self.root}/data"
         used = {path for name in self._tables for path in self.folders(name)}
         unused = []
         for write in files.list_names(self.spark, data) if files.exists(self.spark, data) else []:
             splits = [n for n in files.list_names(self.spark, f"{data}/{write}") if n.startswith(files.LABEL)]
             paths = [f"data/{write}/{name}" for name in splits] or [f"data/{write}"]
-            unused += [f"{self.store.root}/{path}" for path in paths if path not in used]
+            unused += [f"{self.root}/{path}" for path in paths if path not in used]
         return unused
 
     def _table(self, name: str) -> dict:
         if name not in self._tables:
-            raise KeyError(f"no table {name!r} in {self.store.root}")
+            raise KeyError(f"no table {name!r} in {self.root}")
         return self._tables[name]
 
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own changes; nobody else does until `commit`."""
 
-    def replace(self, name: str, rows: DataFrame, time_column: str | None = None) -> set[str]:
+    def replace(self, name: str, rows: DataFrame, time_column: str | None = None) -> None:
         """Make `rows` the whole table, partitioned by `time_column` if one is given."""
         self.define(name, rows.schema, time_column=time_column)
-        return self.append(name, rows)
+        self.append(name, rows)
 
-    def rewrite(self, name: str, rows: DataFrame, periods: Collection[str] | None = None) -> set[str]:
+    def rewrite(self, name: str, rows: DataFrame, periods: Collection[str] | None = None) -> None:
         """Exchange a table's content, or only that of `periods`, for `rows`, which may derive from it."""
         table = self._table(name)
         if periods is None:
-            table.update(schema=rows.schema.jsonValue(), folders={})
+            self.replace(name, rows, table["time_column"])
         else:
             table["folders"] = {path: at for path, at in table["folders"].items() if at not in periods}
-        return self.append(name, rows)
+            self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame, time_column: str | None = None) -> set[str]:
         """Add `rows` and return the periods they fell in. `time_column` partitions a new table."""
@@ -148,33 +157,33 @@ class Transaction(Snapshot):
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"table {name!r} has the columns {schema.names}, not {rows.columns}")
         rows = rows.to(schema.toNullable())
-        if not table["time_column"]:
-            path = f"data/{uuid4().hex}"
-            rows.write.parquet(f"{self.store.root}/{path}")
-            table["folders"][path] = None
-            return set()
-        written = self.write_split(rows, _PERIOD_START[table["grain"]](table["time_column"]))
-        table["folders"].update({path: period for period, path in written.items()})
-        return set(written)
+        if table["time_column"]:
+            written = self.write_split(rows, self.period(table["time_column"]))
+            self.attach(name, written)
+            return set(written)
+        path = f"data/{uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{path}")
+        table["folders"][path] = None
+        return set()
 
     def write_split(self, rows: DataFrame, label: Column) -> dict[str, str]:
-        """Write one folder per value of `label` in a single pass, for `define` to make tables of."""
+        """Write one folder per value of `label` in a single pass, for `define` or `attach` to use."""
         path = f"data/{uuid4().hex}"
         labelled = rows.withColumn(files.LABEL, files.encode_label(label))
-        labelled.write.partitionBy(files.LABEL).parquet(f"{self.store.root}/{path}")
-        names = files.list_names(self.spark, f"{self.store.root}/{path}")
+        labelled.write.partitionBy(files.LABEL).parquet(f"{self.root}/{path}")
+        names = files.list_names(self.spark, f"{self.root}/{path}")
         return {files.decode_label(name): f"{path}/{name}" for name in names}
 
+    def attach(self, name: str, folders: Mapping[str, str]) -> None:
+        """Add written folders, given by their period, to a partitioned table with the same types."""
+        self._table(name)["folders"].update({path: period for period, path in folders.items()})
+
     def define(
         self, name: str, schema: StructType, folders: Sequence[str] = (), time_column: str | None = None
     ) -> None:
-        """Replace a table by one over folders that are already written, or by an empty one."""
-        self._tables[name] = {
-            "schema": schema.jsonValue(),
-            "time_column": time_column,
-            "grain": self.store.grain,
-            "folders": dict.fromkeys(folders),
-        }
+        """Replace a table by an empty one, or by the `schema` columns of folders that are already written."""
+        content = {"schema": schema.jsonValue(), "time_column": time_column, "folders": dict.fromkeys(folders)}
+        self._tables[name] = content
 
     def ensure(self, name: str, schema: StructType, time_column: str | None = None) -> None:
         """Create an empty table unless it exists."""
@@ -193,6 +202,6 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Publish. Raises `FileExistsError` if another writer has published in the meantime."""
-        content = json.dumps({"tables": self._tables, "marks": self.marks})
-        if content != self._opened:
+        content = json.dumps(self._content)
+        if content != self._published:
             files.publish_text(self.spark, self._log, f"{self.version + 1:012d}.json", content)

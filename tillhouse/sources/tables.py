@@ -78,8 +78,8 @@ def merge_tables(tx: Transaction, name: str, schema: StructType, pattern: str =
     tx.define(name, schema, [folder for source in sources for folder in tx.folders(source)])
 
 
-def create_views(store: TableStore, names: Iterable[str]) -> None:
-    """Make one version of the named tables available to `spark.sql`."""
+def create_views(store: TableStore) -> None:
+    """Make one version of the tables available to `spark.sql`; those with plain names, that is."""
     snapshot = store.snapshot()
-    for name in names:
-        snapshot.read(name).createOrReplaceTempView("`" + name.replace("`", "``") + "`")
+    for name in filter(str.isidentifier, snapshot.names()):
+        snapshot.read(name).createOrReplaceTempView(f"`{name}`")

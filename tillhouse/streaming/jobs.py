@@ -44,12 +44,7 @@ def csv_ingest(lines: DataFrame, store: TableStore) -> DataStreamWriter:
 
 def remove_duplicates(events: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep `UNIQUE_EVENTS` deduplicated, taking back the rows that late events displace."""
-
-    def fold(tx: Transaction, batch: DataFrame) -> None:
-        with scratch_folder(tx.spark) as scratch:
-            merge_events(tx, UNIQUE_EVENTS, batch, scratch=scratch)
-
-    return fold_into(store, "remove_duplicates", events, fold)
+    return fold_into(store, "remove_duplicates", events, lambda tx, batch: merge_events(tx, UNIQUE_EVENTS, batch))
 
 
 def enrich(events: DataFrame, store: TableStore, items: DataFrame) -> DataStreamWriter:
@@ -77,7 +72,7 @@ def hourly_event_mix(events: DataFrame, store: TableStore) -> DataStreamWriter:
         with scratch_folder(tx.spark) as scratch:
             changed = materialize(batch, scratch)
             tx.ensure(HOURLY_MIX, changed.withColumn("share", share).schema, "hour_start")
-            periods = tx.periods_of(HOURLY_MIX, changed, F.col("hour_start"))
+            periods = tx.periods_at(changed, F.col("hour_start"))
             unchanged = join_null_safe(tx.read(HOURLY_MIX, periods), changed, keys, "left_anti")
             tx.rewrite(HOURLY_MIX, unchanged.drop("share").unionByName(changed).withColumn("share", share), periods)
 
@@ -108,3 +103,15 @@ def cart_to_purchase(events: DataFrame, store: TableStore) -> DataStreamWriter:
 def buyer_clusters(events: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the buyer clusters learning; see `tillhouse.ml.online`."""
     return fold_into(store, "buyer_clusters", events.select(*ACTIVITY_COLUMNS), fold_buyer_clusters)
+
+
+# The jobs that need nothing but a stream of events and a store.
+EVENT_JOBS = {
+    "remove_duplicates": remove_duplicates,
+    "hourly_event_mix": hourly_event_mix,
+    "daily_sales": daily_sales,
+    "customer_status": customer_status,
+    "user_visits": user_visits,
+    "cart_to_purchase": cart_to_purchase,
+    "buyer_clusters": buyer_clusters,
+}
