@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Daylight saving here skips 00:00 to 01:00 on 2022-10-02, which no wall-clock time may notice.
         "spark.sql.session.timeZone": "America/Asuncion",
     }
@@ -71,3 +70,20 @@ def awkward_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def exports(tmp_path) -> tuple[str, str]:
+    """A made-up event folder and item file: a burst across two months, a broken file and a stray one."""
+    contents = {
+        "data_2022_oct.csv": ["2022-10-31 23:59:59 UTC,purchase,1,$30.00,1,"],
+        "data_2022_nov.csv": ["2022-11-01 00:00:00 UTC,purchase,1,30.00,2,", "2022-11-05 08:00:00,view,2,,3,"],
+        "data_2022_dec.csv": ["2022-12-05 08:00:00,view,2,,4,", "2022-12-05 08:0"],
+        "staff.csv": ["2022-11-06 08:00:00,view,2,,5,"],
+        "warehouse.csv": ["2022-11-07 08:00:00,view,2,,6,"],
+    }
+    (tmp_path / "events").mkdir()
+    for name, lines in contents.items():
+        (tmp_path / "events" / name).write_text("\n".join(["header", *lines, ""]))
+    (tmp_path / "item.csv").write_text("header\n1,5,home,acme\n1,,,\n")
+    return str(tmp_path / "events"), str(tmp_path / "item.csv")

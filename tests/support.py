@@ -69,9 +69,22 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The same column names, types and rows as DuckDB finds."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """The same column names, types and rows as DuckDB finds. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_same_rows(actual, expected)
+    return actual.num_rows
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """Counted on the RDD, because an aggregate would let the optimizer skip joins and windows."""
+    sizes = rows.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)

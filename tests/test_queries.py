@@ -13,18 +13,23 @@ SIZE_DEPENDENT = [
     "build_warehouse",
     "duplicate_bursts",
     "merge_delivery_into_warehouse",
+    "products_bought_together",
     "reenrich_with_updates",
+    "refresh_user_summary",
+    "stream_cart_to_purchase",
+    "stream_enrich_events",
+    "stream_user_visits",
     "top_products_per_category",
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
+def check(spark, name: str, data_dir: str) -> int:
+    return assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_awkward_rows(spark, awkward_shop, name):
-    check(spark, name, awkward_shop)
+    assert check(spark, name, awkward_shop) > 0
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -13,7 +13,9 @@ WEEK = 7
 _NEGLIGIBLE = 1e-9
 
 
-def forecast_revenue(purchases: DataFrame, key: str, first_day: date, last_day: date, days_ahead: int = 28) -> DataFrame:
+def forecast_revenue(
+    purchases: DataFrame, key: str, first_day: date, last_day: date, days_ahead: int = 28
+) -> DataFrame:
     """Fit each key's daily revenue from `first_day` to `last_day`, and `forecast` the days after.
 
     The model is one slope plus one level per weekday, by least squares; days without sales count as
@@ -28,17 +30,15 @@ def forecast_revenue(purchases: DataFrame, key: str, first_day: date, last_day:
     middles = [days[0] + days[-1] for days in weekdays]
     leverage = sum((2 * day - middle) ** 2 for days, middle in zip(weekdays, middles) for day in days)
 
-    number = F.col("number")
+    number, revenue = F.col("number"), F.col("revenue")
     weekday = number % WEEK
     from_middle = 2 * number - F.lit(middles)[weekday]
+    by_weekday = [total(F.when(weekday == offset, revenue)).cast("double") for offset in range(WEEK)]
     sums = (
         sales_by(purchases, key, F.datediff(day_of("event_time"), F.lit(first_day)).alias("number"))
         .where(number.between(0, span - 1))
         .groupBy(key)
-        .agg(
-            F.sum(F.col("revenue") * from_middle).cast("double").alias("tilt"),
-            F.array(*(total(F.when(weekday == w, F.col("revenue"))).cast("double") for w in range(WEEK))).alias("totals"),
-        )
+        .agg(F.sum(revenue * from_middle).cast("double").alias("tilt"), F.array(*by_weekday).alias("totals"))
     )
     level = F.col("totals")[weekday] / F.lit([len(days) for days in weekdays])[weekday]
     fitted = level + F.col("tilt") * from_middle / leverage

@@ -52,7 +52,11 @@ def predict_inactivity(events: DataFrame, horizon: int = HORIZON_DAYS) -> DataFr
         events.where(F.isnotnull("user_id"))
         .withColumn("idle", idle)
         .groupBy("user_id", F.floor("idle").alias("age"))
-        .agg(F.min("idle").alias("idle"), F.count("*").alias("events"), F.count_if(is_type(PURCHASE)).alias("purchases"))
+        .agg(
+            F.min("idle").alias("idle"),
+            F.count("*").alias("events"),
+            F.count_if(is_type(PURCHASE)).alias("purchases"),
+        )
         .groupBy("user_id")
         .agg(
             _behaviour(horizon, horizon).alias("then"),

@@ -111,15 +111,30 @@ def assign_points(points: DataFrame, runs: Sequence[tuple[int, np.ndarray]]) ->
     return results
 
 
-def converge(points: DataFrame, starts: Mapping[tuple[int, int], Sequence[np.ndarray]]) -> dict[tuple, Clusters]:
+def _next_centres(result: Clusters, k: int) -> np.ndarray | None:
+    """Where a run goes from `result`, or None if it has converged.
+
+    A run that is short of k filled clusters first gains a centre at its farthest point. The others
+    stay put meanwhile, so that they keep their members and their numbers.
+    """
+    filled = result.sizes > 0
+    if filled.sum() < k and result.farthest is not None:
+        vacancy = len(filled) if filled.all() else filled.argmin()
+        return np.vstack([result.centres[:vacancy], result.farthest, result.centres[vacancy + 1 :]])
+    gain = result.cost - result.scatter.sum()
+    return None if filled.all() and gain <= _TOLERANCE * result.cost + _SAME_POINT else result.means[filled]
+
+
+def converge(
+    points: DataFrame, starts: Mapping[tuple[int, int], Sequence[np.ndarray]], max_passes: int = _MAX_PASSES
+) -> dict[tuple[int, int], Clusters]:
     """Run Lloyd's algorithm from the starts of each (group, k), and return the cheapest result of each.
 
-    A run that is short of k filled clusters gains a centre at its farthest point. Fewer than k
-    clusters are therefore returned only if there are fewer distinct points.
+    Fewer than k clusters are returned only if there are fewer distinct points.
     """
     active = [(key, centres) for key, candidates in starts.items() for centres in candidates]
     best, least_cost = {}, {}
-    for passes_left in reversed(range(_MAX_PASSES)):
+    for passes_left in reversed(range(max_passes)):
         if not active:
             break
         keys = [key for key, _ in active]
@@ -129,12 +144,9 @@ def converge(points: DataFrame, starts: Mapping[tuple[int, int], Sequence[np.nda
             least_cost[key] = min(least_cost.get(key, np.inf), result.cost)
             if result.cost > least_cost[key] * _HOPELESS + _SAME_POINT:
                 continue
-            moved = result.means[result.sizes > 0]
-            can_grow = len(moved) < key[1] and result.farthest is not None
-            gain = result.cost - result.scatter.sum()
-            settled = result.sizes.all() and not can_grow and gain <= _TOLERANCE * result.cost + _SAME_POINT
-            if passes_left and not settled:
-                active.append((key, np.vstack([moved, result.farthest]) if can_grow else moved))
+            centres = _next_centres(result, key[1]) if passes_left else None
+            if centres is not None:
+                active.append((key, centres))
             elif key not in best or result.cost < best[key].cost:
                 best[key] = result
     return best
@@ -181,7 +193,7 @@ def _seed_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.ran
 
 def fit_groups(
     points: DataFrame, groups: int, ks: Iterable[int], starts: int = STARTS, seed: int = SEED
-) -> dict[tuple, Clusters]:
+) -> dict[tuple[int, int], Clusters]:
     """The best of `starts` runs for every (group, k), where `as_points` has groups 0 to `groups` - 1."""
     grid, seeds = _seeding_grid(points, groups), {}
     for k in ks:

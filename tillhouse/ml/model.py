@@ -30,17 +30,25 @@ class BuyerModel:
     sizes: np.ndarray
 
     @classmethod
-    def fit(cls, features: DataFrame, k: int = CLUSTERS, start: "BuyerModel | None" = None) -> "BuyerModel":
-        """Fit to materialized `buyer_features`: afresh, or onward from the centres of `start`."""
+    def fit(cls, features: DataFrame, k: int = CLUSTERS) -> "BuyerModel":
+        """Fit to materialized `buyer_features`. Without buyers the model has no centres."""
         scaler = Scaler.fit(features, BUYER_FEATURES)
-        scored = scaler.transform(features)
-        if start is not None and len(start.centres):
-            carried_over = scaler.scale(start.scaler.unscale(start.centres))
-            fit = converge(as_points(scored, BUYER_SCORES), {(0, k): [carried_over]})[0, k]
-        else:
-            fit = fit_kmeans(scored, BUYER_SCORES, [k]).get(k)
+        fit = fit_kmeans(scaler.transform(features), BUYER_SCORES, [k]).get(k)
         return cls(scaler, fit.centres, fit.sizes) if fit else cls(scaler, np.empty(0), np.empty(0))
 
+    def adapted(self, features: DataFrame, passes: int, k: int = CLUSTERS) -> "BuyerModel":
+        """Scale anew, and move the centres on for up to `passes` passes."""
+        if not len(self.centres):
+            return self.fit(features, k)
+        scaler = Scaler.fit(features, BUYER_FEATURES)
+        points = as_points(scaler.transform(features), BUYER_SCORES)
+        fit = converge(points, {(0, k): [self.centres_under(scaler)]}, passes)[0, k]
+        return BuyerModel(scaler, fit.centres, fit.sizes)
+
+    def centres_under(self, scaler: Scaler) -> np.ndarray:
+        """The same centres, expressed in another scaling."""
+        return scaler.scale(self.scaler.unscale(self.centres.reshape(-1, len(BUYER_SCORES))))
+
     @classmethod
     def load(cls, tables: Snapshot) -> "BuyerModel":
         means, deviations, centres, sizes = map(np.array, tables.read(MODEL).first())
@@ -55,7 +63,8 @@ class BuyerModel:
         """Each buyer's scores under the model's scaling, the nearest `cluster` and its centre."""
         cluster = nearest_centre(BUYER_SCORES, self.centres.tolist()).alias("cluster")
         centre = row_of(self.centres, F.col("cluster"))
-        assigned = self.scaler.transform(features).select("user_id", *BUYER_SCORES, cluster)
+        scored = self.scaler.transform(features).where(F.lit(len(self.centres) > 0))
+        assigned = scored.select("user_id", *BUYER_SCORES, cluster)
         return assigned.withColumns({name: centre[axis] for axis, name in enumerate(CENTRE_COLUMNS.values())})
 
 

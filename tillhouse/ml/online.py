@@ -2,7 +2,7 @@
 
 A buyer is not a fixed point: each purchase moves them, and so does time passing. Averaging new
 points into the centres would count stale positions. So each batch updates the per-buyer totals,
-scales them anew, and lets the previous centres settle on the result. That takes a few passes over
+scales them anew, and moves the previous centres on towards the result. That takes a few passes over
 the buyers, none over old events, and clusters keep their numbers.
 """
 
@@ -22,6 +22,7 @@ from tillhouse.sources.store import Snapshot, Transaction
 BUYER_TOTALS = "buyer_totals"
 CLUSTER_HISTORY = "cluster_history"
 
+_PASSES_PER_BATCH = 5
 _PROGRESS = "buyer_clusters"
 _HISTORY_COLUMNS = ", ".join(
     [
@@ -55,10 +56,9 @@ def _fold_totals(tx: Transaction, events: DataFrame) -> None:
 
 def _history_lines(number: int, model: BuyerModel, previous: BuyerModel | None) -> list[tuple]:
     scaler, lines = model.scaler, []
+    before = previous.centres_under(scaler) if previous else []
     for cluster, (centre, size) in enumerate(zip(model.centres, model.sizes)):
-        shift = None
-        if previous is not None and cluster < len(previous.centres):
-            shift = np.linalg.norm(centre - scaler.scale(previous.scaler.unscale(previous.centres[cluster])))
+        shift = np.linalg.norm(centre - before[cluster]) if cluster < len(before) else None
         lines.append((number, cluster, int(size), *scaler.unscale(centre), *scaler.means, *scaler.deviations, shift))
     return lines
 
@@ -78,7 +78,8 @@ def fold_buyer_clusters(tx: Transaction, events: DataFrame) -> None:
     _fold_totals(tx, events)
 
     previous = BuyerModel.load(tx) if MODEL in tx else None
-    model = BuyerModel.fit(current_features(tx), start=previous)
+    features = current_features(tx)
+    model = previous.adapted(features, _PASSES_PER_BATCH) if previous else BuyerModel.fit(features)
     model.save(tx)
     lines = _history_lines(progress["updates"], model, previous)
     tx.append(CLUSTER_HISTORY, literal_table(tx.spark, lines, _HISTORY_COLUMNS).coalesce(1))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio, total
-from tillhouse.operators.joins import join_null_safe, shuffle_partitions
+from tillhouse.operators.joins import join_null_safe, lookup, shuffle_partitions
 from tillhouse.operators.sales import sales_by
 from tillhouse.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def products_bought_together(purchases: DataFrame, min_baskets: int = 2, tile_si
         .agg(F.count("*").alias("baskets"), F.max(basket).alias("largest"))
         .where(F.col("baskets") >= min_baskets)
     )
-    taking_part = join_null_safe(entries, products, ["product_id"]).where(basket != F.col("largest"))
+    taking_part = lookup(entries, products, ["product_id"], "inner").where(basket != F.col("largest"))
     pairs = _count_meetings(taking_part, tile_size)
     for side in "ab":
         names = {"product_id": f"product_{side}", "baskets": f"baskets_{side}", "largest": f"largest_{side}"}

@@ -66,6 +66,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def set_apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those that may have one of `keys` and those that do not, without a shuffle.
+
+    This keeps the untouched bulk of a table out of the shuffle that a small batch needs. With too
+    many keys to broadcast, all rows are in the first part: sorting them out would cost that shuffle.
+    """
+    if not fits_broadcast(keys):
+        return rows, rows.where(F.lit(False))
+    matching, others = (join_null_safe(rows, F.broadcast(keys), keys.columns, how) for how in ("semi", "anti"))
+    return matching, others
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

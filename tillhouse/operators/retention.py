@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.times import day_of, month_of, months_apart
 from tillhouse.operators.distributions import quartiles_of_counts, value_counts
+from tillhouse.operators.events import latest_time
 from tillhouse.operators.sales import buyer_days, sales_by
+from tillhouse.sources.scratch import materialize
 
 
 def _known_users(events: DataFrame) -> DataFrame:
@@ -71,30 +73,24 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 30, 60, 9
     A user's active day counts from that day until it leaves the span or their next active day takes
     over. So each adds +1 and -1 on two days, and a running total replaces N-fold distinct counts.
     """
-    day = F.col("day")
-    user_days = events.select("user_id", day_of("event_time").alias("day")).distinct()
-    pause = F.least(F.datediff(F.lead(day).over(Window.partitionBy("user_id").orderBy(day)), day), F.lit(max(spans)))
-    stays = user_days.withColumn("pause", pause).groupBy(day, "pause").agg(F.count("user_id").alias("users"))
-
-    def change(span: int, after_days, sign: int):
-        fields = {"day": F.date_add(day, after_days), "span": F.lit(span), "change": F.col("users") * sign}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    arrivals = [change(span, 0, 1) for span in spans]
-    departures = [change(span, F.least("pause", F.lit(span)), -1) for span in spans]
-    changes = stays.select(F.inline(F.array(*arrivals, *departures)))
-    every_day = F.sequence(day_of(F.min("event_time")), day_of(F.max("event_time")))
-    calendar = events.agg(every_day.alias("days")).select(F.explode("days").alias("day"), F.lit(True).alias("listed"))
-    net = (
-        changes.unionByName(calendar, allowMissingColumns=True)
-        .groupBy(day)
-        .agg(
-            F.max("listed").alias("listed"),
-            *(F.sum(F.when(F.col("span") == span, F.col("change")).otherwise(0)).alias(f"active_{span}") for span in spans),
-        )
-        .where("listed")
+    day, users = F.col("day"), F.col("users")
+    next_day = F.lead(day).over(Window.partitionBy("user_id").orderBy(day))
+    stays = materialize(
+        events.select("user_id", day_of("event_time").alias("day"))
+        .distinct()
+        .withColumn("pause", F.least(F.datediff(next_day, day), F.lit(max(spans))))
+        .groupBy(day, "pause")
+        .agg(F.count("user_id").alias("users"))
     )
-    return net.select(day, *(F.sum(f"active_{s}").over(Window.orderBy(day)).alias(f"active_{s}") for s in spans))
+    columns = {f"active_{span}": span for span in spans}
+    changes = stays.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias("day"))
+    for name, span in columns.items():
+        arrivals = stays.select(day, users.alias(name))
+        departures = stays.select(F.date_add(day, F.least("pause", F.lit(span))), -users)
+        changes = changes.unionByName(arrivals.union(departures), allowMissingColumns=True)
+    net = changes.groupBy(day).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in columns))
+    so_far = {name: F.sum(name).over(Window.orderBy(day)) for name in columns}
+    return net.where(day <= latest_time(stays, "day")).withColumns(so_far)
 
 
 def repurchase_intervals(purchases: DataFrame, soon_days: int = 30) -> DataFrame:

@@ -7,6 +7,7 @@ from tillhouse.functions.money import ratio, total
 from tillhouse.functions.times import day_of, month_name, month_of
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.events import calendar_columns, ordered
+from tillhouse.sources.scratch import materialize
 
 MILLION = 1_000_000
 
@@ -87,10 +88,11 @@ def brand_monthly_sales(purchases: DataFrame, items: DataFrame, skew_like: DataF
     """Sales per month and brand, with the brand's share of the month's revenue."""
     needed = purchases.select(month_of("event_time").alias("month"), "product_id", "user_id", "price")
     per_buyer = sales_by(enrich_events(needed, items, skew_like), "month", "brand", "user_id")
-    month_revenue = F.sum("revenue").over(Window.partitionBy("month"))
-    return roll_up(per_buyer, "month", "brand").select(
-        "month", "brand", "purchase_rows", "buyers", "revenue", ratio("revenue", month_revenue).alias("revenue_share")
-    )
+    brands = materialize(roll_up(per_buyer, "month", "brand"))
+    # One row per month; a window would gather all of a month's brands in one task.
+    months = F.broadcast(brands.groupBy("month").agg(F.sum("revenue").alias("month_revenue")))
+    share = ratio("revenue", "month_revenue").alias("revenue_share")
+    return brands.join(months, "month").select("month", "brand", "purchase_rows", "buyers", "revenue", share)
 
 
 def category_sales_rollup(purchases: DataFrame, items: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import replace_tables_by
 
 CATALOG = "catalog"
+CATALOG_ACTIONS = "catalog_actions"
 
 
 def merge_delivery(store: TableStore, delivery: DataFrame, items: DataFrame) -> DataFrame:
@@ -45,9 +46,11 @@ def refresh_user_summary(store: TableStore, delivery: DataFrame, delivery_id: st
             fold_user_summary(tx, delivery)
 
 
-def upsert_catalog(store: TableStore, items: DataFrame) -> None:
-    """Merge an item file into `CATALOG`, whose `action` then tells what this did to each product."""
-    updates = resolve_catalog(items)
+def upsert_catalog(store: TableStore, items: DataFrame) -> DataFrame:
+    """Merge an item file into `CATALOG`, and return the new catalog with the `action` taken on each row."""
+    updates = resolve_catalog(items).drop("candidates")
     with store.transaction() as tx:
         tx.ensure(CATALOG, updates.schema)
-        tx.rewrite(CATALOG, merge_catalogs(tx.read(CATALOG), updates))
+        tx.replace(CATALOG_ACTIONS, merge_catalogs(tx.read(CATALOG), updates))
+        tx.define(CATALOG, tx.read(CATALOG_ACTIONS).drop("action").schema, tx.folders(CATALOG_ACTIONS))
+        return tx.read(CATALOG_ACTIONS)

@@ -14,7 +14,7 @@ from tillhouse.functions.times import slot_number
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.dedup import BURST_GAP, BURST_KEYS, SLOT, event_order, opens_burst, summarize_slots
 from tillhouse.operators.events import add_columns_if_missing
-from tillhouse.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe, set_apart
 from tillhouse.schemas import ATTRIBUTE_SCHEMA, EVENT_COLUMNS
 from tillhouse.sources.store import Transaction
 
@@ -35,10 +35,7 @@ def _neighbours(tx: Transaction, table: str, arrivals: DataFrame) -> DataFrame:
 
     slot = slot_number(time, BURST_GAP)
     nearby = arrivals.select(F.explode(F.sequence(slot - 1, slot + 1)).alias(SLOT), *BURST_KEYS)
-    if not fits_broadcast(nearby):
-        # Narrowing down would take the very shuffle that it is meant to save.
-        return stored
-    near = join_null_safe(stored.withColumn(SLOT, slot), F.broadcast(nearby), nearby.columns, "left_semi")
+    near, _ = set_apart(stored.withColumn(SLOT, slot), nearby)
     return near.drop(SLOT)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators import journeys
 from tillhouse.operators.events import latest_time, purchases
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import set_apart
 from tillhouse.operators.sales import buyer_days, daily_totals
 from tillhouse.operators.segments import status_at, user_summary
 from tillhouse.schemas import CART, PURCHASE
@@ -32,8 +32,7 @@ def fold_daily_sales(tx: Transaction, events: DataFrame) -> None:
     notes the store `version` that last changed it.
     """
     sold = buyer_days(purchases(events))
-    days = [day for (day,) in sold.select("day").distinct().collect()]
-    touched = F.col("day").isin(days)
+    touched = F.col("day").isin([day for (day,) in sold.select("day").distinct().collect()])
     periods = tx.append(BUYER_DAYS, sold, "day")
     fresh = daily_totals(tx.read(BUYER_DAYS, periods).where(touched)).withColumn("version", F.lit(tx.version + 1))
     tx.ensure(DAILY_SALES, fresh.schema, "day")
@@ -45,19 +44,22 @@ def fold_user_summary(tx: Transaction, events: DataFrame) -> None:
 
     The table is rewritten as a whole, because time passing changes the status of absent users too.
     """
-    arrivals = user_summary(events).withColumn("status", F.lit(None).cast("string"))
+    users = user_summary(events).withColumn("old_status", F.lit(None).cast("string"))
     now = latest_time(events)
     if USER_SUMMARY in tx:
-        stored = tx.read(USER_SUMMARY)
+        stored = tx.read(USER_SUMMARY).drop("old_status").withColumnRenamed("status", "old_status")
         now = F.greatest(now, latest_time(stored, "last_time"))
-        arrivals = stored.drop("old_status").unionByName(arrivals)
-    users = arrivals.groupBy("user_id").agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("purchases").alias("purchases"),
-        total("spend").alias("spend"),
-        F.max("status").alias("old_status"),
-    )
+        returning, absent = set_apart(stored, events.select("user_id"))
+        merged = returning.unionByName(users).groupBy("user_id")
+        users = absent.unionByName(
+            merged.agg(
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                F.sum("purchases").alias("purchases"),
+                total("spend").alias("spend"),
+                F.max("old_status").alias("old_status"),
+            )
+        )
     tx.replace(USER_SUMMARY, users.withColumn("status", status_at(now, F.col("first_time"), F.col("last_time"))))
 
 
@@ -67,33 +69,42 @@ def fold_visits(tx: Transaction, events: DataFrame) -> None:
     A visit can be of any length, so the table is partitioned by its end: visits that ended well
     before the earliest new event stay untouched.
     """
-    pieces = journeys.visit_pieces(events)
-    tx.ensure(VISITS, pieces.schema, "end_time")
-    periods = tx.periods(VISITS)
-    if periods:
-        reached = tx.periods_at(events, F.col("event_time") - F.lit(journeys.VISIT_PAUSE))
-        periods = {period for period in periods if reached and period >= min(reached)}
-    tx.rewrite(VISITS, journeys.join_visits(tx.read(VISITS, periods).unionByName(pieces)), periods)
-
-
-def fold_cart_matches(tx: Transaction, events: DataFrame) -> None:
-    """Match new purchases with their carts, and match stored ones again that a late cart may precede."""
-    carts, bought = journeys.moments(events, CART), journeys.moments(events, PURCHASE)
-    tx.ensure(CARTS, carts.schema, "event_time")
-    if CART_MATCHES not in tx:
-        tx.define(CART_MATCHES, journeys.match_carts(bought, carts).schema, time_column="purchase_time")
-
+    if VISITS not in tx:
+        tx.replace(VISITS, journeys.user_visits(events), "end_time")
+        return
+    reached = tx.periods_at(events, F.col("event_time") - F.lit(journeys.VISIT_PAUSE))
+    periods = {period for period in tx.periods(VISITS) if reached and period >= min(reached)}
+    affected, others = set_apart(tx.read(VISITS, periods), events.select("user_id"))
+    joined = journeys.join_visits(affected.unionByName(journeys.visit_pieces(events)))
+    tx.rewrite(VISITS, others.unionByName(joined), periods)
+
+
+def _match_again(tx: Transaction, bought: DataFrame, carts: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The new content of the periods of `CART_MATCHES` within reach of new purchases and carts."""
+    pair, arrivals = ["user_id", "product_id"], bought.unionByName(carts)
     time, lifetime = F.col("event_time"), F.lit(journeys.CART_LIFETIME)
-    periods = tx.periods_at(carts.unionByName(bought), time - lifetime, time, time + lifetime)
-    pair = ["user_id", "product_id"]
-    matched = tx.read(CART_MATCHES, periods)
+    periods = tx.periods_at(arrivals, time, time + lifetime)
+    affected, others = set_apart(tx.read(CART_MATCHES, periods), arrivals.select(*pair))
     # A stored purchase needs only the best cart it had; only new purchases look at the stored carts.
-    best_carts = matched.where(F.isnotnull("cart_time")).select(*pair, F.col("cart_time").alias("event_time"))
-    earlier_carts = join_null_safe(tx.read(CARTS, periods), bought.select(*pair).distinct(), pair, "left_semi")
+    best_carts = affected.where(F.isnotnull("cart_time")).select(*pair, F.col("cart_time").alias("event_time"))
+    stored_carts, _ = set_apart(tx.read(CARTS, tx.periods_at(bought, time - lifetime, time)), bought.select(*pair))
     matches = journeys.match_carts(
-        matched.select(*pair, F.col("purchase_time").alias("event_time")).unionByName(bought),
-        best_carts.unionByName(earlier_carts).unionByName(carts),
+        affected.select(*pair, F.col("purchase_time").alias("event_time")).unionByName(bought),
+        best_carts.unionByName(stored_carts).unionByName(carts),
     )
+    return others.unionByName(matches), periods
+
+
+def fold_cart_matches(tx: Transaction, events: DataFrame) -> None:
+    """Match new purchases with their carts, and match stored ones again that a late cart may precede."""
+    bought, carts = journeys.moments(events, PURCHASE), journeys.moments(events, CART)
+    if CART_MATCHES in tx:
+        matches, periods = _match_again(tx, bought, carts)
+    else:
+        matches, periods = journeys.match_carts(bought, carts), set()
+        tx.define(CART_MATCHES, matches.schema, time_column="purchase_time")
     run_together(
-        tx.spark, lambda: tx.rewrite(CART_MATCHES, matches, periods), lambda: tx.append(CARTS, carts.distinct())
+        tx.spark,
+        lambda: tx.rewrite(CART_MATCHES, matches, periods),
+        lambda: tx.append(CARTS, carts, "event_time"),
     )

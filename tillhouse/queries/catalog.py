@@ -56,7 +56,8 @@ def reenrich_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NEWEST_ATTRIBUTES = """coalesce(later.category_id, stored.category_id) AS category_id,
-    coalesce(later.category_code, stored.category_code) AS category_code, coalesce(later.brand, stored.brand) AS brand"""
+    coalesce(later.category_code, stored.category_code) AS category_code,
+    coalesce(later.brand, stored.brand) AS brand"""
 
 REENRICH_WITH_UPDATES_SQL = f"""
 SELECT {sql.EVENT}, {_NEWEST_ATTRIBUTES}
@@ -68,8 +69,7 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored one-row-per-product catalog after a later item file, with what that did to each row."""
     store = TableStore.temporary(spark)
     deliveries.upsert_catalog(store, read_items(spark, data_dir))
-    deliveries.upsert_catalog(store, read_table(spark, data_dir, "product_updates"))
-    return store.read(deliveries.CATALOG)
+    return deliveries.upsert_catalog(store, read_table(spark, data_dir, "product_updates"))
 
 
 UPSERT_PRODUCT_CATALOG_SQL = f"""

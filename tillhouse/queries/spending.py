@@ -41,7 +41,8 @@ bins AS (
         unnest([1, 2, 3, 4, 5]) AS bin
     FROM (SELECT measure, min(value) AS low, max(value) AS high FROM hundredths GROUP BY 1))
 SELECT measure, bin, (5 * start + width * (bin - 1)) / 500 AS lower_edge, (5 * start + width * bin) / 500 AS upper_edge,
-    count(*) FILTER (5 * (value - start) >= width * (bin - 1) AND (5 * (value - start) < width * bin OR bin = 5)) AS users
+    count(*) FILTER (5 * (value - start) >= width * (bin - 1) AND (5 * (value - start) < width * bin OR bin = 5))
+        AS users
 FROM bins JOIN hundredths USING (measure) GROUP BY ALL
 """
 

@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Leave `master` unset under `spark-submit`."""
-    builder = SparkSession.builder.appName("tillhouse").config("spark.sql.adaptive.enabled", "true")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    defaults = {
+        "spark.sql.adaptive.enabled": "true",
+        # Noting the Python line of every column expression takes longer than building the expression.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    builder = SparkSession.builder.appName("tillhouse").config(map={**defaults, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

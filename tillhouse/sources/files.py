@@ -19,7 +19,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names in `folder`, without those that Spark treats as hidden (`_...`, `....`)."""
+    """Sorted names in `folder`, without those that start with `_` or `.`, which Spark treats as hidden."""
     system, location = _locate(spark, folder)
     names = (status.getPath().getName() for status in system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -1,5 +1,6 @@
 """Line archives: a folder of CSV files kept as one table of `file_name`, `line_no`, `line_text`."""
 
+import logging
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import MAX_EXPORTS
-from tillhouse.sources.datasets import LINE_COLUMNS
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import scratch_folder
 
 HEADER_LINE = 1
 _MAX_PART_LINES = 5_000_000
 
+log = logging.getLogger(__name__)
+
 
 def archived_data_lines(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("line_no") != HEADER_LINE)
@@ -65,6 +67,9 @@ def unpack(archive: DataFrame, min_part_lines: int = 20_000) -> str:
 
 
 def unpack_file(archive: DataFrame, name: str) -> str:
-    """Unpack one file and return its path. A file that the archive lacks comes out without lines."""
-    blank_header = literal_table(archive.sparkSession, [(name, HEADER_LINE, "")], LINE_COLUMNS)
-    return f"{unpack(archive.where(F.col('file_name') == name).unionByName(blank_header))}/{name}"
+    """Unpack one file and return its path. A file that the archive lacks is reported and comes out empty."""
+    folder = unpack(archive.where(F.col("file_name") == name))
+    if not files.list_names(archive.sparkSession, folder):
+        log.warning("%s is not in the archive", name)
+        files.publish_text(archive.sparkSession, folder, name, "")
+    return f"{folder}/{name}"

@@ -24,6 +24,10 @@ from tillhouse.sources.scratch import scratch_folder
 GRAINS = {"month": month_of, "day": day_of}
 
 
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class TableStore:
     """The tables under `root`. A new store partitions tables by `grain`; an existing one keeps its own."""
 
@@ -33,12 +37,25 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.grain = grain
+        self.versions = f"{self.root}/versions"
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
         """An empty store in the shared scratch folder, gone when the application ends."""
         return cls(spark, scratch_folder(spark).path)
 
+    def newest_version(self) -> int:
+        """0 for an empty store. Versions are listed only once, as a stream adds one with every batch."""
+        if not self._last_seen and files.exists(self.spark, self.versions):
+            names = files.list_names(self.spark, self.versions)
+            self._last_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+        version = self._last_seen
+        while files.exists(self.spark, f"{self.versions}/{_version_file(version + 1)}"):
+            version += 1
+        self._last_seen = version
+        return version
+
     def snapshot(self) -> "Snapshot":
         return Snapshot(self)
 
@@ -65,13 +82,11 @@ class Snapshot:
     def __init__(self, store: TableStore):
         self.spark = store.spark
         self.root = store.root
-        self._log = f"{store.root}/versions"
-        versions = files.list_names(self.spark, self._log) if files.exists(self.spark, self._log) else []
-        if versions:
-            self.version = int(versions[-1].removesuffix(".json"))
-            self._published = files.read_text(self.spark, f"{self._log}/{versions[-1]}")
+        self.version = store.newest_version()
+        self._versions = store.versions
+        if self.version:
+            self._published = files.read_text(self.spark, f"{store.versions}/{_version_file(self.version)}")
         else:
-            self.version = 0
             self._published = json.dumps({"grain": store.grain, "tables": {}, "marks": {}})
         self._content = json.loads(self._published)
         self._tables = self._content["tables"]
@@ -204,4 +219,4 @@ class Transaction(Snapshot):
         """Publish. Raises `FileExistsError` if another writer has published in the meantime."""
         content = json.dumps(self._content)
         if content != self._published:
-            files.publish_text(self.spark, self._log, f"{self.version + 1:012d}.json", content)
+            files.publish_text(self.spark, self._versions, _version_file(self.version + 1), content)

@@ -14,7 +14,7 @@ from tillhouse.functions.times import HOUR, slot_start
 from tillhouse.ml.online import fold_buyer_clusters
 from tillhouse.operators.catalog import apply_catalog, resolve_catalog
 from tillhouse.operators.events import purchases
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import fits_broadcast, join_null_safe, set_apart
 from tillhouse.plans import summaries
 from tillhouse.plans.late_events import merge_events
 from tillhouse.plans.loading import load_with_quarantine
@@ -50,9 +50,11 @@ def remove_duplicates(events: DataFrame, store: TableStore) -> DataStreamWriter:
 def enrich(events: DataFrame, store: TableStore, items: DataFrame) -> DataStreamWriter:
     """Append events to `ENRICHED_EVENTS` with the attributes that `items` gives them now."""
     catalog = materialize(resolve_catalog(items))
+    is_large = not fits_broadcast(catalog)
 
     def fold(tx: Transaction, batch: DataFrame) -> None:
-        tx.append(ENRICHED_EVENTS, apply_catalog(batch, catalog), "event_time")
+        needed = set_apart(catalog, batch.select("product_id").distinct())[0] if is_large else catalog
+        tx.append(ENRICHED_EVENTS, apply_catalog(batch, needed), "event_time")
 
     return fold_into(store, "enrich", events, fold)
 
