@@ -80,7 +80,7 @@ def exports(tmp_path) -> tuple[str, str]:
         "data_2022_nov.csv": ["2022-11-01 00:00:00 UTC,purchase,1,30.00,2,", "2022-11-05 08:00:00,view,2,,3,"],
         "data_2022_dec.csv": ["2022-12-05 08:00:00,view,2,,4,", "2022-12-05 08:0"],
         "staff.csv": ["2022-11-06 08:00:00,view,2,,5,"],
-        "warehouse.csv": ["2022-11-07 08:00:00,view,2,,6,"],
+        "customers.csv": ["2022-11-07 08:00:00,view,2,,6,"],
     }
     (tmp_path / "events").mkdir()
     for name, lines in contents.items():

@@ -26,7 +26,7 @@ def test_a_built_warehouse_takes_a_late_export_and_answers_sql(store, exports, t
     late = "header\n2022-11-01 00:00:01,purchase,1,30.00,8,\n2022-11-02 00:00:00,cart,1,30.00,9,\n"
     (tmp_path / "late.csv").write_text(late)
     assert run("merge", "--file", tmp_path / "late.csv", "--store", store.root) == OK
-    assert run("sql", "SELECT user_id, brand FROM warehouse", "--store", store.root, "--out", tmp_path / "out") == OK
+    assert run("sql", "SELECT user_id, brand FROM customers", "--store", store.root, "--out", tmp_path / "out") == OK
     assert_same_rows(pq.read_table(tmp_path / "out"), [(1, "acme"), (3, None), (9, "acme")])
 
 

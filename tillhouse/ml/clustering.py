@@ -1,6 +1,6 @@
 """Customer clusters: how many to form, who is in which, and what they are like."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,17 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
-from tillhouse.ml.kmeans import (
-    SEED,
-    STARTS,
-    Clusters,
-    as_points,
-    assign_points,
-    fit_kmeans,
-    nearest_centre,
-    row_of,
-    squared_distance,
-)
+from tillhouse.ml.geometry import as_points, distance_table, nearest_centre, row_of, squared_distance
+from tillhouse.ml.kmeans import SEED, STARTS, Clusters, assign_points, fit_kmeans
 from tillhouse.operators.running import with_position
 from tillhouse.operators.spending import user_purchase_counts
 from tillhouse.sources.literals import literal_table
@@ -86,25 +77,24 @@ def mean_silhouettes(rows: DataFrame, features: Sequence[str], fits: Mapping[int
     A point's mean squared distance to a cluster's members is its squared distance to their mean
     plus their variance, so no pairs of points are compared. Lone members score 0.
     """
-    models = [(k, fit.centres, fit.means, fit.sizes, fit.scatter / fit.sizes) for k, fit in fits.items()]
-
-    def tally(batches):
+    models = {k: (fit.centres, fit.means, fit.sizes, fit.scatter / fit.sizes) for k, fit in fits.items()}
+
+    def score_sum(x, centres, means, sizes, variances) -> float:
+        own = distance_table(x, centres).argmin(axis=0)
+        to_members = distance_table(x, means) + variances[:, None]
+        at_home = own, np.arange(len(x))
+        within = to_members[at_home] * sizes[own] / np.maximum(sizes[own] - 1, 1)
+        to_members[at_home] = np.inf
+        between = to_members.min(axis=0)
+        return ((between - within) / np.maximum(between, within))[sizes[own] > 1].sum()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = [column.to_numpy() for column in batch.columns]
-            sums = []
-            for _, centres, means, sizes, variances in models:
-                own = sum((values - centres[:, [axis]]) ** 2 for axis, values in enumerate(x)).argmin(axis=0)
-                spreads = sum((values - means[:, [axis]]) ** 2 for axis, values in enumerate(x)) + variances[:, None]
-                at_home = own, np.arange(len(own))
-                within = spreads[at_home] * sizes[own] / np.maximum(sizes[own] - 1, 1)
-                spreads[at_home] = np.inf
-                between = spreads.min(axis=0)
-                sums.append(((between - within) / np.maximum(between, within))[sizes[own] > 1].sum())
-            columns = {"k": [k for k, *_ in models], "scores": sums, "points": [len(batch)] * len(sums)}
-            yield pa.record_batch(columns, pa.schema({"k": pa.int32(), "scores": pa.float64(), "points": pa.int64()}))
-
-    points = rows.select(*(F.col(name).cast("double") for name in features))
-    tallies = points.mapInArrow(tally, "k int, scores double, points bigint")
+            x = np.column_stack([column.to_numpy() for column in batch.columns])
+            for k, model in models.items():
+                yield pa.record_batch({"k": [k], "scores": [score_sum(x, *model)], "points": [len(x)]})
+
+    tallies = as_points(rows, features).drop("group", "weight").mapInArrow(tally, "k long, scores double, points long")
     return tallies.groupBy("k").agg((F.sum("scores") / F.sum("points")).alias("silhouette"))
 
 

@@ -5,31 +5,40 @@ after another, at thousands of passes in all, and cannot begin from given centre
 assigns its points for all runs at once and emits only per-cluster sums, which Spark adds up.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.ml.geometry import as_points, distance_table
+from tillhouse.ml.seeding import grids
+
 SEED = 42
 STARTS = 10
 
 _MAX_PASSES = 100
-_MAX_SEEDING_CELLS = 4096
 # A run has converged when moving its centres to their means would save less than this share of its cost.
 _TOLERANCE = 1e-4
-# A run that costs this much more than a rival, after both converged on the seeding grid, is given up.
+# Runs start out converged on the seeding grid, so one that costs this much more than a rival is given up.
 _HOPELESS = 1.05
 # Squared distance below which two standardized points are the same.
 _SAME_POINT = 1e-24
 
+# A clustering to find: the group of points, and k.
+Problem = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Clusters:
-    """What assigning every point to its nearest centre gave. All but `farthest` have a row per cluster."""
+    """The outcome of assigning every point to its nearest centre.
+
+    `centres`, `sizes`, `means` and `costs` (squared distances to the centre) have an entry per
+    cluster. `farthest` is the point farthest from its centre, unless all lie on theirs.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
@@ -37,9 +46,14 @@ class Clusters:
     costs: np.ndarray
     farthest: np.ndarray | None
 
+    @classmethod
+    def from_sums(cls, centres: np.ndarray, rows: Sequence[Row]) -> "Clusters":
+        sizes, costs, offsets = (np.array([row[name] for row in rows]) for name in ("size", "cost", "offset"))
+        means = centres + offsets / np.where(sizes > 0, sizes, 1)[:, None]
+        return cls(centres, sizes, means, costs, np.array(rows[0].farthest) if rows[0].reach > _SAME_POINT else None)
+
     @property
     def cost(self) -> float:
-        """Sum of squared distances to the centres."""
         return float(self.costs.sum())
 
     @property
@@ -48,67 +62,51 @@ class Clusters:
         return np.maximum(self.costs - self.sizes * ((self.means - self.centres) ** 2).sum(axis=1), 0)
 
 
-def squared_distance(features: Sequence[str], centre: Sequence[float] | Column) -> Column:
-    offsets = [F.col(name) - centre[axis] for axis, name in enumerate(features)]
-    return sum(offset * offset for offset in offsets)
-
-
-def nearest_centre(features: Sequence[str], centres: Iterable[Sequence[float] | Column]) -> Column:
-    """The zero-based number of the nearest centre; the lowest on a tie."""
-    distances = F.array(*(squared_distance(features, centre) for centre in centres)).cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def row_of(matrix: np.ndarray, number: Column) -> Column:
-    """A row of a small matrix, such as the centre of a cluster."""
-    return F.array(*map(F.lit, matrix.tolist())).cast("array<array<double>>")[number]
-
-
-def as_points(
-    rows: DataFrame, features: Sequence[str], weight: str | None = None, group: str | None = None
-) -> DataFrame:
-    """The layout that `assign_points` reads: `group`, `weight`, then one double per feature."""
-    return rows.select(
-        (F.col(group) if group else F.lit(0)).cast("int").alias("group"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
-        *(F.col(name).cast("double").alias(f"x{axis}") for axis, name in enumerate(features)),
-    )
-
+def _partial_sums(points: DataFrame, runs: Sequence[tuple[int, np.ndarray]]) -> DataFrame:
+    """Per task, run and cluster: weight, cost and summed offset from the centre, and the run's farthest point."""
 
-def assign_points(points: DataFrame, runs: Sequence[tuple[int, np.ndarray]]) -> list[Clusters]:
-    """One pass: for each run, a group and its centres, assign that group's points to the centres."""
-    axes = points.columns[2:]
-    sums, peak = ["size", "cost", *axes], ["reach", *(f"far_{axis}" for axis in axes)]
-
-    def tally(batches):
-        totals = [np.zeros((len(centres), len(sums))) for _, centres in runs]
-        peaks = [(0.0,) * len(peak)] * len(runs)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((len(centres), 2 + centres.shape[1])) for _, centres in runs]
+        peaks = [(0.0, centres[0].tolist()) for _, centres in runs]
         for batch in batches:
-            block = np.array([column.to_numpy() for column in batch.columns])
-            by_group = {group: block[1:, block[0] == group] for group in np.unique(block[0])}
+            block = np.column_stack([column.to_numpy() for column in batch.columns])
+            by_group = {group: np.asfortranarray(block[block[:, 0] == group]) for group in np.unique(block[:, 0])}
             for run, (group, centres) in enumerate(runs):
                 if group not in by_group:
                     continue
-                weights, x = by_group[group][0], by_group[group][1:]
-                distances = sum((x[axis] - centres[:, [axis]]) ** 2 for axis in range(len(axes)))
+                weights, x = by_group[group][:, 1], by_group[group][:, 2:]
+                distances = distance_table(x, centres)
                 nearest, reach = distances.argmin(axis=0), distances.min(axis=0)
-                for column, values in enumerate([1, reach, *(x - centres.T[:, nearest])]):
-                    totals[run][:, column] += np.bincount(nearest, weights * values, len(centres))
-                peaks[run] = max(peaks[run], (reach.max(), *x[:, reach.argmax()]))
-        lines = [(run, k, *line, *peaks[run]) for run, table in enumerate(totals) for k, line in enumerate(table)]
-        yield pa.record_batch(list(np.array(lines).T), ["run", "cluster", *sums, *peak])
-
-    schema = ", ".join(f"{name} double" for name in ["run", "cluster", *sums, *peak])
-    merged = points.mapInArrow(tally, schema).groupBy("run", "cluster").agg(*map(F.sum, sums), F.max(F.struct(*peak)))
-    table = np.array(sorted((*line[:-1], *line[-1]) for line in merged.collect()))
-
-    results = []
-    for run, (_, centres) in enumerate(runs):
-        sizes, costs, *columns = table[table[:, 0] == run, 2:].T
-        offsets, (reach, *farthest) = np.array(columns[: len(axes)]).T, np.array(columns[len(axes) :])[:, 0]
-        means = centres + offsets / np.where(sizes > 0, sizes, 1)[:, None]
-        results.append(Clusters(centres, sizes, means, costs, np.array(farthest) if reach > _SAME_POINT else None))
-    return results
+                for column, values in enumerate([1, reach, *(x - centres[nearest]).T]):
+                    sums[run][:, column] += np.bincount(nearest, weights * values, len(centres))
+                peaks[run] = max(peaks[run], (reach.max(), x[reach.argmax()].tolist()))
+        lines = [
+            dict(run=run, cluster=cluster, size=size, cost=cost, offset=offset, reach=reach, farthest=farthest)
+            for run, (reach, farthest) in enumerate(peaks)
+            for cluster, (size, cost, *offset) in enumerate(sums[run].tolist())
+        ]
+        yield pa.RecordBatch.from_pylist(lines)
+
+    columns = "run long, cluster long, size double, cost double, offset array<double>"
+    return points.mapInArrow(tally, f"{columns}, reach double, farthest array<double>")
+
+
+def assign_points(points: DataFrame, runs: Sequence[tuple[int, np.ndarray]]) -> list[Clusters]:
+    """One pass over `as_points`: for each run, a group and its centres, assign that group's points."""
+    offset = F.array(*(F.sum(F.col("offset")[axis]) for axis in range(len(points.columns) - 2)))
+    totals = (
+        _partial_sums(points, runs)
+        .groupBy("run", "cluster")
+        .agg(
+            F.sum("size").alias("size"),
+            F.sum("cost").alias("cost"),
+            offset.alias("offset"),
+            F.max(F.struct("reach", "farthest")).alias("peak"),
+        )
+        .select("run", "cluster", "size", "cost", "offset", "peak.*")
+    )
+    by_run = groupby(sorted(totals.collect()), key=lambda row: row.run)
+    return [Clusters.from_sums(runs[run][1], list(rows)) for run, rows in by_run]
 
 
 def _next_centres(result: Clusters, k: int) -> np.ndarray | None:
@@ -126,82 +124,38 @@ def _next_centres(result: Clusters, k: int) -> np.ndarray | None:
 
 
 def converge(
-    points: DataFrame, starts: Mapping[tuple[int, int], Sequence[np.ndarray]], max_passes: int = _MAX_PASSES
-) -> dict[tuple[int, int], Clusters]:
-    """Run Lloyd's algorithm from the starts of each (group, k), and return the cheapest result of each.
+    points: DataFrame, starts: Mapping[Problem, Sequence[np.ndarray]], max_passes: int = _MAX_PASSES
+) -> dict[Problem, Clusters]:
+    """Run Lloyd's algorithm from the starts of each problem, and return the cheapest result of each.
 
     Fewer than k clusters are returned only if there are fewer distinct points.
     """
-    active = [(key, centres) for key, candidates in starts.items() for centres in candidates]
-    best, least_cost = {}, {}
+    active = [(problem, centres) for problem, candidates in starts.items() for centres in candidates]
+    best, least_cost = {}, dict.fromkeys(starts, np.inf)
     for passes_left in reversed(range(max_passes)):
         if not active:
             break
-        keys = [key for key, _ in active]
+        problems = [problem for problem, _ in active]
         results = assign_points(points, [(group, centres) for (group, _), centres in active])
         active = []
-        for key, result in sorted(zip(keys, results), key=lambda pair: pair[1].cost):
-            least_cost[key] = min(least_cost.get(key, np.inf), result.cost)
-            if result.cost > least_cost[key] * _HOPELESS + _SAME_POINT:
+        for problem, result in sorted(zip(problems, results), key=lambda pair: pair[1].cost):
+            least_cost[problem] = min(least_cost[problem], result.cost)
+            if result.cost > least_cost[problem] * _HOPELESS + _SAME_POINT:
                 continue
-            centres = _next_centres(result, key[1]) if passes_left else None
+            centres = _next_centres(result, k=problem[1]) if passes_left else None
             if centres is not None:
-                active.append((key, centres))
-            elif key not in best or result.cost < best[key].cost:
-                best[key] = result
+                active.append((problem, centres))
+            elif problem not in best or result.cost < best[problem].cost:
+                best[problem] = result
     return best
 
 
-def _seeding_grid(points: DataFrame, groups: int) -> np.ndarray:
-    """Condense all points into at most `_MAX_SEEDING_CELLS` weighted cell means per group.
-
-    Cells widen with the distance from 0, which keeps both the bulk and far outliers in view.
-    """
-    axes, weight = points.columns[2:], F.col("weight")
-    limit, resolution = _MAX_SEEDING_CELLS * groups, _MAX_SEEDING_CELLS ** (1 / len(axes)) / 3
-    means = [F.sum(weight * F.col(axis)) / F.sum(weight) for axis in axes]
-    while True:
-        cell = [F.rint(F.asinh(axis) * resolution).alias(f"cell_{axis}") for axis in axes]
-        cells = points.groupBy("group", *cell).agg(F.sum(weight), *means).take(limit + 1)
-        if len(cells) <= limit:
-            grid = np.array(sorted(cells), dtype=float).reshape(-1, 2 + 2 * len(axes))
-            return np.delete(grid, range(1, 1 + len(axes)), axis=1)
-        resolution /= 2
-
-
-def _seed_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the grid, polished there to save passes."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((cells[:, axis] - centres[:, [axis]]) ** 2 for axis in range(cells.shape[1]))
-
-    centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
-    reach = distances(centres)[0]
-    while len(centres) < k and reach.any():
-        candidates = cells[random.choice(len(cells), 2 + int(log(k)), p=weights * reach / (weights @ reach))]
-        outcomes = np.minimum(distances(candidates), reach)
-        choice = (outcomes @ weights).argmin()
-        centres, reach = np.vstack([centres, candidates[choice]]), outcomes[choice]
-    for _ in range(_MAX_PASSES):
-        nearest = distances(centres).argmin(axis=0)
-        sizes, *sums = (np.bincount(nearest, weights * values) for values in [1, *cells.T])
-        previous, centres = centres, np.array(sums).T[sizes > 0] / sizes[sizes > 0, None]
-        if np.array_equal(previous, centres):
-            break
-    return np.unique(centres, axis=0)
-
-
 def fit_groups(
     points: DataFrame, groups: int, ks: Iterable[int], starts: int = STARTS, seed: int = SEED
-) -> dict[tuple[int, int], Clusters]:
-    """The best of `starts` runs for every (group, k), where `as_points` has groups 0 to `groups` - 1."""
-    grid, seeds = _seeding_grid(points, groups), {}
-    for k in ks:
-        for group in np.unique(grid[:, 0]).astype(int).tolist():
-            cells, random = grid[grid[:, 0] == group], np.random.default_rng(seed)
-            found = (_seed_centres(cells[:, 2:], cells[:, 1], k, random) for _ in range(starts))
-            seeds[group, k] = list({centres.tobytes(): centres for centres in found}.values())
-    return converge(points, seeds)
+) -> dict[Problem, Clusters]:
+    """The best of `starts` runs for every k and each of the up to `groups` groups in `as_points`."""
+    summaries = grids(points, groups).items()
+    return converge(points, {(group, k): grid.starts(k, starts, seed) for k in ks for group, grid in summaries})
 
 
 def fit_kmeans(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.ml.clustering import CLUSTERS
 from tillhouse.ml.features import BUYER_FEATURES, BUYER_SCORES, Scaler, buyer_features
-from tillhouse.ml.kmeans import as_points, converge, fit_kmeans, nearest_centre, row_of
+from tillhouse.ml.geometry import as_points, nearest_centre, row_of
+from tillhouse.ml.kmeans import converge, fit_kmeans
 from tillhouse.operators.events import purchases
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import materialize

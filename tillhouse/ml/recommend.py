@@ -52,7 +52,7 @@ def _learn_rules(interests: DataFrame) -> DataFrame:
         for a, b in [("product_id", "next"), ("next", "product_id")]
     ]
     steps = (
-        join_null_safe(interests, trails.where(F.col("trails") > 1), ["user_id"], "left")
+        lookup(interests, materialize(trails.where(F.col("trails") > 1)), ["user_id"])
         .withColumn("following", following)
         .select("product_id", F.explode(F.array_compact("following")).alias("next"))
         .select(F.inline(F.array(*both_ways)))
@@ -101,7 +101,8 @@ class Recommender:
             )
         )
         # This many bestsellers fill a list even if the buyer's own products are all among them.
-        buyers = interests.where("bought").groupBy("user_id").agg((F.count("*") + length).alias("needed"))
+        needed = (F.count("*") + length).alias("needed")
+        buyers = materialize(interests.where("bought").groupBy("user_id").agg(needed))
         rules, bestsellers = run_together(
             events.sparkSession, lambda: materialize(_learn_rules(interests)), lambda: _bestsellers(interests, buyers)
         )
@@ -109,7 +110,7 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Add up the rules that a buyer's products trigger, their own interest, and popularity."""
-        history = join_null_safe(self.interests, self.buyers, ["user_id"], "left_semi")
+        history = lookup(self.interests, self.buyers, ["user_id"], "left_semi")
         followed = lookup(history.select(*PAIR), self.rules, ["product_id"], "inner", skew_like=self.interests)
         by_rule = followed.select("user_id", F.col("suggested").alias("product_id"), "score")
         own = history.select(*PAIR, ((F.col("carted").cast("int") + 1) * _INTEREST_BONUS).alias("score"))

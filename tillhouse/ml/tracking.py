@@ -11,7 +11,8 @@ from tillhouse.functions.money import total
 from tillhouse.functions.times import month_of
 from tillhouse.ml.clustering import CLUSTERS
 from tillhouse.ml.features import BUYER_FEATURES, BUYER_SCORES, Scaler, features_from_totals
-from tillhouse.ml.kmeans import Clusters, as_points, fit_groups, nearest_centre
+from tillhouse.ml.geometry import as_points, nearest_centre
+from tillhouse.ml.kmeans import Clusters, fit_groups
 from tillhouse.operators.events import purchases
 from tillhouse.operators.months import MonthEnds
 from tillhouse.sources.literals import literal_table

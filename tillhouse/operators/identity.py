@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -27,30 +27,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Chains shrink geometrically, edges never multiply, and no neighbourhood is ever
-    gathered in one place. Any rewiring lowers the sum of all endpoints, which tells when to stop.
+    gathered in one place: a hub's minimum is an aggregate, and adaptive execution splits its joins.
+
+    Any rewiring removes an edge or lowers the sum of all endpoints, which tells when to stop.
     """
-    previous_sum = None
+    previous = None
     while True:
         progress = Observation()
         endpoint_sum = F.sum(F.col("high").cast("decimal(28,0)") + F.col("low"))
         rewired = _small_star(_large_star(edges))
         edges = materialize(rewired.observe(progress, F.count("*").alias("edges"), endpoint_sum.alias("sum")))
-        if progress.get == previous_sum:
+        if progress.get == previous:
             return edges
-        previous_sum = progress.get
+        previous = progress.get
 
 
 def link_users_by_session(events: DataFrame) -> DataFrame:
     """Give every known user the `group_id` (least user id) and `group_size` of their household."""
     known = events.where(F.isnotnull("user_id"))
-    members = known.where(F.isnotnull("user_session")).select("user_session", "user_id").distinct()
-    # Linking a session's users to its least user connects them with one edge each.
-    hosts = (
+    members = known.where(F.isnotnull("user_session")).select("user_session", "user_id")
+    # Linking a shared session's users to its least user connects them with one edge each.
+    hosts = materialize(
         members.groupBy("user_session")
-        .agg(F.min("user_id").alias("low"), F.count("*").alias("users"))
-        .where(F.col("users") > 1)
+        .agg(F.min("user_id").alias("low"), F.max("user_id").alias("greatest"))
+        .where(F.col("low") < F.col("greatest"))
     )
-    links = join_null_safe(members, hosts, ["user_session"]).select(F.col("user_id").alias("high"), "low")
+    links = lookup(members, hosts, ["user_session"], "inner").select(F.col("user_id").alias("high"), "low")
     stars = connected_components(materialize(links.where(F.col("high") > F.col("low")).distinct()))
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))

@@ -9,12 +9,15 @@ from tillhouse.functions.money import ratio, total
 from tillhouse.functions.times import DAY, micros_between, slot_number, whole_spans
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.events import is_type, latest_time, paid_price, time_if
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import CART, PURCHASE, REMOVE_FROM_CART, VIEW
+from tillhouse.sources.scratch import materialize
 
 VISIT_PAUSE = timedelta(minutes=30)
 CART_LIFETIME = DAY
 
+_FUNNEL_STEPS = ("journeys", "carted", "purchased")
+
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Span, users, products, event mix and revenue of every session.
@@ -62,33 +65,40 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
 
 
 def product_funnel(events: DataFrame) -> DataFrame:
-    """Per product: sessions that viewed it (`journeys`), then `carted` it, and then `purchased` it."""
+    """Per product: sessions that viewed it (`journeys`), then `carted` it, and then `purchased` it.
+
+    Any cart between the first view and the last purchase completes a journey. Its first and last
+    cart nearly always tell; only where these lie on either side are the others looked up.
+    """
     journey = ["user_session", "product_id"]
     steps = events.where(F.isnotnull("user_session") & F.isnotnull("product_id"))
-    spans = (
-        steps.groupBy(*journey)
-        .agg(F.min(time_if(VIEW)).alias("first_view"), F.max(time_if(PURCHASE)).alias("last_purchase"))
-        .where(F.isnotnull("first_view"))
+    spans = steps.groupBy(*journey).agg(
+        F.min(time_if(VIEW)).alias("viewed"),
+        F.min(time_if(CART)).alias("first_cart"),
+        F.max(time_if(CART)).alias("last_cart"),
+        F.max(time_if(PURCHASE)).alias("paid"),
     )
-    carts = steps.where(is_type(CART)).select(*journey, "event_time")
-    # Any cart between the first view and the last purchase completes the funnel.
-    cart_time = F.col("event_time")
-    carted = (
-        join_null_safe(carts, spans, journey)
-        .where(cart_time >= F.col("first_view"))
-        .groupBy(*journey)
-        .agg(F.count_if(cart_time <= F.col("last_purchase")).alias("paid_carts"))
-    )
-    return (
-        spans.select("product_id")
-        .unionByName(carted.select("product_id", "paid_carts"), allowMissingColumns=True)
-        .groupBy("product_id")
+    viewed, first_cart, last_cart, paid = map(F.col, ["viewed", "first_cart", "last_cart", "paid"])
+    complete = first_cart.between(viewed, paid) | last_cart.between(viewed, paid)
+    unclear = (first_cart < viewed) & (viewed <= paid) & (paid < last_cart)
+    tallies = materialize(
+        spans.where(viewed.isNotNull())
+        .groupBy("product_id", *(F.when(unclear, F.col(n)).alias(n) for n in ("user_session", "viewed", "paid")))
         .agg(
-            F.count_if(F.isnull("paid_carts")).alias("journeys"),
-            F.count("paid_carts").alias("carted"),
-            F.count_if(F.col("paid_carts") > 0).alias("purchased"),
+            F.count("*").alias("journeys"),
+            F.count_if(last_cart >= viewed).alias("carted"),
+            F.count_if(complete).alias("purchased"),
         )
     )
+    open_cases = tallies.where(viewed.isNotNull()).select(*journey, viewed, paid)
+    settled = (
+        lookup(steps.where(is_type(CART)).select(*journey, "event_time"), open_cases, journey, "inner")
+        .where(F.col("event_time").between(viewed, paid))
+        .select(*journey, F.lit(1).alias("purchased"))
+        .distinct()
+    )
+    both = tallies.unionByName(settled, allowMissingColumns=True)
+    return both.groupBy("product_id").agg(*(F.sum(step).alias(step) for step in _FUNNEL_STEPS))
 
 
 def brand_funnel(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ def brand_funnel(events: DataFrame, items: DataFrame) -> DataFrame:
     return (
         enrich_events(product_funnel(events), items, skew_like=events)
         .groupBy("brand")
-        .agg(*(F.sum(step).alias(step) for step in ("journeys", "carted", "purchased")))
+        .agg(*(F.sum(step).alias(step) for step in _FUNNEL_STEPS))
         .withColumns({"cart_rate": ratio("carted", "journeys"), "purchase_rate": ratio("purchased", "carted")})
     )
 

@@ -20,9 +20,10 @@ from tillhouse.sources.tables import merge_tables, read_named
 
 MERGED = "merged"
 DEDUPLICATED = "deduplicated"
-WAREHOUSE = "warehouse"
+# The name that analysts know it by; its rows are events, not customers.
+WAREHOUSE = "customers"
 # The merged events that the warehouse was built from, which a later load leaves as they are.
-WAREHOUSE_SOURCE = "warehouse_source"
+WAREHOUSE_SOURCE = "customers_source"
 
 log = logging.getLogger(__name__)
 

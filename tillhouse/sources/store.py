@@ -115,7 +115,7 @@ class Snapshot:
     def periods_at(self, rows: DataFrame, *times: Column) -> set[str]:
         """The periods that any of `times` falls in, over all of `rows`."""
         starts = rows.select(F.explode(F.array(*map(self.period, times)))).dropna().distinct()
-        return {start.isoformat() for (start,) in starts.collect()}
+        return {start for (start,) in starts.select(starts[0].cast("string")).collect()}
 
     def read(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given periods of a partitioned one."""
