@@ -26,14 +26,15 @@ def test_a_built_warehouse_takes_a_late_export_and_answers_sql(store, exports, t
     late = "header\n2022-11-01 00:00:01,purchase,1,30.00,8,\n2022-11-02 00:00:00,cart,1,30.00,9,\n"
     (tmp_path / "late.csv").write_text(late)
     assert run("merge", "--file", tmp_path / "late.csv", "--store", store.root) == OK
+    assert run("merge", "--file", f"{exports[0]}/data_2022_dec.csv", "--store", store.root) == BAD_INPUT
     assert run("sql", "SELECT user_id, brand FROM customers", "--store", store.root, "--out", tmp_path / "out") == OK
     assert_same_rows(pq.read_table(tmp_path / "out"), [(1, "acme"), (3, None), (9, "acme")])
 
 
 def test_stages_start_separately_and_reports_follow(store, exports, capsys):
     stage = ["stage", "--events", exports[0], "--items", exports[1], "--store", store.root, "--build-id", "a"]
-    assert run(*stage, "--only", "load_and_merge") == OK and WAREHOUSE not in store.snapshot()
-    assert run(*stage) == OK and run("report", "--store", store.root) == OK
+    assert run(*stage, "--only", "load_and_merge") == BAD_INPUT and WAREHOUSE not in store.snapshot()
+    assert run(*stage) == BAD_INPUT and run("report", "--store", store.root) == OK
     assert "monthly_revenue" in capsys.readouterr().out
     assert run("unused", "--store", store.root) == OK
     assert capsys.readouterr().out.strip().endswith("data_2022_dec.csv")
@@ -48,3 +49,9 @@ def test_a_stream_catches_up_and_stops(spark, store, tmp_path):
 def test_a_query_runs_by_name(spark, small_shop, capsys):
     assert run("query", "segment_totals", "--data", small_shop) == OK
     assert "Loyal customer" in capsys.readouterr().out
+
+
+def test_missing_input_is_reported_and_changes_nothing(store, exports, tmp_path, caplog):
+    assert run("build", "--events", tmp_path / "gone", "--items", exports[1], "--store", store.root) == BAD_INPUT
+    assert run("report", "--store", store.root) == BAD_INPUT
+    assert "no folder" in caplog.text and "no table" in caplog.text and store.snapshot().version == 0

@@ -2,11 +2,14 @@
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from tillhouse.functions.csv_fields import split_fields, unquote
 from tillhouse.plans import loading
 from tillhouse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tillhouse.sources.csv_files import Exports, load_events_csv, load_items_csv, parse_lines
@@ -129,6 +132,7 @@ def test_a_bad_line_empties_its_own_table_only_and_is_reported(store, tmp_path,
 
     assert results == [loading.LoadResult("first", 2, {}), loading.LoadResult("second", 2, {"field_count": 1})]
     assert "second.csv was not loaded" in caplog.text
+    assert store.snapshot().marks[loading.FAILED_LOADS] == {"second": {"field_count": 1}}
     assert [store.read(name).count() for name in ("first", "second")] == [2, 0]
     assert store.read("second").dtypes == store.read("first").dtypes
 
@@ -140,3 +144,27 @@ def test_a_second_quarantined_load_replaces_both_tables(spark, store):
             loading.load_with_quarantine(tx, literal_table(spark, numbered, LINE_COLUMNS))
     assert_same_rows(store.read(loading.QUARANTINE), [("a.csv", 2, "junk", "field_count")])
     assert_same_rows(store.read(loading.LOADED_LINES).select("line_no"), [(3,)])
+
+
+def plain_split(line: str) -> list[str | None] | None:
+    """Split a line character by character; None if it breaks the quoting rule."""
+    fields, text, state = [], "", "start"
+    for character in line + ",":
+        if character == "," and state != "quoted":
+            fields.append(None if state == "start" else text)
+            text, state = "", "start"
+        elif character == '"' and state != "plain":
+            text += '"' * (state == "closed")
+            state = "closed" if state == "quoted" else "quoted"
+        elif character == '"' or state == "closed":
+            return None
+        else:
+            text, state = text + character, "quoted" if state == "quoted" else "plain"
+    return fields if state == "start" else None
+
+
+def test_every_short_line_is_split_like_a_plain_scanner_would(spark):
+    lines = ["".join(characters) for length in range(8) for characters in product('",é\\', repeat=length)]
+    table = literal_table(spark, [(line,) for line in lines], "line string")
+    found = table.select("line", F.transform(split_fields(F.col("line")), unquote))
+    assert dict(found.collect()) == {line: plain_split(line) for line in lines}

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, event, events_table
 from tillhouse.sources import tables
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import NoSuchTableError, TableStore
 
 
 def ids(store: TableStore, name: str = "t") -> list[int]:
@@ -49,7 +49,7 @@ def test_rows_of_another_shape_are_refused(spark, store):
         tables.append_table(store, "t", spark.range(1).withColumn("extra", F.lit(1)))
     with pytest.raises(PySparkException):
         tables.append_table(store, "t", spark.range(1).select(F.lit("text").alias("id")))
-    with pytest.raises(KeyError, match="no table"):
+    with pytest.raises(NoSuchTableError):
         store.read("T")
 
 
@@ -69,6 +69,7 @@ def test_periods_are_read_and_rewritten_on_their_own(spark, tmp_path, grain, per
     reopened = TableStore(spark, str(tmp_path))
     with reopened.transaction() as tx:
         assert tx.read("t", [period]).count() == 3 - left
+        assert tx.read_around("t", date(2022, 10, 2), date(2022, 10, 30)).count() == 3 - left
         tx.rewrite("t", events_table(spark, [event(times[0])] * 5), [period])
     assert reopened.read("t").count() == left + 5
     [unused] = reopened.snapshot().unused_folders()

@@ -60,6 +60,13 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles(feed, store, monkey
     assert_same_rows(store.read(table).select(column), [(3,)])
 
 
+def test_a_checkpoint_that_does_not_belong_to_the_tables_stops_the_job(feed, store):
+    with store.transaction() as tx:
+        tx.marks["stream/daily_sales"] = 7
+    with pytest.raises(StreamingQueryException, match="at batch 0, but its tables at 7"):
+        feed(jobs.daily_sales, purchase())
+
+
 def test_a_late_event_joins_two_bursts(feed, store):
     feed(jobs.remove_duplicates, event(0), event(2))
     assert_same_rows(store.read(jobs.UNIQUE_EVENTS), [event(0), event(2)])

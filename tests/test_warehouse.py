@@ -30,7 +30,7 @@ def test_building_twice_gives_the_same_warehouse_and_all_reports(store, exports)
     assert [result.table for result in results if not result.loaded] == ["data_2022_dec"]
     assert_same_rows(survivors(store), [(1, "acme"), (3, None)])
     assert store.read("staff").count() == 1
-    assert all(store.read(name).count() for name in reports.REPORTS)
+    assert all(store.read(name).count() for name in reports.standard_reports(store.snapshot()))
 
 
 @pytest.mark.parametrize("stop_at", ["load", "merge", "deduplicate", "enrich"])

@@ -14,14 +14,16 @@ from tillhouse.queries import all_queries
 from tillhouse.schemas import EVENT_SCHEMA, ITEM_SCHEMA
 from tillhouse.session import get_session, local_session
 from tillhouse.sources import datasets
-from tillhouse.sources.csv_files import Exports, load_events_csv, parse_lines
+from tillhouse.sources.csv_files import Exports, parse_lines
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import GRAINS, TableStore
+from tillhouse.sources.store import GRAINS, NoSuchTableError, TableStore
 from tillhouse.sources.tables import create_views
 from tillhouse.streaming.jobs import EVENT_JOBS
 
-OK, BAD_INPUT = 0, 1
+# Exit codes; 1 is left to crashes and 2 to wrong arguments.
+OK, BAD_INPUT = 0, 3
 _SHOWN_ROWS = 50
+_DELIVERY_TABLE = "last_delivery"
 _STAGES = ("load_and_merge", "deduplicate", "enrich")
 
 
@@ -42,7 +44,7 @@ def _exit_code(results: Sequence[loading.LoadResult]) -> int:
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check the exports without loading them; exits with 1 if a line is bad."""
+    """Check the exports without loading them; exits with 3 if a line is bad."""
     events = verdict_counts(parse_lines(Exports.find(spark, args.events).numbered_lines(), EVENT_SCHEMA))
     items = verdict_counts(parse_lines(Exports.at(spark, args.items).numbered_lines(), ITEM_SCHEMA))
     verdicts = materialize(events.unionByName(items))
@@ -58,7 +60,7 @@ def salvage(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build the warehouse in one transaction; exits with 1 if a file had to be left out."""
+    """Build the warehouse in one transaction; exits with 3 if a file had to be left out."""
     return _exit_code(warehouse.build_warehouse(_store(spark, args), args.events, args.items))
 
 
@@ -66,7 +68,7 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one stage of a resumable build, or all that it has not finished."""
     staged = warehouse.StagedBuild(_store(spark, args), args.events, args.items, args.build_id)
     getattr(staged, args.only or "run")()
-    return OK
+    return BAD_INPUT if staged.store.snapshot().marks[loading.FAILED_LOADS] else OK
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -77,10 +79,14 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Merge one more event export into the warehouse, and count the changes."""
+    """Merge one more event export into the warehouse and count the changes; a bad line refuses it."""
     store = _store(spark, args)
-    delivery = materialize(load_events_csv(spark, args.file))
-    changes = deliveries.merge_delivery(store, delivery, store.read(loading.ITEM_TABLE))
+    with store.transaction() as tx:
+        items = tx.read(loading.ITEM_TABLE)
+        result = loading.load_csv_file(tx, args.file, EVENT_SCHEMA, _DELIVERY_TABLE)
+    if not result.loaded:
+        return BAD_INPUT
+    changes = deliveries.merge_delivery(store, store.read(_DELIVERY_TABLE), items)
     return _deliver_result(changes.groupBy("change").count(), args.out)
 
 
@@ -154,5 +160,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return args.command(local_session(args.local) if args.local else get_session(), args)
+    log = logging.getLogger("tillhouse")
+    log.setLevel(logging.INFO)
+    try:
+        return args.command(local_session(args.local) if args.local else get_session(), args)
+    except (FileNotFoundError, NoSuchTableError) as missing:
+        log.error("%s", missing)
+        return BAD_INPUT

@@ -18,7 +18,13 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _TIMESTAMP = rf"\A({_DATE} {_CLOCK})(?: UTC|[+-][0-9]{{2}}:[0-9]{{2}})?\z"
 _INTEGER = r"\A-?[0-9]+\z"
-_UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+
+
+def without_carriage_return(line: Column) -> Column:
+    """Drop what is left of a CRLF line end. Cutting bytes saves counting the line's characters."""
+    shortened = F.substring(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:

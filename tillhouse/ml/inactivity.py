@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import days_between
-from tillhouse.operators.events import is_type, latest_time
-from tillhouse.schemas import PURCHASE
+from tillhouse.operators.events import latest_time
 from tillhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
@@ -22,15 +21,12 @@ HORIZON_DAYS = 28
 def _behaviour(days_ago: int, horizon: int) -> Column:
     """Aggregate over a user's days: their features `days_ago`, or null if they had not come yet."""
     known = F.col("age") >= days_ago
-    measures = [
-        F.min(F.when(known, F.col("idle"))) - days_ago,
-        F.max("age") - days_ago,
-        F.count_if(known),
-        F.count_if(known & (F.col("age") < days_ago + horizon)),
-        F.sum(F.when(known, F.col("events"))),
-        F.sum(F.when(known, F.col("purchases"))),
-    ]
-    return F.when(F.max(known), F.array(*map(F.log1p, measures), measures[0] / horizon))
+    idle_days = F.min(F.when(known, F.col("idle"))) - days_ago
+    active_days = F.count_if(known)
+    recently_active_days = F.count_if(known & (F.col("age") < days_ago + horizon))
+    events = F.sum(F.when(known, F.col("events")))
+    logarithms = map(F.log1p, [idle_days, active_days, recently_active_days, events])
+    return F.when(active_days > 0, F.array(idle_days / horizon, *logarithms))
 
 
 def _fit_score(examples: DataFrame, features: Column) -> Column:
@@ -52,11 +48,7 @@ def predict_inactivity(events: DataFrame, horizon: int = HORIZON_DAYS) -> DataFr
         events.where(F.isnotnull("user_id"))
         .withColumn("idle", idle)
         .groupBy("user_id", F.floor("idle").alias("age"))
-        .agg(
-            F.min("idle").alias("idle"),
-            F.count("*").alias("events"),
-            F.count_if(is_type(PURCHASE)).alias("purchases"),
-        )
+        .agg(F.min("idle").alias("idle"), F.count("*").alias("events"))
         .groupBy("user_id")
         .agg(
             _behaviour(horizon, horizon).alias("then"),

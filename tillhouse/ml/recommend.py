@@ -28,14 +28,18 @@ HITS = "recommendation_hits"
 PAIR = ("user_id", "product_id")
 LIST_LENGTH = 10
 
+# How many products before and after one count as touched in a row with it.
 _NEIGHBOURS = 2
+# A rule must have been seen this often, and in this share of its product's steps: 50 rules per product at most.
 _MIN_SUPPORT = 2
 _MIN_CONFIDENCE = 0.02
 # What a product gains when the user has already looked at it, and again when they have carted it.
 _INTEREST_BONUS = 0.05
 # A crawler's history is dealt into trails of about this length, so that no window outgrows a task.
 _TRAIL_LENGTH = 10_000
+# Buyers fetch the bestseller ranking in shelves of this many products; nearly all need only the first.
 _SHELF_SIZE = 16
+# Scores are added up as whole numbers, whose sums do not depend on their order, so ties fall alike in every run.
 _SCORE_UNITS = 10**11
 
 log = logging.getLogger(__name__)
@@ -123,7 +127,6 @@ class Recommender:
     def _best_unbought(self, votes: DataFrame) -> DataFrame:
         owned = self.interests.where("bought").select(*PAIR, "bought")
         ranking = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-        # Sums of whole numbers do not depend on their order, so ties fall the same way every run.
         score = F.sum(F.floor(F.col("score") * _SCORE_UNITS)) / _SCORE_UNITS
         return (
             votes.unionByName(owned, allowMissingColumns=True)

@@ -1,13 +1,12 @@
 """Buyer clusters refitted at every month's end, under names that stay with their members."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count, permutations
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
 from tillhouse.functions.times import month_of
 from tillhouse.ml.clustering import CLUSTERS
 from tillhouse.ml.features import BUYER_FEATURES, BUYER_SCORES, Scaler, features_from_totals
@@ -15,6 +14,7 @@ from tillhouse.ml.geometry import as_points, nearest_centre
 from tillhouse.ml.kmeans import Clusters, fit_groups
 from tillhouse.operators.events import purchases
 from tillhouse.operators.months import MonthEnds
+from tillhouse.operators.spending import buyer_totals
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import materialize
 
@@ -31,18 +31,14 @@ _REPORT_COLUMNS = (
 def _features_by_month(events: DataFrame, calendar: MonthEnds) -> DataFrame:
     """Every buyer's features at each month's end (`step`), from their first purchase on."""
     so_far = Window.partitionBy("user_id").orderBy("month")
-    totals = (
-        purchases(events)
-        .where(F.isnotnull("user_id"))
-        .groupBy("user_id", month_of("event_time").alias("month"))
-        .agg(F.max("event_time").alias("last_purchase"), F.count("*").alias("purchases"), total("price").alias("spend"))
-        .withColumns({name: F.sum(name).over(so_far) for name in ("purchases", "spend")})
-    )
+    monthly = buyer_totals(purchases(events), month_of("event_time").alias("month"))
+    totals = monthly.withColumns({name: F.sum(name).over(so_far) for name in ("purchases", "spend")})
     features = features_from_totals(calendar.carry_forward(totals, "user_id"), calendar.end(F.col("step")))
     return features.select("step", "user_id", *BUYER_FEATURES)
 
 
 def _standardize_by_month(features: DataFrame) -> tuple[DataFrame, dict[int, Scaler]]:
+    """Add z-scores within each `step`, from a broadcast table of one row per month."""
     moments = features.groupBy("step").agg(*Scaler.moments(BUYER_FEATURES)).collect()
     per_month = literal_table(features.sparkSession, moments, "step int, means array<double>, deviations array<double>")
     scores = {
@@ -85,15 +81,19 @@ def match_clusters(flow: np.ndarray) -> dict[int, int]:
     }
 
 
-def _notable(buyers: np.ndarray, names: Mapping[int, str]) -> tuple[str | None, bool]:
-    """The segments that each hold a notable share of `buyers`, and whether there are several."""
-    parts = sorted(name for cluster, name in names.items() if buyers[cluster] >= max(1, NOTABLE_SHARE * buyers.sum()))
-    return ", ".join(parts) or None, len(parts) > 1
+def _notable(buyers: np.ndarray, names: Mapping[int, str]) -> list[str]:
+    """The segments that each hold a notable share of `buyers`."""
+    return sorted(name for cluster, name in names.items() if buyers[cluster] >= max(1, NOTABLE_SHARE * buyers.sum()))
+
+
+def _line(heirs: Sequence[str] = (), sources: Sequence[str] = (), **values) -> dict:
+    lineage = {"went_to": ", ".join(heirs) or None, "came_from": ", ".join(sources) or None}
+    return {**values, **lineage, "split": len(heirs) > 1, "merged": len(sources) > 1}
 
 
 def _report_lines(
     calendar: MonthEnds, fits: dict[int, Clusters], scalers: dict[int, Scaler], flows: np.ndarray
-) -> Iterator[tuple]:
+) -> Iterator[dict]:
     fresh_names = (f"segment {number}" for number in count(1))
     old_names, old_means = {}, None
     for step, fit in sorted(fits.items()):
@@ -101,18 +101,27 @@ def _report_lines(
         predecessors = match_clusters(flow)
         by_spend = means[:, -1].argsort().tolist()
         names = {c: old_names[predecessors[c]] if c in predecessors else next(fresh_names) for c in by_spend}
+
         for cluster, name in names.items():
-            size, before = int(fit.sizes[cluster]), predecessors.get(cluster)
-            state, past = "born", (None, None, None, False)
-            if before is not None:
-                drift = np.linalg.norm(fit.means[cluster] - scalers[step].scale(old_means[before]))
-                retained = flow[before, cluster] / flow[before].sum()
-                state, past = "continued", (retained, drift, *_notable(flow[before], names))
-            known = flow[:, cluster]
-            yield month, name, state, size, size - known.sum(), *means[cluster], *past, *_notable(known, old_names)
+            past = {"state": "born"}
+            if (before := predecessors.get(cluster)) is not None:
+                past = {
+                    "state": "continued",
+                    "retained_share": flow[before, cluster] / flow[before].sum(),
+                    "drift": np.linalg.norm(fit.means[cluster] - scalers[step].scale(old_means[before])),
+                    "heirs": _notable(flow[before], names),
+                }
+            yield _line(
+                month=month,
+                segment=name,
+                buyers=int(fit.sizes[cluster]),
+                first_time_buyers=int(fit.sizes[cluster] - flow[:, cluster].sum()),
+                sources=_notable(flow[:, cluster], old_names),
+                **{f"mean_{feature}": mean for feature, mean in zip(BUYER_FEATURES, means[cluster])},
+                **past,
+            )
         for before in old_names.keys() - predecessors.values():
-            heirs = _notable(flow[before], names)
-            yield month, old_names[before], "ended", 0, 0, None, None, None, 0.0, None, *heirs, None, False
+            yield _line(_notable(flow[before], names), month=month, segment=old_names[before], state="ended", buyers=0)
         old_names, old_means = names, means
 
 

@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, for when exact answers are not worth their shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of, month_of
@@ -45,7 +45,7 @@ def approx_price_quartiles(events: DataFrame, rank_error: float = 0.001) -> Data
         )
     )
 
-    def as_price(estimate):
+    def as_price(estimate: Column) -> Column:
         # The sketch holds doubles, which blur extreme prices of more than 15 digits.
         least, greatest = F.col("min_price"), F.col("max_price")
         exact = F.when(estimate == least, least).when(estimate == greatest, greatest)

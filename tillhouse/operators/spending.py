@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio, total
@@ -23,11 +23,11 @@ HISTOGRAM_BINS = 5
 Amount = int | Decimal
 
 
-def buyer_totals(purchases: DataFrame) -> DataFrame:
-    """`last_purchase`, `purchases` and `spend` of every known user who bought."""
+def buyer_totals(purchases: DataFrame, *keys: Column) -> DataFrame:
+    """`last_purchase`, `purchases` and `spend` of every known user who bought, per further `keys` if any."""
     return (
         purchases.where(F.isnotnull("user_id"))
-        .groupBy("user_id")
+        .groupBy("user_id", *keys)
         .agg(
             F.max("event_time").alias("last_purchase"),
             F.count("*").alias("purchases"),
@@ -136,10 +136,10 @@ def spend_deciles(buyers: DataFrame, groups: int = 10) -> DataFrame:
     end = n - F.col("before")
     start = end - F.col("count")
 
-    def group_of(position):
+    def group_of(position: Column) -> Column:
         return F.call_function("div", position * groups, n) + 1
 
-    def end_of(group):
+    def end_of(group: Column) -> Column:
         return F.call_function("div", group * n + groups - 1, F.lit(groups))
 
     shares = (

@@ -103,10 +103,7 @@ def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFr
         tx.define(traces, arrivals.select(*ROW_KEY).schema, time_column="event_time")
 
     effects = _effects(rows) if items is None else enrich_events(_effects(rows), items, skew_like=arrivals)
-    folders = {"added": {}, "removed": {}, "traced": {}}
-    for label, folder in tx.write_split(effects, F.concat_ws("_", "effect", tx.period("event_time"))).items():
-        effect, period = label.split("_")
-        folders[effect][period] = folder
+    folders = tx.write_periods(effects, "event_time", F.col("effect"))
     added, removed = (tx.read_folders(folders[effect].values(), effects.schema) for effect in ("added", "removed"))
 
     if periods := set(folders["removed"]):

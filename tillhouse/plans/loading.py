@@ -18,6 +18,8 @@ from tillhouse.sources.tables import read_named
 ITEM_TABLE = "item"
 LOADED_LINES = "loaded_events"
 QUARANTINE = "quarantine"
+# The mark that lists, by table, the problems of the files whose latest load failed.
+FAILED_LOADS = "failed_loads"
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +52,14 @@ def _load(tx: Transaction, exports: Exports, schema: StructType, tables: Mapping
     for name, problem, lines in verdicts.collect():
         tallies[name][problem] = lines
 
-    results = []
+    results, failures = [], tx.marks.setdefault(FAILED_LOADS, {})
     for name, tally in tallies.items():
         problems = {problem: lines for problem, lines in tally.items() if problem}
         tx.define(tables[name], schema, [folders[name]] if tally and not problems else [])
         results.append(LoadResult(tables[name], sum(tally.values()), problems))
+        failures.pop(tables[name], None)
         if problems:
+            failures[tables[name]] = problems
             log.error("%s was not loaded; bad lines: %s", name, dict(sorted(problems.items())))
     return results
 

@@ -7,41 +7,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ml.clustering import purchase_count_elbow
-from tillhouse.operators import sales, segments, spending
-from tillhouse.operators.events import event_type_report, purchases, purchases_between
+from tillhouse.operators import sales, spending
+from tillhouse.operators.events import PERIOD_END, PERIOD_START, event_type_report, purchases, purchases_between
+from tillhouse.operators.segments import classify_customers, segment_report, status_counts
 from tillhouse.plans.loading import LoadResult
 from tillhouse.plans.warehouse import WAREHOUSE, build_warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.store import Snapshot, TableStore
 
 
-def _frequency_spend_report(events: DataFrame) -> DataFrame:
-    return spending.frequency_spend_report(spending.user_frequency_monetary(purchases(events)))
-
-
-def _customer_segment_report(events: DataFrame) -> DataFrame:
-    return segments.segment_report(segments.status_counts(segments.classify_customers(events)))
-
-
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "event_type_report": event_type_report,
-    "sales_trend_report": lambda events: sales.sales_trend(purchases_between(events)),
-    "price_distribution_report": lambda events: spending.price_distribution_report(purchases(events)),
-    "frequency_spend_report": _frequency_spend_report,
-    "purchase_count_elbow": lambda events: purchase_count_elbow(purchases(events)),
-    "customer_segment_report": _customer_segment_report,
-}
+def standard_reports(tables: Snapshot) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each report from this version of the warehouse, by the name of its table."""
+    events = tables.read(WAREHOUSE)
+    sold = purchases(events)
+    sold_in_period = purchases_between(tables.read_around(WAREHOUSE, PERIOD_START.date(), PERIOD_END.date()))
+    return {
+        "event_type_report": lambda: event_type_report(events),
+        "sales_trend_report": lambda: sales.sales_trend(sold_in_period),
+        "price_distribution_report": lambda: spending.price_distribution_report(sold),
+        "frequency_spend_report": lambda: spending.frequency_spend_report(spending.user_frequency_monetary(sold)),
+        "purchase_count_elbow": lambda: purchase_count_elbow(sold),
+        "customer_segment_report": lambda: segment_report(status_counts(classify_customers(events))),
+    }
 
 
 def publish_reports(store: TableStore) -> None:
-    """Replace all `REPORTS` at once, each computed from the same version of the warehouse."""
+    """Compute the `standard_reports` side by side, and replace their tables all at once."""
     with store.transaction() as tx:
-        events = tx.read(WAREHOUSE)
 
-        def publish(name: str) -> None:
-            tx.replace(name, REPORTS[name](events))
+        def publish(name: str, compute: Callable[[], DataFrame]) -> None:
+            tx.replace(name, compute())
 
-        run_together(store.spark, *(partial(publish, name) for name in REPORTS))
+        run_together(store.spark, *(partial(publish, *report) for report in standard_reports(tx).items()))
 
 
 def files_to_reports(store: TableStore, event_folder: str, item_file: str) -> list[LoadResult]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.csv_fields import split_fields, to_declared_type, unquote
+from tillhouse.functions.csv_fields import split_fields, to_declared_type, unquote, without_carriage_return
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import EVENT_SCHEMA, ITEM_SCHEMA
 from tillhouse.sources import files
@@ -23,6 +23,8 @@ CSV_SUFFIX = ".csv"
 
 # The names of a folder's exports are broadcast, so their number is limited. Part files do not count.
 MAX_EXPORTS = 100_000
+# `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,8 @@ class Exports:
     @classmethod
     def find(cls, spark: SparkSession, folder: str, suffix: str = CSV_SUFFIX) -> "Exports":
         """All exports in `folder` whose name ends in `suffix`. Case matters."""
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(f"no folder {folder}")
         entries = {files.decode_label(entry): entry for entry in files.list_names(spark, folder)}
         if len(entries) > MAX_EXPORTS:
             raise ValueError(f"{folder} holds more than {MAX_EXPORTS} exports; load it in parts")
@@ -49,7 +53,7 @@ class Exports:
             return cls(spark, folder + slash or ".", {name: name})
         unpacked = cls.find(spark, folder + slash or ".", name).only([name])
         if not unpacked.entries:
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"no export {path}")
         return unpacked
 
     def only(self, names: Iterable[str]) -> "Exports":
@@ -75,24 +79,24 @@ class Exports:
         )
 
     def _scan(self) -> DataFrame:
+        """Data lines with their split (`_path`, `_offset`) and `_index` in it, from one scan of all exports."""
         paths = [files.literal_path(f"{self.folder}/{entry}") for entry in self.entries.values()]
         text = _one_split_per_task(self.spark).read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        level = files.depth(self.spark, self.folder) + 3
-        segments = {path.split("/")[level] for path in text.inputFiles()}
-        names = literal_table(
-            self.spark,
-            [(segment, files.decode_label(unquote_url(segment))) for segment in segments],
-            "_segment string, file_name string",
-        )
-        line = F.col("value")
         lines = text.select(
             F.input_file_name().alias("_path"),
             F.input_file_block_start().alias("_offset"),
-            (F.monotonically_increasing_id() % (1 << 33)).alias("_index"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+            (F.monotonically_increasing_id() % _IDS_PER_TASK).alias("_index"),
+            without_carriage_return(F.col("value")).alias("line_text"),
         ).where((F.col("_offset") > 0) | (F.col("_index") > 0))
-        segment = F.substring_index(F.substring_index("_path", "/", level + 1), "/", -1)
-        return F.broadcast(names).join(lines.withColumn("_segment", segment), "_segment")
+
+        # In scheme://host/folder/entry/part, this many slashes come before the entry that names the export.
+        slashes = files.depth(self.spark, self.folder) + 3
+        entry = F.substring_index(F.substring_index("_path", "/", slashes + 1), "/", -1)
+        url_entries = {url.split("/")[slashes] for url in text.inputFiles()}
+        names = [(url_entry, files.decode_label(unquote_url(url_entry))) for url_entry in url_entries]
+        name_table = literal_table(self.spark, names, "_entry string, file_name string")
+        # With the names on the left, the result belongs to the caller's session and not to the twin.
+        return F.broadcast(name_table).join(lines.withColumn("_entry", entry), "_entry")
 
 
 def _one_split_per_task(spark: SparkSession) -> SparkSession:

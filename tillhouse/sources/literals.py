@@ -8,8 +8,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str | StructType) -> DataFrame:
-    """Like `createDataFrame`, but through Arrow: Spark knows the size and needs no Python workers."""
+def literal_table(spark: SparkSession, rows: Iterable[Sequence | dict], columns: str | StructType) -> DataFrame:
+    """Like `createDataFrame`, but through Arrow: Spark knows the size and needs no Python workers.
+
+    A row is a sequence of all values, or a dict that may leave out the nulls.
+    """
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -8,8 +8,10 @@ A store expects one writer at a time. Readers keep the version they opened.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,10 @@ from tillhouse.sources.scratch import scratch_folder
 GRAINS = {"month": month_of, "day": day_of}
 
 
+class NoSuchTableError(LookupError):
+    """The store has no table of that name."""
+
+
 def _version_file(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -91,6 +97,7 @@ class Snapshot:
         self._content = json.loads(self._published)
         self._tables = self._content["tables"]
         self.marks = self._content["marks"]
+        self.grain = self._content["grain"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -106,7 +113,7 @@ class Snapshot:
 
     def period(self, time: Column | str) -> Column:
         """The first day of the period that `time` falls in."""
-        return GRAINS[self._content["grain"]](time)
+        return GRAINS[self.grain](time)
 
     def periods(self, name: str) -> set[str]:
         """The periods in which a table has rows."""
@@ -125,6 +132,11 @@ class Snapshot:
         folders = [path for path, period in table["folders"].items() if periods is None or period in periods]
         return self.read_folders(folders, self.schema(name))
 
+    def read_around(self, name: str, first_day: date, last_day: date) -> DataFrame:
+        """The periods of a table that cover the given days, without opening the others."""
+        start = first_day.replace(day=1) if self.grain == "month" else first_day
+        return self.read(name, {period for period in self.periods(name) if str(start) <= period <= str(last_day)})
+
     def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], schema.toNullable())
@@ -144,7 +156,7 @@ class Snapshot:
 
     def _table(self, name: str) -> dict:
         if name not in self._tables:
-            raise KeyError(f"no table {name!r} in {self.root}")
+            raise NoSuchTableError(f"no table {name!r} in {self.root}")
         return self._tables[name]
 
 
@@ -173,7 +185,7 @@ class Transaction(Snapshot):
             raise ValueError(f"table {name!r} has the columns {schema.names}, not {rows.columns}")
         rows = rows.to(schema.toNullable())
         if table["time_column"]:
-            written = self.write_split(rows, self.period(table["time_column"]))
+            written = self.write_periods(rows, table["time_column"])["rows"]
             self.attach(name, written)
             return set(written)
         path = f"data/{uuid4().hex}"
@@ -181,14 +193,28 @@ class Transaction(Snapshot):
         table["folders"][path] = None
         return set()
 
-    def write_split(self, rows: DataFrame, label: Column) -> dict[str, str]:
-        """Write one folder per value of `label` in a single pass, for `define` or `attach` to use."""
+    def write_split(self, rows: DataFrame, label: Column, gather: bool = False) -> dict[str, str]:
+        """Write one folder per value of `label` in a single pass, for `define` to make tables of.
+
+        Every task writes a file per label it meets. `gather` spends a shuffle to get fewer, full files.
+        """
         path = f"data/{uuid4().hex}"
         labelled = rows.withColumn(files.LABEL, files.encode_label(label))
+        if gather:
+            labelled = labelled.hint("rebalance", files.LABEL)
         labelled.write.partitionBy(files.LABEL).parquet(f"{self.root}/{path}")
         names = files.list_names(self.spark, f"{self.root}/{path}")
         return {files.decode_label(name): f"{path}/{name}" for name in names}
 
+    def write_periods(self, rows: DataFrame, time_column: str, kind: Column | str = "rows") -> dict[str, dict]:
+        """Write one folder per `kind` and period in a single pass, and return them in that nesting for `attach`."""
+        label = F.concat_ws("_", F.lit(kind), self.period(time_column))
+        folders = defaultdict(dict)
+        for name, folder in self.write_split(rows, label, gather=self.grain == "day").items():
+            written_kind, _, period = name.rpartition("_")
+            folders[written_kind][period] = folder
+        return folders
+
     def attach(self, name: str, folders: Mapping[str, str]) -> None:
         """Add written folders, given by their period, to a partitioned table with the same types."""
         self._table(name)["folders"].update({path: period for period, path in folders.items()})

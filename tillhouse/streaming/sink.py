@@ -21,12 +21,15 @@ def fold_into(store: TableStore, name: str, stream: DataFrame, fold: Fold) -> Da
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as tx:
-            if batch_id > tx.marks.get(mark, -1):
+            applied = tx.marks.get(mark, -1)
+            if batch_id == applied + 1:
                 fold(tx, batch)
                 tx.marks[mark] = batch_id
-            else:
+            elif batch_id == applied:
                 # Stateful operators upstream only save their state if the batch is computed.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, but its tables at {applied}")
 
     checkpoint = f"{store.root}/checkpoints/{name}"
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
