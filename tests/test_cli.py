@@ -43,6 +43,7 @@ def test_stages_start_separately_and_reports_follow(store, exports, capsys):
 def test_a_stream_catches_up_and_stops(spark, store, tmp_path):
     events_table(spark, [purchase()]).write.parquet(str(tmp_path / "inbox"))
     assert run("stream", "daily_sales", "--inbox", tmp_path / "inbox", "--store", store.root) == OK
+    assert run("compact", DAILY_SALES, "--store", store.root) == OK
     assert store.read(DAILY_SALES).first().buyers == 1
 
 

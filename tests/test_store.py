@@ -76,6 +76,22 @@ def test_periods_are_read_and_rewritten_on_their_own(spark, tmp_path, grain, per
     assert unused.endswith(period) and Path(unused).exists()
 
 
+def test_a_row_without_its_partition_time_fails_the_write_instead_of_vanishing(spark, store):
+    with pytest.raises(PySparkException, match="event_time partitions a table but is null"):
+        tables.replace_table(store, "t", events_table(spark, [event(), (None, *event()[1:])]), "event_time")
+
+
+@pytest.mark.parametrize(("time_column", "files_left"), [("event_time", 2), (None, 1)])
+def test_compacting_keeps_the_rows_in_fewer_files(spark, store, time_column, files_left):
+    rows = [event(datetime(2022, month, 5)) for month in (10, 11, 11, 11)]
+    with store.transaction() as tx:
+        for row in rows:
+            tx.append("t", events_table(spark, [row]), time_column)
+    tables.compact_table(store, "t")
+    assert_same_rows(store.read("t"), rows)
+    assert len(store.read("t").inputFiles()) == files_left
+
+
 def test_monthly_tables_are_found_by_an_exact_like_pattern():
     names = ["data_2022_oct", "datax2023", "data.202", "Data_2022", "data2022", "old_data_2022", "data_2019"]
     assert tables.names_like(names, tables.MONTH_TABLES) == names[:3]

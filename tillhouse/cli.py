@@ -17,7 +17,7 @@ from tillhouse.sources import datasets
 from tillhouse.sources.csv_files import Exports, parse_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import GRAINS, NoSuchTableError, TableStore
-from tillhouse.sources.tables import create_views
+from tillhouse.sources.tables import compact_table, create_views
 from tillhouse.streaming.jobs import EVENT_JOBS
 
 # Exit codes; 1 is left to crashes and 2 to wrong arguments.
@@ -104,6 +104,12 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver_result(spark.sql(args.statement), args.out)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rewrite the small files that many appends have left in a table."""
+    compact_table(_store(spark, args), args.table)
+    return OK
+
+
 def unused(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the data folders that the newest version of the store no longer needs."""
     print(*_store(spark, args).snapshot().unused_folders(), sep="\n")
@@ -131,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": EVENT_JOBS},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "statement": {},
+        "table": {},
     }
     commands = {
         validate: "--events --items --out",
@@ -141,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         merge: "--file --store --out",
         stream: "job --inbox --store --grain --every",
         sql: "statement --store --out",
+        compact: "table --store",
         unused: "--store",
         query: "name --data --out",
     }

@@ -1,6 +1,6 @@
 """Grouping of user ids that belong together because they share sessions."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe, lookup
@@ -22,24 +22,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.select(node.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges (`high` > `low`) until each node points straight at the least node of its component.
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at a smaller one has no other edge."""
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max(F.col("end") == "high").alias("points_down"))
+    return nodes.where(F.col("points_down") & (F.col("edges") > 1)).isEmpty()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rewire two-column links until each node (`high`) points at the least of its component (`low`).
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Chains shrink geometrically, edges never multiply, and no neighbourhood is ever
     gathered in one place: a hub's minimum is an aggregate, and adaptive execution splits its joins.
-
-    Any rewiring removes an edge or lowers the sum of all endpoints, which tells when to stop.
     """
-    previous = None
-    while True:
-        progress = Observation()
-        endpoint_sum = F.sum(F.col("high").cast("decimal(28,0)") + F.col("low"))
-        rewired = _small_star(_large_star(edges))
-        edges = materialize(rewired.observe(progress, F.count("*").alias("edges"), endpoint_sum.alias("sum")))
-        if progress.get == previous:
-            return edges
-        previous = progress.get
+    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
 
 
 def link_users_by_session(events: DataFrame) -> DataFrame:
@@ -52,8 +53,7 @@ def link_users_by_session(events: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("low"), F.max("user_id").alias("greatest"))
         .where(F.col("low") < F.col("greatest"))
     )
-    links = lookup(members, hosts, ["user_session"], "inner").select(F.col("user_id").alias("high"), "low")
-    stars = connected_components(materialize(links.where(F.col("high") > F.col("low")).distinct()))
+    stars = connected_components(lookup(members, hosts, ["user_session"], "inner").select("user_id", "low"))
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
     grouped = join_null_safe(stars, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))

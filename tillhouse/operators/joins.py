@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _MAX_HOT_KEYS = 10_000
-_MAX_SALTS = 4_096
+# Hot keys are cut into this many pieces per partition they would fill, so that hashing spreads them evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,11 +45,11 @@ def frequent_items(item: Column, top: int) -> Column:
     return F.call_function("approx_top_k", item, F.lit(top), F.lit(40 * top))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """`xxhash64` of the keys that would each fill a quarter of a shuffle partition or more."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The keys that would each fill a quarter of a shuffle partition: their `xxhash64` and share of the rows."""
     top = min(4 * shuffle_partitions(rows), _MAX_HOT_KEYS)
     row_count, frequent = rows.agg(F.count("*"), frequent_items(F.xxhash64(*keys), top)).first()
-    return [fingerprint for fingerprint, count in frequent if count * top >= row_count]
+    return {fingerprint: count / row_count for fingerprint, count in frequent if count * top >= row_count}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -88,9 +90,9 @@ def lookup(
     """Join many facts to a dimension with few rows per key; null keys match each other.
 
     The dimension is broadcast if it measures small enough. Otherwise both sides are shuffled, the
-    facts of each hot key are spread over many partitions, and only the dimension rows of those keys
-    are copied. Finding the hot keys takes a pass over the key columns. When `facts` is costly to
-    compute, `skew_like` can name a cheaper table with the same hot keys.
+    facts of each hot key are salted in proportion to their number, and only the dimension rows of
+    those keys are copied. Finding the hot keys takes a pass over the key columns. When `facts` is
+    costly to compute, `skew_like` can name a cheaper table with the same hot keys.
     """
     if fits_broadcast(dimension):
         return join_null_safe(facts, F.broadcast(dimension), keys, how)
@@ -101,11 +103,11 @@ def lookup(
     if not hot:
         return join_null_safe(facts, dimension, keys, how)
 
-    is_hot = F.xxhash64(*typed_keys).isin(hot)
-    salts = min(4 * shuffle_partitions(facts), _MAX_SALTS)
+    fingerprint = F.xxhash64(*typed_keys)
+    pieces = [ceil(share * shuffle_partitions(facts) * _SALTS_PER_PARTITION) for share in hot.values()]
+    pieces_of_hot_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(pieces))[fingerprint]
+    salts = F.when(fingerprint.isin(list(hot)), pieces_of_hot_key).otherwise(1)
     # The partition id separates exact copies and, unlike a random number, is the same in a retried task.
-    fact_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_facts = facts.withColumn("_salt", fact_salt)
-    salted_dimension = dimension.withColumn("_salt", every_salt)
+    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    salted_dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted_facts, salted_dimension, [*keys, "_salt"], how).drop("_salt")

@@ -49,7 +49,7 @@ def event_gaps(events: DataFrame, keys: Sequence[str] = BURST_KEYS) -> DataFrame
     """
     order = [name for name in dict.fromkeys(["event_time", *events.columns]) if name not in keys]
     hot = hot_keys(events, keys)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     numbered = _numbered(events.where(~is_hot), keys, order)
     if hot:
         numbered = numbered.unionByName(_numbered_in_chunks(events.where(is_hot), keys, order))

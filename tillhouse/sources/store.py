@@ -108,8 +108,11 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name)["schema"])
 
-    def folders(self, name: str) -> list[str]:
-        return list(self._table(name)["folders"])
+    def folders(self, name: str, periods: Collection[str] | None = None) -> list[str]:
+        table = self._table(name)
+        if periods is not None and not table["time_column"]:
+            raise ValueError(f"table {name!r} is not partitioned by time")
+        return [path for path, period in table["folders"].items() if periods is None or period in periods]
 
     def period(self, time: Column | str) -> Column:
         """The first day of the period that `time` falls in."""
@@ -126,11 +129,7 @@ class Snapshot:
 
     def read(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given periods of a partitioned one."""
-        table = self._table(name)
-        if periods is not None and not table["time_column"]:
-            raise ValueError(f"table {name!r} is not partitioned by time")
-        folders = [path for path, period in table["folders"].items() if periods is None or period in periods]
-        return self.read_folders(folders, self.schema(name))
+        return self.read_folders(self.folders(name, periods), self.schema(name))
 
     def read_around(self, name: str, first_day: date, last_day: date) -> DataFrame:
         """The periods of a table that cover the given days, without opening the others."""
@@ -174,7 +173,8 @@ class Transaction(Snapshot):
         if periods is None:
             self.replace(name, rows, table["time_column"])
         else:
-            table["folders"] = {path: at for path, at in table["folders"].items() if at not in periods}
+            for path in self.folders(name, periods):
+                del table["folders"][path]
             self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame, time_column: str | None = None) -> set[str]:
@@ -208,7 +208,8 @@ class Transaction(Snapshot):
 
     def write_periods(self, rows: DataFrame, time_column: str, kind: Column | str = "rows") -> dict[str, dict]:
         """Write one folder per `kind` and period in a single pass, and return them in that nesting for `attach`."""
-        label = F.concat_ws("_", F.lit(kind), self.period(time_column))
+        period = F.coalesce(self.period(time_column), F.raise_error(f"{time_column} partitions a table but is null"))
+        label = F.concat_ws("_", F.lit(kind), period)
         folders = defaultdict(dict)
         for name, folder in self.write_split(rows, label, gather=self.grain == "day").items():
             written_kind, _, period = name.rpartition("_")

@@ -32,6 +32,16 @@ def rewrite_table(store: TableStore, name: str, change: Callable[[DataFrame], Da
         tx.rewrite(name, change(tx.read(name)))
 
 
+def compact_table(store: TableStore, name: str) -> None:
+    """Rewrite into full files what many small appends, such as a stream's batches, have left."""
+    with store.transaction() as tx:
+        if not tx.periods(name):
+            tx.rewrite(name, tx.read(name).hint("rebalance"))
+        for period in tx.periods(name):
+            if len(tx.folders(name, [period])) > 1:
+                tx.rewrite(name, tx.read(name, [period]).hint("rebalance"), [period])
+
+
 def scan_table(store: TableStore, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     return store.read(name).select(*columns)
 
