@@ -1,6 +1,8 @@
 """Every ready-made query against its SQL statement, and on tables without rows."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -71,3 +73,8 @@ def test_matches_sql_when_nothing_can_be_broadcast(spark, small_shop, no_broadca
 @pytest.mark.parametrize("name", QUERIES)
 def test_copes_with_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(QUERIES)

@@ -45,6 +45,7 @@ def to_wall_time(text: Column) -> Column:
 
 
 def to_uuid(text: Column) -> Column:
+    """Read hex digits grouped 8-4-4-4-12, in lower case."""
     return F.when(text.rlike(_UUID), F.lower(text))
 
 

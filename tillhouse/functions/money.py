@@ -16,6 +16,7 @@ def money_to_decimal(text: Column) -> Column:
 
 
 def or_zero(amount: Column | str) -> Column:
+    """A total of money, with 0 in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL_TYPE)
 
 

@@ -21,7 +21,8 @@ def magnitude_bucket(number: Column) -> Column:
     """An order-preserving bucket number. A bucket spans 0.2% of its values' size.
 
     Every decimal and 64-bit integer falls in one of fewer than 100,000 buckets, however far the
-    outliers lie, so no pass over the data is needed to choose the boundaries.
+    outliers lie, so no pass over the data is needed to choose the boundaries. It suits amounts and
+    counts, of which few distinct ones fit in a bucket.
     """
     value = number.cast("double")
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)

@@ -50,10 +50,12 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Mapping[str, str]) -> "Scaler":
+        """Measure the columns in one pass."""
         means, deviations = rows.agg(*cls.moments(columns)).first()
         return cls(columns, np.array(means), np.array(deviations))
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the scores to rows, which need not be those that were measured."""
         scores = {
             score: (F.col(name).cast("double") - float(mean)) / float(deviation) if deviation else F.lit(0.0)
             for (name, score), mean, deviation in zip(self.columns.items(), self.means, self.deviations)
@@ -74,4 +76,5 @@ def standardize(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def standardized_buyers(events: DataFrame) -> DataFrame:
+    """`buyer_features` with their z-scores."""
     return standardize(buyer_features(events), BUYER_FEATURES)

@@ -52,10 +52,12 @@ class BuyerModel:
 
     @classmethod
     def load(cls, tables: Snapshot) -> "BuyerModel":
+        """Read the model that `save` stored."""
         means, deviations, centres, sizes = map(np.array, tables.read(MODEL).first())
         return cls(Scaler(BUYER_FEATURES, means, deviations), centres, sizes)
 
     def save(self, tx: Transaction) -> None:
+        """Store scaling and centres as one row, so that neither is ever read without the other."""
         row = [part.tolist() for part in (self.scaler.means, self.scaler.deviations, self.centres, self.sizes)]
         columns = "means array<double>, deviations array<double>, centres array<array<double>>, sizes array<double>"
         tx.replace(MODEL, literal_table(tx.spark, [row], columns))
@@ -70,6 +72,7 @@ class BuyerModel:
 
 
 def train_buyer_model(store: TableStore, events: DataFrame) -> None:
+    """Fit clusters to the buyers in `events` and replace the stored model."""
     with store.transaction() as tx:
         BuyerModel.fit(materialize(buyer_features(events))).save(tx)
 

@@ -95,6 +95,7 @@ class Recommender:
 
     @classmethod
     def fit(cls, events: DataFrame, length: int = LIST_LENGTH) -> "Recommender":
+        """Learn rules and bestsellers from the events that name both a user and a product."""
         interests = materialize(
             events.where(F.isnotnull("user_id") & F.isnotnull("product_id"))
             .groupBy(*PAIR)

@@ -43,6 +43,7 @@ def purchases(events: DataFrame) -> DataFrame:
 def purchases_between(
     events: DataFrame, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
+    """The purchases from `start` to `end`, both included; by default those of the reporting period."""
     return purchases(events).where(F.col("event_time").between(wall_time(start), wall_time(end)))
 
 
@@ -67,6 +68,7 @@ def ordered(rows: DataFrame, keys: Sequence[str], descending: bool = False) -> D
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
+    """Rows per event type. Null and empty text are types of their own."""
     return events.groupBy("event_type").agg(F.count("*").alias("event_count"))
 
 

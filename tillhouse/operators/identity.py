@@ -10,7 +10,7 @@ from tillhouse.sources.scratch import materialize
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest neighbour, if that is smaller than itself."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    linked = join_null_safe(edges, smallest, ["low"], "left")
+    linked = lookup(edges, smallest, ["low"])
     return linked.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Chains shrink geometrically, edges never multiply, and no neighbourhood is ever
-    gathered in one place: a hub's minimum is an aggregate, and adaptive execution splits its joins.
+    gathered in one place: a hub's minimum is an aggregate, and its joins are salted or split.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
@@ -56,7 +56,7 @@ def link_users_by_session(events: DataFrame) -> DataFrame:
     stars = connected_components(lookup(members, hosts, ["user_session"], "inner").select("user_id", "low"))
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    grouped = join_null_safe(stars, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
+    grouped = lookup(stars, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
     users = known.select("user_id").distinct()
     return users.join(grouped.withColumnRenamed("high", "user_id"), "user_id", "left").select(
         "user_id",

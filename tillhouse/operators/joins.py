@@ -65,6 +65,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcast if they measure small enough, else leave the join to a shuffle."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 

@@ -25,9 +25,11 @@ class MonthEnds:
         return F.lit(self.months).cast("array<date>")
 
     def month(self, step: Column) -> Column:
+        """The first day of a step's month."""
         return F.get(self._month_array(), step)
 
     def end(self, step: Column) -> Column:
+        """The latest event time in a step's month; null before the first."""
         return F.get(F.array(*map(wall_time, self.ends)).cast("array<timestamp_ntz>"), step)
 
     def carry_forward(self, rows: DataFrame, key: str) -> DataFrame:

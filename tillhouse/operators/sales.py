@@ -32,22 +32,27 @@ def buyer_days(purchases: DataFrame) -> DataFrame:
 
 
 def daily_totals(per_buyer_day: DataFrame) -> DataFrame:
+    """Purchases, revenue, buyers and spend per buyer for each day of `buyer_days`."""
     return roll_up(per_buyer_day, "day").withColumn("spend_per_buyer", ratio("revenue", "buyers"))
 
 
 def daily_purchase_count(purchases: DataFrame) -> DataFrame:
+    """Pieces bought per day. Days without purchases have no row."""
     return sales_by(purchases, day_of("event_time").alias("day")).select("day", "purchase_rows")
 
 
 def daily_distinct_customers(purchases: DataFrame) -> DataFrame:
+    """Revenue and the exact number of known buyers per day."""
     return daily_totals(buyer_days(purchases)).select("day", "revenue", "buyers")
 
 
 def daily_spend_per_customer(purchases: DataFrame) -> DataFrame:
+    """Revenue per known buyer for each day; null if no buyer is known."""
     return daily_totals(buyer_days(purchases)).select("day", "spend_per_buyer")
 
 
 def monthly_sales(purchases: DataFrame) -> DataFrame:
+    """Revenue per calendar month, also in millions."""
     return sales_by(purchases, month_of("event_time").alias("month")).select(
         "month",
         month_name("month").alias("month_name"),

@@ -35,6 +35,7 @@ def status_at(now: Column, first_time: Column, last_time: Column, days: Sequence
 
 
 def segment_of(status: Column) -> Column:
+    """The loyal tiers make one segment; any other status is its own."""
     return F.when(status.isin(*LOYAL_TIERS), LOYAL).otherwise(status)
 
 
@@ -49,6 +50,7 @@ def user_summary(events: DataFrame) -> DataFrame:
 
 
 def user_activity_span(events: DataFrame) -> DataFrame:
+    """Each user's first and last event of any type."""
     return user_summary(events).select("user_id", "first_time", "last_time")
 
 
@@ -64,6 +66,7 @@ def classify_customers(events: DataFrame, days: Sequence[int] = RECENCY_DAYS) ->
 
 
 def status_counts(classified: DataFrame) -> DataFrame:
+    """Users per status of `classify_customers`. The loyal tiers stay apart but share a `segment`."""
     counts = classified.groupBy("status").agg(F.count("*").alias("users"))
     return counts.withColumn("segment", segment_of(F.col("status")))
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio, total
-from tillhouse.functions.ordering import magnitude_bucket
-from tillhouse.functions.times import HOUR, MICROSECOND, slot_number
+from tillhouse.functions.times import MICROSECOND, slot_number
 from tillhouse.operators.distributions import box_stats, histograms, rank_values, value_at, value_counts
 from tillhouse.operators.joins import with_summary
-from tillhouse.operators.running import running_total
+from tillhouse.operators.running import CHUNK, running_total, sorted_chunks
 from tillhouse.operators.sales import sales_by
+from tillhouse.sources.scratch import materialize
 
 # Band of mean prices in the per-user box plot; both ends are included.
 PRICE_BAND = (28, 43)
@@ -103,19 +103,19 @@ def rfm_scores(buyers: DataFrame, levels: int = 5) -> DataFrame:
     """Score the rows of `buyer_totals` from 1 to `levels` on recency, frequency and spend.
 
     A score is 1 + floor(levels * b / n), where b of the n buyers have a strictly smaller value.
-    Buyers are never sorted: the few values at which a score steps up are found first, and each
-    buyer is compared with those.
+    No rank is joined back to the buyers: the few values at which a score steps up are found first,
+    and each buyer is compared with those.
     """
     measures = {
         "r_score": slot_number(F.col("last_purchase"), MICROSECOND),
         "f_score": F.col("purchases"),
         "m_score": F.col("spend"),
     }
+    buyers, measure = materialize(buyers), F.col("measure")
     values = buyers.withColumns(measures).unpivot([], list(measures), "measure", "value")
-    value, measure = F.col("value"), F.col("measure")
-    hour = F.floor(value.cast("double") / (HOUR / MICROSECOND))
-    bucket = F.when(measure == "r_score", hour).otherwise(magnitude_bucket(value))
-    ranked = running_total(value_counts(values, "value", ["measure"]), ["measure"], "value", bucket, "count")
+    # Unlike amounts, any number of distinct times can crowd into one hour, so the buckets follow the data.
+    chunks = sorted_chunks(value_counts(values, "value", ["measure"]), ["measure", "value"])
+    ranked = running_total(chunks, ["measure"], "value", F.col(CHUNK), "count")
 
     steps, scores = [], dict.fromkeys(measures, F.lit(1))
     for level in range(1, levels):

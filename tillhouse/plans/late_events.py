@@ -22,6 +22,7 @@ ROW_KEY = ("event_time", *BURST_KEYS)
 
 
 def traces_of(table: str) -> str:
+    """The name of a table's companion table."""
     return f"traces_of_{table}"
 
 

@@ -65,11 +65,13 @@ def _load(tx: Transaction, exports: Exports, schema: StructType, tables: Mapping
 
 
 def load_csv_file(tx: Transaction, path: str, schema: StructType, table: str) -> LoadResult:
+    """Replace `table` by the rows of one export, or by none if any line is bad."""
     exports = Exports.at(tx.spark, path)
     return _load(tx, exports, schema, dict.fromkeys(exports.entries, table))[0]
 
 
 def load_item_file(tx: Transaction, path: str) -> LoadResult:
+    """Replace the item table by the rows of the item export, all or nothing."""
     return load_csv_file(tx, path, ITEM_SCHEMA, ITEM_TABLE)
 
 

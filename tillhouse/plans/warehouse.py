@@ -14,6 +14,7 @@ from tillhouse.operators.quality import control_totals
 from tillhouse.plans.late_events import traces_of
 from tillhouse.plans.loading import ITEM_TABLE, LoadResult, load_csv_directory, load_item_file
 from tillhouse.schemas import ATTRIBUTE_SCHEMA, EVENT_SCHEMA
+from tillhouse.session import run_together
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
 from tillhouse.sources.tables import merge_tables, read_named
@@ -30,7 +31,10 @@ log = logging.getLogger(__name__)
 
 def _load_exports(tx: Transaction, event_folder: str, item_file: str) -> list[LoadResult]:
     reserved = (ITEM_TABLE, MERGED, DEDUPLICATED, WAREHOUSE, WAREHOUSE_SOURCE, traces_of(WAREHOUSE))
-    return [load_item_file(tx, item_file), *load_csv_directory(tx, event_folder, reserved)]
+    item_result, event_results = run_together(
+        tx.spark, lambda: load_item_file(tx, item_file), lambda: load_csv_directory(tx, event_folder, reserved)
+    )
+    return [item_result, *event_results]
 
 
 def _replace_warehouse(tx: Transaction, deduplicated: DataFrame) -> None:
@@ -75,18 +79,22 @@ class StagedBuild:
     audit: Callable[[str, Snapshot], None] | None = None
 
     def run(self) -> None:
+        """Run every stage that has not finished."""
         self.load_and_merge()
         self.deduplicate()
         self.enrich()
 
     def load_and_merge(self) -> None:
+        """Publish one table per export, and then `MERGED`."""
         self._step("load", None, lambda tx: _load_exports(tx, self.event_folder, self.item_file))
         self._step("merge", "load", lambda tx: merge_tables(tx, MERGED, EVENT_SCHEMA))
 
     def deduplicate(self) -> None:
+        """Publish `DEDUPLICATED`."""
         self._step("deduplicate", "merge", lambda tx: tx.replace(DEDUPLICATED, dedup_events(tx.read(MERGED))))
 
     def enrich(self) -> None:
+        """Publish `WAREHOUSE`."""
         self._step("enrich", "deduplicate", lambda tx: _replace_warehouse(tx, tx.read(DEDUPLICATED)))
 
     def _step(self, step: str, needs: str | None, work: Callable[[Transaction], object]) -> None:

@@ -22,6 +22,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, with one shuffle partition per core and no web UI."""
     defaults = {
         "spark.sql.shuffle.partitions": str(cores),
+        # Lets a file of a few megabytes be read by more than one core.
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -18,30 +18,35 @@ log = logging.getLogger(__name__)
 
 
 def archived_data_lines(archive: DataFrame) -> DataFrame:
+    """All lines but the headers."""
     return archive.where(F.col("line_no") != HEADER_LINE)
 
 
-def unpack(archive: DataFrame, min_part_lines: int = 20_000) -> str:
-    """Write an archive's files to a new scratch folder, for `Exports` to read, and return it.
-
-    A long file becomes several part files that each start with its header, so that no task has to
-    write a whole file.
-    """
-    spark = archive.sparkSession
-    header = F.max(F.when(F.col("line_no") == HEADER_LINE, F.col("line_text")))
-    listing = archive.groupBy("file_name").agg(F.count("*"), header).take(MAX_EXPORTS + 1)
+def _layout(archive: DataFrame, min_part_lines: int) -> tuple[DataFrame, int]:
+    """Each file's `header` and its `parts`, numbered on from `first_part`; and the number of all parts."""
+    headers = archive.where(F.col("line_no") == HEADER_LINE).groupBy("file_name").agg(F.max("line_text"))
+    listing = archive.groupBy("file_name").count().join(headers, "file_name", "left").take(MAX_EXPORTS + 1)
     if len(listing) > MAX_EXPORTS:
         raise ValueError(f"the archive holds more than {MAX_EXPORTS} files; unpack it in parts")
 
+    spark = archive.sparkSession
     fair_share = sum(lines for _, lines, _ in listing) / spark.sparkContext.defaultParallelism
     part_lines = min(max(fair_share, min_part_lines), _MAX_PART_LINES)
     plan, all_parts = [], 0
-    for name, lines, header_text in listing:
+    for name, lines, header in listing:
         parts = ceil(lines / part_lines)
-        plan.append((name, header_text or "", all_parts, parts))
+        plan.append((name, header or "", all_parts, parts))
         all_parts += parts
-    layout = literal_table(spark, plan, "file_name string, header string, first_part int, parts int")
+    return literal_table(spark, plan, "file_name string, header string, first_part int, parts int"), all_parts
 
+
+def unpack(archive: DataFrame, min_part_lines: int = 20_000) -> str:
+    """Write an archive's files to a new scratch folder, for `Exports` to read, and return it.
+
+    A long file becomes several part files that each start with its header, so that no task has to
+    write a whole file.
+    """
+    layout, all_parts = _layout(archive, min_part_lines)
     first_part, parts = F.col("first_part"), F.col("parts")
     headers = layout.select(
         "file_name",
@@ -51,7 +56,7 @@ def unpack(archive: DataFrame, min_part_lines: int = 20_000) -> str:
     )
     part = (first_part + F.pmod(F.hash("line_no"), parts)).alias("part")
     body = archived_data_lines(archive).join(F.broadcast(layout.drop("header")), "file_name")
-    folder = f"{scratch_folder(spark).path}/csv"
+    folder = f"{scratch_folder(archive.sparkSession).path}/csv"
     (
         body.select("file_name", part, "line_no", "line_text")
         .unionByName(headers)

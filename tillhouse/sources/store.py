@@ -63,9 +63,11 @@ class TableStore:
         return version
 
     def snapshot(self) -> "Snapshot":
+        """Open the newest version, to read several tables as they stood together."""
         return Snapshot(self)
 
     def read(self, name: str) -> DataFrame:
+        """The newest version of one table."""
         return self.snapshot().read(name)
 
     @contextmanager
@@ -109,6 +111,7 @@ class Snapshot:
         return StructType.fromJson(self._table(name)["schema"])
 
     def folders(self, name: str, periods: Collection[str] | None = None) -> list[str]:
+        """The folders that hold a table or some of its periods, relative to the root."""
         table = self._table(name)
         if periods is not None and not table["time_column"]:
             raise ValueError(f"table {name!r} is not partitioned by time")
@@ -137,6 +140,7 @@ class Snapshot:
         return self.read(name, {period for period in self.periods(name) if str(start) <= period <= str(last_day)})
 
     def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """The `schema` columns of folders in the store, in one scan."""
         if not folders:
             return literal_table(self.spark, [], schema.toNullable())
         paths = (files.literal_path(f"{self.root}/{folder}") for folder in folders)

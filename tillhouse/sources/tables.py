@@ -43,6 +43,7 @@ def compact_table(store: TableStore, name: str) -> None:
 
 
 def scan_table(store: TableStore, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Read the given columns of a table, by default all."""
     return store.read(name).select(*columns)
 
 
