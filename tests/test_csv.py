@@ -103,9 +103,10 @@ def test_only_the_first_line_of_a_file_is_skipped_however_it_is_split(spark, tmp
     assert_same_rows(Exports.find(spark, str(tmp_path)).numbered_lines(), expected)
 
 
-def test_an_archive_survives_being_unpacked_into_part_files(spark):
+def test_an_archive_survives_being_unpacked_into_part_files(spark, tmp_path):
     lines = [("big.csv", number * 2, f"line {number}\r") for number in range(1, 200)] + [("../x.csv", 5, "")]
-    folder = unpack(literal_table(spark, [("big.csv", 1, "head"), *lines], LINE_COLUMNS), min_part_lines=10)
+    folder = str(tmp_path / "unpacked")
+    unpack(literal_table(spark, [("big.csv", 1, "head"), *lines], LINE_COLUMNS), folder, min_part_lines=10)
     found = Exports.find(spark, folder).data_lines()
     assert len(found.inputFiles()) > 3
     assert_same_rows(found, [(name, text) for name, _, text in lines])

@@ -68,7 +68,7 @@ def test_a_burst_of_hours_stays_one_and_keeps_its_first_user(spark):
 
 
 def test_a_flood_of_copies_is_numbered_without_gaps_by_several_tasks(spark, settings):
-    settings({"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({"spark.sql.shuffle.partitions": 8})
     rows = [event(-5)] + [event(0)] * 4000 + [event(2), event(0, product=2)]
     gaps = event_gaps(events_table(spark, rows).repartition(8))
     assert largest_partition_share(gaps) < 0.3

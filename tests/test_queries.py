@@ -75,6 +75,11 @@ def test_copes_with_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+def test_the_purchase_extract_comes_in_time_order(spark, small_shop):
+    times = [row.event_time for row in QUERIES["purchase_extract"](spark, small_shop).collect()]
+    assert times and times == sorted(times)
+
+
 def test_the_documentation_lists_every_query():
     text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(QUERIES)

@@ -44,13 +44,15 @@ def running_max(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column
     return joined.withColumn(value, F.greatest(value, "_carried")).drop("_bucket", "_carried")
 
 
-def sorted_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def sorted_chunks(rows: DataFrame, order: Sequence[str], chunks: int | None = None) -> DataFrame:
     """Cut the sorted rows into chunks of similar size, numbered by `CHUNK`; `INDEX` counts on within each.
 
     Equal rows may be spread over neighbouring chunks. Spark chooses the cuts from a sample, so the
-    result is materialized: every later step must see the same cuts.
+    result is materialized: every later step must see the same cuts. Without a number of `chunks` it
+    sizes them by their compressed bytes, which is only fair if the rows differ from each other.
     """
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    tagged, bounds = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    spread = tagged.repartitionByRange(chunks, *bounds) if chunks else tagged.repartitionByRange(*bounds)
     in_order = spread.drop("_origin").sortWithinPartitions(*order)
     numbers = {CHUNK: F.spark_partition_id(), INDEX: F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(numbers))

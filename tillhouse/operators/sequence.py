@@ -1,6 +1,7 @@
 """Each event's place in its key's history: its number, and the time since the one before."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tillhouse.operators.dedup import BURST_KEYS
 from tillhouse.operators.joins import hot_keys, join_null_safe, shuffle_partitions
 from tillhouse.operators.running import CHUNK, sorted_chunks
 
+_CHUNKS_PER_PARTITION = 4
+
 
 def _numbered(events: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Leading with a hash lets Spark sort on an 8-byte prefix that tells the groups apart.
@@ -18,9 +21,9 @@ def _numbered(events: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     return events.withColumn("_group", F.xxhash64(*groups)).withColumns(place).drop("_group")
 
 
-def _numbered_in_chunks(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each chunk of the sorted events on its own, then carry over what came before it."""
-    chunks = sorted_chunks(events, [*keys, *order])
+def _numbered_in_chunks(events: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Number each of `count` chunks of the sorted events on its own, then carry over what came before it."""
+    chunks = sorted_chunks(events, [*keys, *order], count)
     in_key = Window.partitionBy(*keys).orderBy(CHUNK)
     carried = (
         chunks.groupBy(*keys, CHUNK)
@@ -32,7 +35,7 @@ def _numbered_in_chunks(events: DataFrame, keys: Sequence[str], order: Sequence[
             F.lag("_last").over(in_key).alias("_time_before"),
         )
     )
-    numbered = _numbered(chunks.repartitionById(shuffle_partitions(events), CHUNK), [CHUNK, *keys], order)
+    numbered = _numbered(chunks.repartitionById(count, CHUNK), [CHUNK, *keys], order)
     # At most one row per hot key plus one per shuffle partition.
     return join_null_safe(numbered, F.broadcast(carried), [CHUNK, *keys]).select(
         *events.columns,
@@ -52,7 +55,8 @@ def event_gaps(events: DataFrame, keys: Sequence[str] = BURST_KEYS) -> DataFrame
     is_hot = F.xxhash64(*keys).isin(list(hot))
     numbered = _numbered(events.where(~is_hot), keys, order)
     if hot:
-        numbered = numbered.unionByName(_numbered_in_chunks(events.where(is_hot), keys, order))
+        count = ceil(sum(hot.values()) * shuffle_partitions(events) * _CHUNKS_PER_PARTITION)
+        numbered = numbered.unionByName(_numbered_in_chunks(events.where(is_hot), keys, order, count))
     return numbered.withColumn("gap_micros", micros_between(F.col("previous_time"), F.col("event_time")))
 
 

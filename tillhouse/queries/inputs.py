@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.events import purchases
 from tillhouse.sources.datasets import read_events, read_table
+from tillhouse.sources.files import TemporaryFolder
 from tillhouse.sources.line_archive import unpack, unpack_file
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import replace_table
@@ -23,9 +24,13 @@ def store_events(spark: SparkSession, data_dir: str) -> TableStore:
     return store
 
 
-def unpack_event_folder(spark: SparkSession, data_dir: str) -> str:
-    return unpack(read_table(spark, data_dir, "event_csv_lines"))
+def unpack_event_folder(spark: SparkSession, data_dir: str, scratch: TemporaryFolder) -> str:
+    """Lay out the archived event files in `scratch`, and return their folder."""
+    folder = f"{scratch.path}/events"
+    unpack(read_table(spark, data_dir, "event_csv_lines"), folder)
+    return folder
 
 
-def unpack_item_file(spark: SparkSession, data_dir: str) -> str:
-    return unpack_file(read_table(spark, data_dir, "item_csv_lines"), ITEM_FILE)
+def unpack_item_file(spark: SparkSession, data_dir: str, scratch: TemporaryFolder) -> str:
+    """Lay out the archived item file in `scratch`, and return its path."""
+    return unpack_file(read_table(spark, data_dir, "item_csv_lines"), ITEM_FILE, f"{scratch.path}/items")

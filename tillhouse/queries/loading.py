@@ -13,6 +13,7 @@ from tillhouse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ITEM_SCHEMA
 from tillhouse.sources.csv_files import CSV_SUFFIX, parse_lines
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.line_archive import archived_data_lines, unpack_file
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_named
 
@@ -25,9 +26,9 @@ def _event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_month_file(spark: SparkSession, data_dir: str, table: str = FIRST_MONTH) -> DataFrame:
     """One month's events as stored from its file. A bad line is logged and leaves the table empty."""
-    path = unpack_file(read_table(spark, data_dir, "event_csv_lines"), table + CSV_SUFFIX)
-    store = TableStore.temporary(spark)
-    with store.transaction() as tx:
+    store, archive = TableStore.temporary(spark), read_table(spark, data_dir, "event_csv_lines")
+    with scratch_folder(spark) as scratch, store.transaction() as tx:
+        path = unpack_file(archive, table + CSV_SUFFIX, f"{scratch.path}/events")
         loading.load_csv_file(tx, path, EVENT_SCHEMA, table)
     return store.read(table)
 
@@ -38,8 +39,8 @@ LOAD_MONTH_FILE_SQL = f"SELECT {sql.EVENT} FROM {sql.LOADED_EVENTS_SQL} WHERE ta
 def load_item_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table as stored from its file. A bad line is logged and leaves the table empty."""
     store = TableStore.temporary(spark)
-    with store.transaction() as tx:
-        loading.load_item_file(tx, unpack_item_file(spark, data_dir))
+    with scratch_folder(spark) as scratch, store.transaction() as tx:
+        loading.load_item_file(tx, unpack_item_file(spark, data_dir, scratch))
     return store.read(loading.ITEM_TABLE)
 
 
@@ -49,8 +50,8 @@ LOAD_ITEM_FILE_SQL = f"SELECT * FROM {sql.LOADED_ITEMS_SQL}"
 def load_event_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each event file into a table of its own, and report the outcome and totals of each."""
     store = TableStore.temporary(spark)
-    with store.transaction() as tx:
-        results = loading.load_csv_directory(tx, unpack_event_folder(spark, data_dir))
+    with scratch_folder(spark) as scratch, store.transaction() as tx:
+        results = loading.load_csv_directory(tx, unpack_event_folder(spark, data_dir, scratch))
     return loading.load_report(store.snapshot(), results)
 
 
@@ -67,8 +68,8 @@ FROM files LEFT JOIN {sql.LOADED_EVENTS_SQL} USING (table_name) GROUP BY ALL
 def load_csv_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each event file into a table of its own, and return all stored rows with their table."""
     store = TableStore.temporary(spark)
-    with store.transaction() as tx:
-        loading.load_csv_directory(tx, unpack_event_folder(spark, data_dir))
+    with scratch_folder(spark) as scratch, store.transaction() as tx:
+        loading.load_csv_directory(tx, unpack_event_folder(spark, data_dir, scratch))
     tables = store.snapshot()
     return read_named(tables, tables.names(), EVENT_SCHEMA, "table_name")
 

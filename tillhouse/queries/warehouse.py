@@ -1,7 +1,9 @@
 """Building the warehouse from CSV files, and keeping it and its summaries up to date."""
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +19,23 @@ from tillhouse.queries.segments import STATUS_COUNTS_SQL
 from tillhouse.queries.spending import FREQUENCY_SPEND_REPORT_SQL
 from tillhouse.session import run_together
 from tillhouse.sources.datasets import read_delivery, read_events, read_items
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import Snapshot, TableStore
 
 
-def _unpack_exports(spark: SparkSession, data_dir: str) -> list[str]:
-    """The event folder and the item file."""
-    return run_together(spark, lambda: unpack_event_folder(spark, data_dir), lambda: unpack_item_file(spark, data_dir))
+@contextmanager
+def _exports(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
+    """The event folder and the item file, unpacked for as long as they are needed."""
+    with scratch_folder(spark) as scratch:
+        steps = (partial(step, spark, data_dir, scratch) for step in (unpack_event_folder, unpack_item_file))
+        yield run_together(spark, *steps)
 
 
 def merge_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files, and return the table that the monthly ones were merged into."""
     store = TableStore.temporary(spark)
-    with store.transaction() as tx:
-        warehouse.load_and_merge(tx, *_unpack_exports(spark, data_dir))
+    with _exports(spark, data_dir) as (event_folder, item_file), store.transaction() as tx:
+        warehouse.load_and_merge(tx, event_folder, item_file)
     return store.read(warehouse.MERGED)
 
 
@@ -39,7 +45,8 @@ MERGE_MONTH_FILES_SQL = f"SELECT {sql.EVENT} FROM {sql.LOADED_EVENTS_SQL} WHERE
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse as built from the CSV files: loaded, merged, deduplicated and enriched."""
     store = TableStore.temporary(spark)
-    warehouse.build_warehouse(store, *_unpack_exports(spark, data_dir))
+    with _exports(spark, data_dir) as (event_folder, item_file):
+        warehouse.build_warehouse(store, event_folder, item_file)
     return store.read(warehouse.WAREHOUSE)
 
 
@@ -61,11 +68,13 @@ def _run_until(build: warehouse.StagedBuild, last_step: str) -> None:
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the staged build twice, let it finish, and total what each stage published."""
-    build = warehouse.StagedBuild(TableStore.temporary(spark), *_unpack_exports(spark, data_dir), "drill")
-    _run_until(build, "merge")
-    _run_until(build, "enrich")
-    build.run()
-    return warehouse.stage_report(build.store.snapshot())
+    store = TableStore.temporary(spark)
+    with _exports(spark, data_dir) as (event_folder, item_file):
+        build = warehouse.StagedBuild(store, event_folder, item_file, "drill")
+        _run_until(build, "merge")
+        _run_until(build, "enrich")
+        build.run()
+    return warehouse.stage_report(store.snapshot())
 
 
 _STAGE_TOTALS = f"count(*) AS row_count, count(DISTINCT user_id) AS users, {sql.REVENUE} AS price_total"
@@ -80,7 +89,8 @@ UNION ALL SELECT 'enriched', {_STAGE_TOTALS}, count(brand) FROM built
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from CSV files to stored reports; returns the reports' key figures."""
     store = TableStore.temporary(spark)
-    reports.files_to_reports(store, *_unpack_exports(spark, data_dir))
+    with _exports(spark, data_dir) as (event_folder, item_file):
+        reports.files_to_reports(store, event_folder, item_file)
     return reports.key_figures(store.snapshot())
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import MAX_EXPORTS
 from tillhouse.sources.literals import literal_table
-from tillhouse.sources.scratch import scratch_folder
 
 HEADER_LINE = 1
 _MAX_PART_LINES = 5_000_000
@@ -40,8 +39,8 @@ def _layout(archive: DataFrame, min_part_lines: int) -> tuple[DataFrame, int]:
     return literal_table(spark, plan, "file_name string, header string, first_part int, parts int"), all_parts
 
 
-def unpack(archive: DataFrame, min_part_lines: int = 20_000) -> str:
-    """Write an archive's files to a new scratch folder, for `Exports` to read, and return it.
+def unpack(archive: DataFrame, folder: str, min_part_lines: int = 20_000) -> None:
+    """Write an archive's files to a new folder, for `Exports` to read.
 
     A long file becomes several part files that each start with its header, so that no task has to
     write a whole file.
@@ -56,7 +55,6 @@ def unpack(archive: DataFrame, min_part_lines: int = 20_000) -> str:
     )
     part = (first_part + F.pmod(F.hash("line_no"), parts)).alias("part")
     body = archived_data_lines(archive).join(F.broadcast(layout.drop("header")), "file_name")
-    folder = f"{scratch_folder(archive.sparkSession).path}/csv"
     (
         body.select("file_name", part, "line_no", "line_text")
         .unionByName(headers)
@@ -68,12 +66,11 @@ def unpack(archive: DataFrame, min_part_lines: int = 20_000) -> str:
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")
     )
-    return folder
 
 
-def unpack_file(archive: DataFrame, name: str) -> str:
+def unpack_file(archive: DataFrame, name: str, folder: str) -> str:
     """Unpack one file and return its path. A file that the archive lacks is reported and comes out empty."""
-    folder = unpack(archive.where(F.col("file_name") == name))
+    unpack(archive.where(F.col("file_name") == name), folder)
     if not files.list_names(archive.sparkSession, folder):
         log.warning("%s is not in the archive", name)
         files.publish_text(archive.sparkSession, folder, name, "")
