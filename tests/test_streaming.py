@@ -81,6 +81,14 @@ def test_a_late_event_joins_a_visit_to_one_that_ends_days_later(feed, store):
     assert_same_rows(store.read(summaries.VISITS), [(1, START, START + timedelta(days=3), 145, 1, Decimal(7))])
 
 
+def test_a_straggler_rewrites_only_the_visits_of_its_own_day(feed, store):
+    feed(jobs.user_visits, *(event(day * DAY) for day in range(4)))
+    before = set(store.snapshot().folders(summaries.VISITS))
+    feed(jobs.user_visits, event(DAY + 60))
+    [rewritten] = before - set(store.snapshot().folders(summaries.VISITS))
+    assert rewritten.endswith("2022-11-16") and store.read(summaries.VISITS).count() == 4
+
+
 def test_a_cart_serves_purchases_that_arrive_before_or_after_it(feed, store):
     feed(jobs.cart_to_purchase, purchase(at=DAY), purchase(at=DAY + 1))
     feed(jobs.cart_to_purchase, event(0, "cart"))

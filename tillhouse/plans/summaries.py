@@ -63,17 +63,28 @@ def fold_user_summary(tx: Transaction, events: DataFrame) -> None:
     tx.replace(USER_SUMMARY, users.withColumn("status", status_at(now, F.col("first_time"), F.col("last_time"))))
 
 
+def _periods_with_visits_near(tx: Transaction, events: DataFrame) -> set[str]:
+    """Where those stored visits end that run through a period with new events, or close to one."""
+    time, pause = F.col("event_time"), F.lit(journeys.VISIT_PAUSE)
+    reached = sorted(tx.periods_at(events, time - pause, time + pause))
+    if not reached:
+        return set()
+    later = tx.read(VISITS, {period for period in tx.periods(VISITS) if period >= reached[0]})
+    first, last = tx.period("start_time"), tx.period("end_time")
+    overlaps = F.exists(F.lit(reached).cast("array<date>"), lambda period: period.between(first, last))
+    return tx.periods_at(later.where(overlaps), F.col("end_time"))
+
+
 def fold_visits(tx: Transaction, events: DataFrame) -> None:
     """Extend, join or add `VISITS`.
 
     A visit can be of any length, so the table is partitioned by its end: visits that ended well
-    before the earliest new event stay untouched.
+    before the earliest new event are not even read.
     """
     if VISITS not in tx:
         tx.replace(VISITS, journeys.user_visits(events), "end_time")
         return
-    reached = tx.periods_at(events, F.col("event_time") - F.lit(journeys.VISIT_PAUSE))
-    periods = {period for period in tx.periods(VISITS) if reached and period >= min(reached)}
+    periods = _periods_with_visits_near(tx, events)
     affected, others = set_apart(tx.read(VISITS, periods), events.select("user_id"))
     joined = journeys.join_visits(affected.unionByName(journeys.visit_pieces(events)))
     tx.rewrite(VISITS, others.unionByName(joined), periods)

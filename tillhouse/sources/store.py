@@ -24,6 +24,8 @@ from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import scratch_folder
 
 GRAINS = {"month": month_of, "day": day_of}
+# Rows that may scatter over more days than this are shuffled by day before they are written.
+_FEW_DAYS = 7
 
 
 class NoSuchTableError(LookupError):
@@ -179,17 +181,20 @@ class Transaction(Snapshot):
         else:
             for path in self.folders(name, periods):
                 del table["folders"][path]
-            self.append(name, rows)
+            self._add(name, rows, scattered=not 0 < len(periods) <= _FEW_DAYS)
 
     def append(self, name: str, rows: DataFrame, time_column: str | None = None) -> set[str]:
         """Add `rows` and return the periods they fell in. `time_column` partitions a new table."""
         self.ensure(name, rows.schema, time_column)
+        return self._add(name, rows, scattered=True)
+
+    def _add(self, name: str, rows: DataFrame, scattered: bool) -> set[str]:
         table, schema = self._table(name), self.schema(name)
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"table {name!r} has the columns {schema.names}, not {rows.columns}")
         rows = rows.to(schema.toNullable())
         if table["time_column"]:
-            written = self.write_periods(rows, table["time_column"])["rows"]
+            written = self.write_periods(rows, table["time_column"], scattered=scattered)["rows"]
             self.attach(name, written)
             return set(written)
         path = f"data/{uuid4().hex}"
@@ -210,12 +215,14 @@ class Transaction(Snapshot):
         names = files.list_names(self.spark, f"{self.root}/{path}")
         return {files.decode_label(name): f"{path}/{name}" for name in names}
 
-    def write_periods(self, rows: DataFrame, time_column: str, kind: Column | str = "rows") -> dict[str, dict]:
+    def write_periods(
+        self, rows: DataFrame, time_column: str, kind: Column | str = "rows", scattered: bool = True
+    ) -> dict[str, dict[str, str]]:
         """Write one folder per `kind` and period in a single pass, and return them in that nesting for `attach`."""
         period = F.coalesce(self.period(time_column), F.raise_error(f"{time_column} partitions a table but is null"))
         label = F.concat_ws("_", F.lit(kind), period)
         folders = defaultdict(dict)
-        for name, folder in self.write_split(rows, label, gather=self.grain == "day").items():
+        for name, folder in self.write_split(rows, label, gather=scattered and self.grain == "day").items():
             written_kind, _, period = name.rpartition("_")
             folders[written_kind][period] = folder
         return folders

@@ -63,7 +63,7 @@ def hourly_event_mix(events: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep the count and share of each event type per hour in `HOURLY_MIX`.
 
     The counters grow only with the calendar, so Spark's state store holds them and emits those that
-    a batch changed.
+    a batch changed. It keeps a store per shuffle partition, so start this job with few of them.
     """
     keys = ["hour_start", "event_type"]
     hours = events.withColumn("hour_start", slot_start(F.col("event_time"), HOUR))
