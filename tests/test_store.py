@@ -43,6 +43,13 @@ def test_a_delivery_is_appended_once_and_leaves_stored_files_alone(spark, store)
     assert store.snapshot().version == 3
 
 
+def test_a_replaced_table_takes_its_old_deliveries_again(spark, store):
+    for _ in range(2):
+        tables.replace_table(store, "t", spark.range(1))
+        tables.append_table(store, "t", spark.range(5, 6), "monday")
+        assert ids(store) == [0, 5]
+
+
 def test_rows_of_another_shape_are_refused(spark, store):
     tables.replace_table(store, "t", spark.range(1))
     with pytest.raises(ValueError, match="has the columns"):

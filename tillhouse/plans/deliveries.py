@@ -37,14 +37,14 @@ def replace_delivered_tables(store: TableStore, delivery: DataFrame) -> DataFram
 def refresh_daily_sales(store: TableStore, delivery: DataFrame, delivery_id: str) -> None:
     """Update the days of the stored daily sales that a delivery touches, once per `delivery_id`."""
     with store.transaction() as tx:
-        if tx.first_time(f"delivery/{DAILY_SALES}/{delivery_id}"):
+        if tx.accept_delivery(DAILY_SALES, delivery_id):
             fold_daily_sales(tx, delivery)
 
 
 def refresh_user_summary(store: TableStore, delivery: DataFrame, delivery_id: str) -> None:
     """Update the stored per-user summary from a delivery alone, once per `delivery_id`."""
     with store.transaction() as tx:
-        if tx.first_time(f"delivery/{USER_SUMMARY}/{delivery_id}"):
+        if tx.accept_delivery(USER_SUMMARY, delivery_id):
             fold_user_summary(tx, delivery)
 
 

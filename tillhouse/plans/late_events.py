@@ -43,7 +43,9 @@ def _neighbours(tx: Transaction, table: str, arrivals: DataFrame) -> DataFrame:
 def _effects(rows: DataFrame) -> DataFrame:
     """What must be written for rows that are `kept` (true), traces (false) or arrivals (null).
 
-    Each result is an event with its `effect`, added, removed or traced, and the `change` it is part of.
+    A slot holds one kept row at most, so it is enough to compare the row it `had` with the one it
+    `has` now. Each result is an event with its `effect`, which is added, removed or traced, and the
+    `change` that it is part of.
     """
     time, kept = F.col("event_time"), F.col("kept")
     event = F.when(kept.isNull() | kept, event_order(EVENT_COLUMNS, BURST_KEYS))
@@ -91,9 +93,9 @@ def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFr
     Returns the changed rows, with `change` being insert, update or delete.
     """
     traces = traces_of(table)
-    if table in tx and traces not in tx:
-        raise ValueError(f"table {table!r} has no traces of its dropped rows; see record_traces")
     if table in tx:
+        if traces not in tx:
+            raise ValueError(f"table {table!r} has no traces of its dropped rows; see record_traces")
         arrivals = arrivals.to(StructType([tx.schema(table)[name] for name in EVENT_COLUMNS]).toNullable())
         rows = _neighbours(tx, table, arrivals).unionByName(arrivals, allowMissingColumns=True)
     else:

@@ -244,14 +244,17 @@ class Transaction(Snapshot):
             self.define(name, schema, time_column=time_column)
 
     def drop(self, name: str) -> None:
-        """Forget a table, if it exists. Its files stay for the readers of earlier versions."""
+        """Forget a table and its deliveries, if it exists. Its files stay for the readers of earlier versions."""
         self._tables.pop(name, None)
-
-    def first_time(self, mark: str) -> bool:
-        """Set `mark` and tell whether it was new."""
-        is_new = mark not in self.marks
-        self.marks[mark] = True
-        return is_new
+        self.marks.pop(f"deliveries/{name}", None)
+
+    def accept_delivery(self, name: str, delivery_id: str) -> bool:
+        """Note that table `name` receives a delivery. False if it already has."""
+        accepted = self.marks.setdefault(f"deliveries/{name}", [])
+        if delivery_id in accepted:
+            return False
+        accepted.append(delivery_id)
+        return True
 
     def commit(self) -> None:
         """Publish. Raises `FileExistsError` if another writer has published in the meantime."""

@@ -16,13 +16,14 @@ MONTH_TABLES = "data_202%"
 def replace_table(store: TableStore, name: str, rows: DataFrame, time_column: str | None = None) -> None:
     """Create the table, or drop and refill it. Without rows it is empty but keeps its types."""
     with store.transaction() as tx:
+        tx.drop(name)
         tx.replace(name, rows, time_column)
 
 
 def append_table(store: TableStore, name: str, rows: DataFrame, delivery_id: str | None = None) -> None:
     """Add rows without touching the stored ones. A `delivery_id` seen before adds nothing."""
     with store.transaction() as tx:
-        if delivery_id is None or tx.first_time(f"delivery/{name}/{delivery_id}"):
+        if delivery_id is None or tx.accept_delivery(name, delivery_id):
             tx.append(name, rows)
 
 
