@@ -46,6 +46,14 @@ def test_other_keys_gaps_and_extra_columns(spark):
         dedup_events(rows, gap=timedelta(0))
 
 
+def test_the_finest_gap_at_the_end_of_the_calendar(spark):
+    tick = timedelta(microseconds=1)
+    rows = [event(datetime.max - ticks * tick) for ticks in (3, 1, 0)]
+    events = events_table(spark, rows)
+    assert_same_rows(dedup_events(events, gap=tick), rows[:2])
+    assert_same_rows(duplicate_bursts(events, gap=tick), [("view", 1, rows[1][0], datetime.max, 2, 1, 1)])
+
+
 def test_neither_repetition_nor_partitioning_changes_the_result(spark, awkward_shop):
     events = read_events(spark, awkward_shop)
     assert_same_rows(dedup_events(dedup_events(events.repartition(7))), dedup_events(events))

@@ -12,7 +12,7 @@ neither a hot product nor a flood of copies at one instant can overload a task.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ SESSION_BURST_KEYS = (*BURST_KEYS, "user_id", "user_session")
 BURST_GAP = SECOND
 
 SLOT = "_slot"
+_MAX_HASH_BITS = 16
 _TIE_BREAKERS = ("price", "user_id", "user_session")
 
 
@@ -57,8 +58,13 @@ def summarize_slots(
         F.when(ahead == 1, time).alias("_previous"),
         *(F.when(ahead == 0, value).alias(name) for name, value in values.items()),
     )
-    # The slot comes first because Spark sorts on a prefix of the first grouping column.
-    return reports.groupBy(SLOT, *keys).agg(F.max("_previous").alias("_previous"), *aggregates)
+    # Spark sorts on the first grouping column and compares whole rows only on a tie. The slot followed
+    # by a short hash of the key keeps input in time order sorted, and rarely ties in a busy second.
+    last_slot = (datetime.max - datetime.min) // gap + 1
+    hash_bits = min(_MAX_HASH_BITS, 63 - last_slot.bit_length())
+    tagged_slot = F.shiftleft(SLOT, hash_bits) + F.pmod(F.hash(SLOT, *keys), 1 << hash_bits)
+    slots = reports.groupBy(tagged_slot.alias(SLOT), *keys).agg(F.max("_previous").alias("_previous"), *aggregates)
+    return slots.withColumn(SLOT, F.shiftright(SLOT, hash_bits))
 
 
 def opens_burst(first_time: Column, gap: timedelta) -> Column:
