@@ -36,6 +36,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -53,15 +59,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create the file `name` in one step: readers see all of it or nothing."""
-    draft = f"{folder}/_{uuid4().hex}"
-    system, location = _locate(spark, draft)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create the file `path`, which must not exist yet."""
+    system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create the file `name` in one step: readers see all of it or nothing."""
+    draft = f"{folder}/_{uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
     move(spark, draft, f"{folder}/{name}")
 
 
