@@ -14,19 +14,23 @@ import numpy as np
 from tillhouse.llm.arrays import Lists, ranges
 
 UNSCORED = -1
-# Logits are clipped to this size, which keeps their exponentials finite without a pass to find the greatest.
-_LOGIT_LIMIT = 30.0
+# Logits are capped at this size, which keeps their exponentials finite without a pass to find the greatest.
+_LOGIT_LIMIT = 60.0
+_TINY = 1e-30
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """`embedded` tokens have an embedding of their own: the most frequent. All others share one."""
+    """`embedded` tokens have an embedding of their own: the most frequent. All others share one.
 
-    window: int = 32
-    width: int = 16
-    hidden: int = 32
-    classes: int = 64
-    embedded: int = 4094
+    The defaults are small enough to learn from and score a whole corpus at about two microseconds a token.
+    """
+
+    window: int = 16
+    width: int = 8
+    hidden: int = 16
+    classes: int = 32
+    embedded: int = 2046
 
     @property
     def start_row(self) -> int:
@@ -62,7 +66,7 @@ class Architecture:
         named = self.named(weights)
         named.distance_bias[:] = -np.log1p(np.arange(self.window))
         named.output[:] = 0
-        named.output_bias[:] = np.log(np.maximum(class_shares, np.exp(-_LOGIT_LIMIT)))
+        named.output_bias[:] = np.log(class_shares + _TINY)
         return weights
 
 
@@ -79,7 +83,7 @@ def cut_windows(texts: Lists, window: int, overlap: int) -> tuple[np.ndarray, np
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    return np.exp(np.minimum(logits, _LOGIT_LIMIT) if logits.max() > _LOGIT_LIMIT else logits, out=logits)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -91,7 +95,8 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 class ForwardPass:
     """The model applied to `inputs`, a batch of windows of embedding rows.
 
-    Position `i` sees the inputs up to and including `i`, and predicts the class `targets[:, i]`.
+    Position `i` sees the inputs up to and including `i`, and predicts the class `targets[:, i]`. From the
+    hidden layer on, arrays have a column per position, because NumPy is slow along short rows.
     """
 
     def __init__(self, architecture: Architecture, weights: SimpleNamespace, inputs: np.ndarray, targets: np.ndarray):
@@ -103,29 +108,30 @@ class ForwardPass:
         distances = architecture.distances
         self.attention = _exponentiate(self.queries @ self.keys)
         self.attention *= _exponentiate(weights.distance_bias[distances]) * (distances >= 0)
-        self.attention /= _row_sums(self.attention)
+        self.attention *= 1 / (_row_sums(self.attention) + _TINY)
         self.context = (self.attention @ self.tokens).reshape(flat.shape)
-        self.hidden = np.tanh(flat @ weights.from_token + self.context @ weights.from_context)
-        logits = self.hidden @ weights.output
-        logits += weights.output_bias
+        self.hidden = np.tanh(weights.from_token.T @ flat.T + weights.from_context.T @ self.context.T)
+        logits = weights.output.T @ self.hidden
+        logits += weights.output_bias[:, None]
         self.odds = _exponentiate(logits)
-        self.totals = _row_sums(self.odds)
-        self.chosen = np.arange(inputs.size) * architecture.classes + np.maximum(targets.ravel(), 0)
+        self.totals = self.odds.sum(axis=0)
+        self.chosen = np.maximum(targets.ravel(), 0) * inputs.size + np.arange(inputs.size)
 
     def log10_probabilities(self) -> np.ndarray:
         """Of each target; 0 where it is `UNSCORED`."""
-        scores = np.log10(self.odds.take(self.chosen) / self.totals.ravel()).reshape(self.targets.shape)
+        scores = np.log10(self.odds.take(self.chosen) / self.totals + _TINY).reshape(self.targets.shape)
         return scores * (self.targets != UNSCORED)
 
     def gradient(self) -> np.ndarray:
         """Of the mean cross-entropy of the scored targets, as a flat vector like the weights."""
         weights, width, distances = self.weights, self.architecture.width, self.architecture.distances
-        scored = (self.targets != UNSCORED).reshape(-1, 1)
+        scored = self.targets.ravel() != UNSCORED
         share = (scored / scored.sum()).astype(self.odds.dtype)
         d_logits = self.odds * (share / self.totals)
-        d_logits.ravel()[self.chosen] -= share.ravel()
-        d_hidden = (d_logits @ weights.output.T) * (1 - self.hidden * self.hidden)
-        d_context = d_hidden @ weights.from_context.T
+        d_logits.ravel()[self.chosen] -= share
+        d_hidden = weights.output @ d_logits
+        d_hidden *= 1 - self.hidden * self.hidden
+        d_context = d_hidden.T @ weights.from_context.T
         expected = _row_sums(d_context * self.context).reshape(*self.inputs.shape, 1)
         d_context = d_context.reshape(self.tokens.shape)
         d_scores = d_context @ self.keys
@@ -133,18 +139,17 @@ class ForwardPass:
         d_scores *= self.attention
         d_queries = (d_scores @ self.tokens).reshape(-1, width)
         d_tokens = (self.attention.mT @ d_context + d_scores.mT @ self.queries).reshape(-1, width)
-        d_tokens += d_queries @ weights.query.T + d_hidden @ weights.from_token.T
+        d_tokens += d_queries @ weights.query.T + d_hidden.T @ weights.from_token.T
 
-        flat, past = self.tokens.reshape(-1, width), distances >= 0
-        cells = np.add.outer(self.inputs.ravel() * width, np.arange(width))
+        flat, rows, past = self.tokens.reshape(-1, width), self.inputs.ravel(), distances >= 0
         parts = {
-            "embedding": np.bincount(cells.ravel(), d_tokens.ravel(), weights.embedding.size),
+            "embedding": np.column_stack([np.bincount(rows, axis, len(weights.embedding)) for axis in d_tokens.T]),
             "query": flat.T @ d_queries,
             "distance_bias": np.bincount(distances[past], d_scores.sum(axis=0)[past]),
-            "from_token": flat.T @ d_hidden,
-            "from_context": self.context.T @ d_hidden,
-            "output": self.hidden.T @ d_logits,
-            "output_bias": np.ones(len(flat), flat.dtype) @ d_logits,
+            "from_token": (d_hidden @ flat).T,
+            "from_context": (d_hidden @ self.context).T,
+            "output": self.hidden @ d_logits.T,
+            "output_bias": _row_sums(d_logits),
         }
         return np.concatenate([parts[name].ravel() for name in self.architecture.shapes], dtype=flat.dtype)
 

@@ -22,7 +22,7 @@ from tillhouse.llm.tasks import Batches, batch_slices, map_batches, spread, sum_
 from tillhouse.sources.scratch import materialize
 
 _SMOOTHING = 0.1
-_WINDOWS_PER_BATCH = 64
+_WINDOWS_PER_BATCH = 250
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,7 @@ def train(
     return model
 
 
-def score(corpus: Subwords, model: LanguageModel, overlap: int = 8) -> DataFrame:
+def score(corpus: Subwords, model: LanguageModel, overlap: int = 4) -> DataFrame:
     """Per row: `doc_id`, `n_subwords` and `score`, the log10 probability of the whole text and its end.
 
     Consecutive windows share `overlap` tokens, which the later one uses as context only. Rows are
