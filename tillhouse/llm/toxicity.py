@@ -20,12 +20,12 @@ from tillhouse.llm.tasks import spread, text_function
 from tillhouse.llm.words import ALPHANUMERIC, Words
 from tillhouse.sources.scratch import materialize, scratch_folder
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _SIEVE_BITS = 18
 # A cue must make a text at least this likely to be toxic, with at least this log-likelihood ratio over chance.
-_MIN_POSTERIOR, _MIN_EVIDENCE = 0.4, 4.0
-# The penalty on a weight, in units of the sampling error of the risk.
-_PENALTY = 0.05
+_MIN_POSTERIOR, _MIN_EVIDENCE = 0.4, 5.0
+# How strongly weights are drawn to 0, in units of one example's loss, and the bias to the prior's log odds.
+_WEIGHT_DECAY, _BIAS_DECAY = 0.01, 0.05
 
 
 def _features(texts: pa.Array) -> Lists:
@@ -63,7 +63,7 @@ class ToxicityModel:
     bias: float
 
     def column(self, spark: SparkSession) -> Column:
-        """The score of `text`, from 0 to 1. A text without cues, such as a null or empty one, scores the base rate."""
+        """The score of `text`, from 0 to 1. A text without cues, such as a null or empty one, gets the least."""
         cues, weights, bias = self.cues, self.weights, self.bias
         return text_function(spark, lambda texts: pa.array(_scores(_cues_in(texts, cues), weights, bias)), "double")
 
@@ -71,26 +71,22 @@ class ToxicityModel:
 def fit_non_negative(
     toxic: Lists, unlabelled: Lists, cue_count: int, prior: float, steps: int = 400, rate: float = 0.1
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias that minimise the non-negative risk with the logistic loss, by Adam.
+    """The weights and the bias that minimise the non-negative risk with the sigmoid loss, by Adam.
 
     While the estimated risk on clean text is negative, a step raises it instead of lowering the whole.
-    Weights are not negative and pay a penalty, so that of cues which explain the same texts few remain.
+    No weight is negative, so no padding can make a toxic text look clean.
     """
     rows = Lists.concatenate([toxic, unlabelled]).ending_with(cue_count)
     owners, counts = rows.owners, [len(toxic.sizes), len(unlabelled.sizes)]
     as_toxic = np.repeat([prior / counts[0], 0], counts)
     as_clean = np.repeat([-prior / counts[0], 1 / counts[1]], counts)
-    penalty = np.append(np.full(cue_count, _PENALTY * prior / counts[0] ** 0.5), 0)
-    weights = np.append(np.zeros(cue_count), np.log(prior / (1 - prior)))
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    start = np.append(np.zeros(cue_count), np.log(prior / (1 - prior)))
+    decay = np.append(np.full(cue_count, _WEIGHT_DECAY * as_toxic[0]), _BIAS_DECAY)
+    weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
-        logits = np.bincount(owners, weights[rows.values])
-        scores = _sigmoid(logits)
-        if as_clean @ np.logaddexp(0, logits) >= 0:
-            slopes = as_toxic * (scores - 1) + as_clean * scores
-        else:
-            slopes = -as_clean * scores
-        gradient = np.bincount(rows.values, slopes[owners]) + penalty
+        scores = _sigmoid(np.bincount(owners, weights[rows.values]))
+        slopes = (as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean) * scores * (1 - scores)
+        gradient = np.bincount(rows.values, slopes[owners]) + decay * (weights - start)
         mean += max(1 / step, 0.1) * (gradient - mean)
         square += max(1 / step, 0.01) * (gradient**2 - square)
         weights -= rate * (1 - step / steps) * mean / (np.sqrt(square) + 1e-12)
@@ -118,7 +114,7 @@ def train(
     prior: float,
     max_toxic: int = 10_000,
     max_unlabelled: int = 50_000,
-    max_cues: int = 256,
+    max_cues: int = 1024,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most `max_toxic` and `max_unlabelled` documents, sampled by id.
 
