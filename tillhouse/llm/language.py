@@ -1,6 +1,6 @@
 """Language identification by compression: a text is in the language whose sample helps most to compress it."""
 
-from collections import defaultdict
+import string
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import identified, text_or_empty, uniform, with_ids
-from tillhouse.llm.tasks import ship_library, spread, text_function
+from tillhouse.llm.tasks import spread, text_function
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -20,15 +20,21 @@ _LEVEL = 3
 # A long text soon serves as its own dictionary, so it is compressed in blocks that each start afresh.
 _BLOCK_BYTES = 4096
 _MAX_MODEL_BYTES = 256 << 20
+_NOT_LANGUAGE = (string.punctuation + string.digits).encode()
 
 
 def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
+def _plain(text: bytes) -> bytes:
+    """Without case, punctuation, digits and layout, which would only hide the matches with a dictionary."""
+    return b" ".join(text.decode(errors="replace").lower().encode().translate(None, _NOT_LANGUAGE).split())
+
+
 @dataclass(frozen=True)
 class Dictionaries:
-    """The raw text that primes the compressor, by language in sorted order."""
+    """The raw text that primes the compressor, by language from the most to the least common."""
 
     contents: dict[str, bytes]
 
@@ -47,14 +53,14 @@ class Dictionaries:
 
     def closest(self, texts: pa.Array) -> pa.StructArray:
         """Each text's best `language`, and the `margin` by which it is smaller than with the second best."""
-        sizes = np.array([self.compressed_sizes(text or b"") for text in texts.cast(pa.binary()).to_pylist()])
+        sizes = np.array([self.compressed_sizes(_plain(text or b"")) for text in texts.cast(pa.binary()).to_pylist()])
         ranked = np.sort(sizes, axis=1)
         margins = 1 - ranked[:, 0] / ranked[:, 1] if len(self.contents) > 1 else np.ones(len(texts))
         languages = pa.array(list(self.contents)).take(sizes.argmin(axis=1))
         return pa.StructArray.from_arrays([languages, pa.array(margins)], ["language", "margin"])
 
 
-def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 128 << 10) -> Dictionaries:
+def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 256 << 10) -> Dictionaries:
     """Fill `dictionary_bytes` per `lang` with a sample of its documents, chosen by a hash of their ids.
 
     Rows without a language or without a letter teach nothing. Ids follow `corpus.identified`.
@@ -72,10 +78,10 @@ def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 128 << 10) -> Di
         before = F.sum("size").over(Window.partitionBy("lang").orderBy(uniform("doc_id"), "doc_id")) - F.col("size")
         chosen = materialize(likely.withColumn("before", before).where(F.col("before") < dictionary_bytes), scratch)
         texts = with_ids(labelled, chosen).select("lang", uniform("doc_id"), F.col("text").cast("binary")).collect()
-    by_language = defaultdict(list)
+        samples = {language: [] for language, _ in totals.orderBy(F.desc("total"), "lang").collect()}
     for language, _, text in sorted(texts):
-        by_language[language].append(text)
-    return Dictionaries({language: b"\n".join(texts)[:dictionary_bytes] for language, texts in by_language.items()})
+        samples[language].append(_plain(text))
+    return Dictionaries({language: b" ".join(parts)[:dictionary_bytes] for language, parts in samples.items()})
 
 
 def identify(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = 0.02) -> DataFrame:
@@ -83,13 +89,12 @@ def identify(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = 0.
 
     `language` is `UNDETERMINED` where the margin is under `min_margin`, as for mixed or very short
     texts. Both are `UNDETERMINED`, with margin 0, for a text that is null or has no letter, and when no
-    language was learned. Ties go to the first language by code point. Rows are judged one by one, so
+    language was learned. Ties go to the more common language. Rows are judged one by one, so
     null and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     unknown = best = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("margin"))
     if dictionaries.contents:
-        ship_library(spark)
         shared = spark.sparkContext.broadcast(Dictionaries(dictionaries.contents))
         best = text_function(spark, lambda texts: shared.value.closest(texts), "language string, margin double")
     found = F.when(_has_letter(), best).otherwise(unknown)
