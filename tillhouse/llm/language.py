@@ -16,7 +16,10 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 UNDETERMINED = "und"
-_LEVEL = 3
+# A negative level stores unmatched bytes as they are. With entropy coding a short match can cost more than
+# its bytes, and the wrong dictionary could win by offering none.
+_LEVEL = -1
+_MATCHING = {"hash_log": 17, "min_match": 4}
 # A long text soon serves as its own dictionary, so it is compressed in blocks that each start afresh.
 _BLOCK_BYTES = 4096
 _MAX_MODEL_BYTES = 256 << 20
@@ -43,8 +46,9 @@ class Dictionaries:
         compressors = []
         for content in self.contents.values():
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=_LEVEL)
-            compressors.append(zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary))
+            settings = zstandard.ZstdCompressionParameters.from_level(_LEVEL, dict_size=len(content), **_MATCHING)
+            dictionary.precompute_compress(compression_params=settings)
+            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
         return compressors
 
     def compressed_sizes(self, text: bytes) -> list[int]:
@@ -84,7 +88,7 @@ def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 256 << 10) -> Di
     return Dictionaries({language: b" ".join(parts)[:dictionary_bytes] for language, parts in samples.items()})
 
 
-def identify(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = 0.02) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = 0.03) -> DataFrame:
     """Per row: `doc_id`, the `closest` language, its `margin` from 0 to 1, and the accepted `language`.
 
     `language` is `UNDETERMINED` where the margin is under `min_margin`, as for mixed or very short
