@@ -6,12 +6,14 @@ from functools import cache
 import numpy as np
 import pytest
 
+from tests.shops import write_shop
 from tests.support import assert_same_rows, event, events_table, purchase, run_sql
 from tillhouse.ml import clustering, tracking
 from tillhouse.ml.features import BUYER_FEATURES, BUYER_SCORES, standardize, standardized_buyers
-from tillhouse.ml.kmeans import fit_kmeans
+from tillhouse.ml.geometry import as_points
+from tillhouse.ml.kmeans import converge, fit_kmeans
 from tillhouse.ml.model import ASSIGNMENTS, CENTRE_COLUMNS, score_delivery_buyers, train_buyer_model
-from tillhouse.queries import models
+from tillhouse.queries import models, streams
 from tillhouse.queries.spending import USER_PURCHASE_COUNTS_SQL
 from tillhouse.sources.literals import literal_table
 
@@ -187,3 +189,37 @@ def test_tracked_segments_keep_their_names_and_report_a_split_and_a_merge(spark)
     assert (report[12, 2].merged, report[12, 2].came_from) == (True, "segment 1, segment 2")
     assert (report[12, 5].split, report[12, 5].went_to) == (True, "segment 5, segment 6")
     assert (report[12, 6].state, report[12, 6].came_from, report[12, 6].buyers) == ("born", "segment 5", 4)
+
+
+def test_a_start_that_is_far_behind_still_wins_if_it_ends_best_and_none_ends_unconverged(spark):
+    points = as_points(literal_table(spark, [(0, 0), (0, 1), (4, 0), (4, 1)], "x double, y double"), ["x", "y"])
+    starts = {(0, 2): [np.array([[2.0, 0], [2, 1]]), np.array([[-50.0, 0], [54, 0]])]}
+    assert converge(points, starts)[0, 2].cost == pytest.approx(1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        converge(points, starts, max_passes=1)
+
+
+def test_the_streamed_clusters_end_converged_on_all_buyers(spark, small_shop):
+    history = streams.stream_cluster_updates(spark, small_shop).toPandas()
+    last, points = history[history.update_number == 3], buyers_of(small_shop)[SCORES].to_numpy()
+    centre, mean, deviation = (last.filter(like=f"{kind}_").to_numpy() for kind in ("centre", "mean", "deviation"))
+    to_centres = distances(points, (centre - mean) / deviation)
+    labels = to_centres.argmin(axis=1)
+    after_another_step = sum(points[labels == c].var(axis=0).sum() * (labels == c).sum() for c in range(5))
+    assert np.bincount(labels).tolist() == last.buyers.tolist()
+    assert after_another_step == pytest.approx(to_centres.min(axis=1).sum(), rel=1e-4)
+
+
+def test_the_clustering_queries_on_five_groups_of_two_equal_buyers(spark, tmp_path):
+    """The counts 1, 2, 4, 8 and 16 have the mean 6.2 and the variance 29.76; every piece costs 1."""
+    rows = [purchase(user=user) for user in range(10) for _ in range(2 ** (user // 2))]
+    shop, counts = write_shop(tmp_path, shop_events=rows), [1.0, 2.0, 4.0, 8.0, 16.0]
+    squares = [148.8, 28.75, 14 / 3, 0.5, *[0] * 6]
+    assert_same_rows(models.kmeans_elbow(spark, shop), [(k, 10, 4 * s / 29.76) for k, s in enumerate(squares, 1)])
+
+    assigned = by_user(models.kmeans_assign(spark, shop))
+    assert sorted(assigned.groupby("cluster").purchases.agg(list)) == [[count, count] for count in counts]
+    expected = [(rank + 1, name, 2, counts[rank]) for rank, name in enumerate(clustering.CLUSTER_NAMES)]
+    assert_same_rows(models.cluster_profile(spark, shop), expected)
+    tracked = models.track_clusters_monthly(spark, shop).select("segment", "state", "buyers", "mean_spend")
+    assert_same_rows(tracked, [(f"segment {rank}", "born", 2, count) for rank, count in enumerate(counts, 1)])

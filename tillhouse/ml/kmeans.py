@@ -20,11 +20,9 @@ from tillhouse.ml.seeding import grids
 SEED = 42
 STARTS = 10
 
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 # A run has converged when moving its centres to their means would save less than this share of its cost.
 _TOLERANCE = 1e-4
-# Runs start out converged on the seeding grid, so one that costs this much more than a rival is given up.
-_HOPELESS = 1.05
 # Squared distance below which two standardized points are the same.
 _SAME_POINT = 1e-24
 
@@ -128,21 +126,19 @@ def converge(
 ) -> dict[Problem, Clusters]:
     """Run Lloyd's algorithm from the starts of each problem, and return the cheapest result of each.
 
-    Fewer than k clusters are returned only if there are fewer distinct points.
+    Every start runs until it has converged; one that needs more than `max_passes` is an error. Fewer
+    than k clusters are returned only if there are fewer distinct points.
     """
     active = [(problem, centres) for problem, candidates in starts.items() for centres in candidates]
-    best, least_cost = {}, dict.fromkeys(starts, np.inf)
-    for passes_left in reversed(range(max_passes)):
-        if not active:
-            break
+    best, passes = {}, 0
+    while active:
+        if passes == max_passes:
+            raise RuntimeError(f"{len(active)} k-means runs have not converged after {passes} passes")
         problems = [problem for problem, _ in active]
         results = assign_points(points, [(group, centres) for (group, _), centres in active])
-        active = []
-        for problem, result in sorted(zip(problems, results), key=lambda pair: pair[1].cost):
-            least_cost[problem] = min(least_cost[problem], result.cost)
-            if result.cost > least_cost[problem] * _HOPELESS + _SAME_POINT:
-                continue
-            centres = _next_centres(result, k=problem[1]) if passes_left else None
+        active, passes = [], passes + 1
+        for problem, result in zip(problems, results):
+            centres = _next_centres(result, k=problem[1])
             if centres is not None:
                 active.append((problem, centres))
             elif problem not in best or result.cost < best[problem].cost:

@@ -37,13 +37,13 @@ class BuyerModel:
         fit = fit_kmeans(scaler.transform(features), BUYER_SCORES, [k]).get(k)
         return cls(scaler, fit.centres, fit.sizes) if fit else cls(scaler, np.empty(0), np.empty(0))
 
-    def adapted(self, features: DataFrame, passes: int, k: int = CLUSTERS) -> "BuyerModel":
-        """Scale anew, and move the centres on for up to `passes` passes."""
+    def adapted(self, features: DataFrame, k: int = CLUSTERS) -> "BuyerModel":
+        """Scale anew, and move the centres on until they have converged."""
         if not len(self.centres):
             return self.fit(features, k)
         scaler = Scaler.fit(features, BUYER_FEATURES)
         points = as_points(scaler.transform(features), BUYER_SCORES)
-        fit = converge(points, {(0, k): [self.centres_under(scaler)]}, passes)[0, k]
+        fit = converge(points, {(0, k): [self.centres_under(scaler)]})[0, k]
         return BuyerModel(scaler, fit.centres, fit.sizes)
 
     def centres_under(self, scaler: Scaler) -> np.ndarray:

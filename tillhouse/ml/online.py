@@ -2,7 +2,7 @@
 
 A buyer is not a fixed point: each purchase moves them, and so does time passing. Averaging new
 points into the centres would count stale positions. So each batch updates the per-buyer totals,
-scales them anew, and moves the previous centres on towards the result. That takes a few passes over
+scales them anew, and moves the previous centres on until they converge. That takes a few passes over
 the buyers, none over old events, and clusters keep their numbers.
 """
 
@@ -22,7 +22,6 @@ from tillhouse.sources.store import Snapshot, Transaction
 BUYER_TOTALS = "buyer_totals"
 CLUSTER_HISTORY = "cluster_history"
 
-_PASSES_PER_BATCH = 5
 _PROGRESS = "buyer_clusters"
 _HISTORY_COLUMNS = ", ".join(
     [
@@ -79,7 +78,7 @@ def fold_buyer_clusters(tx: Transaction, events: DataFrame) -> None:
 
     previous = BuyerModel.load(tx) if MODEL in tx else None
     features = current_features(tx)
-    model = previous.adapted(features, _PASSES_PER_BATCH) if previous else BuyerModel.fit(features)
+    model = previous.adapted(features) if previous else BuyerModel.fit(features)
     model.save(tx)
     lines = _history_lines(progress["updates"], model, previous)
     tx.append(CLUSTER_HISTORY, literal_table(tx.spark, lines, _HISTORY_COLUMNS).coalesce(1))
