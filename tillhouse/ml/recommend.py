@@ -10,13 +10,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.events import is_type, latest_time, purchases
 from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.operators.running import with_position
+from tillhouse.operators.sequence import event_sequence
 from tillhouse.schemas import CART, PURCHASE
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -30,13 +31,8 @@ LIST_LENGTH = 10
 
 # How many products before and after one count as touched in a row with it.
 _NEIGHBOURS = 2
-# A rule must have been seen this often, and in this share of its product's steps: 50 rules per product at most.
-_MIN_SUPPORT = 2
-_MIN_CONFIDENCE = 0.02
 # What a product gains when the user has already looked at it, and again when they have carted it.
 _INTEREST_BONUS = 0.05
-# A crawler's history is dealt into trails of about this length, so that no window outgrows a task.
-_TRAIL_LENGTH = 10_000
 # Buyers fetch the bestseller ranking in shelves of this many products; nearly all need only the first.
 _SHELF_SIZE = 16
 # Scores are added up as whole numbers, whose sums do not depend on their order, so ties fall alike in every run.
@@ -45,28 +41,50 @@ _SCORE_UNITS = 10**11
 log = logging.getLogger(__name__)
 
 
-def _learn_rules(interests: DataFrame) -> DataFrame:
-    """`product_id`, `suggested` and the rule's `score`. A product's scores add up to 1 at most."""
-    trails = interests.groupBy("user_id").agg(F.ceil(F.count("*") / _TRAIL_LENGTH).alias("trails"))
-    trail = F.pmod(F.xxhash64("product_id"), F.col("trails"))
-    in_order = Window.partitionBy("user_id", day_of("last_time"), trail).orderBy("last_time", "product_id")
-    following = F.array(*(F.lead("product_id", step + 1).over(in_order) for step in range(_NEIGHBOURS)))
+@dataclass(frozen=True)
+class RuleTest:
+    """What makes two products a rule. A product keeps every rule that passes, however many there are.
+
+    They must meet at least `min_support` times, `min_lift` times as often as their popularity alone
+    explains, and with a likelihood-ratio statistic of `min_significance` (10.83 is p = 0.001).
+    """
+
+    min_support: int = 2
+    min_lift: float = 2.0
+    min_significance: float = 10.83
+
+    def passed(self, seen: Column, expected: Column) -> Column:
+        significance = 2 * (seen * F.log(seen / expected) - seen + expected)
+        return (seen >= self.min_support) & (seen >= self.min_lift * expected) & (significance >= self.min_significance)
+
+
+def count_steps(interests: DataFrame) -> DataFrame:
+    """The `count` of times that `product_id` and `suggested` are neighbours in a user's day, in either order.
+
+    Neighbours are joined by their numbers, which `event_sequence` gives out even to a crawler without
+    sorting its day in one task.
+    """
+    history = ["user_id", "day"]
+    touches = interests.select(*PAIR, day_of("last_time").alias("day"), F.col("last_time").alias("event_time"))
+    numbered = materialize(event_sequence(touches, history).drop("event_time"))
+    earlier = F.explode(F.sequence(F.col("seq") - _NEIGHBOURS, F.col("seq") - 1))
+    following = numbered.select(*history, earlier.alias("seq"), F.col("product_id").alias("next"))
     both_ways = [
         F.struct(F.col(a).alias("product_id"), F.col(b).alias("suggested"))
         for a, b in [("product_id", "next"), ("next", "product_id")]
     ]
-    steps = (
-        lookup(interests, materialize(trails.where(F.col("trails") > 1)), ["user_id"])
-        .withColumn("following", following)
-        .select("product_id", F.explode(F.array_compact("following")).alias("next"))
-        .select(F.inline(F.array(*both_ways)))
-        .groupBy("product_id", "suggested")
-        .count()
-    )
-    totals = steps.groupBy("product_id").agg(F.sum("count").alias("all_steps"))
-    supported = join_null_safe(steps.where(F.col("count") >= _MIN_SUPPORT), totals, ["product_id"])
-    rules = supported.withColumn("score", F.col("count") / F.col("all_steps"))
-    return rules.where(F.col("score") >= _MIN_CONFIDENCE).select("product_id", "suggested", "score")
+    steps = numbered.join(following, [*history, "seq"]).select(F.inline(F.array(*both_ways)))
+    return steps.groupBy("product_id", "suggested").count()
+
+
+def learn_rules(steps: DataFrame, test: RuleTest = RuleTest()) -> DataFrame:
+    """The `count_steps` that pass the `test`, with their `score`. A product's scores add up to 1 at most."""
+    totals = materialize(steps.groupBy("product_id").agg(F.sum("count").cast("double").alias("own_steps")))
+    pairs = lookup(steps.where(F.col("count") >= test.min_support), totals, ["product_id"])
+    pairs = lookup(pairs, totals.toDF("suggested", "other_steps"), ["suggested"], skew_like=steps)
+    expected = F.col("own_steps") * F.col("other_steps") / totals.agg(F.sum("own_steps")).scalar()
+    rules = pairs.where(test.passed(F.col("count"), expected))
+    return rules.select("product_id", "suggested", (F.col("count") / F.col("own_steps")).alias("score"))
 
 
 def _bestsellers(interests: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -94,7 +112,7 @@ class Recommender:
     length: int
 
     @classmethod
-    def fit(cls, events: DataFrame, length: int = LIST_LENGTH) -> "Recommender":
+    def fit(cls, events: DataFrame, length: int = LIST_LENGTH, test: RuleTest = RuleTest()) -> "Recommender":
         """Learn rules and bestsellers from the events that name both a user and a product."""
         interests = materialize(
             events.where(F.isnotnull("user_id") & F.isnotnull("product_id"))
@@ -109,7 +127,9 @@ class Recommender:
         needed = (F.count("*") + length).alias("needed")
         buyers = materialize(interests.where("bought").groupBy("user_id").agg(needed))
         rules, bestsellers = run_together(
-            events.sparkSession, lambda: materialize(_learn_rules(interests)), lambda: _bestsellers(interests, buyers)
+            events.sparkSession,
+            lambda: materialize(learn_rules(materialize(count_steps(interests)), test)),
+            lambda: _bestsellers(interests, buyers),
         )
         return cls(interests, buyers, rules, bestsellers, length)
 
