@@ -82,3 +82,18 @@ def test_type_shares_take_halves_up_and_come_largest_first(spark):
         ("", 1, Decimal("6.3"), 2),
         (None, 1, Decimal("6.3"), 2),
     ]
+
+
+@pytest.mark.parametrize(
+    ("baskets", "expected"),
+    [
+        ([[30, 31, 31], [30, 31, 31], [31], [32], [34]], (92 / 3, 34.0, 0)),
+        ([[33, 33, 34], [33, 33, 34], [33], [32], [30]], (30.0, 100 / 3, 0)),
+        ([[30, 31, 31], [30, 31, 31], [31], [32], [34] * 999 + ["34.01"]], (92 / 3, 32.0, 1)),
+    ],
+    ids=["on the upper fence", "on the lower fence", "just beyond"],
+)
+def test_fences_of_mean_prices_are_those_of_the_unrounded_means(spark, baskets, expected):
+    """The box is 4/3 long, so the fences lie exactly 2 beyond it."""
+    rows = events_table(spark, [purchase(price, user) for user, basket in enumerate(baskets) for price in basket])
+    assert_same_rows(spending.user_price_box(rows).select("whisker_low", "whisker_high", "outliers"), [expected])

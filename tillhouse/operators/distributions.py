@@ -8,14 +8,16 @@ one is never pushed across it by a binary fraction.
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from tillhouse.functions.ordering import magnitude_bucket
-from tillhouse.operators.joins import with_summary
+from tillhouse.operators.joins import lookup, with_summary
 from tillhouse.operators.running import running_total
+from tillhouse.sources.scratch import materialize
 
 QUARTILES = ("q1", "median", "q3")
 
@@ -73,21 +75,29 @@ def _fences(reach: float) -> tuple[Column, Column]:
 
 
 def box_stats(
-    rows: DataFrame, column: str, keys: Sequence[str] = (), reach: float = WHISKER_REACH
+    rows: DataFrame, column: str, keys: Sequence[str] = (), reach: float = WHISKER_REACH, rounded: bool = False
 ) -> DataFrame:
     """Summary and box-plot statistics of `column` per key; without keys, always one row.
 
     `std` is the sample deviation. The whiskers end at the most extreme values within the fences,
     but never inside the box, and `outliers` counts the values beyond the fences.
+
+    `rounded` says that the decimals stand for fractions such as 92/3. A value that misses a fence by no
+    more than their rounding explains is then taken to lie on it.
     """
-    counts = value_counts(rows, column, keys)
+    counts = materialize(value_counts(rows, column, keys)) if keys else value_counts(rows, column)
     value, count = F.col("value"), F.col("count")
-    inside = value.between(*_fences(reach))
+    low, high = _fences(reach)
+    if rounded:
+        slack = F.lit(Decimal(ceil(1 + reach)).scaleb(-counts.schema["value"].dataType.scale))
+        low, high = low - slack, high + slack
+    inside = value.between(low, high)
+    boxes = quartiles_of_counts(counts, keys)
+    boxed = lookup(counts, materialize(boxes), keys, "inner") if keys else with_summary(counts, boxes)
     # Moments are taken around the median, where they do not cancel out.
     offset = (value - F.col("median")).cast("double")
     sums = (
-        with_summary(counts, quartiles_of_counts(counts, keys), keys)
-        .groupBy(*keys)
+        boxed.groupBy(*keys)
         .agg(
             F.zeroifnull(F.sum(count)).alias("n"),
             F.sum(offset * count).alias("offsets"),

@@ -57,10 +57,14 @@ def users_in_price_band(means: DataFrame, band: tuple[Amount, Amount] = PRICE_BA
 
 
 def user_price_box(purchases: DataFrame, band: tuple[Amount, Amount] = PRICE_BAND) -> DataFrame:
-    """`box_stats` of the users' mean prices within the band."""
+    """`box_stats` of the users' mean prices within the band. A mean exactly on a fence is inside.
+
+    The band bounds the means, so they are carried to 28 digits, 26 of them decimals by default.
+    """
     users = users_in_price_band(user_mean_price(purchases), band)
-    mean = F.col("spend").cast("decimal(24,2)") / F.col("priced_purchases").cast("decimal(13,0)")
-    return box_stats(users.select(mean.cast("decimal(29,12)").alias("mean_price")), "mean_price")
+    scale = 28 - len(str(int(max(map(abs, band)))))
+    mean = F.col("spend").cast(f"decimal(38,{scale})") / F.col("priced_purchases").cast("decimal(10,0)")
+    return box_stats(users.select(mean.cast(f"decimal(28,{scale})").alias("mean_price")), "mean_price", rounded=True)
 
 
 def price_distribution_report(purchases: DataFrame, band: tuple[Amount, Amount] = PRICE_BAND) -> DataFrame:
