@@ -88,3 +88,9 @@ def largest_partition_share(rows: DataFrame) -> float:
     """Counted on the RDD, because an aggregate would let the optimizer skip joins and windows."""
     sizes = rows.rdd.glom().map(len).collect()
     return max(sizes) / sum(sizes)
+
+
+def files_opened(rows: DataFrame) -> int:
+    """How many files the scan of a plan without shuffles reads."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, largest_partition_share
 from tillhouse.operators.events import ordered
-from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_null_safe, lookup
+from tillhouse.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    frequent_items,
+    hot_keys,
+    join_null_safe,
+    lookup,
+)
 from tillhouse.operators.running import running_total, with_position
 
 
@@ -45,6 +52,16 @@ def test_a_large_dimension_is_not_and_hot_keys_are_spread(facts, dimension, no_b
     assert_same_rows(joined.groupBy("key", "value").count(), plain.groupBy("key", "value").count())
 
 
+def test_hot_keys_are_found_in_many_partitions_without_merging_their_sketches(spark, many_partitions):
+    """Key -1 is a tenth of every partition, and key -2 fills a few partitions but occurs in no other."""
+    key = F.when(F.col("id") % 10 == 0, -1).when(F.col("id") < 20_000, -2).otherwise(F.col("id"))
+    rows = spark.range(0, 200_000, numPartitions=100).select(key.alias("key"))
+    assert sorted(hot_keys(rows, ["key"]).values()) == pytest.approx([0.09, 0.1], abs=0.002)
+    counts = frequent_items(rows, F.col("key"), 64)
+    assert "SinglePartition" not in final_plan(counts)
+    assert {row.item for row in counts.collect()} == {-1, -2, None}
+
+
 def test_adaptive_execution_can_split_a_join_with_an_aggregate(facts, dimension, no_broadcasts, settings):
     settings(
         {

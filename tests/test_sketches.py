@@ -1,10 +1,12 @@
 """Estimates against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import event, events_table, rows_of, run_sql
+from tillhouse.operators.sketches import approx_price_quartiles
 from tillhouse.queries import estimates
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.prices import USER_MEAN_PRICE_SQL
@@ -43,6 +45,20 @@ def test_price_quartiles(spark, shop):
     assert not groups
 
 
+def test_quartiles_are_observed_prices_also_where_doubles_cannot_tell_them_apart(spark):
+    huge = [Decimal("9999999999999999.99") - Decimal(cents) / 100 for cents in range(40)]
+    groups = {
+        "few": [Decimal("1.00"), Decimal("1234567890123456.78"), huge[0]],
+        "alike": huge,
+        "both signs": [*huge, *(-price for price in huge), *map(Decimal, range(20))],
+    }
+    events = events_table(spark, [event(kind=kind, price=price) for kind, prices in groups.items() for price in prices])
+    found = {row.event_type: (row.q1, row.median, row.q3) for row in approx_price_quartiles(events).collect()}
+    assert found["few"] == tuple(groups["few"])
+    for kind, prices in groups.items():
+        assert all(lies_near(value, sorted(prices), p, 0) for value, p in zip(found[kind], (0.25, 0.5, 0.75)))
+
+
 def test_buyer_percentiles(spark, shop):
     users = [(pieces, float(spend)) for _, pieces, spend, _ in rows_of(run_sql(shop, USER_MEAN_PRICE_SQL))]
     exact = {

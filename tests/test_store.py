@@ -1,11 +1,12 @@
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, event, events_table
+from tests.support import assert_same_rows, event, events_table, files_opened, final_plan, purchase
+from tillhouse.operators.events import purchases_between
 from tillhouse.sources import tables
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.store import NoSuchTableError, TableStore
@@ -76,13 +77,62 @@ def test_periods_are_read_and_rewritten_on_their_own(spark, tmp_path, grain, per
     reopened = TableStore(spark, str(tmp_path))
     with reopened.transaction() as tx:
         assert tx.read("t", [period]).count() == 3 - left
-        assert tx.read_around("t", date(2022, 10, 2), date(2022, 10, 30)).count() == 3 - left
+        assert tx.read("t", ["2022-10-02", "2022-10-30"]).count() == 3 - left
         tx.rewrite("t", events_table(spark, [event(times[0])] * 5), [period])
     assert reopened.read("t").count() == left + 5
     [unused] = reopened.snapshot().unused_folders()
     assert unused.endswith(period) and Path(unused).exists()
 
 
+def test_a_filter_on_the_period_opens_no_other_month(spark, store):
+    for day in (1, 28):
+        with store.transaction() as tx:
+            rows = [purchase(at=datetime(2022, month, day)) for month in (10, 11, 12)]
+            tx.append("sales", events_table(spark, rows), "event_time")
+    tables.create_views(store)
+    november = [
+        tables.scan_table(store, "sales", ["price"]).where("period_start = '2022-11-01'"),
+        purchases_between(tables.scan_table(store, "sales"), datetime(2022, 11, 1), datetime(2022, 11, 30)),
+        spark.sql("SELECT * FROM sales WHERE '2022-11-15' BETWEEN period_start AND period_end"),
+    ]
+    assert files_opened(store.read("sales")) == 6
+    assert [(files_opened(rows), rows.count()) for rows in november] == [(2, 2)] * 3
+
+
+def test_a_write_from_many_tasks_makes_a_file_per_month_not_per_task_and_month(spark, store):
+    rows = events_table(spark, [event(datetime(2022, month, 1), user=user) for month in (10, 11) for user in range(200)])
+    tables.replace_table(store, "t", rows.repartition(16, "user_id").distinct(), "event_time")
+    assert len(store.read("t").inputFiles()) == 2
+
+
+def test_an_amendment_writes_only_its_differences_and_compacting_absorbs_it(spark, store):
+    kept, changed, other_month = event(user=1), event(user=2), event(datetime(2022, 10, 1))
+    tables.replace_table(store, "t", events_table(spark, [kept, changed, changed, other_month]), "event_time")
+    files_before = set(store.read("t").inputFiles())
+    with store.transaction() as tx:
+        tx.amend("t", events_table(spark, [kept, changed]), events_table(spark, [kept, event(user=3), event(user=3)]))
+    assert spark.read.parquet(*set(store.read("t").inputFiles()) - files_before).count() == 3
+    assert not store.snapshot().unused_folders()
+    with pytest.raises(ValueError, match="compact it first"):
+        tables.union_tables(store.snapshot(), store.read("t").schema, "t")
+
+    expected = [kept, changed, other_month, event(user=3), event(user=3)]
+    assert_same_rows(store.read("t"), expected)
+    tables.compact_table(store, "t")
+    assert_same_rows(store.read("t"), expected)
+    assert len(store.read("t").inputFiles()) == 2
+
+
+def test_many_tables_are_read_in_one_scan_also_when_they_share_files(spark, store):
+    names = tables.replace_tables_by(store, spark.range(400).selectExpr("id", "concat('é +%', id) AS name"), "name")
+    with store.transaction() as tx:
+        tx.define("twin", tx.schema(names[0]), tx.folders(names[0]))
+        tx.replace("plain", spark.range(1))
+        rows = tables.read_named(tx, tx.names(), tx.schema("twin"), "name")
+    assert final_plan(rows).count("FileScan") == 1
+    assert_same_rows(rows, [(0, "twin"), (0, "plain"), *((number, f"é +%{number}") for number in range(400))])
+
+
 def test_a_row_without_its_partition_time_fails_the_write_instead_of_vanishing(spark, store):
     with pytest.raises(PySparkException, match="event_time partitions a table but is null"):
         tables.replace_table(store, "t", events_table(spark, [event(), (None, *event()[1:])]), "event_time")

@@ -2,27 +2,26 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, assert_same_rows, event, events_table, purchase
+from tests.support import START, assert_same_rows, event, events_table, items_table, purchase
 from tillhouse.ml.model import BuyerModel
-from tillhouse.ml.online import CLUSTER_HISTORY, current_features
+from tillhouse.ml.online import BUYER_TOTALS, CLUSTER_HISTORY, current_features
 from tillhouse.plans import summaries
+from tillhouse.plans.loading import LOADED_LINES, QUARANTINE
 from tillhouse.sources.datasets import STORED_EVENT_COLUMNS
-from tillhouse.sources.store import TableStore, Transaction
+from tillhouse.sources.store import Snapshot, Transaction
 from tillhouse.streaming import jobs
+from tillhouse.streaming.replay import replay
+from tillhouse.streaming.sink import fold_into
 
 DAY = 86_400
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    """Daily partitions, so that the cases cross their edges."""
-    return TableStore(spark, str(tmp_path / "store"), grain="day")
-
-
 @pytest.fixture
 def feed(spark, store, tmp_path):
     """Deliver one batch and run a job, from its checkpoint, until it has caught up."""
@@ -37,15 +36,32 @@ def feed(spark, store, tmp_path):
     return run
 
 
+def enrich(events, store):
+    return jobs.enrich(events, store, items_table(store.spark, [(1, 5, "home", "acme")]))
+
+
+def csv_ingest(events, store):
+    """Each event as a line of a monthly file, user 0 being its header. A line without a price is cut short."""
+    line = "concat_ws(',', event_time, event_type, product_id, price, user_id, '') AS line_text"
+    return jobs.csv_ingest(events.selectExpr("'data_2022_nov.csv' AS file_name", "user_id + 1 AS line_no", line), store)
+
+
 @pytest.mark.parametrize("published", [False, True])
 @pytest.mark.parametrize(
-    ("job", "table", "column"),
+    ("job", "table", "events"),
     [
-        (jobs.daily_sales, summaries.DAILY_SALES, "purchase_rows"),
+        (csv_ingest, LOADED_LINES, "count(*)"),
+        (jobs.remove_duplicates, jobs.UNIQUE_EVENTS, "count(*)"),
+        (enrich, jobs.ENRICHED_EVENTS, "count(brand)"),
         (jobs.hourly_event_mix, jobs.HOURLY_MIX, "event_count"),
+        (jobs.daily_sales, summaries.DAILY_SALES, "purchase_rows"),
+        (jobs.customer_status, summaries.USER_SUMMARY, "purchases"),
+        (jobs.user_visits, summaries.VISITS, "event_rows"),
+        (jobs.cart_to_purchase, summaries.CART_MATCHES, "count(*)"),
+        (jobs.buyer_clusters, BUYER_TOTALS, "purchases"),
     ],
 )
-def test_a_crash_around_publishing_neither_loses_nor_doubles(feed, store, monkeypatch, job, table, column, published):
+def test_a_crash_around_publishing_neither_loses_nor_doubles(feed, store, monkeypatch, job, table, events, published):
     commit = Transaction.commit
 
     def crash(transaction):
@@ -55,9 +71,55 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles(feed, store, monkey
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Transaction, "commit", crash)
-        feed(job, purchase(), purchase())
+        feed(job, purchase(at=0), purchase(at=10))
+    feed(job, purchase(at=20))
+    assert_same_rows(store.read(table).selectExpr(events), [(3,)])
+
+
+def test_bad_lines_of_every_batch_go_to_the_quarantine(feed, store):
+    feed(csv_ingest, event(user=1), event(user=2, price=None))
+    feed(csv_ingest, event(user=0, price=None), event(user=3, product=2**40))
+    assert_same_rows(store.read(LOADED_LINES).select("line_no"), [(2,)])
+    assert_same_rows(store.read(QUARANTINE).select("line_no", "problem"), [(3, "field_count"), (4, "product_id")])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(jobs.remove_duplicates, jobs.UNIQUE_EVENTS), (jobs.cart_to_purchase, summaries.CART_MATCHES)]
+)
+def test_an_exact_repeat_in_a_later_batch_adds_nothing(feed, store, job, table):
     feed(job, purchase())
-    assert_same_rows(store.read(table).select(column), [(3,)])
+    feed(job, purchase())
+    assert store.read(table).count() == 1
+
+
+def test_a_replay_delivers_exact_repeats_in_different_batches(spark, store):
+    sizes = []
+    copies = events_table(spark, [event()] * 60)
+    replay(copies, lambda stream: fold_into(store, "sizes", stream, lambda _, batch: sizes.append(batch.count())))
+    assert len(sizes) == 3 and sum(sizes) == 60
+
+
+@pytest.mark.parametrize(
+    ("job", "most_read", "written"),
+    [(jobs.remove_duplicates, 20, 1), (jobs.user_visits, 10, 2), (jobs.cart_to_purchase, 30, 1), (jobs.customer_status, 80, 2)],
+)
+def test_an_event_in_order_reads_its_neighbouring_days_and_writes_its_own_rows(
+    spark, feed, store, monkeypatch, job, most_read, written
+):
+    """Each of eight days has ten users who cart and buy. Only looking up a user's status scans all users."""
+    steps = [(user // 10 * DAY + pause, kind, user) for user in range(80) for pause, kind in [(0, "cart"), (9, "purchase")]]
+    feed(job, *(event(at, kind, product=user, user=user) for at, kind, user in steps))
+    opened, read_folders, files_before = set(), Snapshot.read_folders, set(Path(store.root).rglob("*.parquet"))
+
+    def watch(tables, folders, schema):
+        opened.update(file for folder in folders for file in Path(store.root, folder).glob("*.parquet"))
+        return read_folders(tables, folders, schema)
+
+    monkeypatch.setattr(Snapshot, "read_folders", watch)
+    feed(job, purchase(at=7 * DAY + 60, product=79, user=79))
+    new_files = set(Path(store.root).rglob("*.parquet")) - files_before
+    assert sum(pq.read_metadata(file).num_rows for file in opened & files_before) <= most_read
+    assert sum(pq.read_metadata(file).num_rows for file in new_files) == written
 
 
 def test_a_checkpoint_that_does_not_belong_to_the_tables_stops_the_job(feed, store):
@@ -81,12 +143,12 @@ def test_a_late_event_joins_a_visit_to_one_that_ends_days_later(feed, store):
     assert_same_rows(store.read(summaries.VISITS), [(1, START, START + timedelta(days=3), 145, 1, Decimal(7))])
 
 
-def test_a_straggler_rewrites_only_the_visits_of_its_own_day(feed, store):
+def test_a_straggler_amends_its_own_day_and_rewrites_nothing(feed, store):
     feed(jobs.user_visits, *(event(day * DAY) for day in range(4)))
     before = set(store.snapshot().folders(summaries.VISITS))
     feed(jobs.user_visits, event(DAY + 60))
-    [rewritten] = before - set(store.snapshot().folders(summaries.VISITS))
-    assert rewritten.endswith("2022-11-16") and store.read(summaries.VISITS).count() == 4
+    [added] = before ^ set(store.snapshot().folders(summaries.VISITS))
+    assert added.endswith("2022-11-16") and store.read(summaries.VISITS).count() == 4
 
 
 def test_a_cart_serves_purchases_that_arrive_before_or_after_it(feed, store):

@@ -7,6 +7,7 @@ from tillhouse.functions.ordering import nulls_last_fields
 from tillhouse.operators.events import add_columns_if_missing
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ATTRIBUTE_SCHEMA, ATTRIBUTES
+from tillhouse.sources.scratch import materialize
 
 
 def filled_attributes() -> Column:
@@ -50,7 +51,7 @@ def enrich_events(events: DataFrame, items: DataFrame, skew_like: DataFrame | No
     A known attribute replaces the one the row has; an unknown one erases nothing. See `lookup` for
     `skew_like`.
     """
-    return apply_catalog(events, resolve_catalog(items), skew_like)
+    return apply_catalog(events, materialize(resolve_catalog(items).drop("candidates")), skew_like)
 
 
 def merge_catalogs(catalog: DataFrame, updates: DataFrame) -> DataFrame:

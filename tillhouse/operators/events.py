@@ -35,6 +35,12 @@ def latest_time(rows: DataFrame, time: str = "event_time") -> Column:
     return rows.agg(F.max(time)).scalar()
 
 
+def days_at(rows: DataFrame, *times: Column) -> set[str]:
+    """The days, in ISO form, that any of `times` falls on in any of `rows`."""
+    days = rows.select(F.explode(F.array(*map(day_of, times)))).dropna().distinct()
+    return {day for (day,) in days.select(days[0].cast("string")).collect()}
+
+
 def purchases(events: DataFrame) -> DataFrame:
     """One row per piece bought."""
     return events.where(is_type(PURCHASE))
@@ -43,7 +49,12 @@ def purchases(events: DataFrame) -> DataFrame:
 def purchases_between(
     events: DataFrame, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
-    """The purchases from `start` to `end`, both included; by default those of the reporting period."""
+    """The purchases from `start` to `end`, both included; by default those of the reporting period.
+
+    Of a stored table that comes with its period columns, only the periods in question are opened.
+    """
+    if {"period_start", "period_end"} <= set(events.columns):
+        events = events.where((F.col("period_end") >= start.date()) & (F.col("period_start") <= end.date()))
     return purchases(events).where(F.col("event_time").between(wall_time(start), wall_time(end)))
 
 

@@ -25,10 +25,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of a summary with one row per key. Without keys it is a scalar subquery."""
-    if keys:
-        return join_null_safe(rows, summary, keys)
+def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the columns of a one-row summary, as a scalar subquery."""
     packed = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
     return packed.select(*rows.columns, "_summary.*")
 
@@ -37,19 +35,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def frequent_items(item: Column, top: int) -> Column:
-    """Aggregate: the `top` most frequent values with their counts, from a sketch of fixed size.
+def frequent_items(rows: DataFrame, item: Column, resolution: int, groups: Sequence[str] = ()) -> DataFrame:
+    """Estimated `count` of each frequent, non-null `item` per group; the null item has the group's exact total.
 
-    A count is off by less than a tenth of `1 / top` of the rows.
+    A count is off by at most `1.1 / resolution` of the total, and rarer items may be missing. Each
+    input partition is sketched on its own and reports only what is frequent in it, as any item that is
+    frequent overall is somewhere. The reports are added up by item, so no task receives all sketches.
     """
-    return F.call_function("approx_top_k", item, F.lit(top), F.lit(40 * top))
+    sketch = F.call_function("approx_top_k", item, F.lit(resolution), F.lit(40 * resolution))
+    partitions = rows.withColumn("_origin", F.spark_partition_id()).groupBy("_origin", *groups)
+    local = partitions.agg(F.count("*").alias("rows"), sketch.alias("frequent"))
+    notable = F.filter("frequent", lambda entry: entry["count"] * resolution >= F.col("rows"))
+    total = F.struct(F.lit(None).alias("item"), F.col("rows").alias("count"))
+    reports = local.select(*groups, F.inline(F.concat(notable, F.array(total))))
+    return reports.groupBy(*groups, "item").agg(F.sum("count").alias("count"))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The keys that would each fill a quarter of a shuffle partition: their `xxhash64` and share of the rows."""
-    top = min(4 * shuffle_partitions(rows), _MAX_HOT_KEYS)
-    row_count, frequent = rows.agg(F.count("*"), frequent_items(F.xxhash64(*keys), top)).first()
-    return {fingerprint: count / row_count for fingerprint, count in frequent if count * top >= row_count}
+    """Keys by their `xxhash64`, with their estimated share of the rows.
+
+    Every key that would fill half a shuffle partition is among them, and hardly any below a quarter.
+    """
+    most = min(4 * shuffle_partitions(rows), _MAX_HOT_KEYS)
+    counts = frequent_items(rows, F.xxhash64(*keys), most)
+    shares = counts.withColumn("share", F.col("count") / counts.agg(F.max("count")).scalar())
+    return {item: share for item, _, share in shares.where(F.col("share") * most >= 1).collect() if item is not None}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -69,16 +79,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def set_apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split `rows` into those that may have one of `keys` and those that do not, without a shuffle.
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of `rows` that may have one of `keys`, found without shuffling them.
 
     This keeps the untouched bulk of a table out of the shuffle that a small batch needs. With too
-    many keys to broadcast, all rows are in the first part: sorting them out would cost that shuffle.
+    many distinct keys to broadcast, all rows are returned: sorting them out would cost that shuffle.
     """
-    if not fits_broadcast(keys):
-        return rows, rows.where(F.lit(False))
-    matching, others = (join_null_safe(rows, F.broadcast(keys), keys.columns, how) for how in ("semi", "anti"))
-    return matching, others
+    keys = keys.distinct()
+    return join_null_safe(rows, F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
 
 
 def lookup(

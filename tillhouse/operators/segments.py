@@ -34,6 +34,12 @@ def status_at(now: Column, first_time: Column, last_time: Column, days: Sequence
     return status.otherwise(INACTIVE)
 
 
+def next_status_check(now: Column, first_time: Column, last_time: Column, days: Sequence[int] = RECENCY_DAYS) -> Column:
+    """The first moment after `now` at which an absent user's `status_at` can change; null if it never will."""
+    limits = [first_time + F.lit(timedelta(days=days[0])), *(last_time + F.lit(timedelta(days=limit)) for limit in days)]
+    return F.least(*(F.when(limit > now, limit) for limit in limits))
+
+
 def segment_of(status: Column) -> Column:
     """The loyal tiers make one segment; any other status is its own."""
     return F.when(status.isin(*LOYAL_TIERS), LOYAL).otherwise(status)

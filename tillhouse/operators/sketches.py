@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of, month_of
-from tillhouse.operators.distributions import QUARTILES
-from tillhouse.operators.joins import frequent_items
+from tillhouse.operators.distributions import QUARTILES, rank_values, value_counts
+from tillhouse.operators.joins import frequent_items, join_null_safe, lookup
 from tillhouse.operators.sales import day_and_month
 from tillhouse.operators.spending import user_mean_price
 from tillhouse.schemas import PRICE_TYPE
+from tillhouse.sources.scratch import materialize
+
+# From here on a price has more digits than the 15 that a double is sure to keep.
+_BLURRED_FROM = 10**13
 
 
 def daily_buyer_sketches(purchases: DataFrame, log_registers: int = 14) -> DataFrame:
@@ -32,27 +36,33 @@ def buyers_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_price_quartiles(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Price quartiles per month and event type, each an observed price near the exact position."""
-    estimates = F.percentile_approx(F.col("price").cast("double"), [0.25, 0.5, 0.75], round(1 / rank_error))
-    groups = (
-        events.where(F.isnotnull("price"))
-        .groupBy(month_of("event_time").alias("month"), "event_type")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            estimates.alias("estimates"),
-        )
+    """Price quartiles per month and event type, each an observed price near the exact position.
+
+    The sketch holds doubles. The few prices that a double would blur are also ranked exactly, and a
+    quartile that falls among them is taken from there.
+    """
+    keys = ["month", "event_type"]
+    priced = events.where(F.isnotnull("price")).withColumn("month", month_of("event_time"))
+    groups = priced.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.percentile_approx(F.col("price").cast("double"), [0.25, 0.5, 0.75], round(1 / rank_error)).alias("estimates"),
     )
 
-    def as_price(estimate: Column) -> Column:
-        # The sketch holds doubles, which blur extreme prices of more than 15 digits.
-        least, greatest = F.col("min_price"), F.col("max_price")
-        exact = F.when(estimate == least, least).when(estimate == greatest, greatest)
-        return exact.otherwise(estimate.cast(PRICE_TYPE))
+    def as_price(place: int) -> Column:
+        estimate, value = F.col("estimates")[place], F.col("value")
+        wanted = F.col("n") * (place + 1) / 4
+        before = F.col("before") + F.when(value > 0, F.col("n") - F.col("overall")).otherwise(0)
+        miss = F.greatest(before - wanted, wanted - before - F.col("count"), F.lit(0))
+        nearest = F.min(F.when(F.signum(value) == F.signum(estimate), F.struct(miss, value)))["value"]
+        return F.when(F.abs(estimate) < _BLURRED_FROM, estimate.cast(PRICE_TYPE)).otherwise(nearest)
 
-    prices = [as_price(F.col("estimates")[place]).alias(name) for place, name in enumerate(QUARTILES)]
-    return groups.select("month", "event_type", "n", "min_price", *prices, "max_price")
+    price = F.col("price")
+    huge = rank_values(value_counts(priced.where((price <= -_BLURRED_FROM) | (price >= _BLURRED_FROM)), "price", keys), keys)
+    quartiles = (as_price(place).alias(name) for place, name in enumerate(QUARTILES))
+    resolved = join_null_safe(groups, huge, keys, "left").groupBy(*groups.columns).agg(*quartiles)
+    return resolved.select(*keys, "n", "min_price", *QUARTILES, "max_price")
 
 
 def approx_buyer_percentiles(purchases: DataFrame, rank_error: float = 0.0002) -> DataFrame:
@@ -75,12 +85,12 @@ def approx_buyer_percentiles(purchases: DataFrame, rank_error: float = 0.0002) -
 
 def approx_hot_products(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Per month, every product with `share` or more of its events, and none with less than half that."""
-    frequent = frequent_items(F.col("product_id"), round(2 / share))
+    rows = events.where(F.isnotnull("product_id")).withColumn("month", month_of("event_time"))
+    counts = frequent_items(rows, F.col("product_id"), round(12 / share), ["month"])
+    counts = materialize(counts.toDF("month", "product_id", "event_rows"))
+    months = counts.where(F.isnull("product_id")).select("month", F.col("event_rows").alias("month_rows"))
     return (
-        events.where(F.isnotnull("product_id"))
-        .groupBy(month_of("event_time").alias("month"))
-        .agg(F.count("*").alias("month_rows"), frequent.alias("frequent"))
-        .select("month", "month_rows", F.inline("frequent").alias("product_id", "event_rows"))
+        lookup(counts.where(F.isnotnull("product_id")), months, ["month"])
         .where(F.col("event_rows") >= F.col("month_rows") * share * 0.75)
         .select("month", "product_id", "month_rows", "event_rows")
     )

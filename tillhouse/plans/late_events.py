@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import slot_number
 from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.dedup import BURST_GAP, BURST_KEYS, SLOT, event_order, opens_burst, summarize_slots
-from tillhouse.operators.events import add_columns_if_missing
-from tillhouse.operators.joins import broadcast_if_small, join_null_safe, set_apart
+from tillhouse.operators.events import add_columns_if_missing, days_at
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe, narrow_to
 from tillhouse.schemas import ATTRIBUTE_SCHEMA, EVENT_COLUMNS
 from tillhouse.sources.store import Transaction
 
@@ -29,15 +29,14 @@ def traces_of(table: str) -> str:
 def _neighbours(tx: Transaction, table: str, arrivals: DataFrame) -> DataFrame:
     """The kept rows and traces that lie close enough to an arrival to matter, and maybe more."""
     time, reach = F.col("event_time"), F.lit(BURST_GAP)
-    periods = tx.periods_at(arrivals, time - reach, time + reach)
+    periods = days_at(arrivals, time - reach, time + reach)
     kept = tx.read(table, periods).select(*EVENT_COLUMNS, F.lit(True).alias("kept"))
     traces = tx.read(traces_of(table), periods).withColumn("kept", F.lit(False))
     stored = kept.unionByName(traces, allowMissingColumns=True)
 
     slot = slot_number(time, BURST_GAP)
     nearby = arrivals.select(F.explode(F.sequence(slot - 1, slot + 1)).alias(SLOT), *BURST_KEYS)
-    near, _ = set_apart(stored.withColumn(SLOT, slot), nearby)
-    return near.drop(SLOT)
+    return narrow_to(stored.withColumn(SLOT, slot), nearby).drop(SLOT)
 
 
 def _effects(rows: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFr
     """Merge `arrivals` into the deduplicated `table`, enriching them if `items` are given.
 
     The table is created if it is missing. Only the neighbourhood of the arrivals is judged again,
-    and only periods that lose a row are rewritten, so events that arrive in order are appended.
+    and only days that lose a row are rewritten, so events that arrive in order are appended.
     Merging the same events again changes nothing.
 
     Returns the changed rows, with `change` being insert, update or delete.
@@ -102,11 +101,11 @@ def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFr
         arrivals = arrivals.select(*EVENT_COLUMNS)
         rows = arrivals.withColumn("kept", F.lit(None).cast("boolean"))
         shape = arrivals if items is None else add_columns_if_missing(arrivals, ATTRIBUTE_SCHEMA)
-        tx.define(table, shape.schema, time_column="event_time")
-        tx.define(traces, arrivals.select(*ROW_KEY).schema, time_column="event_time")
+        tx.define(table, shape.schema, time_column="event_time", grain="day")
+        tx.define(traces, arrivals.select(*ROW_KEY).schema, time_column="event_time", grain="day")
 
     effects = _effects(rows) if items is None else enrich_events(_effects(rows), items, skew_like=arrivals)
-    folders = tx.write_periods(effects, "event_time", F.col("effect"))
+    folders = tx.write_periods(table, effects, F.col("effect"))
     added, removed = (tx.read_folders(folders[effect].values(), effects.schema) for effect in ("added", "removed"))
 
     if periods := set(folders["removed"]):
@@ -118,10 +117,15 @@ def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFr
 
 
 def record_traces(tx: Transaction, table: str, events: DataFrame) -> None:
-    """Prepare a table that was built by `dedup_events(events)` for `merge_events`."""
+    """Prepare a table that was built by `dedup_events(events)` for `merge_events`.
+
+    The table is partitioned by day from then on, so that a merge reads and rewrites no more than days.
+    """
+    if tx.grain_of(table) != "day":
+        tx.replace(table, tx.read(table), "event_time", "day")
     ends = [F.min("time").alias("first"), F.max("time").alias("last")]
     slots = summarize_slots(events, BURST_KEYS, BURST_GAP, {"time": F.col("event_time")}, ends)
     first, last = F.col("first"), F.col("last")
     untold = F.array(F.when(~opens_burst(first, BURST_GAP), first), F.when(last > first, last))
     traces = slots.select(F.explode(untold).alias("event_time"), *BURST_KEYS).where(F.isnotnull("event_time"))
-    tx.replace(traces_of(table), traces, "event_time")
+    tx.replace(traces_of(table), traces, "event_time", "day")

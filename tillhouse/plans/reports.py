@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.ml.clustering import purchase_count_elbow
 from tillhouse.operators import sales, spending
-from tillhouse.operators.events import PERIOD_END, PERIOD_START, event_type_report, purchases, purchases_between
+from tillhouse.operators.events import event_type_report, purchases, purchases_between
 from tillhouse.operators.segments import classify_customers, segment_report, status_counts
 from tillhouse.plans.loading import LoadResult
 from tillhouse.plans.warehouse import WAREHOUSE, build_warehouse
@@ -20,7 +20,7 @@ def standard_reports(tables: Snapshot) -> dict[str, Callable[[], DataFrame]]:
     """How to compute each report from this version of the warehouse, by the name of its table."""
     events = tables.read(WAREHOUSE)
     sold = purchases(events)
-    sold_in_period = purchases_between(tables.read_around(WAREHOUSE, PERIOD_START.date(), PERIOD_END.date()))
+    sold_in_period = purchases_between(tables.scan(WAREHOUSE))
     return {
         "event_type_report": lambda: event_type_report(events),
         "sales_trend_report": lambda: sales.sales_trend(sold_in_period),

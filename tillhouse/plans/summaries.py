@@ -2,19 +2,26 @@
 
 Each function folds one batch of events into its tables, creating them if need be. The caller
 guarantees that a batch is folded once: deliveries by their id, streams by their batch number.
+
+Tables that grow with the events are partitioned by day and amended, so a batch reads the days that it
+can reach and writes the rows that it changes.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
+from tillhouse.functions.times import day_of, wall_time
 from tillhouse.operators import journeys
-from tillhouse.operators.events import latest_time, purchases
-from tillhouse.operators.joins import set_apart
+from tillhouse.operators.events import days_at, purchases
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.sales import buyer_days, daily_totals
-from tillhouse.operators.segments import status_at, user_summary
+from tillhouse.operators.segments import next_status_check, status_at, user_summary
 from tillhouse.schemas import CART, PURCHASE
 from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.store import Transaction
 
 BUYER_DAYS = "buyer_days"
@@ -24,6 +31,9 @@ VISITS = "visits"
 CARTS = "carts"
 CART_MATCHES = "cart_matches"
 
+_SUMMARY_TIME = "user_summary/now"
+_NEVER = datetime(9999, 12, 31)
+
 
 def fold_daily_sales(tx: Transaction, events: DataFrame) -> None:
     """Insert or update the days of `DAILY_SALES` on which `events` have purchases.
@@ -33,46 +43,51 @@ def fold_daily_sales(tx: Transaction, events: DataFrame) -> None:
     """
     sold = buyer_days(purchases(events))
     touched = F.col("day").isin([day for (day,) in sold.select("day").distinct().collect()])
-    periods = tx.append(BUYER_DAYS, sold, "day")
+    periods = tx.append(BUYER_DAYS, sold, "day", "day")
     fresh = daily_totals(tx.read(BUYER_DAYS, periods).where(touched)).withColumn("version", F.lit(tx.version + 1))
     tx.ensure(DAILY_SALES, fresh.schema, "day")
     tx.rewrite(DAILY_SALES, tx.read(DAILY_SALES, periods).where(~touched).unionByName(fresh), periods)
 
 
+def _users_to_update(tx: Transaction, seen: DataFrame, now: str) -> DataFrame:
+    """The stored rows of the `seen` users and of those whose status is due for a check, and maybe more."""
+    due = tx.read(USER_SUMMARY, {day for day in tx.periods(USER_SUMMARY) if day <= now})
+    return narrow_to(tx.read(USER_SUMMARY), seen).union(due.where(F.col("check_at") <= wall_time(now))).distinct()
+
+
 def fold_user_summary(tx: Transaction, events: DataFrame) -> None:
-    """Update every user's activity, spend and `status`, keeping the previous one as `old_status`.
+    """Keep every user's activity, spend and `status` current.
 
-    The table is rewritten as a whole, because time passing changes the status of absent users too.
+    Time passing changes the status of absent users too. Each row says in `check_at` when it next may,
+    and the table is partitioned by that, so the users who cross a limit are found without a search.
     """
-    users = user_summary(events).withColumn("old_status", F.lit(None).cast("string"))
-    now = latest_time(events)
-    if USER_SUMMARY in tx:
-        stored = tx.read(USER_SUMMARY).drop("old_status").withColumnRenamed("status", "old_status")
-        now = F.greatest(now, latest_time(stored, "last_time"))
-        returning, absent = set_apart(stored, events.select("user_id"))
-        merged = returning.unionByName(users).groupBy("user_id")
-        users = absent.unionByName(
-            merged.agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                F.sum("purchases").alias("purchases"),
-                total("spend").alias("spend"),
-                F.max("old_status").alias("old_status"),
-            )
+    [latest] = events.agg(F.max("event_time")).first()
+    now = tx.marks[_SUMMARY_TIME] = max(tx.marks.get(_SUMMARY_TIME, ""), str(latest or datetime.min))
+    times = wall_time(now), F.col("first_time"), F.col("last_time")
+    verdict = {"status": status_at(*times), "check_at": F.coalesce(next_status_check(*times), wall_time(_NEVER))}
+    arrivals = user_summary(events)
+    tx.ensure(USER_SUMMARY, arrivals.withColumns(verdict).schema, "check_at", "day")
+
+    with scratch_folder(tx.spark) as scratch:
+        stored = materialize(_users_to_update(tx, events.select("user_id"), now), scratch)
+        users = stored.drop(*verdict).unionByName(arrivals).groupBy("user_id")
+        merged = users.agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum("purchases").alias("purchases"),
+            total("spend").alias("spend"),
         )
-    tx.replace(USER_SUMMARY, users.withColumn("status", status_at(now, F.col("first_time"), F.col("last_time"))))
+        tx.amend(USER_SUMMARY, stored, merged.withColumns(verdict))
 
 
-def _periods_with_visits_near(tx: Transaction, events: DataFrame) -> set[str]:
-    """Where those stored visits end that run through a period with new events, or close to one."""
+def _visits_near(tx: Transaction, events: DataFrame) -> DataFrame:
+    """The stored visits of the events' users that run through a day with new events, or close to one."""
     time, pause = F.col("event_time"), F.lit(journeys.VISIT_PAUSE)
-    reached = sorted(tx.periods_at(events, time - pause, time + pause))
-    if not reached:
-        return set()
-    later = tx.read(VISITS, {period for period in tx.periods(VISITS) if period >= reached[0]})
-    first, last = tx.period("start_time"), tx.period("end_time")
-    overlaps = F.exists(F.lit(reached).cast("array<date>"), lambda period: period.between(first, last))
-    return tx.periods_at(later.where(overlaps), F.col("end_time"))
+    reached = sorted(days_at(events, time - pause, time + pause))
+    later = tx.read(VISITS, {day for day in tx.periods(VISITS) if reached and day >= reached[0]}.union(reached))
+    days = F.lit(reached).cast("array<date>")
+    overlaps = F.exists(days, lambda day: day.between(day_of("start_time"), day_of("end_time")))
+    return narrow_to(later.where(overlaps), events.select("user_id"))
 
 
 def fold_visits(tx: Transaction, events: DataFrame) -> None:
@@ -81,41 +96,30 @@ def fold_visits(tx: Transaction, events: DataFrame) -> None:
     A visit can be of any length, so the table is partitioned by its end: visits that ended well
     before the earliest new event are not even read.
     """
-    if VISITS not in tx:
-        tx.replace(VISITS, journeys.user_visits(events), "end_time")
-        return
-    periods = _periods_with_visits_near(tx, events)
-    affected, others = set_apart(tx.read(VISITS, periods), events.select("user_id"))
-    joined = journeys.join_visits(affected.unionByName(journeys.visit_pieces(events)))
-    tx.rewrite(VISITS, others.unionByName(joined), periods)
+    pieces = journeys.visit_pieces(events)
+    tx.ensure(VISITS, pieces.schema, "end_time", "day")
+    affected = _visits_near(tx, events)
+    tx.amend(VISITS, affected, journeys.join_visits(affected.unionByName(pieces)))
 
 
-def _match_again(tx: Transaction, bought: DataFrame, carts: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The new content of the periods of `CART_MATCHES` within reach of new purchases and carts."""
+def _match_again(tx: Transaction, bought: DataFrame, carts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored matches within reach of new purchases and carts, and those that take their place."""
     pair, arrivals = ["user_id", "product_id"], bought.unionByName(carts)
     time, lifetime = F.col("event_time"), F.lit(journeys.CART_LIFETIME)
-    periods = tx.periods_at(arrivals, time, time + lifetime)
-    affected, others = set_apart(tx.read(CART_MATCHES, periods), arrivals.select(*pair))
+    affected = narrow_to(tx.read(CART_MATCHES, days_at(arrivals, time, time + lifetime)), arrivals.select(*pair))
     # A stored purchase needs only the best cart it had; only new purchases look at the stored carts.
     best_carts = affected.where(F.isnotnull("cart_time")).select(*pair, F.col("cart_time").alias("event_time"))
-    stored_carts, _ = set_apart(tx.read(CARTS, tx.periods_at(bought, time - lifetime, time)), bought.select(*pair))
-    matches = journeys.match_carts(
+    stored_carts = narrow_to(tx.read(CARTS, days_at(bought, time - lifetime, time)), bought.select(*pair))
+    return affected, journeys.match_carts(
         affected.select(*pair, F.col("purchase_time").alias("event_time")).unionByName(bought),
         best_carts.unionByName(stored_carts).unionByName(carts),
     )
-    return others.unionByName(matches), periods
 
 
 def fold_cart_matches(tx: Transaction, events: DataFrame) -> None:
     """Match new purchases with their carts, and match stored ones again that a late cart may precede."""
     bought, carts = journeys.moments(events, PURCHASE), journeys.moments(events, CART)
-    if CART_MATCHES in tx:
-        matches, periods = _match_again(tx, bought, carts)
-    else:
-        matches, periods = journeys.match_carts(bought, carts), set()
-        tx.define(CART_MATCHES, matches.schema, time_column="purchase_time")
-    run_together(
-        tx.spark,
-        lambda: tx.rewrite(CART_MATCHES, matches, periods),
-        lambda: tx.append(CARTS, carts, "event_time"),
-    )
+    tx.ensure(CART_MATCHES, journeys.match_carts(bought, carts).schema, "purchase_time", "day")
+    tx.ensure(CARTS, carts.schema, "event_time", "day")
+    old, new = _match_again(tx, bought, carts)
+    run_together(tx.spark, lambda: tx.amend(CART_MATCHES, old, new), lambda: tx.append(CARTS, carts))

@@ -11,7 +11,6 @@ import json
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +23,10 @@ from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import scratch_folder
 
 GRAINS = {"month": month_of, "day": day_of}
-# Rows that may scatter over more days than this are shuffled by day before they are written.
-_FEW_DAYS = 7
+# The first and the last day of the period that a row is stored in.
+PERIOD_COLUMNS = ("period_start", "period_end")
+# The two kinds of folder that a table lists: its rows are those of the first, less those of the second.
+ADDED, RETRACTED = "folders", "retracted"
 
 
 class NoSuchTableError(LookupError):
@@ -37,7 +38,7 @@ def _version_file(version: int) -> str:
 
 
 class TableStore:
-    """The tables under `root`. A new store partitions tables by `grain`; an existing one keeps its own."""
+    """The tables under `root`. `grain` is the default period of a new store's tables; an existing one keeps its own."""
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
         if grain not in GRAINS:
@@ -87,6 +88,7 @@ class Snapshot:
     applied. That is what makes a retried job harmless.
 
     A table with a time column is partitioned into periods, each named by its first day in ISO form.
+    Wherever periods are asked for, any of their days will do.
     """
 
     def __init__(self, store: TableStore):
@@ -112,46 +114,57 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name)["schema"])
 
-    def folders(self, name: str, periods: Collection[str] | None = None) -> list[str]:
-        """The folders that hold a table or some of its periods, relative to the root."""
+    def grain_of(self, name: str) -> str:
+        return self._table(name).get("grain") or self.grain
+
+    def folders(self, name: str, periods: Collection[str] | None = None, kind: str = ADDED) -> list[str]:
+        """The folders of a table or of some of its periods, relative to the root."""
         table = self._table(name)
         if periods is not None and not table["time_column"]:
             raise ValueError(f"table {name!r} is not partitioned by time")
-        return [path for path, period in table["folders"].items() if periods is None or period in periods]
-
-    def period(self, time: Column | str) -> Column:
-        """The first day of the period that `time` falls in."""
-        return GRAINS[self.grain](time)
-
-    def periods(self, name: str) -> set[str]:
-        """The periods in which a table has rows."""
-        return {period for period in self._table(name)["folders"].values() if period}
+        if periods and self.grain_of(name) == "month":
+            periods = {f"{day[:-2]}01" for day in periods}
+        return [path for path, period in table.get(kind, {}).items() if periods is None or period in periods]
 
-    def periods_at(self, rows: DataFrame, *times: Column) -> set[str]:
-        """The periods that any of `times` falls in, over all of `rows`."""
-        starts = rows.select(F.explode(F.array(*map(self.period, times)))).dropna().distinct()
-        return {start for (start,) in starts.select(starts[0].cast("string")).collect()}
+    def periods(self, name: str, kind: str = ADDED) -> set[str]:
+        """The periods in which a table has rows of this `kind`."""
+        return {period for period in self._table(name).get(kind, {}).values() if period}
 
     def read(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given periods of a partitioned one."""
-        return self.read_folders(self.folders(name, periods), self.schema(name))
-
-    def read_around(self, name: str, first_day: date, last_day: date) -> DataFrame:
-        """The periods of a table that cover the given days, without opening the others."""
-        start = first_day.replace(day=1) if self.grain == "month" else first_day
-        return self.read(name, {period for period in self.periods(name) if str(start) <= period <= str(last_day)})
+        rows = self.scan(name, periods)
+        return rows.drop(*PERIOD_COLUMNS) if self._table(name)["time_column"] else rows
+
+    def scan(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, plus `PERIOD_COLUMNS` if the table is partitioned. Spark prunes by filters on these."""
+        folders, retracted = self.folders(name, periods), self.folders(name, periods, RETRACTED)
+        if not self._table(name)["time_column"]:
+            return self.read_folders(folders, self.schema(name))
+        if not retracted:
+            return self._with_periods(name, folders)
+        amended = set(folders).intersection(self.folders(name, self.periods(name, RETRACTED)))
+        current = self._with_periods(name, amended).exceptAll(self._with_periods(name, retracted))
+        return current.union(self._with_periods(name, set(folders) - amended))
 
     def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        """The `schema` columns of folders in the store, in one scan."""
+        """The `schema` columns of folders in the store, in one scan. `files.LABEL` is their partition column."""
         if not folders:
             return literal_table(self.spark, [], schema.toNullable())
-        paths = (files.literal_path(f"{self.root}/{folder}") for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        if files.LABEL in schema.names:
+            reader = reader.options(basePath=f"{self.root}/data", ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*(files.literal_path(f"{self.root}/{folder}") for folder in folders))
+
+    def _with_periods(self, name: str, folders: Collection[str]) -> DataFrame:
+        start = F.substring_index(files.LABEL, "_", -1).cast("date")
+        end = F.last_day(start) if self.grain_of(name) == "month" else start
+        rows = self.read_folders(folders, self.schema(name).add(files.LABEL, "string"))
+        return rows.withColumns(dict(zip(PERIOD_COLUMNS, (start, end)))).drop(files.LABEL)
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version does not need; safe to remove once no job or reader is active."""
         data = f"{self.root}/data"
-        used = {path for name in self._tables for path in self.folders(name)}
+        used = {path for name in self._tables for kind in (ADDED, RETRACTED) for path in self.folders(name, None, kind)}
         unused = []
         for write in files.list_names(self.spark, data) if files.exists(self.spark, data) else []:
             splits = [n for n in files.list_names(self.spark, f"{data}/{write}") if n.startswith(files.LABEL)]
@@ -168,40 +181,51 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own changes; nobody else does until `commit`."""
 
-    def replace(self, name: str, rows: DataFrame, time_column: str | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame, time_column: str | None = None, grain: str | None = None) -> None:
         """Make `rows` the whole table, partitioned by `time_column` if one is given."""
-        self.define(name, rows.schema, time_column=time_column)
+        self.define(name, rows.schema, time_column=time_column, grain=grain)
         self.append(name, rows)
 
     def rewrite(self, name: str, rows: DataFrame, periods: Collection[str] | None = None) -> None:
         """Exchange a table's content, or only that of `periods`, for `rows`, which may derive from it."""
         table = self._table(name)
         if periods is None:
-            self.replace(name, rows, table["time_column"])
-        else:
-            for path in self.folders(name, periods):
-                del table["folders"][path]
-            self._add(name, rows, scattered=not 0 < len(periods) <= _FEW_DAYS)
-
-    def append(self, name: str, rows: DataFrame, time_column: str | None = None) -> set[str]:
-        """Add `rows` and return the periods they fell in. `time_column` partitions a new table."""
-        self.ensure(name, rows.schema, time_column)
-        return self._add(name, rows, scattered=True)
+            self.replace(name, rows, table["time_column"], table.get("grain"))
+            return
+        for kind in (ADDED, RETRACTED):
+            for path in self.folders(name, periods, kind):
+                del table[kind][path]
+        self.append(name, rows)
 
-    def _add(self, name: str, rows: DataFrame, scattered: bool) -> set[str]:
+    def append(self, name: str, rows: DataFrame, time_column: str | None = None, grain: str | None = None) -> set[str]:
+        """Add `rows` and return the periods they fell in. `time_column` and `grain` partition a new table."""
+        self.ensure(name, rows.schema, time_column, grain)
         table, schema = self._table(name), self.schema(name)
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"table {name!r} has the columns {schema.names}, not {rows.columns}")
         rows = rows.to(schema.toNullable())
         if table["time_column"]:
-            written = self.write_periods(rows, table["time_column"], scattered=scattered)["rows"]
+            written = self.write_periods(name, rows)["rows"]
             self.attach(name, written)
             return set(written)
         path = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{path}")
-        table["folders"][path] = None
+        table[ADDED][path] = None
         return set()
 
+    def amend(self, name: str, old: DataFrame, new: DataFrame) -> None:
+        """Exchange the stored rows `old` of a partitioned table for `new`, writing only the rows that differ.
+
+        Old rows are noted as retracted, and readers subtract them until their period is next rewritten.
+        """
+        schema, balance = self.schema(name).toNullable(), F.col("_balance")
+        entries = [rows.to(schema).withColumn("_balance", F.lit(sign)) for rows, sign in ((old, -1), (new, 1))]
+        changes = entries[0].union(entries[1]).groupBy(*schema.names).agg(F.sum(balance).alias("_balance"))
+        changes = changes.withColumn("_balance", F.explode(F.array_repeat(balance, F.abs(balance).cast("int"))))
+        written = self.write_periods(name, changes, F.when(balance > 0, ADDED).otherwise(RETRACTED))
+        for kind, folders in written.items():
+            self.attach(name, folders, kind)
+
     def write_split(self, rows: DataFrame, label: Column, gather: bool = False) -> dict[str, str]:
         """Write one folder per value of `label` in a single pass, for `define` to make tables of.
 
@@ -215,33 +239,37 @@ class Transaction(Snapshot):
         names = files.list_names(self.spark, f"{self.root}/{path}")
         return {files.decode_label(name): f"{path}/{name}" for name in names}
 
-    def write_periods(
-        self, rows: DataFrame, time_column: str, kind: Column | str = "rows", scattered: bool = True
-    ) -> dict[str, dict[str, str]]:
-        """Write one folder per `kind` and period in a single pass, and return them in that nesting for `attach`."""
-        period = F.coalesce(self.period(time_column), F.raise_error(f"{time_column} partitions a table but is null"))
-        label = F.concat_ws("_", F.lit(kind), period)
+    def write_periods(self, name: str, rows: DataFrame, kind: Column | str = "rows") -> dict[str, dict[str, str]]:
+        """Write one folder per `kind` and period of table `name`, and return them in that nesting for `attach`."""
+        time_column = self._table(name)["time_column"]
+        period = GRAINS[self.grain_of(name)](time_column)
+        period = F.coalesce(period, F.raise_error(f"{time_column} partitions a table but is null"))
         folders = defaultdict(dict)
-        for name, folder in self.write_split(rows, label, gather=scattered and self.grain == "day").items():
-            written_kind, _, period = name.rpartition("_")
-            folders[written_kind][period] = folder
+        for label, folder in self.write_split(rows, F.concat_ws("_", F.lit(kind), period), gather=True).items():
+            written_kind, _, first_day = label.rpartition("_")
+            folders[written_kind][first_day] = folder
         return folders
 
-    def attach(self, name: str, folders: Mapping[str, str]) -> None:
+    def attach(self, name: str, folders: Mapping[str, str], kind: str = ADDED) -> None:
         """Add written folders, given by their period, to a partitioned table with the same types."""
-        self._table(name)["folders"].update({path: period for period, path in folders.items()})
+        self._table(name).setdefault(kind, {}).update({path: period for period, path in folders.items()})
 
     def define(
-        self, name: str, schema: StructType, folders: Sequence[str] = (), time_column: str | None = None
+        self,
+        name: str,
+        schema: StructType,
+        folders: Sequence[str] = (),
+        time_column: str | None = None,
+        grain: str | None = None,
     ) -> None:
         """Replace a table by an empty one, or by the `schema` columns of folders that are already written."""
-        content = {"schema": schema.jsonValue(), "time_column": time_column, "folders": dict.fromkeys(folders)}
-        self._tables[name] = content
+        layout = {"time_column": time_column, "grain": grain, ADDED: dict.fromkeys(folders)}
+        self._tables[name] = {"schema": schema.jsonValue(), **layout}
 
-    def ensure(self, name: str, schema: StructType, time_column: str | None = None) -> None:
+    def ensure(self, name: str, schema: StructType, time_column: str | None = None, grain: str | None = None) -> None:
         """Create an empty table unless it exists."""
         if name not in self:
-            self.define(name, schema, time_column=time_column)
+            self.define(name, schema, time_column=time_column, grain=grain)
 
     def drop(self, name: str) -> None:
         """Forget a table and its deliveries, if it exists. Its files stay for the readers of earlier versions."""

@@ -2,12 +2,14 @@
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.store import Snapshot, TableStore, Transaction
+from tillhouse.sources.literals import literal_table
+from tillhouse.sources.store import RETRACTED, Snapshot, TableStore, Transaction
 
 # SQL LIKE pattern of the monthly event tables; "_" stands for any one character.
 MONTH_TABLES = "data_202%"
@@ -34,18 +36,22 @@ def rewrite_table(store: TableStore, name: str, change: Callable[[DataFrame], Da
 
 
 def compact_table(store: TableStore, name: str) -> None:
-    """Rewrite into full files what many small appends, such as a stream's batches, have left."""
+    """Rewrite into full files what many small appends and amendments, such as a stream's batches, have left."""
     with store.transaction() as tx:
         if not tx.periods(name):
             tx.rewrite(name, tx.read(name).hint("rebalance"))
-        for period in tx.periods(name):
-            if len(tx.folders(name, [period])) > 1:
-                tx.rewrite(name, tx.read(name, [period]).hint("rebalance"), [period])
+        scattered = {period for period in tx.periods(name) if len(tx.folders(name, [period])) > 1}
+        if periods := scattered | tx.periods(name, RETRACTED):
+            tx.rewrite(name, tx.read(name, periods), periods)
 
 
 def scan_table(store: TableStore, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Read the given columns of a table, by default all."""
-    return store.read(name).select(*columns)
+    """Read the given columns of a table, by default all.
+
+    A partitioned table also has `period_start` and `period_end`. A filter on them, selected or not,
+    keeps Spark from opening the other periods.
+    """
+    return store.snapshot().scan(name).select(*columns)
 
 
 def replace_tables_by(store: TableStore, rows: DataFrame, name_column: str) -> list[str]:
@@ -64,13 +70,27 @@ def names_like(names: Iterable[str], pattern: str) -> list[str]:
     return [name for name in names if re.fullmatch(expression, name, re.DOTALL)]
 
 
+def _whole_folders(tables: Snapshot, name: str) -> list[str]:
+    if tables.periods(name, RETRACTED):
+        raise ValueError(f"table {name!r} has retracted rows; compact it first")
+    return tables.folders(name)
+
+
+def _last_names(path: str, count: int) -> str:
+    return "/".join(path.split("/")[-count:])
+
+
 def read_named(tables: Snapshot, names: Iterable[str], schema: StructType, name_column: str) -> DataFrame:
-    """The `schema` columns of several tables, with the name of each row's table in `name_column`."""
-    union = tables.read_folders([], schema).withColumn(name_column, F.lit(""))
-    for name in names:
-        rows = tables.read_folders(tables.folders(name), schema)
-        union = union.unionByName(rows.withColumn(name_column, F.lit(name)))
-    return union
+    """The `schema` columns of any number of tables in one scan, with the name of each row's table in `name_column`."""
+    owners = [(folder, name) for name in names for folder in _whole_folders(tables, name)]
+    rows = tables.read_folders({folder for folder, _ in owners}, schema)
+    # A folder is known by the last two names of its path, which Spark spells as in a URL.
+    spelled = {unquote(key): key for key in (_last_names(file, 3).rpartition("/")[0] for file in rows.inputFiles())}
+    listing = [(spelled.get(_last_names(folder, 2)), name) for folder, name in owners]
+    listing = literal_table(tables.spark, listing, f"_folder string, {name_column} string")
+    folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -3), "/", 2)
+    # The listing is a part of the store's version file, which is in memory already.
+    return rows.withColumn("_folder", folder).join(F.broadcast(listing), "_folder").drop("_folder")
 
 
 def union_tables(tables: Snapshot, schema: StructType, pattern: str = MONTH_TABLES) -> DataFrame:
@@ -87,11 +107,15 @@ def merge_tables(tx: Transaction, name: str, schema: StructType, pattern: str =
     Stored files never change, so the merged table shares them and no row is copied.
     """
     sources = [source for source in names_like(tx.names(), pattern) if source != name]
-    tx.define(name, schema, [folder for source in sources for folder in tx.folders(source)])
+    tx.define(name, schema, [folder for source in sources for folder in _whole_folders(tx, source)])
 
 
 def create_views(store: TableStore) -> None:
-    """Make one version of the tables available to `spark.sql`; those with plain names, that is."""
+    """Make one version of the tables available to `spark.sql`; those with plain names, that is.
+
+    A table in a namespace, such as `exports/data_2022_oct`, goes by its last name unless another table has that.
+    """
     snapshot = store.snapshot()
-    for name in filter(str.isidentifier, snapshot.names()):
-        snapshot.read(name).createOrReplaceTempView(f"`{name}`")
+    for name in sorted(snapshot.names(), key=lambda name: "/" not in name):
+        if (view := _last_names(name, 1)).isidentifier():
+            snapshot.scan(name).createOrReplaceTempView(f"`{view}`")

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.times import HOUR, slot_start
 from tillhouse.ml.online import fold_buyer_clusters
 from tillhouse.operators.catalog import apply_catalog, resolve_catalog
-from tillhouse.operators.events import purchases
-from tillhouse.operators.joins import fits_broadcast, join_null_safe, set_apart
+from tillhouse.operators.events import days_at, purchases
+from tillhouse.operators.joins import fits_broadcast, join_null_safe, narrow_to
 from tillhouse.plans import summaries
 from tillhouse.plans.late_events import merge_events
 from tillhouse.plans.loading import load_with_quarantine
@@ -53,7 +53,7 @@ def enrich(events: DataFrame, store: TableStore, items: DataFrame) -> DataStream
     is_large = not fits_broadcast(catalog)
 
     def fold(tx: Transaction, batch: DataFrame) -> None:
-        needed = set_apart(catalog, batch.select("product_id").distinct())[0] if is_large else catalog
+        needed = narrow_to(catalog, batch.select("product_id")) if is_large else catalog
         tx.append(ENRICHED_EVENTS, apply_catalog(batch, needed), "event_time")
 
     return fold_into(store, "enrich", events, fold)
@@ -74,7 +74,7 @@ def hourly_event_mix(events: DataFrame, store: TableStore) -> DataStreamWriter:
         with scratch_folder(tx.spark) as scratch:
             changed = materialize(batch, scratch)
             tx.ensure(HOURLY_MIX, changed.withColumn("share", share).schema, "hour_start")
-            periods = tx.periods_at(changed, F.col("hour_start"))
+            periods = days_at(changed, F.col("hour_start"))
             unchanged = join_null_safe(tx.read(HOURLY_MIX, periods), changed, keys, "left_anti")
             tx.rewrite(HOURLY_MIX, unchanged.drop("share").unionByName(changed).withColumn("share", share), periods)
 

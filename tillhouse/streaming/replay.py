@@ -13,13 +13,13 @@ from tillhouse.sources.scratch import scratch_folder
 def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
     """Run `job` over all of `rows`, read as a file stream in `batches` micro-batches.
 
-    Rows are dealt to the batches by hash, so most arrive late, and the job is stopped after each
-    batch and resumed from its checkpoint. A result that holds under that holds for any arrival.
+    Rows are dealt to the batches by a hash of their place and values, so most arrive late and exact
+    repeats arrive apart. The job is stopped after each batch and resumed from its checkpoint.
     """
     spark = rows.sparkSession
     with scratch_folder(spark) as folder:
         waiting, inbox = f"{folder.path}/waiting", f"{folder.path}/inbox"
-        dealt = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), batches))
+        dealt = rows.withColumn("batch", F.pmod(F.xxhash64(F.monotonically_increasing_id(), *rows.columns), batches))
         dealt.write.partitionBy("batch").parquet(waiting)
         if not files.list_names(spark, waiting):
             # An empty table still makes one batch, so that the job creates its tables.
