@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.shops import awkward_tables, write_shop
-from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tillhouse.operators import joins
 from tillhouse.session import local_session
 from tillhouse.sources.store import TableStore
 
@@ -44,7 +44,21 @@ def settings(spark):
 @pytest.fixture
 def no_broadcasts(settings):
     """Treat every table as too large to broadcast."""
-    settings({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({joins.BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture
+def salted_keys(no_broadcasts, monkeypatch) -> set[tuple[str, ...]]:
+    """Collects the join columns in which `lookup` finds a hot key to spread."""
+    found, find = set(), joins.hot_keys
+
+    def watch(rows, keys):
+        if hot := find(rows, keys):
+            found.add(tuple(keys))
+        return hot
+
+    monkeypatch.setattr(joins, "hot_keys", watch)
+    return found
 
 
 @pytest.fixture

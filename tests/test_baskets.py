@@ -31,3 +31,10 @@ def test_a_bulk_order_counts_without_being_paired_up(spark):
     baskets = [range(100_000), [1, 2], *([product] for product in range(3, 100_000))]
     found = products_bought_together(purchases_of(spark, baskets))
     assert_same_rows(found, [(1, 2, 2, 2, 2, len(baskets) / 2)])
+
+
+def test_a_giant_basket_and_a_product_in_every_pair_are_spread(spark, salted_keys):
+    baskets = [range(1000, 2000), *([0, product] for product in [*range(1, 200)] * 2)]
+    found = products_bought_together(purchases_of(spark, baskets))
+    assert_same_rows(found, [(0, product, 2, 398, 2, 399 / 398) for product in range(1, 200)])
+    assert {("user_id", "user_session"), ("product_a",)} <= salted_keys

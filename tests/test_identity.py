@@ -13,3 +13,9 @@ def test_long_chains_crowded_sessions_and_loners(spark):
 
     expected = [(user, -100, 300) for user in chain] + [(user, 1000, 5000) for user, _ in crowd]
     assert_same_rows(link_users_by_session(events), [*expected, (7000, 7000, 1), (7001, 7001, 1)])
+
+
+def test_one_user_in_everybody_elses_sessions_is_spread(spark, salted_keys):
+    events = events_table(spark, [event(user=user, session=str(own)) for own in range(500) for user in (own, 500)])
+    assert_same_rows(link_users_by_session(events), [(user, 0, 501) for user in range(501)])
+    assert ("high",) in salted_keys

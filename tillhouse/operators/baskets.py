@@ -60,8 +60,8 @@ def products_bought_together(purchases: DataFrame, min_baskets: int = 2, tile_si
     if min_baskets < 2:
         raise ValueError("pairs must share at least two baskets")
     contents = _in_baskets(purchases).where(F.isnotnull("product_id")).select(*BASKET, "product_id").distinct()
-    sizes = contents.groupBy(*BASKET).agg(F.count("*").alias("size"))
-    entries = materialize(join_null_safe(contents, sizes, BASKET))
+    sizes = materialize(contents.groupBy(*BASKET).agg(F.count("*").alias("size")))
+    entries = materialize(lookup(contents, sizes, BASKET, "inner", skew_like=_in_baskets(purchases)))
     basket = F.struct("size", *BASKET)
     products = materialize(
         entries.groupBy("product_id")
@@ -69,10 +69,10 @@ def products_bought_together(purchases: DataFrame, min_baskets: int = 2, tile_si
         .where(F.col("baskets") >= min_baskets)
     )
     taking_part = lookup(entries, products, ["product_id"], "inner").where(basket != F.col("largest"))
-    pairs = _count_meetings(taking_part, tile_size)
+    pairs = meetings = materialize(_count_meetings(taking_part, tile_size))
     for side in "ab":
         names = {"product_id": f"product_{side}", "baskets": f"baskets_{side}", "largest": f"largest_{side}"}
-        pairs = join_null_safe(pairs, products.withColumnsRenamed(names), [f"product_{side}"])
+        pairs = lookup(pairs, products.withColumnsRenamed(names), [f"product_{side}"], "inner", skew_like=meetings)
 
     # Only the smaller of the two skipped baskets can hold the other product as well.
     skipped = F.least("largest_a", "largest_b")

@@ -65,7 +65,7 @@ def dedup_loss_report(events: DataFrame, gap: timedelta = BURST_GAP) -> DataFram
     """Per month and event type: rows kept, and rows dropped in favour of the same or another user."""
     burst, report = ["burst", *BURST_KEYS], ["month", "event_type"]
     events = events.select("event_time", *BURST_KEYS, "price", "user_id")
-    members = burst_members(events, BURST_KEYS, gap).withColumn("month", month_of("event_time"))
+    members = materialize(burst_members(events, BURST_KEYS, gap)).withColumn("month", month_of("event_time"))
     keepers = (
         members.groupBy(*burst)
         .agg(F.min(event_order(events.columns, BURST_KEYS)).alias("keeper"))

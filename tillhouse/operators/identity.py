@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its smaller neighbours, to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     node = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    linked = join_null_safe(edges, smallest, ["high"])
+    linked = lookup(edges, smallest, ["high"], "inner")
     return linked.select(node.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
@@ -34,12 +34,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Chains shrink geometrically, edges never multiply, and no neighbourhood is ever
-    gathered in one place: a hub's minimum is an aggregate, and its joins are salted or split.
+    gathered in one place: a hub's minimum is an aggregate, and its joins are salted.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
+    folder = scratch_folder(links.sparkSession)
+    edges = materialize(edges.where(F.col("high") > F.col("low")).distinct(), folder)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        with folder as last_round:
+            folder = scratch_folder(links.sparkSession)
+            edges = materialize(_small_star(materialize(_large_star(edges), last_round)), folder)
     return edges
 
 
