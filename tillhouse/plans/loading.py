@@ -1,7 +1,7 @@
 """Loading CSV exports into stored tables, either all or nothing or with a quarantine."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ LOADED_LINES = "loaded_events"
 QUARANTINE = "quarantine"
 # The mark that lists, by table, the problems of the files whose latest load failed.
 FAILED_LOADS = "failed_loads"
+# The problem of an export that Spark does not read until it is renamed.
+HIDDEN_NAME = "hidden_file_name"
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ class LoadResult:
 
 
 def _load(tx: Transaction, exports: Exports, schema: StructType, tables: Mapping[str, str]) -> list[LoadResult]:
-    """Replace the table of each export; one with a bad line gets an empty table.
+    """Replace the table of each export; one with a bad line or a hidden name gets an empty table.
 
     All exports are parsed and written in one pass without a shuffle. Which of them become tables
     is decided afterwards, from the verdicts written next to the values.
@@ -52,15 +54,17 @@ def _load(tx: Transaction, exports: Exports, schema: StructType, tables: Mapping
     for name, problem, lines in verdicts.collect():
         tallies[name][problem] = lines
 
-    results, failures = [], tx.marks.setdefault(FAILED_LOADS, {})
+    results, failures, unreadable = [], tx.marks.setdefault(FAILED_LOADS, {}), set(exports.unreadable())
     for name, tally in tallies.items():
         problems = {problem: lines for problem, lines in tally.items() if problem}
+        if name in unreadable:
+            problems[HIDDEN_NAME] = 1
         tx.define(tables[name], schema, [folders[name]] if tally and not problems else [])
         results.append(LoadResult(tables[name], sum(tally.values()), problems))
         failures.pop(tables[name], None)
         if problems:
             failures[tables[name]] = problems
-            log.error("%s was not loaded; bad lines: %s", name, dict(sorted(problems.items())))
+            log.error("%s was not loaded; problems: %s", name, dict(sorted(problems.items())))
     return results
 
 
@@ -75,16 +79,10 @@ def load_item_file(tx: Transaction, path: str) -> LoadResult:
     return load_csv_file(tx, path, ITEM_SCHEMA, ITEM_TABLE)
 
 
-def load_csv_directory(tx: Transaction, folder: str, reserved: Collection[str] = ()) -> list[LoadResult]:
-    """Load every `.csv` export of events in `folder` into a table named after it, unless that is `reserved`."""
-    exports, tables = Exports.find(tx.spark, folder), {}
-    for name in exports.entries:
-        table = name.removesuffix(CSV_SUFFIX)
-        if table in reserved:
-            log.warning("%s was skipped; the table %s has another purpose", name, table)
-        else:
-            tables[name] = table
-    return _load(tx, exports.only(tables), EVENT_SCHEMA, tables)
+def load_csv_directory(tx: Transaction, folder: str, namespace: str = "") -> list[LoadResult]:
+    """Load every `.csv` export of events in `folder` into a table named `namespace` plus its name."""
+    exports = Exports.find(tx.spark, folder)
+    return _load(tx, exports, EVENT_SCHEMA, {name: namespace + name.removesuffix(CSV_SUFFIX) for name in exports.entries})
 
 
 def describe_tables(tables: Snapshot, schema: StructType, notes: Sequence[Sequence], columns: str) -> DataFrame:

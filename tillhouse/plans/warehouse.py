@@ -12,31 +12,41 @@ from tillhouse.operators.catalog import enrich_events
 from tillhouse.operators.dedup import dedup_events
 from tillhouse.operators.quality import control_totals
 from tillhouse.plans.late_events import traces_of
-from tillhouse.plans.loading import ITEM_TABLE, LoadResult, load_csv_directory, load_item_file
+from tillhouse.plans.loading import FAILED_LOADS, ITEM_TABLE, LoadResult, load_csv_directory, load_item_file
 from tillhouse.schemas import ATTRIBUTE_SCHEMA, EVENT_SCHEMA
 from tillhouse.session import run_together
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.store import Snapshot, TableStore, Transaction
-from tillhouse.sources.tables import merge_tables, read_named
+from tillhouse.sources.tables import MONTH_TABLES, merge_tables, names_like, read_named
 
+# Each event file's table has this before its name, so that no file can take the place of another table.
+EXPORTS = "exports/"
 MERGED = "merged"
 DEDUPLICATED = "deduplicated"
 # The name that analysts know it by; its rows are events, not customers.
 WAREHOUSE = "customers"
 # The merged events that the warehouse was built from, which a later load leaves as they are.
 WAREHOUSE_SOURCE = "customers_source"
+_PROGRESS = "build"
 
 log = logging.getLogger(__name__)
 
 
 def _load_exports(tx: Transaction, event_folder: str, item_file: str) -> list[LoadResult]:
-    reserved = (ITEM_TABLE, MERGED, DEDUPLICATED, WAREHOUSE, WAREHOUSE_SOURCE, traces_of(WAREHOUSE))
+    """Forget the exports and the progress of any earlier build, and load this one's."""
+    for name in names_like(tx.names(), f"{EXPORTS}%"):
+        tx.drop(name)
+    tx.marks.update({FAILED_LOADS: {}, _PROGRESS: {}})
     item_result, event_results = run_together(
-        tx.spark, lambda: load_item_file(tx, item_file), lambda: load_csv_directory(tx, event_folder, reserved)
+        tx.spark, lambda: load_item_file(tx, item_file), lambda: load_csv_directory(tx, event_folder, EXPORTS)
     )
     return [item_result, *event_results]
 
 
+def _merge_exports(tx: Transaction) -> None:
+    merge_tables(tx, MERGED, EVENT_SCHEMA, EXPORTS + MONTH_TABLES)
+
+
 def _replace_warehouse(tx: Transaction, deduplicated: DataFrame) -> None:
     enriched = enrich_events(deduplicated, tx.read(ITEM_TABLE), skew_like=tx.read(MERGED))
     tx.replace(WAREHOUSE, enriched, "event_time")
@@ -47,7 +57,7 @@ def _replace_warehouse(tx: Transaction, deduplicated: DataFrame) -> None:
 def load_and_merge(tx: Transaction, event_folder: str, item_file: str) -> list[LoadResult]:
     """Replace the item table and one table per event file, and merge the monthly ones into `MERGED`."""
     results = _load_exports(tx, event_folder, item_file)
-    merge_tables(tx, MERGED, EVENT_SCHEMA)
+    _merge_exports(tx)
     return results
 
 
@@ -87,7 +97,7 @@ class StagedBuild:
     def load_and_merge(self) -> None:
         """Publish one table per export, and then `MERGED`."""
         self._step("load", None, lambda tx: _load_exports(tx, self.event_folder, self.item_file))
-        self._step("merge", "load", lambda tx: merge_tables(tx, MERGED, EVENT_SCHEMA))
+        self._step("merge", "load", _merge_exports)
 
     def deduplicate(self) -> None:
         """Publish `DEDUPLICATED`."""
@@ -99,7 +109,7 @@ class StagedBuild:
 
     def _step(self, step: str, needs: str | None, work: Callable[[Transaction], object]) -> None:
         with self.store.transaction() as tx:
-            finished = tx.marks.get("build", {}).get(self.build_id, [])
+            finished = tx.marks.get(_PROGRESS, {}).get(self.build_id, [])
             if step in finished:
                 log.info("build %s has already finished step %s", self.build_id, step)
                 return
@@ -108,7 +118,7 @@ class StagedBuild:
             work(tx)
             if self.audit:
                 self.audit(step, tx)
-            tx.marks["build"] = {self.build_id: [*finished, step]}
+            tx.marks[_PROGRESS] = {self.build_id: [*finished, step]}
 
 
 def stage_report(tables: Snapshot) -> DataFrame:

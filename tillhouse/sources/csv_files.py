@@ -40,10 +40,11 @@ class Exports:
         """All exports in `folder` whose name ends in `suffix`. Case matters."""
         if not files.exists(spark, folder):
             raise FileNotFoundError(f"no folder {folder}")
-        entries = {files.decode_label(entry): entry for entry in files.list_names(spark, folder)}
+        listed = {files.decode_label(entry): entry for entry in files.list_names(spark, folder, hidden=True)}
+        entries = {name: entry for name, entry in listed.items() if name.endswith(suffix)}
         if len(entries) > MAX_EXPORTS:
             raise ValueError(f"{folder} holds more than {MAX_EXPORTS} exports; load it in parts")
-        return cls(spark, folder, {name: entry for name, entry in entries.items() if name.endswith(suffix)})
+        return cls(spark, folder, entries)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Exports":
@@ -59,6 +60,10 @@ class Exports:
     def only(self, names: Iterable[str]) -> "Exports":
         return Exports(self.spark, self.folder, {n: self.entries[n] for n in names if n in self.entries})
 
+    def unreadable(self) -> list[str]:
+        """The exports that give no lines because their names start with `_` or `.`; callers must report them."""
+        return [name for name, entry in self.entries.items() if files.is_hidden(entry)]
+
     def data_lines(self) -> DataFrame:
         """`file_name` and `line_text` of every line but the headers, in one pass."""
         return self._scan().select("file_name", "line_text")
@@ -80,7 +85,8 @@ class Exports:
 
     def _scan(self) -> DataFrame:
         """Data lines with their split (`_path`, `_offset`) and `_index` in it, from one scan of all exports."""
-        paths = [files.literal_path(f"{self.folder}/{entry}") for entry in self.entries.values()]
+        readable = (entry for entry in self.entries.values() if not files.is_hidden(entry))
+        paths = [files.literal_path(f"{self.folder}/{entry}") for entry in readable]
         text = _one_split_per_task(self.spark).read.text(paths, lineSep="\n", recursiveFileLookup=True)
         lines = text.select(
             F.input_file_name().alias("_path"),
@@ -140,6 +146,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def read_strict(exports: Exports, schema: StructType) -> DataFrame:
     """Typed rows of the exports. The first bad line fails whichever job reads them."""
+    if exports.unreadable():
+        raise ValueError(f"Spark does not read files with names like {exports.unreadable()[0]}")
     message = F.format_string("bad line in %s (%s): %s", "file_name", "problem", "line_text")
     parsed = parse_lines(exports.data_lines(), schema)
     return parsed.where(F.isnull(F.assert_true(F.isnull("problem"), message))).select(*schema.names)

@@ -18,11 +18,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names in `folder`, without those that start with `_` or `.`, which Spark treats as hidden."""
+def is_hidden(name: str) -> bool:
+    """Whether Spark refuses to read a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """Sorted names in `folder`, with the `hidden` ones only if asked for."""
     system, location = _locate(spark, folder)
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not is_hidden(name))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
