@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from tests.support import assert_same_rows, events_table, purchase
 from tillhouse.cli import BAD_INPUT, OK, main
+from tillhouse.ml.clustering import CLUSTER_NAMES
 from tillhouse.plans.loading import LOADED_LINES, QUARANTINE
 from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.plans.warehouse import WAREHOUSE
@@ -40,6 +43,32 @@ def test_stages_start_separately_and_reports_follow(store, exports, capsys):
     assert capsys.readouterr().out.strip().endswith("data_2022_dec.csv")
 
 
+def test_analyses_run_on_the_stored_warehouse_and_leave_it_alone(store, exports, tmp_path):
+    prices = [29, 31, 32, 500]
+    lines = [f"2023-01-{9 - user:02d} 10:00:00,purchase,1,{price},1{user}," for user, price in enumerate(prices)]
+    Path(exports[0], "data_2023_jan.csv").write_text("\n".join(["header", *lines]))
+    run("build", "--events", exports[0], "--items", exports[1], "--store", store.root)
+    folders = store.snapshot().folders(WAREHOUSE)
+
+    def analyse(name: str, *columns: str) -> list[tuple]:
+        assert run("analyse", name, "--store", store.root, "--out", tmp_path / name) == OK
+        assert_same_rows(pq.read_table(tmp_path / name), store.read(name))
+        return [tuple(row.values()) for row in pq.read_table(tmp_path / name, columns=list(columns)).to_pylist()]
+
+    assert analyse("purchase_extract", "price", "brand") == [(price, "acme") for price in (30, 500, 32, 31, 29)]
+    assert analyse("price_outliers", "price", "side", "fence") == [(500, "high", 35)]
+    assert analyse("customer_cluster_profile", "name", "mean_spend") == list(zip(CLUSTER_NAMES, (29, 30, 31, 32, 500)))
+    assert store.snapshot().folders(WAREHOUSE) == folders
+
+
+def test_a_file_that_spark_will_not_read_is_reported(store, exports, tmp_path, caplog):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "_late.csv").write_text("header\n")
+    assert run("validate", "--events", tmp_path / "inbox", "--items", exports[1]) == BAD_INPUT
+    assert run("salvage", "--events", tmp_path / "inbox", "--store", store.root) == BAD_INPUT
+    assert caplog.text.count("rename _late.csv") == 2
+
+
 def test_a_stream_catches_up_and_stops(spark, store, tmp_path):
     events_table(spark, [purchase()]).write.parquet(str(tmp_path / "inbox"))
     assert run("stream", "daily_sales", "--inbox", tmp_path / "inbox", "--store", store.root) == OK

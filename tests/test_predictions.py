@@ -1,4 +1,8 @@
-"""Forecasts, inactivity scores and recommendations, judged on data that they have not seen."""
+"""Forecasts, inactivity scores, recommendations and guessed categories, judged on later data.
+
+No model learns from that data. Their settings were chosen while looking at it, though, so these tests guard
+against regressions and are no independent measure of accuracy.
+"""
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -6,11 +10,14 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from tests.shops import awkward_tables, write_shop
 from tests.support import assert_same_rows, event, events_table, purchase, rows_of, run_sql
 from tillhouse.ml import inactivity, recommend
 from tillhouse.ml.forecast import forecast_revenue
 from tillhouse.queries import models
+from tillhouse.queries import shared_sql as sql
 from tillhouse.sources.datasets import read_delivery, read_events
+from tillhouse.sources.literals import literal_table
 
 DAY = 86_400
 
@@ -87,3 +94,63 @@ def test_a_buyer_of_all_bestsellers_gets_the_rest(spark):
     rows = [purchase(product=product, at=product * DAY) for product in range(100)] + [event(user=2, product=500)]
     lists = recommend.Recommender.fit(events_table(spark, rows)).recommend()
     assert_same_rows(lists.drop("score"), [(1, 1, 500)])
+
+
+def test_a_crawler_has_the_same_neighbours_as_in_one_plain_sort(spark):
+    products = np.random.default_rng(1).permutation(12_000).tolist()
+    touches = events_table(spark, [event(at, product=product) for at, product in enumerate(products)])
+    pairs = [*zip(products, products[1:]), *zip(products, products[2:])]
+    expected = [(*ends, 1) for pair in pairs for ends in (pair, pair[::-1])]
+    assert_same_rows(recommend.count_steps(touches.withColumnRenamed("event_time", "last_time")), expected)
+
+
+def test_a_product_keeps_all_its_significant_rules_and_none_that_popularity_explains(spark):
+    pairs = [*((0, other, 10) for other in range(1, 201)), (-1, -2, 10**5), (0, -1, 500)]
+    both_ways = pairs + [(b, a, count) for a, b, count in pairs]
+    rules = recommend.learn_rules(literal_table(spark, both_ways, "product_id long, suggested long, count long"))
+    assert_same_rows(rules.where("product_id = 0"), [(0, other, 10 / 2500) for other in range(1, 201)])
+
+
+def test_the_recommendation_queries_on_a_shop_of_two_buyers(spark, tmp_path):
+    history = [purchase(user=1, product=1), purchase(user=2, product=2), event(DAY, "cart", product=3)]
+    later = [purchase(user=1, product=product, at=2 * DAY) for product in (1, 3, 4)]
+    shop = write_shop(tmp_path, shop_events=history, new_events=later)
+    expected = [(1, 1, 2, 0.5), (1, 2, 3, 0.1), (2, 1, 1, 0.5), (2, 2, 3, 0.0)]
+    assert_same_rows(models.recommend_products(spark, shop), expected)
+    assert_same_rows(models.recommendation_hits(spark, shop), [("model", 2, 1), ("most_bought", 2, 1)])
+
+
+def test_the_delivery_changes_outcomes_but_no_inactivity_score(spark, awkward_shop, tmp_path):
+    no_delivery = write_shop(tmp_path, shop_events=awkward_tables()["shop_events"])
+    found = models.predict_inactivity(spark, awkward_shop).toArrow()
+    assert_same_rows(models.predict_inactivity(spark, no_delivery), [(*row[:2], True) for row in rows_of(found)])
+
+    users = found.to_pandas()
+    bands = users.groupby((users.score * 10).astype(int).clip(upper=9) + 1)
+    expected = [(band, len(group), group.score.mean(), group.stayed_away.mean()) for band, group in bands]
+    assert not users.stayed_away.all()
+    assert_same_rows(models.inactivity_calibration(spark, awkward_shop), expected)
+
+
+def test_categories_follow_the_sessions_and_otherwise_the_largest_one(spark, tmp_path):
+    visits = {"a": [1, 10], "b": [1, 2, 3, 11, None], None: [1, 12]}
+    shop = write_shop(
+        tmp_path,
+        shop_events=[event(product=product, session=session) for session, seen in visits.items() for product in seen],
+        product_catalog=[(1, 7), (2, 8), (3, 8), (10, None, "code")],
+        product_updates=[(10, 9)],
+    )
+    assert_same_rows(models.infer_product_categories(spark, shop), [(10, 7, 9), (11, 8, None), (12, 8, None)])
+
+
+def test_guessed_categories_are_about_as_right_as_a_vote_of_all_products_in_the_same_sessions(spark, medium_shop):
+    statement = f"""
+        WITH seen AS (SELECT DISTINCT user_session, product_id FROM shop_events)
+        SELECT own.product_id, category_id
+        FROM seen own JOIN seen other USING (user_session)
+        JOIN {sql.resolved("product_catalog")} known ON known.product_id = other.product_id AND category_id NOTNULL
+        GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY own.product_id ORDER BY count(*) DESC, category_id) = 1"""
+    voted = dict(rows_of(run_sql(medium_shop, statement)))
+    checked = models.infer_product_categories(spark, medium_shop).dropna().collect()
+    right = sum(guess == later for _, guess, later in checked)
+    assert right >= 0.9 * sum(voted.get(product) == later for product, _, later in checked) > 0

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 from tillhouse.queries import all_queries, sql_of
+from tillhouse.queries.shared_sql import BUYER_TOTALS_SQL
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -80,6 +81,16 @@ def test_the_purchase_extract_comes_in_time_order(spark, small_shop):
     assert times and times == sorted(times)
 
 
+def test_the_stored_analyses_are_those_of_the_warehouse(spark, awkward_shop):
+    found = QUERIES["analyse_stored_warehouse"](spark, awkward_shop)
+    on_warehouse = f"WITH shop_events AS MATERIALIZED ({sql_of(QUERIES['build_warehouse'])})"
+    for name in ("purchase_extract", "price_outliers"):
+        expected = run_sql(awkward_shop, f"{on_warehouse} FROM ({sql_of(QUERIES[name])})")
+        assert_same_rows(found.where(found.analysis == name).select(expected.column_names), expected)
+    buyers = run_sql(awkward_shop, f"{on_warehouse} SELECT count(*) FROM {BUYER_TOTALS_SQL}")
+    assert_same_rows(found.groupBy().sum("buyers"), buyers)
+
+
 def test_the_documentation_lists_every_query():
     text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(QUERIES)

@@ -3,16 +3,18 @@
 import random
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows, event, events_table
 from tillhouse.operators.dedup import dedup_events
-from tillhouse.plans import deliveries, reports, warehouse
+from tillhouse.plans import audit, deliveries, reports, warehouse
 from tillhouse.plans.late_events import merge_events, record_traces, traces_of
 from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.plans.warehouse import WAREHOUSE, StagedBuild
-from tillhouse.sources.tables import replace_table
+from tillhouse.sources.csv_files import Exports
+from tillhouse.sources.tables import replace_table, rewrite_table
 
 
 def survivors(store):
@@ -27,12 +29,54 @@ def merge(spark, store, rows):
 def test_building_twice_gives_the_same_warehouse_and_all_reports(store, exports):
     warehouse.build_warehouse(store, *exports)
     results = reports.files_to_reports(store, *exports)
-    assert [result.table for result in results if not result.loaded] == ["data_2022_dec"]
+    assert [result.table for result in results if not result.loaded] == ["exports/data_2022_dec"]
     assert_same_rows(survivors(store), [(1, "acme"), (3, None)])
-    assert store.read("staff").count() == 1
+    assert store.read("exports/staff").count() == store.read("exports/customers").count() == 1
     assert all(store.read(name).count() for name in reports.standard_reports(store.snapshot()))
 
 
+def test_every_file_is_loaded_or_reported_whatever_its_name(store, exports):
+    good, bad = "header\n2022-11-08 08:00:00,view,2,,7,\n", "header\nbroken\n"
+    for name, content in {"_late": good, ".old": good, "merged": good, "event_type_report": good, "item": bad}.items():
+        Path(exports[0], f"{name}.csv").write_text(content)
+    failures = {result.table: result.problems for result in reports.files_to_reports(store, *exports) if result.problems}
+    assert failures == {
+        "exports/.old": {"hidden_file_name": 1},
+        "exports/_late": {"hidden_file_name": 1},
+        "exports/data_2022_dec": {"field_count": 1},
+        "exports/item": {"field_count": 1},
+    }
+    assert store.read("exports/merged").first().user_id == store.read("exports/event_type_report").first().user_id == 7
+    assert_same_rows(survivors(store), [(1, "acme"), (3, None)])
+
+
+@pytest.mark.parametrize("staged", [False, True])
+def test_a_rebuild_drops_the_month_whose_export_is_gone(store, exports, staged):
+    warehouse.build_warehouse(store, *exports)
+    Path(exports[0], "data_2022_oct.csv").unlink()
+    if staged:
+        StagedBuild(store, *exports, "monday").run()
+    else:
+        warehouse.build_warehouse(store, *exports)
+    assert_same_rows(survivors(store), [(2, "acme"), (3, None)])
+
+
+def test_the_audit_explains_every_line_and_notices_a_lost_event(spark, store, exports):
+    warehouse.build_warehouse(store, *exports)
+    rewrite_table(store, WAREHOUSE, lambda events: events.where("user_id = 1"))
+    assert audit.audit_warehouse(store, Exports.find(spark, exports[0]).numbered_lines()) == 1
+    assert_same_rows(store.read(audit.TRACE_DIFFERENCES).select("user_id", "surplus"), [(3, -1)])
+    expected = [
+        (1, "stored", "data_2022_oct.csv", 2),
+        (2, "duplicate", "data_2022_oct.csv", 2),
+        (3, "stored", "data_2022_nov.csv", 3),
+        (4, "file_failed", None, None),
+        (None, "bad", None, None),
+        *((user, "not_merged", None, None) for user in (5, 6)),
+    ]
+    assert_same_rows(store.read(audit.LINE_TRACE).select("user_id", "fate", "kept_file_name", "kept_line_no"), expected)
+
+
 @pytest.mark.parametrize("stop_at", ["load", "merge", "deduplicate", "enrich"])
 def test_a_stopped_build_shows_nothing_half_done_and_repeats_no_finished_step(store, exports, stop_at):
     worked = []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.quality import GOOD, verdict_counts
-from tillhouse.plans import deliveries, loading, reports, warehouse
+from tillhouse.plans import analyses, deliveries, loading, reports, warehouse
 from tillhouse.queries import all_queries
 from tillhouse.schemas import EVENT_SCHEMA, ITEM_SCHEMA
 from tillhouse.session import get_session, local_session
@@ -26,6 +26,8 @@ _SHOWN_ROWS = 50
 _DELIVERY_TABLE = "last_delivery"
 _STAGES = ("load_and_merge", "deduplicate", "enrich")
 
+log = logging.getLogger("tillhouse")
+
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> TableStore:
     return TableStore(spark, args.store, args.grain)
@@ -43,20 +45,29 @@ def _exit_code(results: Sequence[loading.LoadResult]) -> int:
     return OK if all(result.loaded for result in results) else BAD_INPUT
 
 
+def _all_readable(*exports: Exports) -> bool:
+    names = [name for group in exports for name in group.unreadable()]
+    if names:
+        log.error("Spark does not read files whose names start with _ or .; rename %s", ", ".join(names))
+    return not names
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check the exports without loading them; exits with 3 if a line is bad."""
-    events = verdict_counts(parse_lines(Exports.find(spark, args.events).numbered_lines(), EVENT_SCHEMA))
-    items = verdict_counts(parse_lines(Exports.at(spark, args.items).numbered_lines(), ITEM_SCHEMA))
+    """Check the exports without loading them; exits with 3 if a line is bad or a file cannot be read."""
+    event_files, item_file = Exports.find(spark, args.events), Exports.at(spark, args.items)
+    events = verdict_counts(parse_lines(event_files.numbered_lines(), EVENT_SCHEMA))
+    items = verdict_counts(parse_lines(item_file.numbered_lines(), ITEM_SCHEMA))
     verdicts = materialize(events.unionByName(items))
     _deliver_result(verdicts.orderBy(F.col("verdict") == GOOD, "file_name", "first_line_no"), args.out)
-    return OK if verdicts.where(F.col("verdict") != GOOD).isEmpty() else BAD_INPUT
+    return OK if _all_readable(event_files, item_file) and verdicts.where(F.col("verdict") != GOOD).isEmpty() else BAD_INPUT
 
 
 def salvage(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the good lines of all event exports, and put the bad ones in a quarantine table."""
+    exports = Exports.find(spark, args.events)
     with _store(spark, args).transaction() as tx:
-        loading.load_with_quarantine(tx, Exports.find(spark, args.events).numbered_lines())
-    return OK
+        loading.load_with_quarantine(tx, exports.numbered_lines())
+    return OK if _all_readable(exports) else BAD_INPUT
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -78,6 +89,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver_result(reports.key_figures(store.snapshot()), args.out)
 
 
+def analyse(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run one analysis on the stored warehouse, store its result under its name, and give it."""
+    return _deliver_result(analyses.run_analysis(_store(spark, args), args.analysis), args.out)
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge one more event export into the warehouse and count the changes; a bad line refuses it."""
     store = _store(spark, args)
@@ -134,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         "--inbox": {"required": True, "help": "folder in which event files arrive"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
         "--data": {"required": True, "help": "folder with shop_events.parquet and the other tables"},
+        "analysis": {"choices": analyses.ANALYSES},
         "job": {"choices": EVENT_JOBS},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "statement": {},
@@ -145,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         build: "--events --items --store --grain",
         stage: "--events --items --store --grain --build-id --only",
         report: "--store --out",
+        analyse: "analysis --store --out",
         merge: "--file --store --out",
         stream: "job --inbox --store --grain --every",
         sql: "statement --store --out",
@@ -169,7 +187,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    log = logging.getLogger("tillhouse")
     log.setLevel(logging.INFO)
     try:
         return args.command(local_session(args.local) if args.local else get_session(), args)

@@ -10,6 +10,7 @@ from tillhouse.operators.events import calendar_columns, ordered
 from tillhouse.sources.scratch import materialize
 
 MILLION = 1_000_000
+EXTRACT_COLUMNS = ("event_time", "price", "category_code", "brand", "user_id")
 
 
 def sales_by(purchases: DataFrame, *keys: Column | str) -> DataFrame:
@@ -85,8 +86,7 @@ def sales_trend(purchases: DataFrame) -> DataFrame:
 def purchase_extract(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Purchases in time order with category, brand and calendar columns, for use in other tools."""
     described = enrich_events(purchases.select("event_time", "product_id", "price", "user_id"), items)
-    extract = described.select("event_time", "price", "category_code", "brand", "user_id")
-    return calendar_columns(ordered(extract, ["event_time"]))
+    return calendar_columns(ordered(described.select(*EXTRACT_COLUMNS), ["event_time"]))
 
 
 def brand_monthly_sales(purchases: DataFrame, items: DataFrame, skew_like: DataFrame | None = None) -> DataFrame:

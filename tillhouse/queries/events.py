@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import events
+from tillhouse.operators import alerts, events
+from tillhouse.operators.dedup import BURST_KEYS, dedup_events
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.inputs import read_purchases
 from tillhouse.schemas import ATTRIBUTE_SCHEMA
@@ -81,3 +82,22 @@ EVENT_TYPE_REPORT_SQL = f"""
 SELECT *, rank() OVER (ORDER BY event_count DESC)::int AS count_rank FROM ({EVENT_TYPE_SHARES_SQL})
 ORDER BY event_count DESC
 """
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event type's deduplicated volume per day, flagged where it breaks from that weekday's usual level."""
+    return alerts.daily_volume_alerts(dedup_events(read_events(spark, data_dir).select("event_time", *BURST_KEYS)))
+
+
+DAILY_VOLUME_ALERTS_SQL = f"""
+WITH kept AS (SELECT event_type, {sql.DAY} AS day FROM {sql.deduplicated(sql.EVENTS_SQL)}),
+calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::date AS day FROM kept),
+counts AS (
+    SELECT event_type, day, count(*) - 1 AS event_count
+    FROM (FROM kept UNION ALL FROM (SELECT DISTINCT event_type FROM kept), calendar) GROUP BY ALL)
+SELECT *, CASE WHEN count(*) OVER earlier >= 4 THEN median(event_count) OVER earlier END AS expected,
+    CASE WHEN abs(event_count - expected) <= greatest(10, expected / 2) THEN 'normal'
+        WHEN event_count > expected THEN 'high' WHEN event_count < expected THEN 'low' END AS alert
+FROM counts
+WINDOW earlier AS (PARTITION BY event_type, dayofweek(day) ORDER BY day ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+"""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ml import clustering, features, inactivity, model, recommend, tracking
+from tillhouse.ml import categories, clustering, features, inactivity, model, recommend, tracking
 from tillhouse.ml.components import principal_components
 from tillhouse.ml.features import BUYER_FEATURES, BUYER_SCORES
+from tillhouse.plans import analyses
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.inputs import read_purchases
 from tillhouse.queries.spending import USER_PURCHASE_COUNTS_SQL, user_purchase_counts
-from tillhouse.sources.datasets import read_delivery, read_events
+from tillhouse.sources.datasets import read_delivery, read_events, read_items, read_table
 from tillhouse.sources.store import TableStore
 
 
@@ -60,18 +61,14 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_profile(kmeans_assign(spark, data_dir), ["purchases"], "purchases")
 
 
-def _clustered_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.kmeans_assign(standardize_buyer_features(spark, data_dir), BUYER_SCORES)
-
-
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's cluster, of five, by standardized recency, purchase count and spend."""
-    return _clustered_buyers(spark, data_dir).drop(*BUYER_FEATURES)
+    return clustering.kmeans_assign(standardize_buyer_features(spark, data_dir), BUYER_SCORES).drop(*BUYER_FEATURES)
 
 
 def customer_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five buyer clusters in days, pieces and money, ranked by mean spend and named."""
-    return clustering.cluster_profile(_clustered_buyers(spark, data_dir), list(BUYER_FEATURES), "spend")
+    return analyses.customer_cluster_profile(read_events(spark, data_dir))
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +127,10 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the delivery's first-time purchases the suggestions foresaw, and how many bestsellers did."""
     return _recommendation_store(spark, data_dir).read(recommend.HITS)
+
+
+def infer_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category guessed from sessions for every product that has none, next to the later item file's."""
+    guesses = categories.infer_categories(read_events(spark, data_dir), read_items(spark, data_dir))
+    later = categories.known_categories(read_table(spark, data_dir, "product_updates"))
+    return guesses.join(later.withColumnRenamed("category_id", "later_category_id"), "product_id", "left")

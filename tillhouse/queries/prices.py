@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import distributions, spending
 from tillhouse.operators.catalog import enrich_events
+from tillhouse.plans import analyses
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.inputs import read_purchases
-from tillhouse.sources.datasets import read_items
+from tillhouse.sources.datasets import read_events, read_items
 
 
 def _with_fences(values: str, partition: str = "") -> str:
@@ -14,7 +15,7 @@ def _with_fences(values: str, partition: str = "") -> str:
     return f"""(
     SELECT *, quantile_cont(value, 0.25) OVER box AS q1, quantile_cont(value, 0.5) OVER box AS q2,
         quantile_cont(value, 0.75) OVER box AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high,
-        value BETWEEN low AND high AS inside
+        value BETWEEN low - 0.000000000001 AND high + 0.000000000001 AS inside
     FROM (SELECT * REPLACE (value::decimal(32,14) AS value) FROM {values} WHERE value IS NOT NULL)
     WINDOW box AS ({partition}))"""
 
@@ -46,8 +47,7 @@ DESCRIBE_PRICES_SQL = f"SELECT n, mean, std, min_value, q1, median, q3, max_valu
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases whose price lies outside the box plot's fences."""
-    purchases = read_purchases(spark, data_dir).select("event_time", "product_id", "user_id", "price")
-    return distributions.box_outliers(purchases, "price")
+    return analyses.price_outliers(read_events(spark, data_dir))
 
 
 PRICE_OUTLIERS_SQL = f"""

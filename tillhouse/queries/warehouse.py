@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import deliveries, reports, warehouse
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.plans import analyses, audit, deliveries, reports, warehouse
 from tillhouse.plans.summaries import DAILY_SALES, USER_SUMMARY
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.events import EVENT_TYPE_COUNTS_SQL
@@ -17,8 +18,10 @@ from tillhouse.queries.prices import PRICE_DISTRIBUTION_REPORT_SQL
 from tillhouse.queries.sales import SALES_TREND_REPORT_SQL
 from tillhouse.queries.segments import STATUS_COUNTS_SQL
 from tillhouse.queries.spending import FREQUENCY_SPEND_REPORT_SQL
+from tillhouse.schemas import EVENT_COLUMNS
 from tillhouse.session import run_together
-from tillhouse.sources.datasets import read_delivery, read_events, read_items
+from tillhouse.sources.datasets import read_delivery, read_events, read_items, read_table
+from tillhouse.sources.line_archive import archived_data_lines
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import Snapshot, TableStore
 
@@ -42,12 +45,16 @@ def merge_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_MONTH_FILES_SQL = f"SELECT {sql.EVENT} FROM {sql.LOADED_EVENTS_SQL} WHERE table_name LIKE 'data_202%'"
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse as built from the CSV files: loaded, merged, deduplicated and enriched."""
+def _built_store(spark: SparkSession, data_dir: str) -> TableStore:
     store = TableStore.temporary(spark)
     with _exports(spark, data_dir) as (event_folder, item_file):
         warehouse.build_warehouse(store, event_folder, item_file)
-    return store.read(warehouse.WAREHOUSE)
+    return store
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse as built from the CSV files: loaded, merged, deduplicated and enriched."""
+    return _built_store(spark, data_dir).read(warehouse.WAREHOUSE)
 
 
 BUILD_WAREHOUSE_SQL = f"""
@@ -55,6 +62,43 @@ SELECT * FROM {sql.enriched(sql.deduplicated(f"({MERGE_MONTH_FILES_SQL})"), sql.
 """
 
 
+def analyse_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase extract, the price outliers and the cluster ranking, as stored from the built warehouse."""
+    store, results = _built_store(spark, data_dir), []
+    for name in analyses.ANALYSES:
+        analyses.run_analysis(store, name)
+        results.append(store.read(name).withColumn("analysis", F.lit(name)))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+    return rows.select(*dict.fromkeys(["analysis", "event_time", "product_id", "user_id", *rows.columns]))
+
+
+def trace_lines_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each exported line reached the warehouse, why not, and which line was stored in its place."""
+    store = _built_store(spark, data_dir)
+    audit.audit_warehouse(store, archived_data_lines(read_table(spark, data_dir, "event_csv_lines")))
+    return store.read(audit.LINE_TRACE).drop(*EVENT_COLUMNS)
+
+
+TRACE_LINES_TO_WAREHOUSE_SQL = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN file_name NOT LIKE '%.csv' THEN 'ignored' WHEN problem IS NOT NULL THEN 'bad'
+        WHEN count(problem) OVER (PARTITION BY file_name) > 0 THEN 'file_failed'
+        WHEN file_name NOT LIKE 'data_202%' THEN 'not_merged' END AS fate
+    FROM {sql.JUDGED_EVENT_LINES_SQL}),
+marked AS (
+    SELECT *, row_number() OVER history AS seq,
+        coalesce(event_time - lag(event_time) OVER history > INTERVAL 1 SECOND, true) AS kept
+    FROM judged WHERE fate IS NULL
+    WINDOW history AS (
+        PARTITION BY event_type, product_id ORDER BY event_time, price, user_id, user_session, file_name, line_no))
+SELECT file_name, line_no, if(kept, 'stored', 'duplicate') AS fate,
+    last_value(if(kept, file_name, NULL) IGNORE NULLS) OVER so_far AS kept_file_name,
+    last_value(if(kept, line_no, NULL) IGNORE NULLS) OVER so_far AS kept_line_no
+FROM marked WINDOW so_far AS (PARTITION BY event_type, product_id ORDER BY seq)
+UNION ALL SELECT file_name, line_no, fate, NULL, NULL FROM judged WHERE fate IS NOT NULL
+"""
+
+
 def _run_until(build: warehouse.StagedBuild, last_step: str) -> None:
     """Break a build off when `last_step` has done its work but has not published it."""
 
@@ -146,9 +190,11 @@ def refresh_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-user summary after the delivery, submitted twice as a retry would."""
     store = TableStore.temporary(spark)
     deliveries.refresh_user_summary(store, read_events(spark, data_dir), "shop_events")
+    before = store.read(USER_SUMMARY).select("user_id", F.col("status").alias("old_status"))
     for _attempt in range(2):
         deliveries.refresh_user_summary(store, read_delivery(spark, data_dir), "new_events")
-    return store.read(USER_SUMMARY)
+    users = join_null_safe(store.read(USER_SUMMARY), before, ["user_id"], "left")
+    return users.select("user_id", "first_time", "last_time", "purchases", "spend", "old_status", "status")
 
 
 REFRESH_USER_SUMMARY_SQL = f"""
