@@ -51,7 +51,7 @@ EXPECTED = {
     ],
     "brand_monthly_sales": [
         (OCT, "acme", 1, 1, TEN, 0.25),
-        (OCT, None, 1, 1, THIRTY, 0.75),
+        (OCT, None, 2, 1, THIRTY, 0.75),
         (NOV, "acme", 1, 1, TWELVE, 1.0),
     ],
     "top_products_per_category": [(7, 1, 1, "acme", 3, Decimal(32)), (7, 2, 2, None, 1, THIRTY)],
