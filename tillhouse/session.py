@@ -24,6 +24,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         # Lets a file of a few megabytes be read by more than one core.
         "spark.sql.files.openCostInBytes": "1m",
+        # An isolated session asks its own class server for every name while it compiles generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
