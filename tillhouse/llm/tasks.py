@@ -17,6 +17,7 @@ from tillhouse.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from this much text stay in the processor's cache.
 _SLICE_BYTES = 256 << 10
 _SMALL_INPUT_BYTES_PER_CORE = 4 << 20
@@ -36,9 +37,11 @@ def _ship_to(context) -> None:
     context.addPyFile(full_uri(spark, path))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even if it is not installed on them. Done once per application."""
+def _prepare(spark: SparkSession) -> None:
+    """Let the executors import this library, and keep their batches of long texts small unless told otherwise."""
     _ship_to(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -67,19 +70,19 @@ def batch_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that needs this library."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
     """`applyInArrow` for a function that needs this library. The caller keeps the groups small."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
 def text_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that `function` computes from `text`, one value per row."""
-    ship_library(spark)
+    _prepare(spark)
 
     @F.arrow_udf(result_type)
     def by_slices(texts: pa.Array) -> pa.Array:
@@ -89,10 +92,12 @@ def text_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array],
 
 
 def sum_over_partitions(rows: DataFrame, function: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
-    """Add up the vector that `function` makes of each partition, in a tree so that no task receives them all."""
+    """Add up the vector that `function` makes of each partition, element by element so that no task gets them all."""
 
-    def packed(batches: Batches) -> Batches:
-        yield pa.record_batch({"vector": [function(batches).astype(np.float64).tobytes()]})
+    def elements(batches: Batches) -> Batches:
+        vector = function(batches)
+        places = np.flatnonzero(vector)
+        yield pa.record_batch({"place": places, "value": vector[places].astype(np.float64)})
 
-    vectors = map_batches(rows, packed, "vector binary").rdd.map(lambda row: np.frombuffer(row.vector))
-    return np.zeros(length) + vectors.treeAggregate(0.0, np.add, np.add)
+    sums = map_batches(rows, elements, "place long, value double").groupBy("place").sum("value").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), length)
