@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tillhouse.llm.corpus import SCHEMAS
 from tillhouse.sources.literals import literal_table
 
 # Names that the operators use for columns of their own.
-CLASHING = ("size", "key", "score", "row", "rows", "position", "phase", "ids", "words", "digest", "kept", "count", "_salt")
+CLASHING = "size key score row rows position phase ids words digest kept count _salt".split()
 
 
 def prose(seed, words: int, letters: str = "aeinrstlo") -> str:
@@ -62,5 +63,5 @@ def run_sql(statement: str, **tables: DataFrame | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         for name, table in tables.items():
-            connection.register(name, connection.read_parquet(str(table)) if isinstance(table, Path) else table.toArrow())
+            connection.register(name, pq.read_table(table) if isinstance(table, Path) else table.toArrow())
         return pa.table(connection.sql(statement))

@@ -87,5 +87,6 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
 
 def test_every_row_gets_a_verdict_and_no_rows_give_none(spark):
     found = judge(with_odd_ids(spark).union(documents(spark, [LONG_TEXT]))).select("doc_id", "n_words", "rejected_by")
-    assert_same_rows(found, [*((doc_id, 30, None) for doc_id in (1, 1, 2, 2, None)), (None, 0, "base"), (0, 60_000, None)])
+    kept = [(doc_id, 30, None) for doc_id in (1, 1, 2, 2, None)]
+    assert_same_rows(found, [*kept, (None, 0, "base"), (0, 60_000, None)])
     assert judge(documents(spark, [])).isEmpty()

@@ -52,5 +52,6 @@ def test_every_row_is_scored_and_no_rows_give_none(spark, model):
 )
 def test_odd_labels_leave_a_model_that_scores_about_the_prior(spark, pairs, low, high):
     docs = with_odd_ids(spark)
-    scores = {row.score for row in toxicity.score(docs, toxicity.train_from_labels(docs, labels(spark, pairs))).collect()}
+    learned = toxicity.train_from_labels(docs, labels(spark, pairs))
+    scores = {row.score for row in toxicity.score(docs, learned).collect()}
     assert len(scores) == 1 and low <= scores.pop() <= high

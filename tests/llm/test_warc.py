@@ -15,9 +15,10 @@ from tillhouse.llm.corpus import SCHEMAS
 from tillhouse.llm.statements import ARCHIVED_PAGES_SQL
 from tillhouse.sources.literals import literal_table
 
+BLOCK = b"\xff\r\n\r\nWARC/1.0\r\n"
 FOREIGN = [
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n  line\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: a:b\r\nContent-Length: 15\r\n\r\n\xff\r\n\r\nWARC/1.0\r\n\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: a:b\r\nContent-Length: 15\r\n\r\n%b\r\n\r\n" % BLOCK,
 ]
 
 
@@ -59,7 +60,7 @@ def test_every_record_becomes_a_member_at_its_indexed_offset_with_its_own_bytes(
     content = content_of(entries[0].archive)
     assert [gzip.decompress(content[row.offset :][: row.length]) for row in entries] == [*FOREIGN * 2, FOREIGN[0]]
     assert sum(row.length for row in entries) == len(content)
-    assert_same_rows(warc.read_records(index.where("url = 'a:b'")).select("payload"), [(b"\xff\r\n\r\nWARC/1.0\r\n",)] * 2)
+    assert_same_rows(warc.read_records(index.where("url = 'a:b'")).select("payload"), [(BLOCK,)] * 2)
     assert warc.read_records(index.where("offset = 0")).first().fields["x-note"] == "folded line"
 
 
@@ -72,7 +73,7 @@ def test_damage_fails_the_job_unless_the_readable_records_are_to_be_salvaged(spa
         warc.normalise(sources, str(tmp_path / "strict"))
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "u", "ab"), (1, "u", "ab"), (None, "u", "c")], [(1, 2)])])
+@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "u", "ab"), (None, "u", "c")] * 2, [(1, 2)])])
 def test_odd_ids_and_no_rows(spark, tmp_path, rows, expected):
     found = warc.describe_pages(round_trip(pages(spark, rows), tmp_path))
     assert_same_rows(found.select("page_id", "payload_bytes"), expected)

@@ -56,7 +56,7 @@ def _meetings(signed: DataFrame, scratch: TemporaryFolder) -> DataFrame:
     rows = signed.select("doc_id", "size", "spare", F.explode("signatures").alias("signature"))
     best = F.max(F.struct("spare", F.bitwise_not("doc_id").alias("seniority")))
     anchors = rows.groupBy("signature").agg(best.alias("best"), F.count("*").alias("sets")).where(F.col("sets") > 1)
-    anchors = anchors.select("signature", F.bitwise_not("best.seniority").alias("anchor"), F.col("best.spare").alias("most"))
+    anchors = anchors.selectExpr("signature", "~best.seniority AS anchor", "best.spare AS most")
     met = lookup(rows, materialize(anchors, scratch), ["signature"], "inner")
     return materialize(met.where(F.col("spare") + F.col("most") >= 0).drop("spare", "most"), scratch)
 
@@ -66,8 +66,8 @@ def _links_to_anchors(meetings: DataFrame, signed: DataFrame, scheme: Scheme, sc
     pairs = materialize(pairs, scratch)
     sets = signed.select("doc_id", "shingles")
     both = lookup(pairs.join(sets, "doc_id"), sets.toDF("anchor", "others"), ["anchor"], "inner", skew_like=pairs)
-    common = F.size(F.array_intersect("shingles", "others"))
-    return both.where(scheme.are_similar(common.cast("long"), F.size("shingles"), F.size("others"))).select(*pairs.columns)
+    common = F.size(F.array_intersect("shingles", "others")).cast("long")
+    return both.where(scheme.are_similar(common, F.size("shingles"), F.size("others"))).select(*pairs.columns)
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def _unsettled(meetings: DataFrame, groups: DataFrame, scratch: TemporaryFolder)
     signatures = meetings.join(apart, ["doc_id", "anchor"], "semi").select("signature").distinct()
     rows = lookup(meetings, materialize(signatures, scratch), ["signature"], "semi")
     rows = rows.join(apart, ["doc_id", "anchor"], "left").join(broadcast_if_small(groups), "doc_id", "left")
-    return materialize(rows.withColumns({"group": F.coalesce("group", "doc_id"), "probes": F.isnotnull("probes")}), scratch)
+    rows = rows.withColumns({"group": F.coalesce("group", "doc_id"), "probes": F.isnotnull("probes")})
+    return materialize(rows, scratch)
 
 
 def near_copy_groups(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:

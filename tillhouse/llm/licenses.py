@@ -50,7 +50,8 @@ def _blocks(vocabulary: list[str], stride: int) -> Column:
     """The template words in each block of `2 * stride` words. Any passage of `stride` words lies whole in one."""
     last_start = F.greatest(F.size("words") - stride - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last_start, F.lit(stride))
-    return F.transform(starts, lambda start: F.array_intersect(F.slice("words", start + 1, 2 * stride), F.lit(vocabulary)))
+    wanted = F.lit(vocabulary)
+    return F.transform(starts, lambda start: F.array_intersect(F.slice("words", start + 1, 2 * stride), wanted))
 
 
 def _read_texts(docs: DataFrame, phrases: Labelled, vocabulary: list[str], stride: int) -> DataFrame:

@@ -85,7 +85,9 @@ def _moment_of(share: Column) -> Column:
     return (segment + F.least(within, F.lit(1))) / (F.size(schedule) - 1)
 
 
-def plan_mixture(docs: DataFrame, schedules: DataFrame, ratio: float = 1.0, max_epochs: int = 2, seed: int = 0) -> Mixture:
+def plan_mixture(
+    docs: DataFrame, schedules: DataFrame, ratio: float = 1.0, max_epochs: int = 2, seed: int = 0
+) -> Mixture:
     """Plan a mix of `ratio` times the words of `docs`, using no document more than `max_epochs` times.
 
     `schedules` has one row per `source` with its `schedule`; a source without one is left out. Each

@@ -91,8 +91,8 @@ def pack(
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "descending"), ("piece", "descending")])
         numbers, offsets = np.array(place(rows["length"].to_pylist(), capacity)).T
-        sequence_ids = rows["_shard"][0].as_py() * _SEQUENCES_PER_SHARD + numbers
-        return rows.drop_columns("_shard").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        numbers += rows["_shard"][0].as_py() * _SEQUENCES_PER_SHARD
+        return rows.drop_columns("_shard").append_column("sequence_id", [numbers]).append_column("offset", [offsets])
 
     schema = dealt.drop("_shard").schema.toNullable().add("sequence_id", "long").add("offset", "long")
     return map_groups(dealt, ["_shard"], pack_shard, schema)

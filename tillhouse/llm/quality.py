@@ -42,8 +42,8 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: i
             for number, rule in enumerate(rules if len(measured) else ()):
                 started = time.process_time()
                 rejected = int(rule.rejects(measured).sum())
-                seconds = time.process_time() - started
-                yield pa.record_batch(dict(rule=[number], texts=[len(measured)], rejected=[rejected], seconds=[seconds]))
+                trial = dict(rule=number, texts=len(measured), rejected=rejected, seconds=time.process_time() - started)
+                yield pa.RecordBatch.from_pylist([trial])
 
     texts = sample(docs.select("doc_id", "text"), sample_size).select(text_or_empty().alias("text"))
     results = map_batches(texts, trials, "rule long, texts long, rejected long, seconds double").groupBy("rule")
@@ -80,4 +80,5 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 400
     """
     ordered = [profile.rule for profile in profile_rules(docs, rules, sample_size)]
     verdict = text_function(docs.sparkSession, lambda texts: run_cascade(texts, ordered), _VERDICT)
-    return spread(docs.select("doc_id", "text")).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judged = spread(docs.select("doc_id", "text")).select("doc_id", verdict.alias("verdict"))
+    return judged.select("doc_id", "verdict.*")

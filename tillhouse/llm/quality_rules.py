@@ -102,7 +102,7 @@ def _share_of_short_words(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _vocabulary_richness(rows: pa.RecordBatch) -> np.ndarray:
-    """Distinct words over the root of all words (Guiraud's index), which unlike their share does not fall with length."""
+    """Distinct words over the root of all words (Guiraud's index), which does not fall with length."""
     return Words.of(rows["text"], lower=True).hashes.distinct().sizes / np.sqrt(rows["n_words"].to_numpy())
 
 

@@ -34,7 +34,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     base = unigram_scores(docs, docs.where(~held_out(10)))
     subwords = lm_scoring.to_subwords(docs)
     scores = lm_scoring.score(subwords, lm_scoring.train(subwords.where(~held_out(10))))
-    return base.join(scores, "doc_id").select("doc_id", held_out(10).alias("held_out"), *base.columns[1:], "score", "n_subwords")
+    columns = ["doc_id", held_out(10).alias("held_out"), *base.columns[1:], "score", "n_subwords"]
+    return base.join(scores, "doc_id").select(*columns)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def _links_in_tile(tile: pa.Table, scheme: Scheme, spanning: bool) -> Iterator[t
 
 def _blocks(members: DataFrame, scratch: TemporaryFolder) -> DataFrame:
     """Put sets that meet around the same `anchor` in the same few blocks, those that probe apart from the rest."""
-    sets = members.groupBy("doc_id", "size", "group").agg(F.min("anchor").alias("anchor"), F.max("probes").alias("kind"))
-    sets = materialize(sets, scratch)
+    sets = members.groupBy("doc_id", "size", "group")
+    sets = materialize(sets.agg(F.min("anchor").alias("anchor"), F.max("probes").alias("kind")), scratch)
     pieces = sets.groupBy("anchor", "kind").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("pieces"))
     block = F.xxhash64("anchor", "kind", F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
     dealt = lookup(sets, pieces, ["anchor", "kind"]).select("doc_id", "group", block.alias("block"))

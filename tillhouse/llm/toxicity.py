@@ -50,6 +50,10 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _log_odds(share: float) -> float:
+    return float(np.log((share + 1e-9) / (1 - share + 1e-9)))
+
+
 def _scores(present: Lists, weights: np.ndarray, bias: float) -> np.ndarray:
     return _sigmoid(bias + np.bincount(present.owners, weights[present.values], len(present.sizes)))
 
@@ -80,7 +84,7 @@ def fit_non_negative(
     owners, counts = rows.owners, [len(toxic.sizes), len(unlabelled.sizes)]
     as_toxic = np.repeat([prior / counts[0], 0], counts)
     as_clean = np.repeat([-prior / counts[0], 1 / counts[1]], counts)
-    start = np.append(np.zeros(cue_count), np.log(prior / (1 - prior)))
+    start = np.append(np.zeros(cue_count), _log_odds(prior))
     decay = np.append(np.full(cue_count, _WEIGHT_DECAY * as_toxic[0]), _BIAS_DECAY)
     weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
@@ -130,7 +134,7 @@ def train(
         ]
         samples = [materialize(texts, scratch) for texts in samples]
         if not 0 < prior < 1 or any(texts.isEmpty() for texts in samples):
-            return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log((prior + 1e-9) / (1 - prior + 1e-9))))
+            return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _log_odds(prior))
         cues = _find_cues(*samples, prior, max_cues)
         present = text_function(spark, lambda texts: _cues_in(texts, cues).to_arrow(), "array<int>")
         rows = [Lists.from_arrow(texts.select(present).toArrow()[0].combine_chunks()) for texts in samples]

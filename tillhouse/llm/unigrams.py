@@ -66,6 +66,7 @@ def unigram_scores(
             F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain")
         )
         tokens, unseen = F.col("n_words") + 1, log10(smoothing / (total + smoothing * (distinct + 1)))
+        gain = F.col("gain") + F.col("rare_gain") + log10(1 + ends / smoothing)
         scores = partial.select("doc_id", "n_words", "gain", F.size("rare").alias("n_rare"))
         scores = scores.join(rare, "doc_id", "left").fillna(0, ["rare_known", "rare_gain"])
         return materialize(
@@ -74,6 +75,6 @@ def unigram_scores(
                 tokens.alias("n_tokens"),
                 (F.col("n_words") - F.col("n_rare") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
                 F.lit(total).cast("long").alias("train_tokens"),
-                (tokens * unseen + F.col("gain") + F.col("rare_gain") + log10(1 + ends / smoothing)).alias("base_score"),
+                (tokens * unseen + gain).alias("base_score"),
             )
         )
