@@ -17,6 +17,9 @@ from tillhouse.llm.queries import curriculum, toxicity_model
 from tillhouse.session import get_session
 from tillhouse.sources.scratch import materialize
 
+# The token ids travel with the pieces, and this many take 32 MB at most.
+_SHARD_PIECES = 4096
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model learned from the folder's labels finds toxic. Null and empty texts count as clean."""
@@ -24,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ in white space at most. Rows without an id go, and a repeated id counts once."""
+    """Keep one of the texts that differ in white space at most. Null ids go, and a repeated id counts once."""
     return exact_dedup.drop_copies(docs)
 
 
@@ -41,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats too. The files of a sorted table are named in order, so they carry the curriculum."""
     carry = {"ids": F.col("ids"), "ids_crc32": F.crc32("ids")}
-    return packing.pack(docs, phase=F.input_file_name(), carry=carry)
+    return packing.pack(docs, phase=F.input_file_name(), carry=carry, shard_pieces=_SHARD_PIECES)
 
 
 STAGES = [
