@@ -100,7 +100,7 @@ def test_a_filter_on_the_period_opens_no_other_month(spark, store):
 
 
 def test_a_write_from_many_tasks_makes_a_file_per_month_not_per_task_and_month(spark, store):
-    rows = events_table(spark, [event(datetime(2022, month, 1), user=user) for month in (10, 11) for user in range(200)])
+    rows = events_table(spark, [event(datetime(2022, 10 + user % 2, 1), user=user) for user in range(400)])
     tables.replace_table(store, "t", rows.repartition(16, "user_id").distinct(), "event_time")
     assert len(store.read("t").inputFiles()) == 2
 

@@ -101,14 +101,19 @@ def test_a_replay_delivers_exact_repeats_in_different_batches(spark, store):
 
 @pytest.mark.parametrize(
     ("job", "most_read", "written"),
-    [(jobs.remove_duplicates, 20, 1), (jobs.user_visits, 10, 2), (jobs.cart_to_purchase, 30, 1), (jobs.customer_status, 80, 2)],
+    [
+        (jobs.remove_duplicates, 20, 1),
+        (jobs.user_visits, 10, 2),
+        (jobs.cart_to_purchase, 30, 1),
+        (jobs.customer_status, 80, 2),
+    ],
 )
 def test_an_event_in_order_reads_its_neighbouring_days_and_writes_its_own_rows(
     spark, feed, store, monkeypatch, job, most_read, written
 ):
     """Each of eight days has ten users who cart and buy. Only looking up a user's status scans all users."""
-    steps = [(user // 10 * DAY + pause, kind, user) for user in range(80) for pause, kind in [(0, "cart"), (9, "purchase")]]
-    feed(job, *(event(at, kind, product=user, user=user) for at, kind, user in steps))
+    steps = [(user, pause, kind) for user in range(80) for pause, kind in [(0, "cart"), (9, "purchase")]]
+    feed(job, *(event(user // 10 * DAY + pause, kind, product=user, user=user) for user, pause, kind in steps))
     opened, read_folders, files_before = set(), Snapshot.read_folders, set(Path(store.root).rglob("*.parquet"))
 
     def watch(tables, folders, schema):

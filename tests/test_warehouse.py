@@ -39,8 +39,8 @@ def test_every_file_is_loaded_or_reported_whatever_its_name(store, exports):
     good, bad = "header\n2022-11-08 08:00:00,view,2,,7,\n", "header\nbroken\n"
     for name, content in {"_late": good, ".old": good, "merged": good, "event_type_report": good, "item": bad}.items():
         Path(exports[0], f"{name}.csv").write_text(content)
-    failures = {result.table: result.problems for result in reports.files_to_reports(store, *exports) if result.problems}
-    assert failures == {
+    results = reports.files_to_reports(store, *exports)
+    assert {result.table: result.problems for result in results if not result.loaded} == {
         "exports/.old": {"hidden_file_name": 1},
         "exports/_late": {"hidden_file_name": 1},
         "exports/data_2022_dec": {"field_count": 1},

@@ -86,8 +86,16 @@ EXPECTED = {
         (MAR, None, NEW, 1),
     ],
     "segment_revenue": [(GONE, 2, 2, Decimal(22), 11.0), ("Platino", 1, 1, THIRTY, 30.0), (NEW, 1, 1, TEN, 10.0)],
-    "new_and_returning_buyers": [(DAY_1, 2, 0, FIFTY, ZERO, 2), (DAY_3, 0, 1, ZERO, TWELVE, 2), (DAY_4, 1, 0, TEN, ZERO, 3)],
-    "user_basket_value": [(1, 2, 3, Decimal(32), TWENTY, 16.0), (2, 1, 1, THIRTY, THIRTY, 30.0), (3, 1, 1, TEN, TEN, 10.0)],
+    "new_and_returning_buyers": [
+        (DAY_1, 2, 0, FIFTY, ZERO, 2),
+        (DAY_3, 0, 1, ZERO, TWELVE, 2),
+        (DAY_4, 1, 0, TEN, ZERO, 3),
+    ],
+    "user_basket_value": [
+        (1, 2, 3, Decimal(32), TWENTY, 16.0),
+        (2, 1, 1, THIRTY, THIRTY, 30.0),
+        (3, 1, 1, TEN, TEN, 10.0),
+    ],
     "catalog_conflicts": [(1, "brand", 2, 2, 5)],
     "enrichment_coverage": [
         (OCT, "complete", 2, 1, TWENTY, 0.5),

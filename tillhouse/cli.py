@@ -59,7 +59,8 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     items = verdict_counts(parse_lines(item_file.numbered_lines(), ITEM_SCHEMA))
     verdicts = materialize(events.unionByName(items))
     _deliver_result(verdicts.orderBy(F.col("verdict") == GOOD, "file_name", "first_line_no"), args.out)
-    return OK if _all_readable(event_files, item_file) and verdicts.where(F.col("verdict") != GOOD).isEmpty() else BAD_INPUT
+    all_good = verdicts.where(F.col("verdict") != GOOD).isEmpty()
+    return OK if _all_readable(event_files, item_file) and all_good else BAD_INPUT
 
 
 def salvage(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -36,7 +36,8 @@ def status_at(now: Column, first_time: Column, last_time: Column, days: Sequence
 
 def next_status_check(now: Column, first_time: Column, last_time: Column, days: Sequence[int] = RECENCY_DAYS) -> Column:
     """The first moment after `now` at which an absent user's `status_at` can change; null if it never will."""
-    limits = [first_time + F.lit(timedelta(days=days[0])), *(last_time + F.lit(timedelta(days=limit)) for limit in days)]
+    spans = [F.lit(timedelta(days=limit)) for limit in days]
+    limits = [first_time + spans[0], *(last_time + span for span in spans)]
     return F.least(*(F.when(limit > now, limit) for limit in limits))
 
 

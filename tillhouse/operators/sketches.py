@@ -58,8 +58,8 @@ def approx_price_quartiles(events: DataFrame, rank_error: float = 0.001) -> Data
         nearest = F.min(F.when(F.signum(value) == F.signum(estimate), F.struct(miss, value)))["value"]
         return F.when(F.abs(estimate) < _BLURRED_FROM, estimate.cast(PRICE_TYPE)).otherwise(nearest)
 
-    price = F.col("price")
-    huge = rank_values(value_counts(priced.where((price <= -_BLURRED_FROM) | (price >= _BLURRED_FROM)), "price", keys), keys)
+    blurred = priced.where((F.col("price") <= -_BLURRED_FROM) | (F.col("price") >= _BLURRED_FROM))
+    huge = rank_values(value_counts(blurred, "price", keys), keys)
     quartiles = (as_price(place).alias(name) for place, name in enumerate(QUARTILES))
     resolved = join_null_safe(groups, huge, keys, "left").groupBy(*groups.columns).agg(*quartiles)
     return resolved.select(*keys, "n", "min_price", *QUARTILES, "max_price")

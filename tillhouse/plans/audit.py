@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.bursts import burst_members
 from tillhouse.operators.dedup import BURST_KEYS, event_order
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.warehouse import WAREHOUSE
 from tillhouse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tillhouse.sources.csv_files import CSV_SUFFIX, parse_lines
@@ -47,7 +47,7 @@ def trace_lines(lines: DataFrame) -> DataFrame:
     )
     judged = lookup(parsed, materialize(failed), ["file_name"]).withColumn("left_out", left_out)
     is_merged = F.isnull("left_out")
-    traced = judged.join(broadcast_if_small(_keepers(judged.where(is_merged).select(*EVENT_COLUMNS, *_LINE))), _LINE, "left")
+    traced = judged.join(_keepers(judged.where(is_merged).select(*EVENT_COLUMNS, *_LINE)), _LINE, "left")
     traced = traced.withColumns({f"kept_{part}": F.when(is_merged, F.coalesce(f"kept_{part}", part)) for part in _LINE})
     is_kept = (F.col("kept_file_name") == name) & (F.col("kept_line_no") == F.col("line_no"))
     fate = F.coalesce("left_out", F.when(is_kept, "stored").otherwise("duplicate"))

@@ -82,7 +82,8 @@ def load_item_file(tx: Transaction, path: str) -> LoadResult:
 def load_csv_directory(tx: Transaction, folder: str, namespace: str = "") -> list[LoadResult]:
     """Load every `.csv` export of events in `folder` into a table named `namespace` plus its name."""
     exports = Exports.find(tx.spark, folder)
-    return _load(tx, exports, EVENT_SCHEMA, {name: namespace + name.removesuffix(CSV_SUFFIX) for name in exports.entries})
+    tables = {name: namespace + name.removesuffix(CSV_SUFFIX) for name in exports.entries}
+    return _load(tx, exports, EVENT_SCHEMA, tables)
 
 
 def describe_tables(tables: Snapshot, schema: StructType, notes: Sequence[Sequence], columns: str) -> DataFrame:
