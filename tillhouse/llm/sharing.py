@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Lists, is_repeated, mix
-from tillhouse.llm.tasks import Batches, map_batches, map_groups
+from tillhouse.llm.tasks import Batches, batch_slices, map_batches, map_groups
 from tillhouse.operators.joins import shuffle_partitions
 
-_FEATURES_PER_SHARD = 1 << 21
+_FEATURES_PER_SHARD = 1 << 20
+_BATCH_BYTES = 4 << 20
 _TALLY = "doc_id long, size long, margin long, shared long"
 _TALLY_SCHEMA = pa.schema(dict.fromkeys(["doc_id", "size", "margin", "shared"], pa.int64()))
 _PARCEL = "once binary, owners binary, repeatedly binary"
@@ -68,18 +69,20 @@ def _tally_shard(parcels: pa.Table) -> pa.Table:
     return pa.concat_tables([parcels.select(_TALLY_SCHEMA.names).drop_null().cast(_TALLY_SCHEMA), found])
 
 
-def count_shared(rows: DataFrame, features_of: Callable[[pa.RecordBatch], Features], expected: int) -> DataFrame:
+def count_shared(
+    rows: DataFrame, column: str, features_of: Callable[[pa.Array], Features], expected: int
+) -> DataFrame:
     """Per `doc_id`: its `size` and `margin` as given, and an upper bound on the number of its `shared` features.
 
-    `expected` is about how many features there are in all. The bound is nearly tight: one feature in
-    some thousands is taken for shared because another has the same shortened hash.
+    `features_of` finds them in `column`, and `expected` is about how many there are in all. The bound is nearly
+    tight: one feature in some thousands is taken for shared because another has the same shortened hash.
     """
     shards = max(4 * shuffle_partitions(rows), expected // _FEATURES_PER_SHARD)
 
     def send(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from _parcels(batch["doc_id"].to_numpy(), features_of(batch), shards).to_batches()
+        for batch in batch_slices(batches, column, _BATCH_BYTES):
+            yield from _parcels(batch["doc_id"].to_numpy(), features_of(batch[column]), shards).to_batches()
 
-    parcels = map_batches(rows, send, f"{_TALLY}, shard long, {_PARCEL}")
+    parcels = map_batches(rows.select("doc_id", column), send, f"{_TALLY}, shard long, {_PARCEL}")
     tallies = map_groups(parcels, ["shard"], _tally_shard, _TALLY)
     return tallies.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _TALLY_SCHEMA.names[1:]))

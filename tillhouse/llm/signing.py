@@ -21,10 +21,11 @@ from tillhouse.sources.scratch import materialize
 # A signature of fewer sets than this counts as rare. That only breaks ties in the order of signatures.
 _COMMON_FROM = 8
 _TEXT_BYTES_PER_SIGNATURE = 8
+_SET_BATCH_BYTES = 1 << 20
 
 
-def shingles_of(rows: pa.RecordBatch) -> Lists:
-    values, bounds = Lists.from_arrow(rows["shingles"])
+def _as_sets(shingles: pa.Array) -> Lists:
+    values, bounds = Lists.from_arrow(shingles)
     return Lists(values.view(np.uint64), bounds)
 
 
@@ -41,10 +42,10 @@ class Signer:
         """Sign every text. Returns its `size`, and whether it shares enough signatures to be a `suspect`."""
         scheme = self.scheme
 
-        def filled_signatures(batch: pa.RecordBatch) -> Features:
+        def filled_signatures(batch: pa.Array) -> Features:
             hashes, rows, first = [], [], 0
             sizes, margins = np.zeros(len(batch), np.int64), np.full(len(batch), np.iinfo(np.int32).max, np.int64)
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch):
                 sets = shingle_sets(part, scheme.width)
                 sizes[first : first + len(part)] = sets.sizes
                 for band in scheme.sign(sets):
@@ -56,7 +57,7 @@ class Signer:
             return Features(_joined(hashes, np.uint64), _joined(rows, np.int32), sizes, margins)
 
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        tallies = count_shared(spread(texts), filled_signatures, text_bytes // _TEXT_BYTES_PER_SIGNATURE)
+        tallies = count_shared(spread(texts), "text", filled_signatures, text_bytes // _TEXT_BYTES_PER_SIGNATURE)
         suspect = F.col("shared") >= F.col("margin")
         return materialize(tallies.select("doc_id", "size", suspect.alias("suspect")), self.scratch)
 
@@ -77,12 +78,12 @@ class Signer:
     def spares(self, sets: DataFrame) -> DataFrame:
         """The `Scheme.spare` of each distinct set that has enough of its shingles in common with the others."""
 
-        def all_shingles(batch: pa.RecordBatch) -> Features:
-            shingles = shingles_of(batch)
+        def all_shingles(batch: pa.Array) -> Features:
+            shingles = _as_sets(batch)
             return Features(shingles.values, shingles.owners, shingles.sizes, np.zeros_like(shingles.sizes))
 
         total = sets.agg(F.sum("size")).first()[0] or 0
-        tallies = count_shared(sets.select("doc_id", "shingles"), all_shingles, total)
+        tallies = count_shared(sets, "shingles", all_shingles, total)
         size, shared = F.col("size"), F.col("shared")
         hopeful = tallies.where(self.scheme.are_similar(shared, size, shared))
         return materialize(hopeful.select("doc_id", self.scheme.spare(size, size - shared).alias("spare")), self.scratch)
@@ -93,12 +94,12 @@ class Signer:
         sets = lookup(sets.drop("digest"), self.spares(sets), ["doc_id"], "inner")
 
         def choose(batches: Batches) -> Batches:
-            for batch in batches:
+            for batch in batch_slices(batches, "shingles", _SET_BATCH_BYTES):
                 known = batch["common"].flatten()
                 common, firsts = np.unique(known.field("signature").to_numpy(), return_index=True)
                 index, counts = pd.Index(common), np.append(known.field("sets").to_numpy()[firsts], 0)
                 hashes, rows = [], []
-                for band in scheme.sign(shingles_of(batch)):
+                for band in scheme.sign(_as_sets(batch["shingles"])):
                     frequencies = counts[index.get_indexer(band.signatures.view(np.int64).ravel())]
                     chosen = band.rarest(frequencies.reshape(band.signatures.shape))
                     hashes.append(band.signatures[chosen])
@@ -117,8 +118,8 @@ class Signer:
         scheme = self.scheme
 
         def enumerate_all(batches: Batches) -> Batches:
-            for batch in batches:
-                for band in scheme.sign(shingles_of(batch)):
+            for batch in batch_slices(batches, "shingles", _SET_BATCH_BYTES):
+                for band in scheme.sign(_as_sets(batch["shingles"])):
                     bounds = np.arange(len(band.sets) + 1) * band.signatures[0].size
                     signatures = Lists(band.signatures.ravel(), bounds).to_arrow()
                     yield pa.record_batch({"doc_id": batch["doc_id"].take(band.sets), "signatures": signatures})

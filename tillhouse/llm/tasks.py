@@ -20,7 +20,7 @@ Batches = Iterable[pa.RecordBatch]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from this much text stay in the processor's cache.
 _SLICE_BYTES = 256 << 10
-_SMALL_INPUT_BYTES_PER_CORE = 4 << 20
+_SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 
 
 @lru_cache(maxsize=1)
@@ -48,24 +48,26 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal an input that is too small to be read by every core to all of them. Larger ones stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimate < cores * _SMALL_INPUT_BYTES_PER_CORE // 4 else rows
+    return rows.repartition(cores) if estimate < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+
+
+def _cuts(values: pa.Array, limit: int) -> list[slice]:
+    """Runs of whole texts, or lists of hashes, each ending with the one that fills `limit` bytes."""
+    is_list = pa.types.is_nested(values.type)
+    lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
+    sizes = (lengths.fill_null(0).to_numpy().astype(np.int64) + 1) * (8 if is_list else 1)
+    firsts = np.unique((sizes.cumsum() - sizes) // limit, return_index=True)[1].tolist()
+    return list(map(slice, firsts, [*firsts[1:], len(values)]))
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each ending with the text that fills `_SLICE_BYTES`."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    firsts = np.unique((sizes.cumsum() - sizes) // _SLICE_BYTES, return_index=True)[1]
-    for first, end in zip(firsts, [*firsts[1:], len(texts)]):
-        yield texts[first:end]
-
-
-def batch_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The batches, cut where `text_slices` cuts their `text`."""
-    for batch in batches:
-        first = 0
-        for texts in text_slices(batch["text"]):
-            yield batch.slice(first, len(texts))
-            first += len(texts)
+    """The texts in order, a bounded number of bytes at a time. No text is cut."""
+    return (texts[cut] for cut in _cuts(texts, _SLICE_BYTES))
+
+
+def batch_slices(batches: Batches, column: str = "text", limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in order, with about `limit` bytes of `column` at a time."""
+    return (batch[cut] for batch in batches for cut in _cuts(batch[column], limit))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
