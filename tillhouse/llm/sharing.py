@@ -83,6 +83,8 @@ def count_shared(
         for batch in batch_slices(batches, column, _BATCH_BYTES):
             yield from _parcels(batch["doc_id"].to_numpy(), features_of(batch[column]), shards).to_batches()
 
-    parcels = map_batches(rows.select("doc_id", column), send, f"{_TALLY}, shard long, {_PARCEL}")
+    # What a batch sends depends on its rows, so a retried task must form the same batches.
+    in_order = rows.select("doc_id", column).sortWithinPartitions("doc_id")
+    parcels = map_batches(in_order, send, f"{_TALLY}, shard long, {_PARCEL}")
     tallies = map_groups(parcels, ["shard"], _tally_shard, _TALLY)
     return tallies.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _TALLY_SCHEMA.names[1:]))
