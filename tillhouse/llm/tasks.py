@@ -3,8 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +23,27 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 256 << 10
 _SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 
+_shipping, _supplied_contexts = Lock(), WeakSet()
 
-@lru_cache(maxsize=1)
-def _ship_to(context) -> None:
+
+def _ship_sources(spark: SparkSession) -> None:
     package, archive = Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
         return
     with zipfile.ZipFile(archive, "w") as sources:
         for source in package.rglob("*.py"):
             sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
     path = f"{scratch_folder(spark).path}/tillhouse-sources.zip"
     write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(full_uri(spark, path))
+    spark.sparkContext.addPyFile(full_uri(spark, path))
 
 
 def _prepare(spark: SparkSession) -> None:
     """Let the executors import this library, and keep their batches of long texts small unless told otherwise."""
-    _ship_to(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext not in _supplied_contexts:
+            _ship_sources(spark)
+            _supplied_contexts.add(spark.sparkContext)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
