@@ -80,7 +80,7 @@ def test_periods_are_read_and_rewritten_on_their_own(spark, tmp_path, grain, per
         assert tx.read("t", ["2022-10-02", "2022-10-30"]).count() == 3 - left
         tx.rewrite("t", events_table(spark, [event(times[0])] * 5), [period])
     assert reopened.read("t").count() == left + 5
-    [unused] = reopened.snapshot().unused_folders()
+    [unused] = tables.unused_folders(reopened.snapshot())
     assert unused.endswith(period) and Path(unused).exists()
 
 
@@ -110,9 +110,10 @@ def test_an_amendment_writes_only_its_differences_and_compacting_absorbs_it(spar
     tables.replace_table(store, "t", events_table(spark, [kept, changed, changed, other_month]), "event_time")
     files_before = set(store.read("t").inputFiles())
     with store.transaction() as tx:
-        tx.amend("t", events_table(spark, [kept, changed]), events_table(spark, [kept, event(user=3), event(user=3)]))
+        new = events_table(spark, [kept, event(user=3), event(user=3)])
+        tables.amend_table(tx, "t", events_table(spark, [kept, changed]), new)
     assert spark.read.parquet(*set(store.read("t").inputFiles()) - files_before).count() == 3
-    assert not store.snapshot().unused_folders()
+    assert not tables.unused_folders(store.snapshot())
     with pytest.raises(ValueError, match="compact it first"):
         tables.union_tables(store.snapshot(), store.read("t").schema, "t")
 

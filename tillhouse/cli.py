@@ -17,7 +17,7 @@ from tillhouse.sources import datasets
 from tillhouse.sources.csv_files import Exports, parse_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import GRAINS, NoSuchTableError, TableStore
-from tillhouse.sources.tables import compact_table, create_views
+from tillhouse.sources.tables import compact_table, create_views, unused_folders
 from tillhouse.streaming.jobs import EVENT_JOBS
 
 # Exit codes; 1 is left to crashes and 2 to wrong arguments.
@@ -129,7 +129,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the data folders that the newest version of the store no longer needs."""
-    print(*_store(spark, args).snapshot().unused_folders(), sep="\n")
+    print(*unused_folders(_store(spark, args).snapshot()), sep="\n")
     return OK
 
 

@@ -23,6 +23,7 @@ from tillhouse.schemas import CART, PURCHASE
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.store import Transaction
+from tillhouse.sources.tables import amend_table
 
 BUYER_DAYS = "buyer_days"
 DAILY_SALES = "daily_sales"
@@ -77,7 +78,7 @@ def fold_user_summary(tx: Transaction, events: DataFrame) -> None:
             F.sum("purchases").alias("purchases"),
             total("spend").alias("spend"),
         )
-        tx.amend(USER_SUMMARY, stored, merged.withColumns(verdict))
+        amend_table(tx, USER_SUMMARY, stored, merged.withColumns(verdict))
 
 
 def _visits_near(tx: Transaction, events: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def fold_visits(tx: Transaction, events: DataFrame) -> None:
     pieces = journeys.visit_pieces(events)
     tx.ensure(VISITS, pieces.schema, "end_time", "day")
     affected = _visits_near(tx, events)
-    tx.amend(VISITS, affected, journeys.join_visits(affected.unionByName(pieces)))
+    amend_table(tx, VISITS, affected, journeys.join_visits(affected.unionByName(pieces)))
 
 
 def _match_again(tx: Transaction, bought: DataFrame, carts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,4 +123,4 @@ def fold_cart_matches(tx: Transaction, events: DataFrame) -> None:
     tx.ensure(CART_MATCHES, journeys.match_carts(bought, carts).schema, "purchase_time", "day")
     tx.ensure(CARTS, carts.schema, "event_time", "day")
     old, new = _match_again(tx, bought, carts)
-    run_together(tx.spark, lambda: tx.amend(CART_MATCHES, old, new), lambda: tx.append(CARTS, carts))
+    run_together(tx.spark, lambda: amend_table(tx, CART_MATCHES, old, new), lambda: tx.append(CARTS, carts))

@@ -161,17 +161,6 @@ class Snapshot:
         rows = self.read_folders(folders, self.schema(name).add(files.LABEL, "string"))
         return rows.withColumns(dict(zip(PERIOD_COLUMNS, (start, end)))).drop(files.LABEL)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that this version does not need; safe to remove once no job or reader is active."""
-        data = f"{self.root}/data"
-        used = {path for name in self._tables for kind in (ADDED, RETRACTED) for path in self.folders(name, None, kind)}
-        unused = []
-        for write in files.list_names(self.spark, data) if files.exists(self.spark, data) else []:
-            splits = [n for n in files.list_names(self.spark, f"{data}/{write}") if n.startswith(files.LABEL)]
-            paths = [f"data/{write}/{name}" for name in splits] or [f"data/{write}"]
-            unused += [f"{self.root}/{path}" for path in paths if path not in used]
-        return unused
-
     def _table(self, name: str) -> dict:
         if name not in self._tables:
             raise NoSuchTableError(f"no table {name!r} in {self.root}")
@@ -213,19 +202,6 @@ class Transaction(Snapshot):
         table[ADDED][path] = None
         return set()
 
-    def amend(self, name: str, old: DataFrame, new: DataFrame) -> None:
-        """Exchange the stored rows `old` of a partitioned table for `new`, writing only the rows that differ.
-
-        Old rows are noted as retracted, and readers subtract them until their period is next rewritten.
-        """
-        schema, balance = self.schema(name).toNullable(), F.col("_balance")
-        entries = [rows.to(schema).withColumn("_balance", F.lit(sign)) for rows, sign in ((old, -1), (new, 1))]
-        changes = entries[0].union(entries[1]).groupBy(*schema.names).agg(F.sum(balance).alias("_balance"))
-        changes = changes.withColumn("_balance", F.explode(F.array_repeat(balance, F.abs(balance).cast("int"))))
-        written = self.write_periods(name, changes, F.when(balance > 0, ADDED).otherwise(RETRACTED))
-        for kind, folders in written.items():
-            self.attach(name, folders, kind)
-
     def write_split(self, rows: DataFrame, label: Column, gather: bool = False) -> dict[str, str]:
         """Write one folder per value of `label` in a single pass, for `define` to make tables of.
 

@@ -1,4 +1,4 @@
-"""Everyday operations on stored tables. Each is one transaction."""
+"""Everyday operations on stored tables. Each is one transaction, or part of the one that it is given."""
 
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources import files
 from tillhouse.sources.literals import literal_table
-from tillhouse.sources.store import RETRACTED, Snapshot, TableStore, Transaction
+from tillhouse.sources.store import ADDED, RETRACTED, Snapshot, TableStore, Transaction
 
 # SQL LIKE pattern of the monthly event tables; "_" stands for any one character.
 MONTH_TABLES = "data_202%"
@@ -35,6 +36,19 @@ def rewrite_table(store: TableStore, name: str, change: Callable[[DataFrame], Da
         tx.rewrite(name, change(tx.read(name)))
 
 
+def amend_table(tx: Transaction, name: str, old: DataFrame, new: DataFrame) -> None:
+    """Exchange the stored rows `old` of a partitioned table for `new`, writing only the rows that differ.
+
+    Old rows are noted as retracted, and readers subtract them until their period is next rewritten.
+    """
+    schema, balance = tx.schema(name).toNullable(), F.col("_balance")
+    leaving, entering = (rows.to(schema).withColumn("_balance", F.lit(sign)) for rows, sign in ((old, -1), (new, 1)))
+    changes = leaving.union(entering).groupBy(*schema.names).agg(F.sum(balance).alias("_balance"))
+    changes = changes.withColumn("_balance", F.explode(F.array_repeat(balance, F.abs(balance).cast("int"))))
+    for kind, folders in tx.write_periods(name, changes, F.when(balance > 0, ADDED).otherwise(RETRACTED)).items():
+        tx.attach(name, folders, kind)
+
+
 def compact_table(store: TableStore, name: str) -> None:
     """Rewrite into full files what many small appends and amendments, such as a stream's batches, have left."""
     with store.transaction() as tx:
@@ -45,6 +59,17 @@ def compact_table(store: TableStore, name: str) -> None:
             tx.rewrite(name, tx.read(name, periods), periods)
 
 
+def unused_folders(tables: Snapshot) -> list[str]:
+    """Data folders that this version does not need; safe to remove once no job or reader is active."""
+    spark, data, unused = tables.spark, f"{tables.root}/data", []
+    used = {path for name in tables.names() for kind in (ADDED, RETRACTED) for path in tables.folders(name, None, kind)}
+    for write in files.list_names(spark, data) if files.exists(spark, data) else []:
+        splits = [name for name in files.list_names(spark, f"{data}/{write}") if name.startswith(files.LABEL)]
+        paths = [f"data/{write}/{name}" for name in splits] or [f"data/{write}"]
+        unused += [f"{tables.root}/{path}" for path in paths if path not in used]
+    return unused
+
+
 def scan_table(store: TableStore, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Read the given columns of a table, by default all.
 
