@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 from tillhouse.queries import all_queries, sql_of
-from tillhouse.queries.shared_sql import BUYER_TOTALS_SQL
+from tillhouse.queries.shared_sql import BUYER_TOTALS_SQL, LOADED_ITEMS_SQL
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -83,7 +83,8 @@ def test_the_purchase_extract_comes_in_time_order(spark, small_shop):
 
 def test_the_stored_analyses_are_those_of_the_warehouse(spark, awkward_shop):
     found = QUERIES["analyse_stored_warehouse"](spark, awkward_shop)
-    on_warehouse = f"WITH shop_events AS MATERIALIZED ({sql_of(QUERIES['build_warehouse'])})"
+    built = sql_of(QUERIES["build_warehouse"])
+    on_warehouse = f"WITH shop_events AS MATERIALIZED ({built}), product_catalog AS {LOADED_ITEMS_SQL}"
     for name in ("purchase_extract", "price_outliers"):
         expected = run_sql(awkward_shop, f"{on_warehouse} FROM ({sql_of(QUERIES[name])})")
         assert_same_rows(found.where(found.analysis == name).select(expected.column_names), expected)
