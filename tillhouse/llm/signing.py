@@ -86,7 +86,8 @@ class Signer:
         tallies = count_shared(sets, "shingles", all_shingles, total)
         size, shared = F.col("size"), F.col("shared")
         hopeful = tallies.where(self.scheme.are_similar(shared, size, shared))
-        return materialize(hopeful.select("doc_id", self.scheme.spare(size, size - shared).alias("spare")), self.scratch)
+        spare = self.scheme.spare(size, private=size - shared)
+        return materialize(hopeful.select("doc_id", spare.alias("spare")), self.scratch)
 
     def signed(self, sets: DataFrame) -> DataFrame:
         """The hopeful ones of distinct `sets`: `doc_id`, `size`, `spare`, `shingles` and their rarest `signatures`."""
