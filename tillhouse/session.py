@@ -4,7 +4,9 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,12 +29,27 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         # An isolated session asks its own class server for every name while it compiles generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # Listing local folders takes less time than starting a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session(f"local[{cores}]", {**defaults, **(settings or {})})
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether Spark takes `rows` to be so few that it would not give every core a share of them."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate < rows.sparkSession.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+
+
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle for a write with a folder per value of `column`, so that each value gets as few files as it needs."""
+    if leaves_cores_idle(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that one uses the executors that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

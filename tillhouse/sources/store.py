@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import day_of, month_of
+from tillhouse.session import gather_by
 from tillhouse.sources import files
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import scratch_folder
@@ -210,7 +211,7 @@ class Transaction(Snapshot):
         path = f"data/{uuid4().hex}"
         labelled = rows.withColumn(files.LABEL, files.encode_label(label))
         if gather:
-            labelled = labelled.hint("rebalance", files.LABEL)
+            labelled = gather_by(labelled, files.LABEL)
         labelled.write.partitionBy(files.LABEL).parquet(f"{self.root}/{path}")
         names = files.list_names(self.spark, f"{self.root}/{path}")
         return {files.decode_label(name): f"{path}/{name}" for name in names}
