@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import leaves_cores_idle
 from tillhouse.sources.files import full_uri, write_bytes
 from tillhouse.sources.scratch import scratch_folder
 
@@ -21,7 +22,6 @@ Batches = Iterable[pa.RecordBatch]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from this much text stay in the processor's cache.
 _SLICE_BYTES = 256 << 10
-_SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 
 _shipping, _supplied_contexts = Lock(), WeakSet()
 
@@ -50,9 +50,7 @@ def _prepare(spark: SparkSession) -> None:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input that is too small to be read by every core to all of them. Larger ones stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimate < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
 
 
 def _cuts(values: pa.Array, limit: int) -> list[slice]:
