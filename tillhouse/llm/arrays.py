@@ -92,15 +92,20 @@ class Lists(NamedTuple):
     def ending_with(self, value: int) -> "Lists":
         return Lists(np.insert(self.values, self.bounds[1:], value), self.bounds + np.arange(len(self.bounds)))
 
-    def distinct(self) -> "Lists":
-        """Each list sorted and without repeats."""
+    def sorted(self) -> tuple["Lists", np.ndarray]:
+        """Each list in order, and for each value whether it is the first of its kind there."""
         values, edges = self.values.copy(), self.bounds.tolist()
         for start, end in zip(edges, edges[1:]):
             values[start:end].sort()
-        is_new = np.ones(len(values) + 1, bool)
-        is_new[1:-1] = values[1:] != values[:-1]
-        is_new[self.bounds] = True
-        return Lists(values, self.bounds).where(is_new[:-1])
+        is_first = np.ones(len(values) + 1, bool)
+        is_first[1:-1] = values[1:] != values[:-1]
+        is_first[self.bounds] = True
+        return Lists(values, self.bounds), is_first[:-1]
+
+    def distinct(self) -> "Lists":
+        """Each list sorted and without repeats."""
+        in_order, is_first = self.sorted()
+        return in_order.where(is_first)
 
     def to_arrow(self) -> pa.Array:
         """An Arrow list array. Spark has no unsigned numbers, so hashes become signed."""

@@ -25,7 +25,7 @@ _SIEVE_BITS = 18
 # A cue must make a text at least this likely to be toxic, with at least this log-likelihood ratio over chance.
 _MIN_POSTERIOR, _MIN_EVIDENCE = 0.4, 5.0
 # How strongly weights are drawn to 0, in units of one example's loss, and the bias to the prior's log odds.
-_WEIGHT_DECAY, _BIAS_DECAY = 0.01, 0.05
+_WEIGHT_DECAY, _BIAS_DECAY = 0.001, 0.05
 
 
 def _features(texts: pa.Array) -> Lists:
@@ -35,15 +35,23 @@ def _features(texts: pa.Array) -> Lists:
     return Lists(np.column_stack([words.hashes.values * GOLDEN, *stems]).ravel(), words.bounds * (1 + len(stems)))
 
 
+def _counted(features: Lists) -> Lists:
+    """Each text's distinct features, with the second and the third occurrence of one as features of their own."""
+    in_order, is_first = features.sorted()
+    places = np.arange(len(is_first), dtype=np.uint64)
+    earlier = places - np.maximum.accumulate(places * is_first)
+    return Lists(in_order.values ^ earlier, in_order.bounds).where(earlier < 3)
+
+
 def _cues_in(texts: pa.Array, cues: np.ndarray) -> Lists:
-    """Which of the sorted feature hashes `cues` each text has. Presence counts, so that length dilutes nothing."""
+    """Which of the sorted feature hashes `cues` each text has. Length dilutes none of them."""
     sieve, shift = np.zeros(1 << _SIEVE_BITS, bool), np.uint64(64 - _SIEVE_BITS)
     sieve[cues >> shift] = True
     features = _features(texts)
-    likely = features.where(sieve[(features.values >> shift).view(np.int64)])
+    likely = _counted(features.where(sieve[(features.values >> shift).view(np.int64)]))
     numbers = np.searchsorted(cues, likely.values)
     found = np.searchsorted(cues, likely.values, "right") > numbers
-    return Lists(numbers.astype(np.int32), likely.bounds).where(found).distinct()
+    return Lists(numbers.astype(np.int32), likely.bounds).where(found)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -102,7 +110,7 @@ def _find_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_cues:
     """The features that toxic texts have more often than chance explains, by a likelihood-ratio test."""
 
     def holders(texts: DataFrame, name: str) -> DataFrame:
-        return count_keys(texts, lambda part: _features(part).distinct().values).withColumnRenamed("count", name)
+        return count_keys(texts, lambda part: _counted(_features(part)).values).withColumnRenamed("count", name)
 
     counts = holders(toxic, "toxic").join(holders(unlabelled, "unlabelled"), "key", "left").fillna(0)
     expected = (F.col("unlabelled") + 1) * toxic.count() / unlabelled.count()
@@ -118,7 +126,7 @@ def train(
     prior: float,
     max_toxic: int = 10_000,
     max_unlabelled: int = 50_000,
-    max_cues: int = 1024,
+    max_cues: int = 4096,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most `max_toxic` and `max_unlabelled` documents, sampled by id.
 
