@@ -52,6 +52,11 @@ def test_an_edited_and_rewrapped_notice_is_found_at_every_offset(spark):
     assert (half.labels, half.score, half.spans) == ([], 0, [])
 
 
+def test_a_notice_at_the_end_of_a_million_words_is_found(spark):
+    found = scan_licenses(documents(spark, [f"{LONG_TEXT} cc by " * 17 + BSD]))
+    assert_same_rows(found.select("n_base", "labels"), [(17, ["bsd", "cc-by"])])
+
+
 def test_odd_ids_and_no_rows(spark):
     assert_same_rows(scan_licenses(with_odd_ids(spark)).select("doc_id", "n_words"), [(1, 30), (2, 30)])
     assert scan_licenses(documents(spark, [])).isEmpty()

@@ -34,12 +34,17 @@ def _as_words(texts: Labelled) -> list[tuple[str, list[str]]]:
     return split
 
 
+def _words_from(start: Column, count: int) -> Column:
+    """`count` of `words`, null past the end. Within a lambda, `slice` would copy the whole text for each call."""
+    return F.transform(F.sequence(start, start + count - 1), lambda place: F.get("words", place))
+
+
 def _phrase_places(phrase: list[str]) -> Column:
     """Every start of `phrase` in `words`. Only a text that has all its words is walked."""
     words, wanted = F.col("words"), F.lit(phrase)
 
     def starts_phrase(start: Column) -> Column:
-        return (words[start] == phrase[0]) & (F.slice(words, start + 1, len(phrase)) == wanted)
+        return (words[start] == phrase[0]) & (_words_from(start, len(phrase)) == wanted)
 
     places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), starts_phrase)
     possible = F.forall(wanted, lambda word: F.array_contains(words, word))
@@ -51,7 +56,7 @@ def _blocks(vocabulary: list[str], stride: int) -> Column:
     last_start = F.greatest(F.size("words") - stride - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last_start, F.lit(stride))
     wanted = F.lit(vocabulary)
-    return F.transform(starts, lambda start: F.array_intersect(F.slice("words", start + 1, 2 * stride), wanted))
+    return F.transform(starts, lambda start: F.array_intersect(_words_from(start, 2 * stride), wanted))
 
 
 def _read_texts(docs: DataFrame, phrases: Labelled, vocabulary: list[str], stride: int) -> DataFrame:
