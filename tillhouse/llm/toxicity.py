@@ -32,7 +32,8 @@ def _features(texts: pa.Array) -> Lists:
     """Hashes of each word and of its first few bytes, which its inflected forms have in common."""
     words = Words.of(texts, ALPHANUMERIC, lower=True)
     stems = [words.hash_spans(words.starts, np.minimum(words.ends, words.starts + size)) for size in _STEM_BYTES]
-    return Lists(np.column_stack([words.hashes.values * GOLDEN, *stems]).ravel(), words.bounds * (1 + len(stems)))
+    features = Lists(np.column_stack([words.hashes.values * GOLDEN, *stems]).ravel(), words.bounds * (1 + len(stems)))
+    return features.where(np.greater_equal.outer(words.ends - words.starts, [0, *_STEM_BYTES]).ravel())
 
 
 def _counted(features: Lists) -> Lists:
