@@ -65,21 +65,29 @@ def approx_price_quartiles(events: DataFrame, rank_error: float = 0.001) -> Data
     return resolved.select(*keys, "n", "min_price", *QUARTILES, "max_price")
 
 
-def approx_buyer_percentiles(purchases: DataFrame, rank_error: float = 0.0002) -> DataFrame:
-    """Percentiles 1 to 99 of buyers' purchase count, spend and mean price."""
+def approx_buyer_percentiles(purchases: DataFrame, resolution: int = 1000) -> DataFrame:
+    """Percentiles 1 to 99 of buyers' purchase count, spend and mean price, within `1 / resolution` of their rank.
+
+    Each partition sums itself up in `resolution` values of equal weight. These are ranked together, so
+    that no task has to merge all partitions' sketches.
+    """
     measures = {"purchases": "priced_purchases", "spend": "spend", "mean_price": "mean_price"}
-    fractions = [percentile / 100 for percentile in range(1, 100)]
-    return (
+    fractions = ", ".join(str((step + 0.5) / resolution) for step in range(resolution))
+    summary = F.expr(f"percentile_approx(value, array({fractions}), {5 * resolution})")
+    weights = (
         user_mean_price(purchases)
         .select(*(F.col(column).cast("double").alias(name) for name, column in measures.items()))
         .unpivot([], list(measures), "measure", "value")
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("buyers"),
-            F.percentile_approx("value", fractions, round(1 / rank_error)).alias("values"),
-        )
-        .select("measure", "buyers", F.posexplode("values").alias("place", "value"))
-        .select("measure", (F.col("place") + 1).alias("percentile"), "buyers", "value")
+        .groupBy(F.spark_partition_id(), "measure")
+        .agg(F.count("*").alias("buyers"), summary.alias("values"))
+        .withColumn("value", F.explode("values"))
+        .groupBy("measure", "value")
+        .agg(F.sum("buyers").alias("count"))
+    )
+    first, last = F.expr("before * 100 div overall + 1"), F.expr("least((before + count) * 100 div overall, 99)")
+    holders = rank_values(weights, ["measure"]).where(first <= last)
+    return holders.withColumn("percentile", F.explode(F.sequence(first, last))).selectExpr(
+        "measure", "int(percentile) AS percentile", f"overall div {resolution} AS buyers", "value"
     )
 
 
