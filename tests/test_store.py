@@ -124,14 +124,14 @@ def test_an_amendment_writes_only_its_differences_and_compacting_absorbs_it(spar
     assert len(store.read("t").inputFiles()) == 2
 
 
-def test_many_tables_are_read_in_one_scan_also_when_they_share_files(spark, store):
-    names = tables.replace_tables_by(store, spark.range(400).selectExpr("id", "concat('é +%', id) AS name"), "name")
+def test_tables_are_read_in_one_scan_also_when_they_share_files(spark, store):
+    names = tables.replace_tables_by(store, spark.range(5).selectExpr("id", "concat('é +%', id) AS name"), "name")
     with store.transaction() as tx:
         tx.define("twin", tx.schema(names[0]), tx.folders(names[0]))
         tx.replace("plain", spark.range(1))
         rows = tables.read_named(tx, tx.names(), tx.schema("twin"), "name")
     assert final_plan(rows).count("FileScan") == 1
-    assert_same_rows(rows, [(0, "twin"), (0, "plain"), *((number, f"é +%{number}") for number in range(400))])
+    assert_same_rows(rows, [(0, "twin"), (0, "plain"), *((number, f"é +%{number}") for number in range(5))])
 
 
 def test_a_row_without_its_partition_time_fails_the_write_instead_of_vanishing(spark, store):

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, event, events_table
+from tests.support import assert_same_rows, event, events_table, final_plan
 from tillhouse.operators.dedup import dedup_events
 from tillhouse.plans import audit, deliveries, reports, warehouse
 from tillhouse.plans.late_events import merge_events, record_traces, traces_of
+from tillhouse.plans.loading import load_csv_directory, load_report
 from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.plans.warehouse import WAREHOUSE, StagedBuild
 from tillhouse.sources.csv_files import Exports
@@ -150,3 +151,23 @@ def test_daily_sales_of_untouched_periods_are_not_rewritten(spark, store):
     deliveries.refresh_daily_sales(store, events_table(spark, [november]), "late")
     assert store.snapshot().read(DAILY_SALES, ["2022-10-01"]).inputFiles() == files_before
     assert_same_rows(store.read(DAILY_SALES).select("purchase_rows", "buyers"), [(1, 1), (2, 1)])
+
+
+def test_a_delivery_leaves_the_files_of_tables_that_it_does_not_name_alone(spark, store):
+    def deliver(*names: str):
+        rows = events_table(spark, [event(session=name) for name in names]).selectExpr("*", "user_session source_table")
+        return deliveries.replace_delivered_tables(store, rows).select("source_table", "action", "row_count")
+
+    deliver("oct", "nov")
+    before = {name: store.read(name).inputFiles() for name in ("oct", "nov")}
+    assert_same_rows(deliver("nov", "nov", "dec"), [("oct", "kept", 1), ("nov", "replaced", 2), ("dec", "created", 1)])
+    assert [store.read(name).inputFiles() == files for name, files in before.items()] == [True, False]
+
+
+def test_the_report_on_four_hundred_files_is_one_scan(store, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.csv").write_text(f"header\n2022-11-08 08:00:00,view,2,{number},7,\n")
+    with store.transaction() as tx:
+        report = load_report(tx, load_csv_directory(tx, str(tmp_path)))
+    assert final_plan(report).count("FileScan") == 1
+    assert {row.table_name: row.price_total for row in report.collect()} == {str(n): n for n in range(400)}
