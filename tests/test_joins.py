@@ -12,6 +12,8 @@ from tillhouse.operators.joins import (
     hot_keys,
     join_null_safe,
     lookup,
+    narrow_to,
+    subtract,
 )
 from tillhouse.operators.running import running_total, with_position
 
@@ -73,6 +75,14 @@ def test_adaptive_execution_can_split_a_join_with_an_aggregate(facts, dimension,
     assert "skew=true" in final_plan(join_null_safe(facts.withColumn("noise", F.rand(1)), dimension, ["key"]))
 
 
+def test_a_difference_is_narrowed_to_a_few_keys_before_it_is_shuffled(spark, facts, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    remaining = narrow_to(subtract(facts, spark.range(9).toDF("key")), spark.range(7, 8).toDF("key"))
+    plan = final_plan(remaining)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert remaining.count() == 10_000 + 10 - 1
+
+
 def test_sorting_shares_equal_keys_among_tasks(facts, many_partitions):
     result = ordered(facts, ["key"], descending=True)
     keys = [row.key for row in result.collect()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
+SURPLUS = "_surplus"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _MAX_HOT_KEYS = 10_000
 # Hot keys are cut into this many pieces per partition they would fill, so that hashing spreads them evenly.
@@ -31,6 +32,18 @@ def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return packed.select(*rows.columns, "_summary.*")
 
 
+def surplus(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each distinct row of either side, and as `SURPLUS` how many more times `rows` has it than `others`."""
+    signed = rows.withColumn(SURPLUS, F.lit(1)).unionByName(others.withColumn(SURPLUS, F.lit(-1)))
+    return signed.groupBy(*rows.columns).agg(F.sum(SURPLUS).alias(SURPLUS))
+
+
+def subtract(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Like `exceptAll`, but Spark can apply a later `narrow_to` to both sides before it shuffles them."""
+    copies = F.explode(F.array_repeat(SURPLUS, F.col(SURPLUS).cast("int")))
+    return surplus(rows, others).withColumn(SURPLUS, copies).drop(SURPLUS)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.bursts import burst_members
 from tillhouse.operators.dedup import BURST_KEYS, event_order
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import SURPLUS, lookup, surplus
 from tillhouse.plans.warehouse import WAREHOUSE
 from tillhouse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from tillhouse.sources.csv_files import CSV_SUFFIX, parse_lines
@@ -62,10 +62,9 @@ def audit_warehouse(store: TableStore, lines: DataFrame) -> int:
     """
     with store.transaction() as tx:
         tx.replace(LINE_TRACE, trace_lines(lines))
-        sides = (tx.read(WAREHOUSE), 1), (tx.read(LINE_TRACE).where(F.col("fate") == "stored"), -1)
-        found, expected = (rows.select(*EVENT_COLUMNS, F.lit(sign).alias("surplus")) for rows, sign in sides)
-        balances = found.union(expected).groupBy(*EVENT_COLUMNS).agg(F.sum("surplus").alias("surplus"))
-        tx.replace(TRACE_DIFFERENCES, balances.where(F.col("surplus") != 0))
+        expected = tx.read(LINE_TRACE).where(F.col("fate") == "stored")
+        balances = surplus(tx.read(WAREHOUSE).select(*EVENT_COLUMNS), expected.select(*EVENT_COLUMNS))
+        tx.replace(TRACE_DIFFERENCES, balances.where(F.col(SURPLUS) != 0).withColumnRenamed(SURPLUS, "surplus"))
     if differences := store.read(TRACE_DIFFERENCES).count():
         log.error("the warehouse and its exports differ in %d events; see the table %s", differences, TRACE_DIFFERENCES)
     return differences

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import day_of, month_of
+from tillhouse.operators.joins import subtract
 from tillhouse.session import gather_by
 from tillhouse.sources import files
 from tillhouse.sources.literals import literal_table
@@ -144,7 +145,7 @@ class Snapshot:
         if not retracted:
             return self._with_periods(name, folders)
         amended = set(folders).intersection(self.folders(name, self.periods(name, RETRACTED)))
-        current = self._with_periods(name, amended).exceptAll(self._with_periods(name, retracted))
+        current = subtract(self._with_periods(name, amended), self._with_periods(name, retracted))
         return current.union(self._with_periods(name, set(folders) - amended))
 
     def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:

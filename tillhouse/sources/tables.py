@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import SURPLUS, surplus
 from tillhouse.sources import files
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.store import ADDED, RETRACTED, Snapshot, TableStore, Transaction
@@ -41,10 +42,9 @@ def amend_table(tx: Transaction, name: str, old: DataFrame, new: DataFrame) -> N
 
     Old rows are noted as retracted, and readers subtract them until their period is next rewritten.
     """
-    schema, balance = tx.schema(name).toNullable(), F.col("_balance")
-    leaving, entering = (rows.to(schema).withColumn("_balance", F.lit(sign)) for rows, sign in ((old, -1), (new, 1)))
-    changes = leaving.union(entering).groupBy(*schema.names).agg(F.sum(balance).alias("_balance"))
-    changes = changes.withColumn("_balance", F.explode(F.array_repeat(balance, F.abs(balance).cast("int"))))
+    schema, balance = tx.schema(name).toNullable(), F.col(SURPLUS)
+    copies = F.explode(F.array_repeat(balance, F.abs(balance).cast("int")))
+    changes = surplus(new.to(schema), old.to(schema)).withColumn(SURPLUS, copies)
     for kind, folders in tx.write_periods(name, changes, F.when(balance > 0, ADDED).otherwise(RETRACTED)).items():
         tx.attach(name, folders, kind)
 
