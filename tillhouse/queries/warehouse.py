@@ -69,6 +69,7 @@ def analyse_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         analyses.run_analysis(store, name)
         results.append(store.read(name).withColumn("analysis", F.lit(name)))
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+    rows = rows.withColumn("product_id", F.col("product_id").cast("long"))
     return rows.select(*dict.fromkeys(["analysis", "event_time", "product_id", "user_id", *rows.columns]))
 
 
