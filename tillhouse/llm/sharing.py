@@ -1,8 +1,9 @@
 """Counting, for every document, how many of its hashed features some other document has too.
 
 Most features of a corpus occur once, and a row for each would dwarf the text. They are shuffled as packed
-arrays instead, one per batch and shard. A feature that repeats within a batch is counted on the spot and
-sent only once, so a hot feature costs its shard one entry per batch.
+arrays instead, one per batch and shard, and so are the counts on their way back to the documents. A feature
+that repeats within a batch is counted on the spot and sent only once, so a hot feature costs its shard one
+entry per batch.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Lists, is_repeated, mix
 from tillhouse.llm.tasks import Batches, batch_slices, map_batches, map_groups
@@ -19,9 +19,8 @@ from tillhouse.operators.joins import shuffle_partitions
 
 _FEATURES_PER_SHARD = 1 << 20
 _BATCH_BYTES = 4 << 20
-_TALLY = "doc_id long, size long, margin long, shared long"
-_TALLY_SCHEMA = pa.schema(dict.fromkeys(["doc_id", "size", "margin", "shared"], pa.int64()))
-_PARCEL = "once binary, owners binary, repeatedly binary"
+_TALLY = ("doc_id", "size", "margin", "shared")
+_PARCEL = "shard long, tallies binary, once binary, owners binary, repeatedly binary"
 
 
 class Features(NamedTuple):
@@ -42,31 +41,45 @@ def _by_shard(hashes: np.ndarray, shards: int, *columns: np.ndarray) -> tuple[np
     return shard[firsts], [Lists(column[order], np.append(firsts, len(order))).to_binary() for column in columns]
 
 
+def _addressed(shards: int, ids: np.ndarray, *numbers: np.ndarray | int) -> pa.Table:
+    """Rows of `_TALLY`, packed for the shards of their documents."""
+    rows = np.column_stack(np.broadcast_arrays(ids, *numbers)).view(f"V{8 * len(_TALLY)}").ravel()
+    shard, (tallies,) = _by_shard(mix(ids), shards, rows)
+    return pa.table({"shard": shard, "tallies": tallies})
+
+
+def _unpacked(parcels: pa.Table, name: str, dtype) -> np.ndarray:
+    return Lists.from_binary(parcels[name].drop_null().combine_chunks(), dtype).values
+
+
 def _parcels(ids: np.ndarray, features: Features, shards: int) -> pa.Table:
     """A tally per document, and per shard the batch's features. The high bits of a hash choose, the low ones travel."""
     repeated = is_repeated(features.hashes)
     shared = np.bincount(features.rows[repeated], minlength=len(ids))
-    tallies = pa.table([ids, features.size, features.margin, shared], _TALLY_SCHEMA)
-    tallies = tallies.append_column("shard", [(mix(ids) % np.uint64(shards)).astype(np.int64)])
+    tallies = _addressed(shards, ids, features.size, features.margin, shared)
 
     hashes = features.hashes[~repeated]
     shard, (once, owners) = _by_shard(hashes, shards, hashes.astype(np.uint32), ids[features.rows[~repeated]])
     singles = pa.table({"shard": shard, "once": once, "owners": owners})
-    hashes = np.unique(features.hashes[repeated], return_counts=True)[0]
+    hashes = np.unique_counts(features.hashes[repeated]).values
     shard, (repeatedly,) = _by_shard(hashes, shards, hashes.astype(np.uint32))
     repeats = pa.table({"shard": shard, "repeatedly": repeatedly})
     return pa.concat_tables([tallies, singles, repeats], promote_options="default")
 
 
-def _tally_shard(parcels: pa.Table) -> pa.Table:
-    def unpacked(name: str, dtype) -> np.ndarray:
-        return Lists.from_binary(parcels[name].drop_null().combine_chunks(), dtype).values
+def _find_shared(parcels: pa.Table, shards: int) -> pa.Table:
+    """Tell the documents' shards which features met another in this one, and pass its own tallies on."""
+    owners = _unpacked(parcels, "owners", np.int64)
+    is_shared = is_repeated(np.concatenate([_unpacked(parcels, name, np.uint32) for name in ("once", "repeatedly")]))
+    ids, shared = np.unique_counts(owners[is_shared[: len(owners)]])
+    found = _addressed(shards, ids, 0, 0, shared)
+    return pa.concat_tables([found, parcels.select(found.column_names).drop_null().cast(found.schema)])
+
 
-    owners = unpacked("owners", np.int64)
-    is_shared = is_repeated(np.concatenate([unpacked("once", np.uint32), unpacked("repeatedly", np.uint32)]))
-    ids, shared = np.unique(owners[is_shared[: len(owners)]], return_counts=True)
-    found = pa.table([ids, np.zeros_like(ids), np.zeros_like(ids), shared], _TALLY_SCHEMA)
-    return pa.concat_tables([parcels.select(_TALLY_SCHEMA.names).drop_null().cast(_TALLY_SCHEMA), found])
+def _add_up(parcels: pa.Table) -> pa.Table:
+    rows = _unpacked(parcels, "tallies", np.int64).reshape(-1, len(_TALLY))
+    ids, which = np.unique_inverse(rows[:, 0])
+    return pa.table([ids, *(np.bincount(which, numbers).astype(np.int64) for numbers in rows.T[1:])], names=_TALLY)
 
 
 def count_shared(
@@ -77,7 +90,7 @@ def count_shared(
     `features_of` finds them in `column`, and `expected` is about how many there are in all. The bound is nearly
     tight: one feature in some thousands is taken for shared because another has the same shortened hash.
     """
-    shards = max(4 * shuffle_partitions(rows), expected // _FEATURES_PER_SHARD)
+    shards = max(shuffle_partitions(rows), expected // _FEATURES_PER_SHARD)
 
     def send(batches: Batches) -> Batches:
         for batch in batch_slices(batches, column, _BATCH_BYTES):
@@ -85,6 +98,6 @@ def count_shared(
 
     # What a batch sends depends on its rows, so a retried task must form the same batches.
     in_order = rows.select("doc_id", column).sortWithinPartitions("doc_id")
-    parcels = map_batches(in_order, send, f"{_TALLY}, shard long, {_PARCEL}")
-    tallies = map_groups(parcels, ["shard"], _tally_shard, _TALLY)
-    return tallies.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _TALLY_SCHEMA.names[1:]))
+    parcels = map_batches(in_order, send, _PARCEL)
+    tallies = map_groups(parcels, ["shard"], lambda own: _find_shared(own, shards), "shard long, tallies binary")
+    return map_groups(tallies, ["shard"], _add_up, ", ".join(f"{name} long" for name in _TALLY))
