@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: remove toxic texts and copies, mix the sources, pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the
-last return rows of their input with all its columns, whatever those are called. No rows give no rows.
+last return rows of their input with all its columns, whatever those are called. Texts of any length are
+processed whole, and no rows give no rows. The three middle stages refer to documents by id: they leave out
+rows without one, count rows that share one as a single document, and break ties by the least id.
 
 Run it with `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """
@@ -27,22 +29,25 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ in white space at most. Null ids go, and a repeated id counts once."""
+    """Keep the longest of the texts that differ in white space at most. Null, empty and blank texts are all equal."""
     return exact_dedup.drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and all texts without words. Ids are treated as before."""
+    """Keep the least id of each group of near copies, and all texts without words."""
     return jaccard.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, in training order. Texts without words go, and ids are treated as before."""
+    """Take each document up to twice, in training order. Texts without words go; a null source is one more source."""
     return curriculum(docs).in_training_order(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats too. The files of a sorted table are named in order, so they carry the curriculum."""
+    """Pack every row, repeats and null ids too; a null or empty text is just its end token.
+
+    The files of a sorted table are named in order, so their names carry the curriculum into the sequence ids.
+    """
     carry = {"ids": F.col("ids"), "ids_crc32": F.crc32("ids")}
     return packing.pack(docs, phase=F.input_file_name(), carry=carry, shard_pieces=_SHARD_PIECES)
 
