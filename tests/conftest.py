@@ -13,6 +13,7 @@ from tillhouse.sources.store import TableStore
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Daylight saving here skips 00:00 to 01:00 on 2022-10-02, which no wall-clock time may notice.
