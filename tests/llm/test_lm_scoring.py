@@ -30,7 +30,7 @@ def as_lists(texts) -> Lists:
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits) / np.exp(logits).sum()
+    return np.exp2(logits) / np.exp2(logits).sum()
 
 
 def token_by_token(model: LanguageModel, ids: np.ndarray, overlap: int) -> float:
@@ -39,8 +39,8 @@ def token_by_token(model: LanguageModel, ids: np.ndarray, overlap: int) -> float
         first = max(0, place - overlap) // (TINY.window - overlap) * (TINY.window - overlap)
         seen = weights.embedding[inputs[first : place + 1]]
         attention = softmax(seen @ (seen[-1] @ weights.query) + weights.distance_bias[: len(seen)][::-1])
-        hidden = np.tanh(seen[-1] @ weights.from_token + attention @ seen @ weights.from_context)
-        total += log10(softmax(hidden @ weights.output + weights.output_bias)[model.classes[token]])
+        hidden = np.tanh(weights.hidden @ np.concatenate([seen[-1], attention @ seen]))
+        total += log10(softmax(weights.output @ [*hidden, 1])[model.classes[token]])
     return total + model.log10_shares[ids].sum()
 
 
@@ -62,7 +62,7 @@ def test_the_gradient_matches_finite_differences(model):
 
     def loss(weights: np.ndarray) -> float:
         scores = ForwardPass(TINY, TINY.named(weights), inputs, targets).log10_probabilities()
-        return -scores.sum() * np.log(10) / (targets != UNSCORED).sum()
+        return -scores.sum() * np.log2(10) / (targets != UNSCORED).sum()
 
     steps = 1e-6 * np.eye(len(model.weights))
     expected = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in steps]

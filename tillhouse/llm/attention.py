@@ -2,11 +2,12 @@
 
 One attention head with a learned bias per distance feeds one hidden layer, which predicts the class of
 the next token. With a single head, the key and value projections fold into the matrices beside them.
+Logits are in bits, as powers of two are the cheapest to compute.
 """
 
 from dataclasses import dataclass
 from functools import cached_property
-from math import prod
+from math import log, prod
 from types import SimpleNamespace
 
 import numpy as np
@@ -23,7 +24,7 @@ _TINY = 1e-30
 class Architecture:
     """`embedded` tokens have an embedding of their own: the most frequent. All others share one.
 
-    The defaults are small enough to learn from and score a whole corpus at about two microseconds a token.
+    The defaults are small enough to learn from and score a whole corpus in under two microseconds a token.
     """
 
     window: int = 16
@@ -43,10 +44,8 @@ class Architecture:
             "embedding": (self.start_row + 1, self.width),
             "query": (self.width, self.width),
             "distance_bias": (self.window,),
-            "from_token": (self.width, self.hidden),
-            "from_context": (self.width, self.hidden),
-            "output": (self.hidden, self.classes),
-            "output_bias": (self.classes,),
+            "hidden": (self.hidden, 2 * self.width),
+            "output": (self.classes, self.hidden + 1),
         }
 
     @cached_property
@@ -64,9 +63,9 @@ class Architecture:
         size = sum(map(prod, self.shapes.values()))
         weights = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
         named = self.named(weights)
-        named.distance_bias[:] = -np.log1p(np.arange(self.window))
+        named.distance_bias[:] = -np.log2(1 + np.arange(self.window))
         named.output[:] = 0
-        named.output_bias[:] = np.log(class_shares + _TINY)
+        named.output[:, -1] = np.log2(class_shares + _TINY)
         return weights
 
 
@@ -83,13 +82,12 @@ def cut_windows(texts: Lists, window: int, overlap: int) -> tuple[np.ndarray, np
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.minimum(logits, _LOGIT_LIMIT) if logits.max() > _LOGIT_LIMIT else logits, out=logits)
+    return np.exp2(np.minimum(logits, _LOGIT_LIMIT) if logits.max() > _LOGIT_LIMIT else logits, out=logits)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """Several times faster than `sum` along a short axis."""
-    width = matrix.shape[-1]
-    return (matrix.reshape(-1, width) @ np.ones(width, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
+    return matrix.reshape(-1, matrix.shape[-1]) @ np.ones(matrix.shape[-1], matrix.dtype)
 
 
 class ForwardPass:
@@ -100,22 +98,32 @@ class ForwardPass:
     """
 
     def __init__(self, architecture: Architecture, weights: SimpleNamespace, inputs: np.ndarray, targets: np.ndarray):
-        self.architecture, self.weights, self.inputs, self.targets = architecture, weights, inputs, targets
-        self.tokens = weights.embedding.take(inputs, axis=0)
-        self.keys = np.ascontiguousarray(self.tokens.mT)
-        flat = self.tokens.reshape(inputs.size, -1)
+        self.architecture, self.weights = architecture, weights
+        self.inputs, self.targets = inputs.astype(np.intp), targets.astype(np.intp)
+        self.tokens = weights.embedding.take(self.inputs, axis=0)
+        width, distances, flat = architecture.width, architecture.distances, self.tokens.reshape(inputs.size, -1)
+        # Each position's token above its context.
+        self.state = np.empty((2 * width, inputs.size), flat.dtype)
+        self.state[:width] = flat.T
+        self.keys = self._by_window(self.state[:width])
         self.queries = (flat @ weights.query).reshape(self.tokens.shape)
-        distances = architecture.distances
         self.attention = _exponentiate(self.queries @ self.keys)
         self.attention *= _exponentiate(weights.distance_bias[distances]) * (distances >= 0)
-        self.attention *= 1 / (_row_sums(self.attention) + _TINY)
-        self.context = (self.attention @ self.tokens).reshape(flat.shape)
-        self.hidden = np.tanh(weights.from_token.T @ flat.T + weights.from_context.T @ self.context.T)
-        logits = weights.output.T @ self.hidden
-        logits += weights.output_bias[:, None]
-        self.odds = _exponentiate(logits)
+        # Dividing the context by the sum of its attention is cheaper than dividing the attention itself.
+        self.scale = 1 / (_row_sums(self.attention) + _TINY)
+        self.state[width:] = (self.attention @ self.tokens).reshape(flat.shape).T
+        self.state[width:] *= self.scale
+
+        # The extra unit is always 1, which makes the output's last column its bias.
+        self.hidden = np.empty((architecture.hidden + 1, inputs.size), flat.dtype)
+        np.tanh(np.matmul(weights.hidden, self.state, out=self.hidden[:-1]), out=self.hidden[:-1])
+        self.hidden[-1] = 1
+        self.odds = _exponentiate(weights.output @ self.hidden)
         self.totals = self.odds.sum(axis=0)
-        self.chosen = np.maximum(targets.ravel(), 0) * inputs.size + np.arange(inputs.size)
+        self.chosen = np.maximum(self.targets.ravel(), 0) * inputs.size + np.arange(inputs.size)
+
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        return columns.reshape(-1, *self.inputs.shape).swapaxes(0, 1)
 
     def log10_probabilities(self) -> np.ndarray:
         """Of each target; 0 where it is `UNSCORED`."""
@@ -123,35 +131,34 @@ class ForwardPass:
         return scores * (self.targets != UNSCORED)
 
     def gradient(self) -> np.ndarray:
-        """Of the mean cross-entropy of the scored targets, as a flat vector like the weights."""
+        """Of the scored targets' mean cross-entropy in bits, as a flat vector like the weights. Uses up the pass."""
         weights, width, distances = self.weights, self.architecture.width, self.architecture.distances
         scored = self.targets.ravel() != UNSCORED
-        share = (scored / scored.sum()).astype(self.odds.dtype)
-        d_logits = self.odds * (share / self.totals)
+        share = scored.astype(self.odds.dtype) / int(np.count_nonzero(scored))
+        d_logits = np.multiply(self.odds, share / self.totals, out=self.odds)
         d_logits.ravel()[self.chosen] -= share
-        d_hidden = weights.output @ d_logits
-        d_hidden *= 1 - self.hidden * self.hidden
-        d_context = d_hidden.T @ weights.from_context.T
-        expected = _row_sums(d_context * self.context).reshape(*self.inputs.shape, 1)
-        d_context = d_context.reshape(self.tokens.shape)
+        parts = {"output": d_logits @ self.hidden.T}
+        d_hidden = weights.output[:, :-1].T @ d_logits
+        d_hidden *= np.subtract(1, np.square(self.hidden, out=self.hidden), out=self.hidden)[:-1]
+        parts["hidden"] = d_hidden @ self.state.T
+
+        d_state = weights.hidden.T @ d_hidden
+        d_state[width:] *= self.scale
+        d_context = self._by_window(d_state[width:]).mT
         d_scores = d_context @ self.keys
-        d_scores -= expected
+        d_scores -= (d_state[width:] * self.state[width:]).sum(axis=0).reshape(*self.inputs.shape, 1)
         d_scores *= self.attention
+        d_scores *= log(2)
         d_queries = (d_scores @ self.tokens).reshape(-1, width)
         d_tokens = (self.attention.mT @ d_context + d_scores.mT @ self.queries).reshape(-1, width)
-        d_tokens += d_queries @ weights.query.T + d_hidden.T @ weights.from_token.T
-
-        flat, rows, past = self.tokens.reshape(-1, width), self.inputs.ravel(), distances >= 0
-        parts = {
-            "embedding": np.column_stack([np.bincount(rows, axis, len(weights.embedding)) for axis in d_tokens.T]),
-            "query": flat.T @ d_queries,
-            "distance_bias": np.bincount(distances[past], d_scores.sum(axis=0)[past]),
-            "from_token": (d_hidden @ flat).T,
-            "from_context": (d_hidden @ self.context).T,
-            "output": self.hidden @ d_logits.T,
-            "output_bias": _row_sums(d_logits),
-        }
-        return np.concatenate([parts[name].ravel() for name in self.architecture.shapes], dtype=flat.dtype)
+        d_tokens += d_queries @ weights.query.T
+        d_tokens = d_state[:width] + d_tokens.T
+
+        rows, past = self.inputs.ravel(), distances >= 0
+        parts["embedding"] = np.array([np.bincount(rows, axis, len(weights.embedding)) for axis in d_tokens]).T
+        parts["query"] = self.state[:width] @ d_queries
+        parts["distance_bias"] = np.bincount(distances[past], d_scores.sum(axis=0)[past])
+        return np.concatenate([parts[name].ravel() for name in self.architecture.shapes], dtype=d_tokens.dtype)
 
 
 class RmsProp:

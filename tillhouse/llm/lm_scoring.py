@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ from tillhouse.llm.tasks import Batches, batch_slices, map_batches, spread, sum_
 from tillhouse.sources.scratch import materialize
 
 _SMOOTHING = 0.1
-_WINDOWS_PER_BATCH = 250
+# Smaller batches give training more steps at the same cost; scoring is faster with larger ones.
+_TRAINING_WINDOWS, _SCORING_WINDOWS = 110, 250
 
 
 @dataclass(frozen=True)
@@ -81,23 +83,30 @@ class LanguageModel:
         classes = np.searchsorted(firsts, ranks, "right") - 1
         sizes = np.bincount(classes, smoothed, architecture.classes)
         weights = architecture.initial_weights(sizes / sizes.sum(), seed)
-        rows = np.minimum(ranks, architecture.embedded)
-        return cls(architecture, weights, rows, classes, np.log10(smoothed / sizes[classes]))
-
-    def passes(self, texts: Lists, overlap: int, shuffle: bool = False) -> Iterator[tuple[np.ndarray, ForwardPass]]:
+        rows = np.minimum(ranks, architecture.embedded).astype(np.int32)
+        return cls(architecture, weights, rows, classes.astype(np.int16), np.log10(smoothed / sizes[classes]))
+
+    def _windows(self, texts: Lists, overlap: int, shuffle: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's text, inputs and targets."""
+        window = self.architecture.window
+        cuts = np.array(cut_windows(texts, window, overlap))
+        owners, firsts, already_scored = np.random.default_rng(0).permutation(cuts, axis=1) if shuffle else cuts
+        inputs = np.pad(self.rows[texts.values], (1, window))
+        inputs[texts.bounds] = self.architecture.start_row
+        targets = sliding_window_view(np.pad(self.classes[texts.values], (0, window)), window)[firsts]
+        targets[already_scored > 0, :overlap] = UNSCORED
+        remaining = texts.bounds[owners + 1] - firsts
+        last = np.flatnonzero(remaining < window)
+        targets[last] = np.where(np.arange(window) < remaining[last, None], targets[last], UNSCORED)
+        return owners, sliding_window_view(inputs, window)[firsts], targets
+
+    def passes(self, texts: Lists, overlap: int, training: bool = False) -> Iterator[tuple[np.ndarray, ForwardPass]]:
         """The network applied to all windows, a batch at a time, each with the texts that its windows are of."""
-        owners, firsts, already_scored = cut_windows(texts, self.architecture.window, overlap)
-        order = np.random.default_rng(0).permutation(len(owners)) if shuffle else np.arange(len(owners))
-        weights, steps = self.architecture.named(self.weights), np.arange(-1, self.architecture.window)
-        for start in range(0, len(order), _WINDOWS_PER_BATCH):
-            chosen = order[start : start + _WINDOWS_PER_BATCH]
-            owner, places = owners[chosen], firsts[chosen, None] + steps
-            ids = texts.values.take(places, mode="clip").astype(np.intp)
-            inputs = self.rows[ids[:, :-1]]
-            inputs[firsts[chosen] == texts.bounds[owner], 0] = self.architecture.start_row
-            scored = (steps[1:] >= already_scored[chosen, None]) & (places[:, 1:] < texts.bounds[owner + 1, None])
-            targets = np.where(scored, self.classes[ids[:, 1:]], UNSCORED)
-            yield owner, ForwardPass(self.architecture, weights, inputs, targets)
+        owners, inputs, targets = self._windows(texts, overlap, shuffle=training)
+        weights, size = self.architecture.named(self.weights), _TRAINING_WINDOWS if training else _SCORING_WINDOWS
+        for start in range(0, len(owners), size):
+            batch = slice(start, start + size)
+            yield owners[batch], ForwardPass(self.architecture, weights, inputs[batch], targets[batch])
 
     def log10_probabilities(self, texts: Lists, overlap: int) -> np.ndarray:
         scores = np.array([self.log10_shares[texts.at(index)].sum() for index in range(len(texts.sizes))])
@@ -116,7 +125,7 @@ def _train_round(model: LanguageModel, corpus: Subwords, rate: float) -> Languag
         for batch in batches:
             texts = _unpack(batch, end_id)
             seen += len(texts.values)
-            for _, forward in copy.passes(texts, overlap=0, shuffle=True):
+            for _, forward in copy.passes(texts, overlap=0, training=True):
                 optimizer.step(forward.gradient())
         return np.append(copy.weights.astype(np.float64), 1) * seen
 
