@@ -1,6 +1,7 @@
 """The vectorised text helpers against plain Python."""
 
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, with_odd_ids, words_of
 from tests.support import rows_of
 from tillhouse.llm.corpus import identified, sample
-from tillhouse.llm.subwords import Encoder
+from tillhouse.llm.subwords import DEFAULT_VOCABULARY, Encoder
 from tillhouse.llm.tasks import text_slices
 from tillhouse.llm.words import Words
 
@@ -48,6 +49,15 @@ def test_the_encoder_gives_the_tokenizers_ids_however_small_its_cache(name, cach
         assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_folding_capitals_and_final_stops_changes_no_id():
+    definition = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_text(encoding="utf-8")
+    chance, parts = random.Random(0), [*"JAs'.,!1  \nİΣ\u030c\u00a0\u2003\x1c", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_str(definition)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert Encoder(definition).encode(pa.array(texts)).to_arrow().to_pylist() == expected
+
+
 def test_one_row_per_id_is_chosen_whatever_the_order(spark):
     docs = with_odd_ids(spark)
     chosen = rows_of(identified(docs))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Lists
 from tillhouse.llm.attention import UNSCORED, Architecture, ForwardPass, RmsProp, cut_windows
 from tillhouse.llm.corpus import text_or_empty, uniform
-from tillhouse.llm.subwords import broadcast_tokenizer, encoder_for
+from tillhouse.llm.subwords import broadcast_encoder
 from tillhouse.llm.tasks import Batches, batch_slices, map_batches, spread, sum_over_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -44,13 +44,12 @@ def _unpack(batch: pa.RecordBatch, end_id: int) -> Lists:
 
 def to_subwords(docs: DataFrame, tokenizer_path: str | None = None) -> Subwords:
     """Encode every row's whole `text` once, for training and scoring. A null text is empty."""
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
-    end_id = encoder_for(tokenizer.value).vocabulary_size
+    encoder = broadcast_encoder(docs.sparkSession, tokenizer_path)
+    end_id = encoder.value.vocabulary_size
 
     def encode(batches: Batches) -> Batches:
-        encoder = encoder_for(tokenizer.value)
         for batch in batch_slices(batches):
-            ids, bounds = encoder.encode(batch["text"]).ending_with(end_id)
+            ids, bounds = encoder.value.encode(batch["text"]).ending_with(end_id)
             packed = Lists(ids.astype(np.min_scalar_type(end_id)), bounds).to_binary()
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
 

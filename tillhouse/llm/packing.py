@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Lists, ranges
 from tillhouse.llm.bins import place
 from tillhouse.llm.corpus import text_or_empty, uniform
-from tillhouse.llm.subwords import broadcast_tokenizer, encoder_for
+from tillhouse.llm.subwords import broadcast_encoder
 from tillhouse.llm.tasks import Batches, batch_slices, map_batches, map_groups, spread
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
@@ -31,12 +31,11 @@ def _with_phase_ranges(texts: DataFrame, capacity: int) -> tuple[DataFrame, floa
 
 
 def _cut_into_pieces(texts: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None) -> DataFrame:
-    tokenizer = broadcast_tokenizer(texts.sparkSession, tokenizer_path)
+    encoder = broadcast_encoder(texts.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
-        encoder = encoder_for(tokenizer.value)
         for batch in batch_slices(batches):
-            ids = encoder.encode(batch["text"]).ending_with(end_id)
+            ids = encoder.value.encode(batch["text"]).ending_with(end_id)
             counts = -(-ids.sizes // capacity)
             rows, numbers = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
             pieces = Lists(ids.values.astype("<u4"), np.append(ids.bounds[rows] + numbers * capacity, len(ids.values)))

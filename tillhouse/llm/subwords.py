@@ -1,26 +1,22 @@
 """Subword ids by a `tokenizers` vocabulary, with each distinct word encoded once per worker."""
 
 import os
-from functools import lru_cache
+import string
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Lists
-from tillhouse.llm.words import Words
+from tillhouse.llm.words import Words, byte_class
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-_WORDS_PER_CALL = 256
-
-
-def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send the tokenizer file `path` to the executors; by default `DEFAULT_VOCABULARY` in `$TOKENIZER_DIR`."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+_WORDS_PER_CALL = 64
+_ASCII_LETTERS = byte_class(string.ascii_letters.encode())
 
 
 class _WordCache:
@@ -55,32 +51,52 @@ class _WordCache:
         return hashes.view(np.int64) & (len(self.hashes) - 1)
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """The words with an initial capital in lower case and a final stop or comma apart, which nearly halves their kinds.
+
+    Both need an ASCII letter as their neighbour, so that no Unicode normalisation can tell the difference.
+    """
+    words = Words.of(texts)
+    data, is_letter, lasts = np.frombuffer(words.buffer, np.uint8).copy(), words.flags(_ASCII_LETTERS), words.ends - 1
+    data[words.starts[is_letter[words.starts] & is_letter[words.starts + 1]]] |= ord("a") - ord("A")
+    stopped = np.flatnonzero(((data[lasts] == ord(".")) | (data[lasts] == ord(","))) & is_letter[lasts - 1])
+    starts, ends = np.insert(words.starts, stopped + 1, lasts[stopped]), np.insert(words.ends, stopped, lasts[stopped])
+    return Words(data.tobytes(), words.text_bounds, starts, ends)
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`; a null text is empty.
 
-    A vocabulary that drops white space encodes a text as it encodes its words one by one. Most words
-    have been met before, so their ids come from a cache. Any other vocabulary is given whole texts.
+    A vocabulary that drops white space and case encodes a text as it encodes its words one by one. Most
+    words have been met before, so their ids come from a cache. Any other vocabulary is given whole texts.
     """
 
     def __init__(self, definition: str, cache_bits: int = 22):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._arguments, self._tokenizer = (definition, cache_bits), Tokenizer.from_str(definition)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._cache = None
-        probe = "One  small\ttest,\r\n2 lines "
-        if np.array_equal(self._encode_each([probe]).values, self._encode_each(probe.split()).values):
-            self._cache = _WordCache(1 << cache_bits, 2 << cache_bits)
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._cache = _WordCache(1 << cache_bits, 2 << cache_bits)
+        probe = pa.array(["One  small\ttest,\r\nIn 2 lines. "])
+        self._splits = np.array_equal(self._encode_by_words(probe).values, self._encode_whole(probe).values)
+
+    def __reduce__(self):
+        """Travel without the cache."""
+        return Encoder, self._arguments
 
     def encode(self, texts: pa.Array) -> Lists:
-        if self._cache is None:
-            contents = texts.cast(pa.binary()).to_pylist()
-            return self._encode_each([(content or b"").decode(errors="replace") for content in contents])
-        words = Words.of(texts)
+        return self._encode_by_words(texts) if self._splits else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> Lists:
+        contents = ((content or b"").decode(errors="replace") for content in texts.cast(pa.binary()).to_pylist())
+        ids = [self._tokenizer.encode(content, add_special_tokens=False).ids for content in contents]
+        return Lists.from_arrow(pa.array(ids, pa.list_(pa.uint32())))
+
+    def _encode_by_words(self, texts: pa.Array) -> Lists:
+        words = _plain_words(texts)
         entries = self._cache.find(words.hashes.values)
         missing = np.flatnonzero(entries < 0)
         new, firsts, which = np.unique(words.hashes.values[missing], return_index=True, return_inverse=True)
         spans = zip(words.starts[missing[firsts]].tolist(), words.ends[missing[firsts]].tolist())
-        fresh = self._encode_words([words.buffer[start:end] for start, end in spans])
+        fresh = self._encode_new([words.buffer[start:end].decode(errors="replace") for start, end in spans])
         known = self._cache.ids.take(entries[entries >= 0])
         self._cache.add(new, fresh)
 
@@ -89,21 +105,21 @@ class Encoder:
         ids = Lists.concatenate([fresh, known]).take(place)
         return Lists(ids.values, ids.bounds[words.bounds])
 
-    def _encode_each(self, texts: list[str]) -> Lists:
-        ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return Lists.from_arrow(pa.array(ids, pa.list_(pa.uint32())))
+    def _encode_new(self, words: list[str]) -> Lists:
+        """Many words per call; the tokens' offsets tell which word each is of."""
+        ids, bounds = [], [[0]]
+        for group in batched(words, _WORDS_PER_CALL):
+            encoded = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
+            word_ends = np.cumsum([len(word) + 1 for word in group])
+            bounds.append(len(ids) + np.searchsorted([start for start, _ in encoded.offsets], word_ends))
+            ids += encoded.ids
+        return Lists(np.array(ids, np.uint32), np.concatenate(bounds))
 
-    def _encode_words(self, words: list[bytes]) -> Lists:
-        """Many words per call, each followed by the line feed that was added to the vocabulary to end it."""
-        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        ids = self._encode_each([b"\n".join([*group, b""]).decode(errors="replace") for group in groups]).values
-        is_end = ids == self._tokenizer.token_to_id("\n")
-        return Lists(ids, np.concatenate([[0], np.flatnonzero(is_end) + 1])).where(~is_end)
 
+def broadcast_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """The `Encoder` of the tokenizer file `path`; by default `DEFAULT_VOCABULARY` in `$TOKENIZER_DIR`.
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """This process's encoder, which keeps its cache from task to task."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    A worker keeps it, with its cache, from task to task, and lets go of it when it turns to other work.
+    """
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    return spark.sparkContext.broadcast(Encoder(file.read_text(encoding="utf-8")))
