@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from tests.llm.support import LONG_TEXT, documents, prose, with_odd_ids
@@ -22,6 +24,31 @@ def test_each_language_fills_a_dictionary_of_the_same_size_the_most_common_first
     ]
 
 
+def test_a_dictionary_holds_the_words_of_most_texts_whatever_the_partitioning(spark):
+    texts = [prose(seed, 60) for seed in range(300)] + ["spam " * 5000]
+    docs = documents(spark, [{"lang": "north", "text": text} for text in texts])
+    learned = learn_dictionaries(docs, dictionary_bytes=3000)
+    counts = Counter(word.encode() for text in texts for word in set(text.split()))
+    whole_words = learned.contents["north"].split()[1:]
+    assert [counts[word] for word in whole_words] == sorted(counts.values())[-len(whole_words) :]
+    assert learned == learn_dictionaries(docs.repartition(7), dictionary_bytes=3000)
+
+
+def test_a_passage_that_one_language_happens_to_quote_does_not_decide(spark):
+    passage = prose("notice", 150, "bcdfgh")
+    rows = [{"lang": lang, "text": prose(n % 100, 30, LETTERS[lang])} for lang in LETTERS for n in range(200)]
+    learned = learn_dictionaries(documents(spark, [*rows, {"lang": "south", "text": passage}]), dictionary_bytes=8000)
+    assert identify(documents(spark, [f"{prose(0, 30)} {passage}"]), learned).first().closest == "north"
+
+
+def test_scripts_without_spaces_are_learned_from_one_long_text_each(spark):
+    scripts = {"round": "あいうえおかきく", "square": "アイウエオカキク"}
+    rows = [{"lang": lang, "text": prose(0, 20_000, letters).replace(" ", "")} for lang, letters in scripts.items()]
+    unseen = documents(spark, [prose(1, 10, letters).replace(" ", "") for letters in scripts.values()])
+    found = identify(unseen, learn_dictionaries(documents(spark, rows)))
+    assert_same_rows(found.select("doc_id", "language"), enumerate(scripts))
+
+
 def test_unseen_texts_are_recognised_also_when_shouted(spark, dictionaries):
     languages = list(LETTERS) * 10
     texts = [prose(f"new {n}", 80, LETTERS[lang]) for n, lang in enumerate(languages)]

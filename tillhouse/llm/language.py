@@ -1,8 +1,15 @@
-"""Language identification by compression: a text is in the language whose sample helps most to compress it."""
+"""Language identification by compression: a text is in the language whose dictionary helps most to compress it.
 
+A dictionary is the raw bytes of the words that most texts of its language have. Running text would serve
+worse: a passage that many documents share matches as a whole, and outweighs the words around it.
+"""
+
+import re
 import string
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import identified, text_or_empty, uniform, with_ids
-from tillhouse.llm.tasks import spread, text_function
+from tillhouse.llm.corpus import text_or_empty, uniform
+from tillhouse.llm.tasks import Batches, batch_slices, map_batches, spread, text_function
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -21,8 +28,12 @@ UNDETERMINED = "und"
 _LEVEL = -1
 _MATCHING = {"hash_log": 17, "min_match": 4}
 # A long text soon serves as its own dictionary, so it is compressed in blocks that each start afresh.
-_BLOCK_BYTES = 4096
-_MAX_MODEL_BYTES = 256 << 20
+_BLOCK_WORDS = 1024
+# Longer runs of letters, as in scripts without spaces, count as several words.
+_WORD_BYTES = 48
+_WORD = re.compile(rb"\S{1,%d}" % _WORD_BYTES)
+_WORDS_PER_FLUSH = 1 << 19
+_MAX_MODEL_BYTES = 32 << 20
 _NOT_LANGUAGE = (string.punctuation + string.digits).encode()
 
 
@@ -30,9 +41,9 @@ def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
-def _plain(text: bytes) -> bytes:
+def _words(text: bytes) -> list[bytes]:
     """Without case, punctuation, digits and layout, which would only hide the matches with a dictionary."""
-    return b" ".join(text.decode(errors="replace").lower().encode().translate(None, _NOT_LANGUAGE).split())
+    return _WORD.findall(text.decode(errors="replace").lower().encode().translate(None, _NOT_LANGUAGE))
 
 
 @dataclass(frozen=True)
@@ -52,40 +63,67 @@ class Dictionaries:
         return compressors
 
     def compressed_sizes(self, text: bytes) -> list[int]:
-        blocks = [text[start : start + _BLOCK_BYTES] for start in range(0, max(1, len(text)), _BLOCK_BYTES)]
+        """By language. A block has each of its words once, as a repeat is equally cheap in every language."""
+        blocks = [b" ".join(dict.fromkeys(words)) for words in batched(_words(text), _BLOCK_WORDS)] or [b""]
         return [sum(len(compressor.compress(block)) for block in blocks) for compressor in self._compressors]
 
     def closest(self, texts: pa.Array) -> pa.StructArray:
         """Each text's best `language`, and the `margin` by which it is smaller than with the second best."""
-        sizes = np.array([self.compressed_sizes(_plain(text or b"")) for text in texts.cast(pa.binary()).to_pylist()])
+        sizes = np.array([self.compressed_sizes(text or b"") for text in texts.cast(pa.binary()).to_pylist()])
         ranked = np.sort(sizes, axis=1)
         margins = 1 - ranked[:, 0] / ranked[:, 1] if len(self.contents) > 1 else np.ones(len(texts))
         languages = pa.array(list(self.contents)).take(sizes.argmin(axis=1))
         return pa.StructArray.from_arrays([languages, pa.array(margins)], ["language", "margin"])
 
 
-def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 256 << 10) -> Dictionaries:
-    """Fill `dictionary_bytes` per `lang` with a sample of its documents, chosen by a hash of their ids.
+def _drained(counts: dict[str, Counter]) -> Batches:
+    while counts:
+        language, words = counts.popitem()
+        yield pa.record_batch({"lang": [language] * len(words), "word": list(words), "texts": list(words.values())})
+
+
+def _count_words(labelled: DataFrame) -> DataFrame:
+    """How many `texts` of each `lang` have each `word`. Tasks add up their own before the shuffle."""
+
+    def partial_counts(batches: Batches) -> Batches:
+        counts = defaultdict(Counter)
+        for batch in batch_slices(batches):
+            for language, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+                counts[language].update(set(_words(text)))
+            if sum(map(len, counts.values())) >= _WORDS_PER_FLUSH:
+                yield from _drained(counts)
+        yield from _drained(counts)
+
+    partial = map_batches(spread(labelled), partial_counts, "lang string, word binary, texts long")
+    return partial.groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
+
+
+def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 64 << 10) -> Dictionaries:
+    """Count the words of all texts, and fill `dictionary_bytes` per `lang` with those that most of its texts have.
 
-    Rows without a language or without a letter teach nothing. Ids follow `corpus.identified`.
+    Equally widespread words are taken in the order of their hashes. Rows without a language or without
+    a letter teach nothing; every other row counts, whatever its id, and no rows give no dictionaries.
     """
-    labelled = identified(docs.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text")))
-    labelled = labelled.where(F.isnotnull("lang") & _has_letter())
+    if dictionary_bytes < 1:
+        raise ValueError("a dictionary must hold at least one byte")
+    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     with scratch_folder(docs.sparkSession) as scratch:
-        size = F.least(F.octet_length("text") + 1, F.lit(dictionary_bytes))
-        sizes = materialize(labelled.select("doc_id", "lang", size.alias("size")), scratch)
-        totals = materialize(sizes.groupBy("lang").agg(F.sum("size").alias("total")), scratch)
+        counts = materialize(_count_words(labelled.where(F.isnotnull("lang") & _has_letter())), scratch)
+        levels = counts.groupBy("lang", "texts").agg(F.sum(F.length("word") + 1).alias("size"))
+        before = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("texts"))) - F.col("size")
+        levels = materialize(levels.withColumn("room", dictionary_bytes - before), scratch)
+        totals = levels.groupBy("lang").agg(F.sum(F.col("size") * F.col("texts")).alias("total"))
         if totals.count() * dictionary_bytes > _MAX_MODEL_BYTES:
             raise ValueError("too many languages for dictionaries of this size")
-        # Thinning first keeps a common language from filling the task that orders it.
-        likely = lookup(sizes, totals, ["lang"]).where(uniform("doc_id") * F.col("total") < 32 * dictionary_bytes)
-        before = F.sum("size").over(Window.partitionBy("lang").orderBy(uniform("doc_id"), "doc_id")) - F.col("size")
-        chosen = materialize(likely.withColumn("before", before).where(F.col("before") < dictionary_bytes), scratch)
-        texts = with_ids(labelled, chosen).select("lang", uniform("doc_id"), F.col("text").cast("binary")).collect()
-        samples = {language: [] for language, _ in totals.orderBy(F.desc("total"), "lang").collect()}
-    for language, _, text in sorted(texts):
-        samples[language].append(_plain(text))
-    return Dictionaries({language: b" ".join(parts)[:dictionary_bytes] for language, parts in samples.items()})
+        # Any number of words may tie for the last places, so they are thinned to about twice the room left.
+        likely = lookup(counts, levels.where(F.col("room") > 0), ["lang", "texts"], "inner")
+        likely = likely.where(uniform("word") * F.col("size") < 2 * F.col("room") + 100 * _WORD_BYTES)
+        ranked = sorted(likely.select("texts", -uniform("word"), "lang", "word").collect())
+        chosen = {language: [] for language, _ in totals.orderBy(F.desc("total"), "lang").collect()}
+    # The compressor finds the end of a dictionary best, so the most widespread words go there.
+    for *_, language, word in ranked:
+        chosen[language].append(word)
+    return Dictionaries({language: b" ".join(words)[-dictionary_bytes:] for language, words in chosen.items()})
 
 
 def identify(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = 0.03) -> DataFrame:
