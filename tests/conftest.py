@@ -1,5 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Daylight saving here skips 00:00 to 01:00 on 2022-10-02, which no wall-clock time may notice.
         "spark.sql.session.timeZone": "America/Asuncion",
@@ -62,6 +65,22 @@ def salted_keys(no_broadcasts, monkeypatch) -> set[tuple[str, ...]]:
     return found
 
 
+@pytest.fixture
+def lost_shuffles(spark):
+    """Forget all shuffle output every two seconds, as Spark does for a lost executor."""
+    outputs, finished = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), Event()
+
+    def keep_losing() -> None:
+        while not finished.wait(2):
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(keep_losing)
+        yield
+        finished.set()
+    losing.result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
