@@ -30,14 +30,18 @@ QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def result_of(spark, medium_shop):
+def run_all(spark, data_dir: str):
     """All queries run side by side; one at a time, these small jobs leave most cores idle."""
     with ThreadPoolExecutor(3) as pool:
-        futures = {query: pool.submit(lambda run: run(spark, medium_shop).toArrow(), query) for query in QUERIES}
+        futures = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in QUERIES}
     return lambda query: futures[query].result()
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, medium_shop):
+    return run_all(spark, medium_shop)
+
+
 @pytest.fixture(scope="module")
 def with_truth(result_of, medium_shop):
     """A query's rows next to their documents and labels."""
@@ -104,7 +108,7 @@ def test_every_license_line_is_labelled_and_nothing_else(with_truth):
 
 def test_language_of_held_out_documents(with_truth):
     found = with_truth(queries.language_predictions)
-    assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.95
+    assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.99
 
 
 def test_the_pipeline_packs_one_clean_document_of_each_group_at_most_twice(result_of, with_truth):
@@ -117,6 +121,14 @@ def test_the_pipeline_packs_one_clean_document_of_each_group_at_most_twice(resul
     assert pieces.groupby("sequence_id").length.sum().max() <= 2048
 
 
+def test_lost_shuffle_output_changes_no_result(spark, medium_shop, result_of, lost_shuffles):
+    disturbed = run_all(spark, medium_shop)
+    for query in QUERIES:
+        # The pipeline packs by the files of a range sort, whose bounds Spark samples anew in every run.
+        varying = ["sequence_id", "offset"] if query is corpus_pipeline.run else []
+        assert_same_rows(disturbed(query).drop_columns(varying), result_of(query).drop_columns(varying))
+
+
 def ids_after_each_stage(spark, docs, data_dir: str) -> list[list]:
     columns, ids = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
