@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 from tillhouse.llm import warc
 from tillhouse.llm.corpus import SCHEMAS
 from tillhouse.llm.statements import ARCHIVED_PAGES_SQL
+from tillhouse.llm.warc_files import Record, rewrite_as_members
 from tillhouse.sources.literals import literal_table
 
 BLOCK = b"\xff\r\n\r\nWARC/1.0\r\n"
@@ -73,6 +74,15 @@ def test_damage_fails_the_job_unless_the_readable_records_are_to_be_salvaged(spa
         warc.normalise(sources, str(tmp_path / "strict"))
 
 
+@pytest.mark.parametrize("length", [10**15, 10**30])
+def test_an_absurd_length_is_damage_and_a_large_record_before_it_is_kept(tmp_path, length):
+    source, target, index = (tmp_path / name for name in ("source", "target", "index"))
+    large = Record.of({}, b"abc" * 900_000).to_bytes()
+    source.write_bytes(gzip.compress(large + b"WARC/1.0\r\nContent-Length: %d\r\n\r\nshort" % length))
+    records, damage = rewrite_as_members(source.as_uri(), target.as_uri(), index.as_uri(), level=1)
+    assert records == 1 and "length" in damage and gzip.decompress(target.read_bytes()) == large
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "u", "ab"), (None, "u", "c")] * 2, [(1, 2)])])
 def test_odd_ids_and_no_rows(spark, tmp_path, rows, expected):
     found = warc.describe_pages(round_trip(pages(spark, rows), tmp_path))

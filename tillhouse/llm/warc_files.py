@@ -11,6 +11,7 @@ from pyarrow.fs import FileSystem
 
 _RECORD_END = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 16 << 20
+_READ_BYTES = 1 << 20
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
 
@@ -49,6 +50,15 @@ def _parse_fields(lines: list[bytes]) -> dict[str, str]:
     return fields
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Up to `length` bytes. A single read would reserve them all, even where a damaged header claims terabytes."""
+    parts = []
+    while length and (part := stream.read(min(length, _READ_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def parse_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an uncompressed stream. Raises `ValueError` at the first that is malformed or cut short."""
     while version := stream.readline(_MAX_HEADER_BYTES):
@@ -63,7 +73,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         fields = _parse_fields(lines[1:-1])
         if not lines[-1] or not fields.get("content-length", "").isdecimal():
             raise ValueError("a record's header is incomplete")
-        block = stream.read(int(fields["content-length"]))
+        block = _read_block(stream, int(fields["content-length"]))
         if stream.read(len(_RECORD_END)) != _RECORD_END:
             raise ValueError("a record does not end where its length says")
         yield Record(b"".join(lines), fields, block)
