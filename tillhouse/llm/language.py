@@ -14,12 +14,13 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import text_or_empty, uniform
 from tillhouse.llm.tasks import Batches, batch_slices, map_batches, spread, text_function
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.running import running_total
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 UNDETERMINED = "und"
@@ -110,13 +111,14 @@ def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 64 << 10) -> Dic
     with scratch_folder(docs.sparkSession) as scratch:
         counts = materialize(_count_words(labelled.where(F.isnotnull("lang") & _has_letter())), scratch)
         levels = counts.groupBy("lang", "texts").agg(F.sum(F.length("word") + 1).alias("size"))
-        before = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("texts"))) - F.col("size")
-        levels = materialize(levels.withColumn("room", dictionary_bytes - before), scratch)
+        levels = materialize(levels.withColumn("rarity", -F.col("texts")), scratch)
         totals = levels.groupBy("lang").agg(F.sum(F.col("size") * F.col("texts")).alias("total"))
         if totals.count() * dictionary_bytes > _MAX_MODEL_BYTES:
             raise ValueError("too many languages for dictionaries of this size")
+        filled = running_total(levels, ["lang"], "rarity", -F.floor(4 * F.log2("texts")), "size")
+        fitting = filled.withColumn("room", dictionary_bytes - F.col("before")).where(F.col("room") > 0)
         # Any number of words may tie for the last places, so they are thinned to about twice the room left.
-        likely = lookup(counts, levels.where(F.col("room") > 0), ["lang", "texts"], "inner")
+        likely = lookup(counts, materialize(fitting, scratch), ["lang", "texts"], "inner")
         likely = likely.where(uniform("word") * F.col("size") < 2 * F.col("room") + 100 * _WORD_BYTES)
         ranked = sorted(likely.select("texts", -uniform("word"), "lang", "word").collect())
         chosen = {language: [] for language, _ in totals.orderBy(F.desc("total"), "lang").collect()}
