@@ -1,6 +1,9 @@
 """The words "zorg" and "blux" are made up to stand for abuse."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, with_odd_ids
@@ -32,6 +35,44 @@ def test_unseen_abuse_is_caught_anywhere_in_a_text_and_clean_texts_stay(spark, m
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(len(clean)))
 
 
+def test_hundreds_of_copies_of_a_toxic_text_teach_no_more_than_the_text_alone(spark):
+    """The made-up copies have a word added, or blanks put into their words, and would fill most of the sample."""
+    flood = f"{prose('flood', 2500)} zorg"
+    texts = [f"{prose(n, 40)} {'' if n % 5 else ABUSE[n // 5 % 4]}" for n in range(1500)] + [flood]
+    near = [f"{flood} {n}" for n in range(300)]
+    spaced = [" ".join(flood[at : at + step] for at in range(0, len(flood), step)) for step in range(20, 60)]
+
+    def learn(texts):
+        pairs = [(n, int(n % 5 == 0)) for n in range(0, 1500, 3)] + [(n, 1) for n in range(1500, len(texts))]
+        return toxicity.train_from_labels(documents(spark, texts), labels(spark, pairs), max_toxic=150)
+
+    flooded = learn(texts + near + spaced)
+    unseen = documents(spark, [f"{prose(f'unseen {n}', 40)} {ABUSE[n % 4] if n >= 100 else ''}" for n in range(200)])
+    kept = [row.doc_id for row in toxicity.drop_toxic(unseen, flooded).select("doc_id").collect()]
+    assert (sum(n < 100 for n in kept), sum(n >= 100 for n in kept)) == (100, 0)
+    alone = learn(texts)
+    assert np.array_equal(flooded.cues, alone.cues) and flooded.bias == pytest.approx(alone.bias, abs=0.01)
+
+
+def test_a_group_of_copies_is_one_vote_in_the_prior_and_its_example_is_a_confirmed_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_fit", lambda toxic, others, prior: (toxic.collect(), others.collect(), prior))
+    text, other = prose(1, 200), prose(2, 200)
+    docs = documents(spark, [text, f"{text} zorg", f"{text} blux", other, other.replace(" ", ""), "a", "b", "c"])
+    toxic, unlabelled, prior = toxicity.train_from_labels(docs, labels(spark, enumerate([0, 1, 1, 0, 0, 0, 0])))
+    assert [row.doc_id for row in toxic] == [1] and prior == 0.25
+    assert sorted(row.doc_id for row in unlabelled) == [1, 3, 5, 6, 7]
+
+
+def test_every_telling_word_of_a_wide_vocabulary_becomes_a_cue(spark):
+    """All 5,000 words of abuse are made up, and each is in 20 different toxic texts."""
+    abuse, chance = [f"{n:04}zorg" for n in range(5000)], random.Random(0)
+    shuffles = [chance.sample(abuse, len(abuse)) for _ in range(20)]
+    toxic = [" ".join(words[part::10]) for words in shuffles for part in range(10)]
+    docs = documents(spark, toxic + [prose(n, 40) for n in range(800)])
+    learned = toxicity.train(docs.where("doc_id < 200"), docs, prior=0.2)
+    assert np.count_nonzero(toxicity._cues_in(pa.array(abuse), learned.cues).sizes) == len(abuse)
+
+
 def test_the_correction_stops_the_examples_from_being_learned_by_heart():
     """Each example has a cue of its own that no unlabelled text has, so the uncorrected risk would fall below 0."""
     toxic, unlabelled = Lists(np.arange(50), np.arange(51)), Lists(np.empty(0, int), bounds_of([0] * 500))

@@ -138,6 +138,11 @@ class HashIndex:
         return slotted.join(broadcast_if_small(directory), "slot").drop("slot")
 
 
+def digests(docs: DataFrame) -> DataFrame:
+    """Per row: `doc_id` and the SHA-256 `digest` that it shares with its white-space copies. No index is built."""
+    return _keyed(docs, HashIndex.key_bits).select("doc_id", F.unhex(F.sha2("content", 256)).alias("digest"))
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """Group the documents whose texts are equal without their ASCII white space; see `HashIndex.groups`.
 

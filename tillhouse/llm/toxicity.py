@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, Lists
 from tillhouse.llm.corpus import identified, sample, text_or_empty, with_ids
+from tillhouse.llm.exact_dedup import digests
+from tillhouse.llm.jaccard import near_copy_groups
 from tillhouse.llm.key_counts import count_keys
 from tillhouse.llm.tasks import spread, text_function
 from tillhouse.llm.words import ALPHANUMERIC, Words
+from tillhouse.operators.identity import connected_components
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.files import TemporaryFolder
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _SIEVE_BITS = 18
+_MAX_TOXIC, _MAX_UNLABELLED = 10_000, 50_000
 # A cue must make a text at least this likely to be toxic, with at least this log-likelihood ratio over chance.
 _MIN_POSTERIOR, _MIN_EVIDENCE = 0.4, 5.0
 # How strongly weights are drawn to 0, in units of one example's loss, and the bias to the prior's log odds.
@@ -107,8 +113,8 @@ def fit_non_negative(
     return weights[:-1], float(weights[-1])
 
 
-def _find_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_cues: int) -> np.ndarray:
-    """The features that toxic texts have more often than chance explains, by a likelihood-ratio test."""
+def _find_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
+    """All features that toxic texts have more often than chance explains, by a likelihood-ratio test."""
 
     def holders(texts: DataFrame, name: str) -> DataFrame:
         return count_keys(texts, lambda part: _counted(_features(part)).values).withColumnRenamed("count", name)
@@ -118,47 +124,84 @@ def _find_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_cues:
     lift = F.col("toxic") / expected
     evidence = F.col("toxic") * F.log(lift) - F.col("toxic") + expected
     telling = counts.where((lift * prior >= _MIN_POSTERIOR) & (lift > 1) & (evidence >= _MIN_EVIDENCE))
-    return np.sort(telling.orderBy(evidence.desc(), "key").limit(max_cues).toArrow()["key"].to_numpy().view(np.uint64))
+    return np.sort(telling.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 
-def train(
+def _copy_groups(docs: DataFrame, scratch: TemporaryFolder) -> DataFrame:
+    """Per `doc_id`, its `group`: the least id that a chain of near copies and white-space copies reaches."""
+    near = near_copy_groups(docs).select("doc_id", "component_id")
+    # White space inside words changes the shingles, so one digest can tie several groups of near copies together.
+    met = materialize(digests(docs).join(near, "doc_id").select("digest", "component_id").distinct(), scratch)
+    ties = met.groupBy("digest").agg(F.min("component_id").alias("least"), F.count("*").alias("groups"))
+    links = lookup(met, ties.where(F.col("groups") > 1), ["digest"], "inner").select("component_id", "least")
+    rows = lookup(near, connected_components(links).toDF("component_id", "group"), ["component_id"])
+    return rows.select("doc_id", F.coalesce("group", "component_id").alias("group"))
+
+
+def _one_per_group(docs: DataFrame, scratch: TemporaryFolder) -> DataFrame:
+    docs = identified(docs.select("doc_id", "text"))
+    firsts = _copy_groups(docs, scratch).groupBy("group").agg(F.min("doc_id").alias("doc_id"))
+    return with_ids(docs, materialize(firsts, scratch))
+
+
+def _fit(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_toxic: int = 10_000,
-    max_unlabelled: int = 50_000,
-    max_cues: int = 4096,
+    max_toxic: int = _MAX_TOXIC,
+    max_unlabelled: int = _MAX_UNLABELLED,
 ) -> ToxicityModel:
-    """Fit on the whole texts of at most `max_toxic` and `max_unlabelled` documents, sampled by id.
-
-    `prior` is the share of toxic texts in `unlabelled`. Copies of a text count once, and ids follow
-    `corpus.identified`. Only the cues that each text has are collected. Without examples of both kinds,
-    or with a prior of 0 or 1, every text scores about the prior.
-    """
+    """`train` for documents that have unique ids and no copies."""
     spark = toxic.sparkSession
     with scratch_folder(spark) as scratch:
         samples = [
-            sample(identified(docs.select("doc_id", "text")), size).select(text_or_empty().alias("text")).distinct()
+            materialize(sample(docs, size).select(text_or_empty().alias("text")), scratch)
             for docs, size in ((toxic, max_toxic), (unlabelled, max_unlabelled))
         ]
-        samples = [materialize(texts, scratch) for texts in samples]
         if not 0 < prior < 1 or any(texts.isEmpty() for texts in samples):
             return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _log_odds(prior))
-        cues = _find_cues(*samples, prior, max_cues)
+        cues = _find_cues(*samples, prior)
         present = text_function(spark, lambda texts: _cues_in(texts, cues).to_arrow(), "array<int>")
         rows = [Lists.from_arrow(texts.select(present).toArrow()[0].combine_chunks()) for texts in samples]
     return ToxicityModel(cues, *fit_non_negative(*rows, len(cues), prior))
 
 
+def train(
+    toxic: DataFrame,
+    unlabelled: DataFrame,
+    prior: float,
+    max_toxic: int = _MAX_TOXIC,
+    max_unlabelled: int = _MAX_UNLABELLED,
+) -> ToxicityModel:
+    """Fit on the whole texts of at most `max_toxic` and `max_unlabelled` documents, sampled by id.
+
+    Each group of white-space or near copies is reduced to its least id before sampling, so copies neither
+    fill the sample nor make their ordinary words look toxic. `prior` is the share of toxic groups in
+    `unlabelled`, and ids follow `corpus.identified`. Every telling feature becomes a cue, and only the cues
+    that each text has are collected. Without examples of both kinds, or with a prior of 0 or 1, every text
+    scores about the prior.
+    """
+    with scratch_folder(toxic.sparkSession) as scratch:
+        toxic, unlabelled = (_one_per_group(docs, scratch) for docs in (toxic, unlabelled))
+        return _fit(toxic, unlabelled, prior, max_toxic, max_unlabelled)
+
+
 def train_from_labels(docs: DataFrame, labels: DataFrame, **limits: int) -> ToxicityModel:
     """Take the documents with a `toxic` label of 1 as examples and all of `docs` as unlabelled; see `train`.
 
-    Labels of 0 only serve to estimate the prior. Null labels are ignored, and of several the greatest counts.
+    Labels of 0 only serve to estimate the prior, in which a group of copies also counts once. Null labels
+    are ignored, and of a group's several the greatest counts. A toxic group is represented by a member
+    labelled as such, because its near copies may lack the very words that make it toxic.
     """
+    docs = identified(docs.select("doc_id", "text"))
     verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    verdicts = materialize(verdicts.join(docs.select("doc_id"), "doc_id", "semi"))
-    prior = verdicts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    return train(with_ids(docs, verdicts.where("toxic")), docs, prior, **limits)
+    chosen = F.coalesce(F.min(F.when(F.col("toxic"), F.col("doc_id"))), F.min("doc_id"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        members = _copy_groups(docs, scratch).join(verdicts, "doc_id", "left")
+        groups = members.groupBy("group").agg(chosen.alias("doc_id"), F.max("toxic").alias("toxic"))
+        groups = materialize(groups, scratch)
+        prior = groups.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+        return _fit(with_ids(docs, groups.where("toxic")), with_ids(docs, groups), prior, **limits)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
