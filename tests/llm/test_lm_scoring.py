@@ -9,7 +9,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, with_odd_ids
 from tests.support import assert_same_rows, rows_of
 from tillhouse.llm import lm_scoring
 from tillhouse.llm.arrays import Lists, bounds_of
-from tillhouse.llm.attention import UNSCORED, Architecture, ForwardPass
+from tillhouse.llm.attention import UNSCORED, Architecture, ForwardPass, RmsProp
 from tillhouse.llm.corpus import held_out
 from tillhouse.llm.lm_scoring import LanguageModel
 from tillhouse.llm.statements import UNIGRAM_SCORES_SQL
@@ -69,6 +69,27 @@ def test_the_gradient_matches_finite_differences(model):
     assert ForwardPass(TINY, TINY.named(model.weights), inputs, targets).gradient() == pytest.approx(expected, abs=1e-6)
 
 
+def test_every_token_seen_in_training_is_a_context_of_its_own():
+    counts = np.append(np.arange(5000, 0, -1), [0, 0])
+    wide = LanguageModel.from_counts(counts, Architecture())
+    assert len(set(wide.rows[:5001])) == 5001 and wide.rows[5000] == wide.rows[5001] < wide.architecture.start_row
+    wide = replace(wide, weights=np.random.default_rng(1).normal(0, 0.7, len(wide.weights)))
+    scores = wide.log10_probabilities(as_lists([[4998, 0], [4998], [4999, 0], [4999]]), 0)
+    assert scores[0] - scores[1] != pytest.approx(scores[2] - scores[3])
+
+
+def test_updating_only_the_embeddings_in_use_equals_updating_all(model):
+    dense, sparse, squares = model.weights.copy(), RmsProp(model.weights.copy(), 0.02), 0
+    for step in range(1, 150):
+        chance = np.random.default_rng(step)
+        batch = chance.integers(0, TINY.start_row + 1, (1, 6)), chance.integers(0, TINY.classes, (1, 6))
+        gradient = ForwardPass(TINY, TINY.named(dense), *batch).gradient()
+        squares += max(1 / step, 0.01) * (gradient**2 + 1e-10 - squares)
+        dense -= 0.02 / (1 + step / 100) ** 0.5 * gradient / np.sqrt(squares)
+        sparse.step(*ForwardPass(TINY, TINY.named(sparse.weights), *batch).sparse_gradient())
+    assert sparse.weights == pytest.approx(dense)
+
+
 def test_training_learns_an_agreement_that_only_attention_can_see(spark):
     """In these made-up sentences the first word decides the last, across a word that tells nothing."""
     chance, pairs = random.Random(3), [("cat", "milk"), ("dog", "bone")]

@@ -24,14 +24,15 @@ _TINY = 1e-30
 class Architecture:
     """`embedded` tokens have an embedding of their own: the most frequent. All others share one.
 
-    The defaults are small enough to learn from and score a whole corpus in under two microseconds a token.
+    Left at None, `embedded` is set to the number of different tokens in the training texts, so that only
+    unseen ones share. The other defaults are small enough to learn from and score a whole corpus.
     """
 
     window: int = 16
     width: int = 8
     hidden: int = 16
     classes: int = 32
-    embedded: int = 2046
+    embedded: int | None = None
 
     @property
     def start_row(self) -> int:
@@ -63,6 +64,8 @@ class Architecture:
         size = sum(map(prod, self.shapes.values()))
         weights = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
         named = self.named(weights)
+        # Training may never meet the shared row, which should then say nothing instead of something random.
+        named.embedding[self.embedded] = 0
         named.distance_bias[:] = -np.log2(1 + np.arange(self.window))
         named.output[:] = 0
         named.output[:, -1] = np.log2(class_shares + _TINY)
@@ -130,8 +133,20 @@ class ForwardPass:
         scores = np.log10(self.odds.take(self.chosen) / self.totals + _TINY).reshape(self.targets.shape)
         return scores * (self.targets != UNSCORED)
 
-    def gradient(self) -> np.ndarray:
-        """Of the scored targets' mean cross-entropy in bits, as a flat vector like the weights. Uses up the pass."""
+    def sparse_gradient(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the flat weights that this batch depends on, and the `gradient` there."""
+        table, width = self.weights.embedding, self.architecture.width
+        used = np.zeros(len(table), bool)
+        used[self.inputs] = True
+        rows = np.flatnonzero(used)
+        gradient, embedded = self.gradient(rows), np.add.outer(rows * width, np.arange(width))
+        return np.append(embedded, table.size + np.arange(len(gradient) - embedded.size)), gradient
+
+    def gradient(self, rows: np.ndarray | None = None) -> np.ndarray:
+        """Of the scored targets' mean cross-entropy in bits, as a flat vector like the weights. Uses up the pass.
+
+        Given `rows`, which must include all inputs, the vector has only these rows of the embedding.
+        """
         weights, width, distances = self.weights, self.architecture.width, self.architecture.distances
         scored = self.targets.ravel() != UNSCORED
         share = scored.astype(self.odds.dtype) / int(np.count_nonzero(scored))
@@ -154,22 +169,35 @@ class ForwardPass:
         d_tokens += d_queries @ weights.query.T
         d_tokens = d_state[:width] + d_tokens.T
 
-        rows, past = self.inputs.ravel(), distances >= 0
-        parts["embedding"] = np.array([np.bincount(rows, axis, len(weights.embedding)) for axis in d_tokens]).T
+        rows = np.arange(len(weights.embedding)) if rows is None else rows
+        numbers = np.empty(len(weights.embedding), np.intp)
+        numbers[rows] = np.arange(len(rows))
+        inputs, past = numbers[self.inputs.ravel()], distances >= 0
+        parts["embedding"] = np.array([np.bincount(inputs, axis, len(rows)) for axis in d_tokens]).T
         parts["query"] = self.state[:width] @ d_queries
         parts["distance_bias"] = np.bincount(distances[past], d_scores.sum(axis=0)[past])
         return np.concatenate([parts[name].ravel() for name in self.architecture.shapes], dtype=d_tokens.dtype)
 
 
 class RmsProp:
-    """Updates `weights` in place, each by its gradient over that gradient's recent size."""
+    """Updates `weights` in place, each by its gradient over that gradient's recent size.
+
+    A step touches only the weights that have a gradient, so a wide vocabulary does not slow it down. The
+    others' squares catch up on their fading when they are next needed.
+    """
 
     def __init__(self, weights: np.ndarray, rate: float, memory: float = 0.99):
         self.weights, self.rate, self.memory = weights, rate, memory
         self.squares, self.steps = np.zeros_like(weights), 0
+        # The logarithm of all fading so far, and how much of it each square has had.
+        self.fading, self.faded = 0.0, np.zeros(len(weights))
 
-    def step(self, gradient: np.ndarray) -> None:
+    def step(self, places: np.ndarray, gradient: np.ndarray) -> None:
         self.steps += 1
-        # The floor keeps unused weights' squares out of the slow range of subnormal numbers.
-        self.squares += max(1 / self.steps, 1 - self.memory) * (gradient * gradient + 1e-10 - self.squares)
-        self.weights -= self.rate / (1 + self.steps / 100) ** 0.5 * gradient / np.sqrt(self.squares)
+        share = max(1 / self.steps, 1 - self.memory)
+        self.fading += log(max(1 - share, _TINY))
+        # The floor keeps long unused squares out of the slow range of subnormal numbers.
+        kept = np.exp(np.maximum(self.fading - self.faded[places], -40).astype(gradient.dtype))
+        squares = kept * self.squares[places] + share * gradient * gradient
+        self.squares[places], self.faded[places] = squares, self.fading
+        self.weights[places] -= self.rate / (1 + self.steps / 100) ** 0.5 * gradient / np.sqrt(squares + 1e-10)

@@ -73,6 +73,8 @@ class LanguageModel:
 
         Classes are runs of the tokens in order of frequency, each with an equal part of what is left.
         """
+        if architecture.embedded is None:
+            architecture = replace(architecture, embedded=int(np.count_nonzero(counts)))
         order, smoothed = np.argsort(-counts, kind="stable"), counts + _SMOOTHING
         ranks, reached = np.argsort(order), np.concatenate([[0], smoothed[order].cumsum()])
         firsts = [0]
@@ -125,11 +127,12 @@ def _train_round(model: LanguageModel, corpus: Subwords, rate: float) -> Languag
             texts = _unpack(batch, end_id)
             seen += len(texts.values)
             for _, forward in copy.passes(texts, overlap=0, training=True):
-                optimizer.step(forward.gradient())
-        return np.append(copy.weights.astype(np.float64), 1) * seen
+                optimizer.step(*forward.sparse_gradient())
+        # As changes, the embeddings that this partition never met are zeros, which are not shuffled.
+        return np.append(copy.weights.astype(np.float64) - model.weights, 1) * seen
 
     total = sum_over_partitions(corpus.rows.select("ids"), weighted_copy, len(model.weights) + 1)
-    return replace(model, weights=(total[:-1] / total[-1]).astype(np.float32)) if total[-1] else model
+    return replace(model, weights=(model.weights + total[:-1] / total[-1]).astype(np.float32)) if total[-1] else model
 
 
 def train(
