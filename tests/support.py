@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -95,3 +98,27 @@ def files_opened(rows: DataFrame) -> int:
     """How many files the scan of a plan without shuffles reads."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
+@dataclass
+class Work:
+    shuffled_rows: int = 0
+    most_rows_fetched: int = 0
+    # The most memory that a task took for sorting or hashing, among those that read files.
+    scan_memory: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """What the stages that run in the block have done; filled in when it ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        for metrics in (tasks.apply(index).taskMetrics().get() for index in range(tasks.size())):
+            work.shuffled_rows += metrics.shuffleWriteMetrics().recordsWritten()
+            work.most_rows_fetched = max(work.most_rows_fetched, metrics.shuffleReadMetrics().recordsRead())
+            if metrics.inputMetrics().recordsRead():
+                work.scan_memory = max(work.scan_memory, metrics.peakExecutionMemory())

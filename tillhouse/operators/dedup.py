@@ -7,8 +7,11 @@ the seconds 0, 1, 2 and 4, the events at 0 and 4 survive.
 A `lag` window would sort each key in a single task. Instead, time is cut into slots as wide as the
 gap. All events of a slot belong to one burst, so only the first can survive, and it does unless the
 last event of the slot before is close enough. Every event therefore also reports its time to the
-next slot, and one aggregation decides. That is a single shuffle, combined on the map side, in which
-neither a hot product nor a flood of copies at one instant can overload a task.
+next slot, and one aggregation decides.
+
+That is a single shuffle. It moves whole stretches of slots, so that an event travels once and makes
+its report on arrival. A stretch too crowded for one task is combined on the map side and spread by
+slot and key, so neither a hot product nor a flood of copies at one instant can overload a task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.ordering import nulls_last_fields
 from tillhouse.functions.times import SECOND, slot_number
+from tillhouse.operators.grouping import RANGE, Ranges
 
 # Events with the same type and product repeat each other, whoever caused them.
 BURST_KEYS = ("event_type", "product_id")
@@ -27,6 +31,8 @@ SESSION_BURST_KEYS = (*BURST_KEYS, "user_id", "user_session")
 BURST_GAP = SECOND
 
 SLOT = "_slot"
+STRETCH = "_stretch"
+_SLOTS_PER_STRETCH = 256
 _MAX_HASH_BITS = 16
 _TIE_BREAKERS = ("price", "user_id", "user_session")
 
@@ -38,32 +44,55 @@ def event_order(columns: Sequence[str], keys: Sequence[str]) -> Column:
     return F.struct("event_time", *nulls_last_fields(ties))
 
 
+def _stretch_of(slot: Column, gap: timedelta) -> Column:
+    """Stretches last minutes however fine the gap is, so the calendar bounds their number."""
+    return F.call_function("div", slot, F.lit(_SLOTS_PER_STRETCH * max(1, SECOND // gap)))
+
+
+def with_stretches(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Each event with its `STRETCH`. One in the last slot of a stretch comes again with the next."""
+    slot = slot_number(F.col("event_time"), gap)
+    return events.withColumn(STRETCH, F.explode(F.sequence(_stretch_of(slot, gap), _stretch_of(slot + 1, gap))))
+
+
 def summarize_slots(
     events: DataFrame,
     keys: Sequence[str],
     gap: timedelta,
     values: Mapping[str, Column],
     aggregates: Sequence[Column],
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Apply `aggregates` to the named `values` of the events in each key and `SLOT`.
 
     The slot after an occupied one is always present, if need be with nothing to aggregate. Use
-    `opens_burst` on the result.
+    `opens_burst` on the result. Each slot has its `RANGE` among the `ranges` of `with_stretches`,
+    which take a pass over the times unless they are given.
     """
     time, ahead = F.col("event_time"), F.col("_ahead")
-    slotted = events.withColumn(SLOT, slot_number(time, gap))
-    reports = slotted.withColumn("_ahead", F.explode(F.lit([0, 1]))).select(
-        (F.col(SLOT) + ahead).alias(SLOT),
-        *keys,
-        F.when(ahead == 1, time).alias("_previous"),
-        *(F.when(ahead == 0, value).alias(name) for name, value in values.items()),
-    )
     # Spark sorts on the first grouping column and compares whole rows only on a tie. The slot followed
     # by a short hash of the key keeps input in time order sorted, and rarely ties in a busy second.
     last_slot = (datetime.max - datetime.min) // gap + 1
     hash_bits = min(_MAX_HASH_BITS, 63 - last_slot.bit_length())
     tagged_slot = F.shiftleft(SLOT, hash_bits) + F.pmod(F.hash(SLOT, *keys), 1 << hash_bits)
-    slots = reports.groupBy(tagged_slot.alias(SLOT), *keys).agg(F.max("_previous").alias("_previous"), *aggregates)
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        reports = rows.withColumn("_ahead", F.explode(F.lit([0, 1]))).select(
+            (slot_number(time, gap) + ahead).alias(SLOT),
+            STRETCH,
+            RANGE,
+            *keys,
+            F.when(ahead == 1, time).alias("_previous"),
+            *(F.when(ahead == 0, value).alias(name) for name, value in values.items()),
+        )
+        return (
+            reports.where(_stretch_of(F.col(SLOT), gap) == F.col(STRETCH))
+            .groupBy(tagged_slot.alias(SLOT), *keys, RANGE)
+            .agg(F.max("_previous").alias("_previous"), *aggregates)
+        )
+
+    stretched = with_stretches(events, gap)
+    slots = (ranges or Ranges.of(stretched, STRETCH)).aggregate(stretched, summarize)
     return slots.withColumn(SLOT, F.shiftright(SLOT, hash_bits))
 
 

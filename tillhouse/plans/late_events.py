@@ -6,19 +6,33 @@ time slot, where no kept row already says so. New events can only remove kept ro
 dropped one back, so nothing else about dropped rows is needed.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import slot_number
 from tillhouse.operators.catalog import enrich_events
-from tillhouse.operators.dedup import BURST_GAP, BURST_KEYS, SLOT, event_order, opens_burst, summarize_slots
+from tillhouse.operators.dedup import (
+    BURST_GAP,
+    BURST_KEYS,
+    SLOT,
+    STRETCH,
+    event_order,
+    opens_burst,
+    summarize_slots,
+    with_stretches,
+)
 from tillhouse.operators.events import add_columns_if_missing, days_at
-from tillhouse.operators.joins import broadcast_if_small, join_null_safe, narrow_to
+from tillhouse.operators.grouping import RANGE, Ranges, rows_per_task
+from tillhouse.operators.joins import broadcast_portions, fits_broadcast, join_null_safe, narrow_to
 from tillhouse.schemas import ATTRIBUTE_SCHEMA, EVENT_COLUMNS
-from tillhouse.sources.store import Transaction
+from tillhouse.sources.store import GRAINS, Transaction
 
 ROW_KEY = ("event_time", *BURST_KEYS)
+# Days that are rewritten are gathered into full files once they have this many times the files they need.
+_MAX_SCATTER = 4
 
 
 def traces_of(table: str) -> str:
@@ -39,12 +53,12 @@ def _neighbours(tx: Transaction, table: str, arrivals: DataFrame) -> DataFrame:
     return narrow_to(stored.withColumn(SLOT, slot), nearby).drop(SLOT)
 
 
-def _effects(rows: DataFrame) -> DataFrame:
+def _effects(rows: DataFrame, ranges: Ranges) -> DataFrame:
     """What must be written for rows that are `kept` (true), traces (false) or arrivals (null).
 
     A slot holds one kept row at most, so it is enough to compare the row it `had` with the one it
-    `has` now. Each result is an event with its `effect`, which is added, removed or traced, and the
-    `change` that it is part of.
+    `has` now. Each result is an event with its `effect`, which is added, removed or traced, the
+    `change` that it is part of, and its `RANGE`.
     """
     time, kept = F.col("event_time"), F.col("kept")
     event = F.when(kept.isNull() | kept, event_order(EVENT_COLUMNS, BURST_KEYS))
@@ -56,7 +70,8 @@ def _effects(rows: DataFrame) -> DataFrame:
         F.min(F.when(~kept, F.col("time"))).alias("first_trace"),
         F.max(F.when(~kept, F.col("time"))).alias("last_trace"),
     ]
-    slots = summarize_slots(rows, BURST_KEYS, BURST_GAP, {"event": event, "time": time, "kept": kept}, aggregates)
+    values = {"event": event, "time": time, "kept": kept}
+    slots = summarize_slots(rows, BURST_KEYS, BURST_GAP, values, aggregates, ranges)
 
     first, last, had, has = map(F.col, ["first_time", "last_time", "had", "has"])
     survives = opens_burst(first, BURST_GAP) & (F.col("best.event_time") == first)
@@ -76,12 +91,39 @@ def _effects(rows: DataFrame) -> DataFrame:
     return (
         slots.where(first.isNotNull())
         .withColumn("has", F.when(survives, F.col("best")))
-        .select(*BURST_KEYS, F.inline(effects))
+        .select(RANGE, *BURST_KEYS, F.inline(effects))
         .where(time.isNotNull())
-        .select("effect", "change", *(name if name in ROW_KEY else f"row.{name}" for name in EVENT_COLUMNS))
+        .select(RANGE, "effect", "change", *(name if name in ROW_KEY else f"row.{name}" for name in EVENT_COLUMNS))
     )
 
 
+def _enriched(effects: DataFrame, arrivals: DataFrame, items: DataFrame, ranges: Ranges) -> DataFrame:
+    """Enrich the effects where they are. Of a large catalog, each range fetches the products that arrive in it."""
+    if fits_broadcast(items):
+        return enrich_events(effects, items, skew_like=arrivals)
+    keys = [RANGE, "product_id"]
+    wanted = ranges.number(with_stretches(arrivals, BURST_GAP)).select(*keys).distinct()
+    fetched = ranges.deal(enrich_events(wanted, items, skew_like=arrivals))
+    return effects.join(fetched.hint("shuffle_hash"), keys, "left").select(*effects.columns, *ATTRIBUTE_SCHEMA.names)
+
+
+def _remove(tx: Transaction, table: str, folders: Mapping[str, str]) -> None:
+    """Rewrite days without the rows in their `folders`; by broadcasts where possible, so the others need not move."""
+    schema = StructType([tx.schema(table)[name] for name in ROW_KEY])
+
+    def gone(days: Iterable[str]) -> DataFrame:
+        return tx.read_folders([folders[day] for day in days], schema)
+
+    portions, oversized = broadcast_portions(gone(folders), GRAINS[tx.grain_of(table)]("event_time").cast("string"))
+    for days in portions:
+        stored = tx.read(table, days)
+        files_needed = len(days) + stored.count() // rows_per_task(tx.spark)
+        remaining = join_null_safe(stored, F.broadcast(gone(days)), ROW_KEY, "left_anti")
+        tx.rewrite(table, remaining, days, gather=len(stored.inputFiles()) > _MAX_SCATTER * files_needed)
+    if oversized:
+        tx.rewrite(table, join_null_safe(tx.read(table, oversized), gone(oversized), ROW_KEY, "left_anti"), oversized)
+
+
 def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Merge `arrivals` into the deduplicated `table`, enriching them if `items` are given.
 
@@ -104,13 +146,14 @@ def merge_events(tx: Transaction, table: str, arrivals: DataFrame, items: DataFr
         tx.define(table, shape.schema, time_column="event_time", grain="day")
         tx.define(traces, arrivals.select(*ROW_KEY).schema, time_column="event_time", grain="day")
 
-    effects = _effects(rows) if items is None else enrich_events(_effects(rows), items, skew_like=arrivals)
-    folders = tx.write_periods(table, effects, F.col("effect"))
+    ranges = Ranges.of(with_stretches(rows, BURST_GAP), STRETCH)
+    effects = _effects(rows, ranges)
+    effects = (effects if items is None else _enriched(effects, arrivals, items, ranges)).drop(RANGE)
+    folders = tx.write_periods(table, effects, F.col("effect"), gather=bool(ranges.crowded))
     added, removed = (tx.read_folders(folders[effect].values(), effects.schema) for effect in ("added", "removed"))
 
-    if periods := set(folders["removed"]):
-        gone = broadcast_if_small(removed.select(*ROW_KEY))
-        tx.rewrite(table, join_null_safe(tx.read(table, periods), gone, ROW_KEY, "left_anti"), periods)
+    if folders["removed"]:
+        _remove(tx, table, folders["removed"])
     tx.attach(table, folders["added"])
     tx.attach(traces, folders["traced"])
     return added.unionByName(removed.where(F.col("change") == "delete")).drop("effect")
