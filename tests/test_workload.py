@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, items_table, measured
-from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, narrow_to
 from tillhouse.plans import deliveries
 from tillhouse.plans.late_events import merge_events
 from tillhouse.plans.warehouse import WAREHOUSE
@@ -50,3 +50,11 @@ def test_days_lose_rows_without_a_shuffle_though_these_fit_no_single_broadcast(s
         merge_events(tx, "t", late)
     assert work.shuffled_rows < 1.2 * EVENTS
     assert_same_rows(store.read("t"), events.where(~is_displaced).union(late))
+
+
+def test_keys_that_are_far_too_many_to_narrow_by_are_not_shuffled(spark, settings, events):
+    settings({BROADCAST_LIMIT_SETTING: 10_000})
+    with measured(spark) as work:
+        assert narrow_to(events, events.select("event_time")) is events
+    assert work.shuffled_rows < 10
+    assert narrow_to(events, events.select("product_id").where("product_id < 25")).count() == EVENTS // 2
