@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, items_table, measured
+from tillhouse.operators.dedup import SESSION_BURST_KEYS, dedup_events
 from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, narrow_to
 from tillhouse.plans import deliveries
 from tillhouse.plans.late_events import merge_events
 from tillhouse.plans.warehouse import WAREHOUSE
+from tillhouse.sources import tables
 from tillhouse.sources.scratch import materialize
 
 EVENTS = 60_000
@@ -58,3 +60,11 @@ def test_keys_that_are_far_too_many_to_narrow_by_are_not_shuffled(spark, setting
         assert narrow_to(events, events.select("event_time")) is events
     assert work.shuffled_rows < 10
     assert narrow_to(events, events.select("product_id").where("product_id < 25")).count() == EVENTS // 2
+
+
+def test_rewriting_a_table_without_double_clicks_shuffles_each_event_once(spark, store, events):
+    tables.replace_table(store, "t", events.union(events.where("product_id = 7")))
+    with measured(spark) as work:
+        tables.rewrite_table(store, "t", lambda rows: dedup_events(rows, SESSION_BURST_KEYS))
+    assert work.shuffled_rows < 1.1 * EVENTS
+    assert store.read("t").count() == EVENTS
