@@ -1,11 +1,13 @@
 """How much the jobs on events shuffle, and how much of it one task holds. All events are made up for the tests."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, items_table, measured
+from tests.support import START, assert_same_rows, event, events_table, items_table, measured
+from tillhouse.ml import recommend
 from tillhouse.operators.dedup import SESSION_BURST_KEYS, dedup_events
 from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, narrow_to
 from tillhouse.plans import deliveries
@@ -68,3 +70,24 @@ def test_rewriting_a_table_without_double_clicks_shuffles_each_event_once(spark,
         tables.rewrite_table(store, "t", lambda rows: dedup_events(rows, SESSION_BURST_KEYS))
     assert work.shuffled_rows < 1.1 * EVENTS
     assert store.read("t").count() == EVENTS
+
+
+def test_counting_steps_shuffles_each_touch_once(spark, no_broadcasts, events):
+    with measured(spark) as work:
+        steps = recommend.count_steps(events.withColumnRenamed("event_time", "last_time")).collect()
+    assert work.shuffled_rows < 1.1 * EVENTS
+    assert sum(count for *_, count in steps) == EVENTS // 20 * 2 * (19 + 18)
+
+
+def test_faint_rules_count_in_full_without_being_paired_with_every_buyer(spark, monkeypatch, events):
+    buying = events.withColumn("event_type", F.when(F.col("product_id") % 10 == 0, "purchase").otherwise("view"))
+    everything = [event(product=product, user=-1, kind="purchase") for product in range(50)]
+    fitted = recommend.Recommender.fit(buying.where("user_id < 100").union(events_table(spark, everything)))
+    columns = ["id % 50 AS product_id", "id DIV 50 AS suggested", "(1 + pmod(hash(id), 90)) / 1e5 AS score"]
+    recommender = replace(fitted, rules=spark.range(50 * 500).selectExpr(*columns))
+    followed, follow = [], recommend.Recommender._follow
+    monkeypatch.setattr(recommend.Recommender, "_follow", lambda *args: followed.append(follow(*args)) or followed[-1])
+    found = recommender.recommend().toArrow()
+    assert sum(votes for _, votes in followed) == 50 * 500
+    monkeypatch.setattr(recommend, "_FAINT_SCORE", 0)
+    assert_same_rows(found, recommender.recommend())

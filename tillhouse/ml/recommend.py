@@ -6,7 +6,7 @@ linear in the events, and scoring follows rules instead of comparing every user
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.events import is_type, latest_time, purchases
-from tillhouse.operators.joins import join_null_safe, lookup
+from tillhouse.operators.grouping import tasks_for
+from tillhouse.operators.joins import hot_keys, join_null_safe, lookup
 from tillhouse.operators.running import with_position
 from tillhouse.operators.sequence import event_sequence
 from tillhouse.schemas import CART, PURCHASE
@@ -29,6 +30,7 @@ HITS = "recommendation_hits"
 PAIR = ("user_id", "product_id")
 LIST_LENGTH = 10
 
+_USER_DAY = ("user_id", "day")
 # How many products before and after one count as touched in a row with it.
 _NEIGHBOURS = 2
 # What a product gains when the user has already looked at it, and again when they have carted it.
@@ -37,6 +39,13 @@ _INTEREST_BONUS = 0.05
 _SHELF_SIZE = 16
 # Scores are added up as whole numbers, whose sums do not depend on their order, so ties fall alike in every run.
 _SCORE_UNITS = 10**11
+# Rules below this score are faint. A product can have any number of those, but only so many others.
+_FAINT_SCORE = 1 / 1024
+# With more products than this in contention, following a buyer's faint rules is cheaper than looking them up.
+_MAX_CONTENDERS = 256
+_RULES_PER_BUNDLE = 256
+# About this many votes take the memory of one event.
+_VOTES_PER_ROW = 2
 
 log = logging.getLogger(__name__)
 
@@ -58,23 +67,38 @@ class RuleTest:
         return (seen >= self.min_support) & (seen >= self.min_lift * expected) & (significance >= self.min_significance)
 
 
+def _steps_in_window(touches: DataFrame) -> DataFrame:
+    day = Window.partitionBy(*_USER_DAY).orderBy("event_time", "product_id")
+    following = F.array(*(F.lead("product_id", ahead + 1).over(day) for ahead in range(_NEIGHBOURS)))
+    return touches.withColumn("next", following).select("product_id", F.explode("next").alias("next")).dropna()
+
+
+def _steps_by_number(touches: DataFrame) -> DataFrame:
+    numbered = materialize(event_sequence(touches, _USER_DAY).drop("event_time"))
+    earlier = F.explode(F.sequence(F.col("seq") - _NEIGHBOURS, F.col("seq") - 1))
+    following = numbered.select(*_USER_DAY, earlier.alias("seq"), F.col("product_id").alias("next"))
+    return numbered.join(following, [*_USER_DAY, "seq"]).select("product_id", "next")
+
+
 def count_steps(interests: DataFrame) -> DataFrame:
     """The `count` of times that `product_id` and `suggested` are neighbours in a user's day, in either order.
 
-    Neighbours are joined by their numbers, which `event_sequence` gives out even to a crawler without
-    sorting its day in one task.
+    An ordinary day takes one window. A crawler's neighbours are joined by their numbers, which
+    `event_sequence` gives out without sorting its day in one task. Each pair is counted and stored one way round.
     """
-    history = ["user_id", "day"]
-    touches = interests.select(*PAIR, day_of("last_time").alias("day"), F.col("last_time").alias("event_time"))
-    numbered = materialize(event_sequence(touches, history).drop("event_time"))
-    earlier = F.explode(F.sequence(F.col("seq") - _NEIGHBOURS, F.col("seq") - 1))
-    following = numbered.select(*history, earlier.alias("seq"), F.col("product_id").alias("next"))
+    touches = interests.select(*PAIR, day_of("last_time").alias("day"), F.col("last_time").alias("event_time")).dropna()
+    crawled = hot_keys(touches, _USER_DAY)
+    is_crawled = F.xxhash64(*_USER_DAY).isin(list(crawled))
+    tasks = tasks_for(interests.sparkSession, interests.count())
+    steps = _steps_in_window(touches.where(~is_crawled).repartition(tasks, *_USER_DAY))
+    if crawled:
+        steps = steps.unionByName(_steps_by_number(touches.where(is_crawled)))
+    ends = F.least(*steps.columns).alias("low"), F.greatest(*steps.columns).alias("high")
     both_ways = [
         F.struct(F.col(a).alias("product_id"), F.col(b).alias("suggested"))
-        for a, b in [("product_id", "next"), ("next", "product_id")]
+        for a, b in [("low", "high"), ("high", "low")]
     ]
-    steps = numbered.join(following, [*history, "seq"]).select(F.inline(F.array(*both_ways)))
-    return steps.groupBy("product_id", "suggested").count()
+    return materialize(steps.groupBy(*ends).count()).select(F.inline(F.array(*both_ways)), "count")
 
 
 def learn_rules(steps: DataFrame, test: RuleTest = RuleTest()) -> DataFrame:
@@ -101,6 +125,27 @@ def _bestsellers(interests: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
+def _in_units(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("units", F.floor(F.col("score") * _SCORE_UNITS)).drop("score")
+
+
+def _bundled(rules: DataFrame) -> DataFrame:
+    """Each product's rules as short arrays of `products` and score `units`, which shuffle far smaller than rows."""
+    counts = rules.groupBy("product_id").agg(F.ceil(F.count("*") / _RULES_PER_BUNDLE).alias("bundles"))
+    bundle = F.pmod(F.hash("suggested"), F.coalesce("bundles", F.lit(1)))
+    return materialize(
+        lookup(rules, counts.where(F.col("bundles") > 1), ["product_id"])
+        .groupBy("product_id", bundle)
+        .agg(F.collect_list(F.struct("suggested", "units")).alias("rules"))
+        .select("product_id", F.col("rules.suggested").alias("products"), "rules.units")
+    )
+
+
+def _ballots(votes: DataFrame) -> DataFrame:
+    """Single votes for a user's products, in the shape of `_bundled`."""
+    return votes.select("user_id", F.array("product_id").alias("products"), F.array("units").alias("units"))
+
+
 @dataclass(frozen=True)
 class Recommender:
     """Lists of products that a buyer has not bought yet: `user_id`, `place`, `product_id`, `score`."""
@@ -110,6 +155,7 @@ class Recommender:
     rules: DataFrame
     bestsellers: DataFrame
     length: int
+    crawlers: list[int]
 
     @classmethod
     def fit(cls, events: DataFrame, length: int = LIST_LENGTH, test: RuleTest = RuleTest()) -> "Recommender":
@@ -126,37 +172,99 @@ class Recommender:
         # This many bestsellers fill a list even if the buyer's own products are all among them.
         needed = (F.count("*") + length).alias("needed")
         buyers = materialize(interests.where("bought").groupBy("user_id").agg(needed))
-        rules, bestsellers = run_together(
+        rules, bestsellers, crawlers = run_together(
             events.sparkSession,
-            lambda: materialize(learn_rules(materialize(count_steps(interests)), test)),
+            lambda: materialize(learn_rules(count_steps(interests), test)),
             lambda: _bestsellers(interests, buyers),
+            lambda: list(hot_keys(interests, ["user_id"])),
         )
-        return cls(interests, buyers, rules, bestsellers, length)
+        return cls(interests, buyers, rules, bestsellers, length, crawlers)
 
     def recommend(self) -> DataFrame:
-        """Add up the rules that a buyer's products trigger, their own interest, and popularity."""
+        """Add up the rules that a buyer's products trigger, their own interest, and popularity.
+
+        A popular product has many users and many faint rules, too many to pair them all. So the faint rules
+        come last, and only where they can change a list or its scores. The result is that of following all.
+        """
         history = lookup(self.interests, self.buyers, ["user_id"], "left_semi")
-        followed = lookup(history.select(*PAIR), self.rules, ["product_id"], "inner", skew_like=self.interests)
-        by_rule = followed.select("user_id", F.col("suggested").alias("product_id"), "score")
+        is_faint = F.col("score") < _FAINT_SCORE
+        strong, faint = (_in_units(self.rules.where(part)) for part in (~is_faint, is_faint))
+        by_rule, votes = self._follow(history, strong)
         own = history.select(*PAIR, ((F.col("carted").cast("int") + 1) * _INTEREST_BONUS).alias("score"))
-        return self._best_unbought(by_rule.unionByName(own).unionByName(self.bestsellers))
+        ballots = by_rule.unionByName(_ballots(_in_units(own.unionByName(self.bestsellers))))
+        votes += self.interests.count()
+        if faint.isEmpty():
+            return self._tally(ballots, votes, self._best)
+
+        ceilings = materialize(faint.groupBy("product_id").agg(F.max("units").alias("units")))
+        triggers = materialize(lookup(history.select(*PAIR), ceilings, ["product_id"], "inner", self.interests))
+        slack = triggers.groupBy("user_id").agg(F.sum("units").alias("units")).withColumn("product_id", F.lit(None))
+        contenders = materialize(self._tally(ballots.unionByName(_ballots(slack)), votes, self._contenders))
+        return self._settle(contenders, triggers.drop("units"), faint)
 
     def most_bought(self) -> DataFrame:
         """The baseline: the products with most buyers, ties to the smaller id."""
-        return self._best_unbought(self.bestsellers)
-
-    def _best_unbought(self, votes: DataFrame) -> DataFrame:
-        owned = self.interests.where("bought").select(*PAIR, "bought")
-        ranking = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-        score = F.sum(F.floor(F.col("score") * _SCORE_UNITS)) / _SCORE_UNITS
-        return (
-            votes.unionByName(owned, allowMissingColumns=True)
-            .groupBy(*PAIR)
-            .agg(score.alias("score"), F.count("bought").alias("bought"))
-            .where(F.col("bought") == 0)
-            .select("user_id", F.row_number().over(ranking).alias("place"), "product_id", "score")
-            .where(F.col("place") <= self.length)
-        )
+        return self._tally(_ballots(_in_units(self.bestsellers)), 0, self._best)
+
+    def _follow(self, history: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
+        """The ballots of the `rules` that `history` triggers, and how many votes they hold."""
+        bundles = _bundled(rules)
+        reach = history.groupBy("product_id").count().join(bundles, "product_id")
+        votes = reach.agg(F.sum(F.col("count") * F.size("units"))).first()[0] or 0
+        return lookup(history.select(*PAIR), bundles, ["product_id"], "inner").drop("product_id"), votes
+
+    def _tally(self, ballots: DataFrame, votes: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add up the `units` of each buyer's unbought products, and `choose` among them.
+
+        `votes` is about how many the ballots hold beyond a full list for each buyer. A buyer's ballots are
+        opened, added up and ranked in one task. Only a crawler's are spread by product.
+        """
+        owned = _ballots(self.interests.where("bought").withColumn("units", F.lit(0)))
+        ballots = ballots.unionByName(owned.withColumn("bought", F.lit(True)), allowMissingColumns=True)
+
+        def totals(rows: DataFrame) -> DataFrame:
+            return (
+                rows.select("user_id", "bought", F.inline(F.arrays_zip("products", "units")))
+                .groupBy("user_id", F.col("products").alias("product_id"))
+                .agg(F.sum("units").alias("units"), F.count("bought").alias("bought"))
+                .where(F.col("bought") == 0)
+            )
+
+        votes += self.buyers.agg(F.sum("needed")).first()[0] or 0
+        tasks = tasks_for(ballots.sparkSession, votes // _VOTES_PER_ROW)
+        is_crawler = F.xxhash64("user_id").isin(self.crawlers)
+        chosen = choose(totals(ballots.where(~is_crawler).repartition(tasks, "user_id")))
+        return chosen.unionByName(choose(totals(ballots.where(is_crawler)))) if self.crawlers else chosen
+
+    def _best(self, totals: DataFrame) -> DataFrame:
+        ranking = Window.partitionBy("user_id").orderBy(F.desc("units"), "product_id")
+        place, score = F.row_number().over(ranking).alias("place"), (F.col("units") / _SCORE_UNITS).alias("score")
+        return totals.select("user_id", place, "product_id", score).where(F.col("place") <= self.length)
+
+    def _contenders(self, totals: DataFrame) -> DataFrame:
+        """The products that may make a list if they gain the buyer's slack, which is the total of the null product.
+
+        A list is `open` if even a product without votes may, or if too many do.
+        """
+        units, bar, is_slack = F.col("units"), F.col("bar"), F.isnull("product_id")
+        buyer = Window.partitionBy("user_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranking = buyer.orderBy(is_slack, units.desc())
+        last_place = F.coalesce(F.nth_value(F.when(~is_slack, units), self.length).over(ranking), F.lit(0))
+        slack = F.max(F.when(is_slack, units).otherwise(0)).over(ranking)
+        contenders = totals.withColumn("bar", last_place - slack).where((bar <= 0) | (~is_slack & (units >= bar)))
+        is_open = (bar <= 0) | (F.count("*").over(buyer) > _MAX_CONTENDERS)
+        return contenders.select(*PAIR, "units", is_open.alias("open"))
+
+    def _settle(self, contenders: DataFrame, triggers: DataFrame, faint: DataFrame) -> DataFrame:
+        """Add the `faint` rules of `triggers`: all of them to open lists, and to the others those for `contenders`."""
+        undecided = contenders.where("open").select("user_id").distinct()
+        followed, votes = self._follow(lookup(triggers, undecided, ["user_id"], "left_semi"), faint)
+        asked = contenders.where(~F.col("open")).groupBy("user_id").agg(F.collect_list("product_id").alias("suggested"))
+        asked = triggers.join(asked, "user_id").withColumn("suggested", F.explode("suggested"))
+        answers = lookup(asked, faint, ["product_id", "suggested"], "inner")
+        singles = answers.select("user_id", "suggested", "units").toDF(*PAIR, "units").union(contenders.drop("open"))
+        sums = singles.dropna().groupBy(*PAIR).agg(F.sum("units").alias("units"))
+        return self._tally(followed.unionByName(_ballots(sums)), votes, self._best)
 
 
 def hit_report(lists: Mapping[str, DataFrame], history: DataFrame, later: DataFrame) -> DataFrame:
