@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import START, assert_same_rows, event, events_table, items_table, measured
 from tillhouse.ml import recommend
 from tillhouse.operators.dedup import SESSION_BURST_KEYS, dedup_events
+from tillhouse.operators.grouping import TASK_ROWS_SETTING
 from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, narrow_to
 from tillhouse.plans import deliveries
 from tillhouse.plans.late_events import merge_events
@@ -17,6 +18,7 @@ from tillhouse.sources import tables
 from tillhouse.sources.scratch import materialize
 
 EVENTS = 60_000
+TASK_ROWS = 2_000
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +93,14 @@ def test_faint_rules_count_in_full_without_being_paired_with_every_buyer(spark,
     assert sum(votes for _, votes in followed) == 50 * 500
     monkeypatch.setattr(recommend, "_FAINT_SCORE", 0)
     assert_same_rows(found, recommender.recommend())
+
+
+def test_votes_are_added_up_in_tasks_of_bounded_size_with_the_same_lists(spark, settings, events):
+    buying = events.withColumn("event_type", F.when(F.col("product_id") % 10 == 0, "purchase").otherwise("view"))
+    recommender = recommend.Recommender.fit(buying)
+    expected = recommender.recommend().toArrow()
+    settings({TASK_ROWS_SETTING: TASK_ROWS})
+    with measured(spark) as work:
+        found = recommender.recommend().toArrow()
+    assert work.most_rows_fetched < 4 * TASK_ROWS
+    assert_same_rows(found, expected)
