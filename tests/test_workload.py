@@ -104,3 +104,11 @@ def test_votes_are_added_up_in_tasks_of_bounded_size_with_the_same_lists(spark,
         found = recommender.recommend().toArrow()
     assert work.most_rows_fetched < 4 * TASK_ROWS
     assert_same_rows(found, expected)
+
+
+def test_a_deduplicated_table_is_stored_in_files_that_do_not_overlap_in_time(store, events):
+    tables.replace_table(store, "t", events)
+    tables.rewrite_table(store, "t", dedup_events)
+    spans = store.read("t").groupBy(F.input_file_name()).agg(F.min("event_time"), F.max("event_time")).collect()
+    ends = [time for span in sorted(span[1:] for span in spans) for time in span]
+    assert len(spans) > 1 and ends == sorted(ends)
