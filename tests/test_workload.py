@@ -112,3 +112,11 @@ def test_a_deduplicated_table_is_stored_in_files_that_do_not_overlap_in_time(sto
     spans = store.read("t").groupBy(F.input_file_name()).agg(F.min("event_time"), F.max("event_time")).collect()
     ends = [time for span in sorted(span[1:] for span in spans) for time in span]
     assert len(spans) > 1 and ends == sorted(ends)
+
+
+def test_delivered_tables_are_written_without_holding_their_rows(spark, store, events):
+    with measured(spark) as work:
+        tables.replace_tables_by(store, events.withColumn("name", F.expr("string(user_id % 5)")), "name")
+    assert work.scan_memory == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert [store.read(name).count() for name in "01234"] == [EVENTS // 5] * 5

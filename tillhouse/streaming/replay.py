@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.session import write_by
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 
@@ -20,7 +21,7 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batche
     with scratch_folder(spark) as folder:
         waiting, inbox = f"{folder.path}/waiting", f"{folder.path}/inbox"
         dealt = rows.withColumn("batch", F.pmod(F.xxhash64(F.monotonically_increasing_id(), *rows.columns), batches))
-        dealt.write.partitionBy("batch").parquet(waiting)
+        write_by(dealt, "batch", waiting)
         if not files.list_names(spark, waiting):
             # An empty table still makes one batch, so that the job creates its tables.
             rows.write.parquet(f"{waiting}/empty")
