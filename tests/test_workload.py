@@ -120,3 +120,12 @@ def test_delivered_tables_are_written_without_holding_their_rows(spark, store, e
     assert work.scan_memory == 0
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
     assert [store.read(name).count() for name in "01234"] == [EVENTS // 5] * 5
+
+
+@pytest.mark.parametrize("months", [10, 50])
+def test_few_or_many_monthly_tables_are_stored_whole_without_a_sort_of_all_rows(spark, store, events, months):
+    named = events.withColumn("source_table", F.expr(f"concat('data_2022_', product_id % {months})"))
+    with measured(spark) as work:
+        tables.replace_tables_by(store, named, "source_table")
+    assert work.scan_memory == 0
+    assert_same_rows(tables.union_tables(store.snapshot(), events.schema), named)
