@@ -129,3 +129,14 @@ def test_few_or_many_monthly_tables_are_stored_whole_without_a_sort_of_all_rows(
         tables.replace_tables_by(store, named, "source_table")
     assert work.scan_memory == 0
     assert_same_rows(tables.union_tables(store.snapshot(), events.schema), named)
+
+
+def test_a_session_keeps_its_own_limit_on_open_files(spark, store, settings, events):
+    named = events.withColumn("name", F.expr("string(user_id % 5)"))
+    with measured(spark) as by_default:
+        tables.replace_tables_by(store, named, "name")
+    settings({"spark.sql.maxConcurrentOutputFileWriters": 0})
+    with measured(spark) as one_at_a_time:
+        tables.replace_tables_by(store, named, "name")
+    assert by_default.scan_memory < one_at_a_time.scan_memory
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == "0"
