@@ -140,3 +140,11 @@ def test_a_session_keeps_its_own_limit_on_open_files(spark, store, settings, eve
         tables.replace_tables_by(store, named, "name")
     assert by_default.scan_memory < one_at_a_time.scan_memory
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == "0"
+
+
+def test_a_flood_of_retries_is_combined_while_other_events_travel_once(spark, settings, events):
+    settings({TASK_ROWS_SETTING: TASK_ROWS})
+    flood = events.where(f"event_time = '{START}'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(EVENTS))))
+    with measured(spark) as work:
+        assert dedup_events(events.union(flood.drop("copy")), SESSION_BURST_KEYS).count() == EVENTS
+    assert work.shuffled_rows < 1.1 * EVENTS and work.most_rows_fetched < 2 * TASK_ROWS
