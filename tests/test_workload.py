@@ -148,3 +148,17 @@ def test_a_flood_of_retries_is_combined_while_other_events_travel_once(spark, se
     with measured(spark) as work:
         assert dedup_events(events.union(flood.drop("copy")), SESSION_BURST_KEYS).count() == EVENTS
     assert work.shuffled_rows < 1.1 * EVENTS and work.most_rows_fetched < 2 * TASK_ROWS
+
+
+def test_deduplication_sorts_nothing_in_the_tasks_that_read(spark, settings, events):
+    settings({TASK_ROWS_SETTING: TASK_ROWS})
+    kept = dedup_events(events)
+    with measured(spark) as work:
+        assert kept.count() == EVENTS
+    assert work.scan_memory == 0 and work.most_rows_fetched < 1.1 * TASK_ROWS
+
+
+def test_a_burst_stays_one_across_ranges_and_crowded_stretches(spark, settings):
+    settings({TASK_ROWS_SETTING: 300})
+    rows = [event(at) for at in range(2000)] + [event(1000)] * 400 + [event(2001)]
+    assert_same_rows(dedup_events(events_table(spark, rows)), [event(0), event(2001)])
