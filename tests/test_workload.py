@@ -11,6 +11,7 @@ from tillhouse.ml import recommend
 from tillhouse.operators.dedup import SESSION_BURST_KEYS, dedup_events
 from tillhouse.operators.grouping import TASK_ROWS_SETTING
 from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, narrow_to
+from tillhouse.operators.quality import source_table_profile
 from tillhouse.plans import deliveries
 from tillhouse.plans.late_events import merge_events
 from tillhouse.plans.warehouse import WAREHOUSE
@@ -162,3 +163,11 @@ def test_a_burst_stays_one_across_ranges_and_crowded_stretches(spark, settings):
     settings({TASK_ROWS_SETTING: 300})
     rows = [event(at) for at in range(2000)] + [event(1000)] * 400 + [event(2001)]
     assert_same_rows(dedup_events(events_table(spark, rows)), [event(0), event(2001)])
+
+
+def test_a_profile_finds_repeats_in_tasks_of_bounded_size(spark, settings, events):
+    settings({TASK_ROWS_SETTING: TASK_ROWS})
+    profile = source_table_profile(events.union(events.where("product_id = 7")).withColumn("source_table", F.lit("t")))
+    with measured(spark) as work:
+        assert_same_rows(profile.select("row_count", "distinct_rows"), [(EVENTS + EVENTS // 50, EVENTS)])
+    assert work.scan_memory == 0 and work.most_rows_fetched < 1.1 * TASK_ROWS

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.functions.times import month_of
+from tillhouse.functions.times import SECOND, month_of, slot_number
 from tillhouse.operators.catalog import filled_attributes
 from tillhouse.operators.events import paid_price
+from tillhouse.operators.grouping import RANGE, Ranges
 from tillhouse.schemas import ATTRIBUTES, EVENT_COLUMNS
 
 GOOD = "good"
 
+_SPAN = 300 * SECOND
 _NULL_COUNTS = {
     "null_types": "event_type",
     "null_products": "product_id",
@@ -47,9 +49,10 @@ def source_table_profile(events: DataFrame) -> DataFrame:
         **{name: copies * F.isnull(column).cast("int") for name, column in _NULL_COUNTS.items()},
         "nonpositive_prices": F.when(F.col("price") <= 0, copies).otherwise(0),
     }
+    timed = events.withColumn("_span", slot_number(F.col("event_time"), _SPAN))
     months = (
-        events.groupBy("source_table", *EVENT_COLUMNS)
-        .count()
+        Ranges.of(timed, "_span")
+        .aggregate(timed, lambda rows: rows.groupBy(*EVENT_COLUMNS, "source_table", RANGE).count())
         .groupBy("source_table", month_of("event_time").alias("month"))
         .agg(*(F.sum(tally).alias(name) for name, tally in tallies.items()))
     )
