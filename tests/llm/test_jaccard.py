@@ -11,6 +11,7 @@ from tillhouse.llm.arrays import Lists, bounds_of
 from tillhouse.llm.jaccard import drop_near_copies, near_copy_groups, similar_pairs
 from tillhouse.llm.partenum import Scheme
 from tillhouse.llm.statements import NEAR_COPY_GROUPS_SQL
+from tillhouse.sources.scratch import scratch_folder
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -90,3 +91,16 @@ def test_odd_ids_and_no_rows(spark):
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "size"), [(1, "extra"), (2, "extra")])
     assert near_copy_groups(documents(spark, [])).isEmpty()
+
+
+def test_a_large_block_is_copied_once_for_all_the_small_ones_that_it_meets(spark, monkeypatch):
+    # Sets 0 to 49 form one block, and 50 to 79 a block each. Only 0 and 50 have the same shingles.
+    shingles = "sequence(if(id = 50, 0, id) * 10, if(id = 50, 0, id) * 10 + 9) AS shingles"
+    signed = spark.range(80).selectExpr("id AS doc_id", "10L AS size", "0L AS spare", shingles, "array(7L) signatures")
+    anchor = "if(doc_id < 50, 0, doc_id) AS anchor"
+    members = signed.selectExpr("doc_id", "size", "doc_id AS group", "7L AS signature", anchor, "doc_id < 50 AS probes")
+    shipped, compare = [], tiles.map_groups
+    monkeypatch.setattr(tiles, "map_groups", lambda rows, *rest: shipped.append(rows.count()) or compare(rows, *rest))
+    with scratch_folder(spark) as scratch:
+        assert_same_rows(tiles.links_by_tiles(members, signed, Scheme(), scratch, spanning=False), [(0, 50, 1.0)])
+    assert shipped == [50 + 80]
