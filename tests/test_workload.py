@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, event, events_table, items_table, measured
+from tests.support import START, assert_same_rows, event, events_table, items_table, measured, purchase
 from tillhouse.ml import recommend
 from tillhouse.operators.dedup import SESSION_BURST_KEYS, dedup_events
 from tillhouse.operators.grouping import TASK_ROWS_SETTING
@@ -107,6 +107,32 @@ def test_votes_are_added_up_in_tasks_of_bounded_size_with_the_same_lists(spark,
     assert_same_rows(found, expected)
 
 
+def test_visitors_who_buy_nothing_are_shuffled_once_when_the_buyers_fit_no_broadcast(spark, settings, events):
+    recommender = recommend.Recommender.fit(events.union(events_table(spark, [purchase(user=1)])))
+    expected = recommender.recommend().toArrow()
+    settings({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    with measured(spark) as work:
+        found = recommender.recommend().toArrow()
+    assert work.shuffled_rows < 1.1 * EVENTS
+    assert found.num_rows == recommend.LIST_LENGTH
+    assert_same_rows(found, expected)
+
+
+def test_bestsellers_travel_by_the_shelf_and_only_tested_lists_are_shuffled_for_hits(spark, settings, events):
+    history = events.dropDuplicates(["user_id"]).withColumns({"event_type": F.lit("purchase"), "product_id": F.lit(0)})
+    history, buyers = materialize(history.union(events)), EVENTS // 20
+    recommender = recommend.Recommender.fit(history)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with measured(spark) as listing:
+        lists = materialize(recommender.most_bought())
+    assert_same_rows(lists.groupBy("place", "product_id").count(), [(place, place, buyers) for place in range(1, 11)])
+
+    later = events_table(spark, [purchase(product=product, at=5 * EVENTS) for product in (0, 10, 11)])
+    with measured(spark) as testing:
+        assert_same_rows(recommend.hit_report({"most_bought": lists}, history, later), [("most_bought", 2, 1)])
+    assert listing.shuffled_rows < 3 * buyers and testing.shuffled_rows < 4 * buyers
+
+
 def test_a_deduplicated_table_is_stored_in_files_that_do_not_overlap_in_time(store, events):
     tables.replace_table(store, "t", events)
     tables.rewrite_table(store, "t", dedup_events)

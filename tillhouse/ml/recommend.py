@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import day_of
 from tillhouse.operators.events import is_type, latest_time, purchases
 from tillhouse.operators.grouping import tasks_for
-from tillhouse.operators.joins import hot_keys, join_null_safe, lookup
+from tillhouse.operators.joins import fits_broadcast, hot_keys, join_null_safe, lookup, narrow_to
 from tillhouse.operators.running import with_position
 from tillhouse.operators.sequence import event_sequence
 from tillhouse.schemas import CART, PURCHASE
@@ -111,24 +111,29 @@ def learn_rules(steps: DataFrame, test: RuleTest = RuleTest()) -> DataFrame:
     return rules.select("product_id", "suggested", (F.col("count") / F.col("own_steps")).alias("score"))
 
 
+def _in_units(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("units", F.floor(F.col("score") * _SCORE_UNITS)).drop("score")
+
+
 def _bestsellers(interests: DataFrame, buyers: DataFrame) -> DataFrame:
-    """For each buyer, the `needed` products with most buyers, scored by their share of all buyers."""
+    """For each buyer, `_ballots` for the `needed` products with most buyers, scored by their share of all buyers."""
     products = interests.groupBy("product_id").agg((-F.count_if("bought")).alias("minus_buyers"))
     all_buyers, most_needed = buyers.agg(F.count("*"), F.max("needed")).first()
     ranked = with_position(products, ["minus_buyers", "product_id"]).where(F.col("position") < F.lit(most_needed))
-    shelves = ranked.withColumn("shelf", F.floor(F.col("position") / _SHELF_SIZE))
+    shelves = (
+        _in_units(ranked.withColumn("score", -F.col("minus_buyers") / max(all_buyers, 1)))
+        .groupBy(F.floor(F.col("position") / _SHELF_SIZE).alias("shelf"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "product_id", "units"))).alias("stock"))
+    )
     wanted = buyers.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.floor((F.col("needed") - 1) / _SHELF_SIZE))))
+    still_needed = F.least(F.col("needed") - F.col("shelf") * _SHELF_SIZE, F.lit(_SHELF_SIZE)).cast("int")
     return (
         lookup(wanted, shelves, ["shelf"], "inner")
-        .where(F.col("position") < F.col("needed"))
-        .select(*PAIR, (-F.col("minus_buyers") / max(all_buyers, 1)).alias("score"))
+        .withColumn("stock", F.slice("stock", 1, still_needed))
+        .select("user_id", F.col("stock.product_id").alias("products"), "stock.units")
     )
 
 
-def _in_units(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("units", F.floor(F.col("score") * _SCORE_UNITS)).drop("score")
-
-
 def _bundled(rules: DataFrame) -> DataFrame:
     """Each product's rules as short arrays of `products` and score `units`, which shuffle far smaller than rows."""
     counts = rules.groupBy("product_id").agg(F.ceil(F.count("*") / _RULES_PER_BUNDLE).alias("bundles"))
@@ -186,25 +191,32 @@ class Recommender:
         A popular product has many users and many faint rules, too many to pair them all. So the faint rules
         come last, and only where they can change a list or its scores. The result is that of following all.
         """
-        history = lookup(self.interests, self.buyers, ["user_id"], "left_semi")
+        history = self._history()
         is_faint = F.col("score") < _FAINT_SCORE
         strong, faint = (_in_units(self.rules.where(part)) for part in (~is_faint, is_faint))
         by_rule, votes = self._follow(history, strong)
         own = history.select(*PAIR, ((F.col("carted").cast("int") + 1) * _INTEREST_BONUS).alias("score"))
-        ballots = by_rule.unionByName(_ballots(_in_units(own.unionByName(self.bestsellers))))
+        ballots = by_rule.unionByName(_ballots(_in_units(own))).unionByName(self.bestsellers)
         votes += self.interests.count()
         if faint.isEmpty():
             return self._tally(ballots, votes, self._best)
 
         ceilings = materialize(faint.groupBy("product_id").agg(F.max("units").alias("units")))
-        triggers = materialize(lookup(history.select(*PAIR), ceilings, ["product_id"], "inner", self.interests))
+        triggers = materialize(lookup(history.select(*PAIR), ceilings, ["product_id"], "inner"))
         slack = triggers.groupBy("user_id").agg(F.sum("units").alias("units")).withColumn("product_id", F.lit(None))
         contenders = materialize(self._tally(ballots.unionByName(_ballots(slack)), votes, self._contenders))
         return self._settle(contenders, triggers.drop("units"), faint)
 
     def most_bought(self) -> DataFrame:
         """The baseline: the products with most buyers, ties to the smaller id."""
-        return self._tally(_ballots(_in_units(self.bestsellers)), 0, self._best)
+        return self._tally(self.bestsellers, 0, self._best)
+
+    def _history(self) -> DataFrame:
+        """The buyers' interests. If picking them takes a shuffle they are stored, or every use would repeat it."""
+        interests, buyers = self.interests.select(*PAIR, "carted"), self.buyers.select("user_id")
+        if fits_broadcast(buyers):
+            return interests.join(F.broadcast(buyers), "user_id", "left_semi")
+        return materialize(lookup(interests, buyers, ["user_id"], "left_semi"))
 
     def _follow(self, history: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
         """The ballots of the `rules` that `history` triggers, and how many votes they hold."""
@@ -262,9 +274,9 @@ class Recommender:
         asked = contenders.where(~F.col("open")).groupBy("user_id").agg(F.collect_list("product_id").alias("suggested"))
         asked = triggers.join(asked, "user_id").withColumn("suggested", F.explode("suggested"))
         answers = lookup(asked, faint, ["product_id", "suggested"], "inner")
-        singles = answers.select("user_id", "suggested", "units").toDF(*PAIR, "units").union(contenders.drop("open"))
-        sums = singles.dropna().groupBy(*PAIR).agg(F.sum("units").alias("units"))
-        return self._tally(followed.unionByName(_ballots(sums)), votes, self._best)
+        gains = answers.groupBy("user_id", "suggested").agg(F.sum("units")).toDF(*PAIR, "units")
+        singles = gains.unionByName(contenders.drop("open").dropna())
+        return self._tally(followed.unionByName(_ballots(singles)), votes, self._best)
 
 
 def hit_report(lists: Mapping[str, DataFrame], history: DataFrame, later: DataFrame) -> DataFrame:
@@ -272,9 +284,9 @@ def hit_report(lists: Mapping[str, DataFrame], history: DataFrame, later: DataFr
     bought = purchases(history).select(*PAIR).dropna().distinct()
     afterwards = purchases(later).where(F.col("event_time") > latest_time(history)).select(*PAIR).dropna().distinct()
     first_time = afterwards.join(bought, list(PAIR), "left_anti")
-    tests = join_null_safe(first_time, bought.select("user_id").distinct(), ["user_id"], "left_semi")
+    tests = materialize(join_null_safe(first_time, bought.select("user_id").distinct(), ["user_id"], "left_semi"))
     reports = [
-        tests.join(suggestions, list(PAIR), "left").select(
+        tests.join(narrow_to(suggestions, tests.select("user_id")), list(PAIR), "left").select(
             F.lit(name).alias("lists"), F.count("*").alias("test_pairs"), F.count("place").alias("hits")
         )
         for name, suggestions in lists.items()
